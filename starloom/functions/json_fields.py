@@ -1,57 +1,59 @@
 """Typed fields of JSON documents that may be broken in any way.
 
-A document is parsed once into a variant. A field that is absent, null or unreadable as its type
-gives null and leaves the other fields intact. Nothing here raises.
+A field that is absent, null or unreadable as its type gives null and leaves the other fields
+intact. Nothing here raises.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = _DAY + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
-def json_object(text: str) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second element must turn out to be the text's own hash.
+def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add the struct ``name`` of the ``fields``; null unless ``text`` is one whole JSON object.
+
+    Spark's parser ignores whatever follows the first value and keeps what it got of a text that
+    is cut short. So the text is parsed as the first of a pair whose second is the text's own hash,
+    which the parser finds only if the text ends where its object does. The few texts that it
+    reports as flawed are parsed again, to tell a mistyped field from broken JSON.
     """
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    intact = f"try_variant_get(pair, '$[1]', 'bigint') = {seal}"
-    opened = f"transform(array({sealed}), pair -> IF({intact}, variant_get(pair, '$[0]'), NULL))[0]"
-    return F.expr(rf"IF({text} RLIKE r'^\s*\{{', {opened}, NULL)")
+    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"seal":', {seal}, '}}]}}')""")
+    schema = f"pair array<struct<{fields}, seal bigint>>, flawed string"
+    is_json = f"_json.flawed IS NULL OR try_parse_json({text}) IS NOT NULL"
+    content = f"IF(get(_json.pair, 1).seal = {seal} AND ({is_json}), get(_json.pair, 0), NULL)"
+    return (
+        rows.withColumn("_json", evaluated_once(F.from_json(sealed, schema, _STRICT)))
+        .withColumn(name, evaluated_once(F.expr(content)))
+        .drop("_json")
+    )
 
 
-def json_is_text(document: str, path: str) -> Column:
-    """Whether the field is a JSON string, as opposed to a number that reads like one."""
-    return F.expr(f"{_json_type(document, path)} <=> 'STRING'")
+def evaluated_once(costly: Column) -> Column:
+    """The value behind a generator, so that Spark copies it into no filter that uses it."""
+    return F.explode(F.array(costly))
 
 
-def json_field(document: str, path: str, data_type: str) -> Column:
-    """The field at the dotted ``path`` as ``data_type``.
+def read_as(text: str, data_type: str) -> Column:
+    """A field's text as ``data_type``.
 
-    A ``bigint`` is an id and must be a JSON integer. A ``date`` is read from the first ten
-    characters, and a ``timestamp_ntz`` must look like 1999-01-11T07:54:42Z.
+    A date is read from the first ten characters. A time must look like 1999-01-11T07:54:42Z.
     """
-    text = f"try_variant_get({document}, '$.{path}', 'string')"
-    value = f"try_cast({text} AS {data_type})"
     match data_type:
-        case "bigint":
-            readable = f"{_json_type(document, path)} = 'BIGINT'"
-            value = f"try_variant_get({document}, '$.{path}', 'bigint')"
-        case "float":
-            readable = f"abs({value}) < float('inf')"
         case "date":
-            readable = f"{text} RLIKE '^{_DAY}'"
-            value = f"try_cast(left({text}, 10) AS date)"
+            readable = f"IF({text} RLIKE '^{_DAY}', left({text}, 10), NULL)"
         case "timestamp_ntz":
-            readable = rf"{text} RLIKE r'^{_UTC_TIME}\z'"
+            readable = rf"IF({text} RLIKE r'^{_UTC_TIME}\z', left({text}, 19), NULL)"
+        case "float":
+            readable = f"IF(abs(try_cast({text} AS float)) < float('inf'), {text}, NULL)"
         case _:
-            return F.expr(value)
-    return F.expr(f"IF({readable}, {value}, NULL)")
-
-
-def _json_type(document: str, path: str) -> str:
-    return f"schema_of_variant(try_variant_get({document}, '$.{path}'))"
+            readable = text
+    return F.expr(f"try_cast({readable} AS {data_type})")

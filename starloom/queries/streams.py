@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.json_fields import json_field
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
 from starloom.plans.nightly import run_nightly
@@ -57,16 +56,12 @@ def cdc_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     topics = FolderTopics(root / "topics")
     change_rows = FolderSource(spark, folder).stream("cdc_changes")
     wait_for(start_publisher(change_rows, topics, until_drained(root)))
-    amounts = [json_field("image", name, "string") for name in ("Freight", "UnitPrice")]
-    shown = ["op", "source_table", "lsn", "product_id", "amount_text", "order_date_text"]
-    messages = (
-        decode(topics.read())
-        .withColumn("image", F.parse_json("after"))
-        .withColumn("amount_text", F.coalesce(*amounts))
-        .withColumn("order_date_text", json_field("image", "OrderDate", "string"))
-        .select("topic", "msg_key", "sequence", *shown)
+    messages = decode(topics.read()).selectExpr(
+        *("topic", "msg_key", "sequence", "op", "source_table", "lsn", "product_id"),
+        "coalesce(message.after.Freight, message.after.UnitPrice) AS amount_text",
+        "message.after.OrderDate AS order_date_text",
     )
-    return in_commit_order(messages).select("topic", "msg_key", "key_seq", *shown)
+    return in_commit_order(messages).select("topic", "msg_key", "key_seq", *messages.columns[3:])
 
 
 def cdc_consume_stream(spark: SparkSession, folder: str) -> DataFrame:

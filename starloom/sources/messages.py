@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import elapsed_ms
-from starloom.functions.json_fields import json_field, json_is_text, json_object
+from starloom.functions.json_fields import read_as, with_json_object
 from starloom.functions.places import translated
 from starloom.sources import changes
 from starloom.sources.changes import LINES, ORDERS, SUPPLIERS
@@ -52,7 +52,17 @@ IMAGE_FIELDS = {
 
 _FIELD_TYPES = {**TABLES["cdc_changes"], "quantity": "int"}
 
-_REASON = rf"""CASE
+_IMAGE_COLUMNS = {name: column for image in IMAGE_FIELDS.values() for name, column in image.items()}
+
+# Ids must be JSON integers. Other values are taken as text first, and the lsn with its JSON type.
+_PAYLOAD = "op string, table string, lsn variant, ts string, after struct<{}>".format(
+    ", ".join(
+        f"{name} {'bigint' if _FIELD_TYPES[column] == 'bigint' else 'string'}"
+        for name, column in _IMAGE_COLUMNS.items()
+    )
+)
+
+_REASON = f"""CASE
     WHEN NOT is_object THEN 'undecodable'
     WHEN source_table IS NULL THEN 'no_table'
     WHEN source_table NOT IN {tuple(TOPICS)} THEN 'unknown_table'
@@ -98,30 +108,25 @@ def decode(records: DataFrame) -> DataFrame:
     """Add the payload's fields as typed columns, named as in the source's tables.
 
     ``reason`` says why the message cannot be applied, and is null if it can. ``is_object`` and
-    ``has_lsn`` are the outcomes of two of those checks. No payload makes this fail, and Spark
-    extracts only the fields that the caller goes on to use.
+    ``has_lsn`` are the outcomes of two of those checks, and the struct ``message`` has the values
+    as they were spelled. No payload makes this fail.
     """
-    envelope = {
-        "op": json_field("document", "op", "string"),
-        "source_table": json_field("document", "table", "string"),
-        "lsn": json_field("document", "lsn", "string"),
-        "event_ts": json_field("document", "ts", "timestamp_ntz"),
-        "after": json_field("document", "after", "string"),
-        "is_object": F.expr("document IS NOT NULL"),
+    lsn = "string(message.lsn)"
+    is_lsn = rf"schema_of_variant(message.lsn) = 'STRING' AND {lsn} RLIKE r'^[0-9a-f]{{20}}\z'"
+    columns = {
+        "is_object": F.expr("message IS NOT NULL"),
+        "op": F.col("message.op"),
+        "source_table": F.col("message.table"),
+        "lsn": F.expr(lsn),
+        "has_lsn": F.expr(f"({is_lsn}) IS TRUE"),
+        "event_ts": read_as("message.ts", "timestamp_ntz"),
+        **{
+            column: read_as(f"message.after.{name}", _FIELD_TYPES[column])
+            for name, column in _IMAGE_COLUMNS.items()
+        },
     }
-    has_lsn = json_is_text("document", "lsn") & envelope["lsn"].rlike(r"^[0-9a-f]{20}\z")
-    image = {
-        column: json_field("document", f"after.{name}", _FIELD_TYPES[column])
-        for fields in IMAGE_FIELDS.values()
-        for name, column in fields.items()
-    }
-    # A filter cannot be pushed through a generator, so none gets its own copy of the parse.
-    parsed = records.withColumn("document", F.explode(F.array(json_object("payload"))))
-    return (
-        parsed.withColumns({**envelope, "has_lsn": has_lsn, **image})
-        .withColumn("reason", F.expr(_REASON))
-        .drop("document")
-    )
+    parsed = with_json_object(records, "payload", _PAYLOAD, "message")
+    return parsed.withColumns(columns).withColumn("reason", F.expr(_REASON))
 
 
 def order_events(records: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def start_order_consumer(
             when_visible(rows)
 
     rejected_payload = F.expr("IF(reason IS NULL, NULL, payload)")
-    decoded = decode(records).withColumn("payload", rejected_payload).drop("after")
+    decoded = decode(records).withColumn("payload", rejected_payload).drop("message")
     return runner.start("order_consumer", decoded, apply)
 
 

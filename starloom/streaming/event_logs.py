@@ -53,7 +53,8 @@ def start_event_log(records: DataFrame, root: Location, runner: Runner) -> Strea
 
 def start_event_mirror(records: DataFrame, root: Location, runner: Runner) -> StreamingQuery:
     """Fill ``event_mirror``. It has its own progress, so it also shows what a consumer misses."""
-    return _start("event_mirror", order_events(records), event_mirror(root), runner)
+    events = order_events(records).withColumn("after", F.get_json_object("payload", "$.after"))
+    return _start("event_mirror", events, event_mirror(root), runner)
 
 
 def _start(name: str, entries: DataFrame, log: RecordLog, runner: Runner) -> StreamingQuery:

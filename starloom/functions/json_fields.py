@@ -23,16 +23,21 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     Spark's parser ignores whatever follows the first value and keeps what it got of a text that
     is cut short. So the text is parsed as the first of a pair whose second is the text's own hash,
     which the parser finds only if the text ends where its object does. The few texts that it
-    reports as flawed are parsed again, to tell a mistyped field from broken JSON.
+    reports as flawed are parsed again without the fields, to tell a mistyped one from broken JSON.
     """
-    seal = f"xxhash64({text})"
-    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"seal":', {seal}, '}}]}}')""")
-    schema = f"pair array<struct<{fields}, seal bigint>>, flawed string"
-    is_json = f"_json.flawed IS NULL OR try_parse_json({text}) IS NOT NULL"
-    content = f"IF(get(_json.pair, 1).seal = {seal} AND ({is_json}), get(_json.pair, 0), NULL)"
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def parse(*wanted: str) -> Column:
+        members = ", ".join([*wanted, "seal string"])
+        return F.from_json(sealed, f"pair array<struct<{members}>>, flawed string", _STRICT)
+
+    first, second = (F.get("_json.pair", index) for index in (0, 1))
+    is_json = F.isnull("_json.flawed") | parse()["flawed"].isNull()
+    content = F.when((second["seal"] == seal) & is_json, first)
     return (
-        rows.withColumn("_json", evaluated_once(F.from_json(sealed, schema, _STRICT)))
-        .withColumn(name, evaluated_once(F.expr(content)))
+        rows.withColumn("_json", evaluated_once(parse(fields)))
+        .withColumn(name, evaluated_once(content))
         .drop("_json")
     )
 

@@ -45,3 +45,10 @@ def photo_object_key() -> Column:
 def photo_url(base_url: str = PHOTO_BASE_URL) -> Column:
     """The address from which the employee's photo is served."""
     return F.concat(F.lit(base_url), photo_object_key())
+
+
+def photo_links(base_url: str | None) -> dict[str, Column]:
+    """The two link columns of an employee row; empty text if there is no ``base_url``."""
+    if base_url is None:
+        return {"photo_object_key": F.lit(""), "photo_url": F.lit("")}
+    return {"photo_object_key": photo_object_key(), "photo_url": photo_url(base_url)}

@@ -52,7 +52,8 @@ def write_png(pixels: np.ndarray) -> bytes:
     """RGB pixels as a PNG file."""
 
     def chunk(kind: bytes, data: bytes) -> bytes:
-        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
+        checksum = struct.pack(">I", zlib.crc32(kind + data))
+        return struct.pack(">I", len(data)) + kind + data + checksum
 
     height, width, _ = pixels.shape
     unfiltered_rows = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))

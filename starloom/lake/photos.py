@@ -120,9 +120,15 @@ def link_photos(entries: DataFrame, warehouse: Warehouse, today: date | None = N
 def linked_employees(warehouse: Warehouse) -> DataFrame:
     """The current employees with their photo links and the catalogue entry behind each."""
     entries = _entry_per_employee(warehouse)
-    return warehouse[EMPLOYEE].current().join(entries, "employee_id", "left").select(
-        *"employee_id last_name photo_object_key photo_url".split(),
-        *"employee_code size_bytes uploaded_on".split(),
+    employees = warehouse[EMPLOYEE].current().join(entries, "employee_id", "left")
+    return employees.select(
+        "employee_id",
+        "last_name",
+        "photo_object_key",
+        "photo_url",
+        "employee_code",
+        "size_bytes",
+        "uploaded_on",
     )
 
 

@@ -5,6 +5,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 
+def extracted_fact(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line with its header's values.
+
+    A line without a header is not live. It is kept as a deleted row, so that it can come to life
+    when a change brings the header.
+    """
+    live_headers = headers.selectExpr("*", "0 AS is_deleted")
+    return lines.join(live_headers, "order_id", "left").fillna(1, "is_deleted")
+
+
 def fact_delta(
     before: DataFrame,
     images: DataFrame,

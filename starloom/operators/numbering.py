@@ -17,7 +17,7 @@ from starloom.storage.checkpoints import Frozen, freeze
 ONE_TASK_ROWS = 100_000
 
 _CARRY_IN = {
-    "sum": "_local + coalesce(_carry, 0)",
+    "sum": "coalesce(_local + _carry, _local, _carry)",
     "max": "greatest(_local, _carry)",
     "min": "least(_local, _carry)",
 }
@@ -61,12 +61,21 @@ def running(
 def number_rows(frozen: Frozen, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in the given unique order.
 
-    Up to ``ONE_TASK_ROWS`` rows, as in most micro-batches, are sorted without a shuffle.
+    Up to ``ONE_TASK_ROWS`` rows, as in most micro-batches, are sorted without a shuffle. More are
+    shuffled once: Spark's ids are consecutive within a slice, so each slice needs one offset.
     """
-    if frozen.count > ONE_TASK_ROWS:
-        return running(frozen.rows, "sum", "1", name, order)
-    in_order = frozen.rows.coalesce(1).sortWithinPartitions(*order)
-    return in_order.selectExpr("*", f"monotonically_increasing_id() + 1 AS {name}")
+    row_id = F.monotonically_increasing_id()
+    if frozen.count <= ONE_TASK_ROWS:
+        return frozen.rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, row_id + 1)
+    in_order = frozen.rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = freeze(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": row_id})).rows
+    offsets = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+        .selectExpr("_slice", "sum(_rows) OVER (ORDER BY _slice) - _last_id AS _offset")
+    )
+    numbered = sliced.join(F.broadcast(offsets), "_slice")
+    return numbered.selectExpr(*frozen.rows.columns, f"_id + _offset AS {name}")
 
 
 def fill_keys(frozen: Frozen, key: str, order: Sequence[str], after: int) -> DataFrame:

@@ -57,7 +57,9 @@ def overwrites(stored: DataFrame, extracts: DataFrame, identity: Identity) -> Da
     )
 
 
-def new_and_closed_versions(stored: DataFrame, extracts: DataFrame, identity: Identity) -> DataFrame:
+def new_and_closed_versions(
+    stored: DataFrame, extracts: DataFrame, identity: Identity
+) -> DataFrame:
     """Type 2: a new version for each change, and the stored versions that these close.
 
     A version ends on the day its successor starts. Untracked columns ride along on new versions.

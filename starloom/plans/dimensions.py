@@ -8,14 +8,14 @@ the rows, so a load that is run again, or resumed after a stop, writes nothing t
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period, utc_now
 from starloom.functions.places import PLACE
-from starloom.functions.text import PHOTO_BASE_URL, photo_object_key, photo_url
+from starloom.functions.text import PHOTO_BASE_URL, photo_links
 from starloom.operators.lookups import lookup, lookup_as_of, without
 from starloom.sources import extracts
 from starloom.sources.readers import Source
@@ -104,7 +104,7 @@ def load_territories(source: Source, warehouse: Warehouse, run_date: date | None
 
 def load_shippers(source: Source, warehouse: Warehouse, run_date: date | None = None) -> int:
     """Insert new shippers and overwrite changed ones under their old keys."""
-    rows = source.table("src_shippers")
+    rows = extracts.shippers(source)
     return merge_nights(warehouse[SHIPPER], rows, source.nights("src_shippers"), run_date)
 
 
@@ -120,8 +120,7 @@ def load_employees(
     Without ``photo_base_url`` the photo links stay empty until a catalogue supplies them.
     """
     rows = _with_place_key(extracts.employees(source), warehouse)
-    links = {"photo_object_key": photo_object_key(), "photo_url": photo_url(photo_base_url)}
-    rows = rows.withColumns(links if photo_base_url else dict.fromkeys(links, F.lit("")))
+    rows = rows.withColumns(photo_links(photo_base_url))
     return merge_nights(warehouse[EMPLOYEE], rows, source.nights("src_employees"), run_date)
 
 
@@ -174,14 +173,18 @@ def load_bridge(source: Source, warehouse: Warehouse, run_date: date | None = No
             rows.where(pending.holds("extract_date"))
             .dropna(subset=pair)
             .groupBy(*pair)
-            .agg(F.expr("min(extract_date) AS first_seen"), F.expr("max(extract_date) AS last_seen"))
+            .agg(
+                F.expr("min(extract_date) AS first_seen"), F.expr("max(extract_date) AS last_seen")
+            )
         )
         is_deleted = f"int(last_seen IS DISTINCT FROM DATE'{pending.last}')"
         changes = (
             formed.join(snapshot.read(), pair, "full")
             .where(f"is_deleted IS DISTINCT FROM {is_deleted}")
             .selectExpr(
-                *pair, "coalesce(start_date, first_seen) AS start_date", f"{is_deleted} AS is_deleted"
+                *pair,
+                "coalesce(start_date, first_seen) AS start_date",
+                f"{is_deleted} AS is_deleted",
             )
         )
         return snapshot.append(snapshot.write(changes), loaded_through=str(pending.last))
@@ -205,15 +208,17 @@ def merge_nights(
     return table.update(attempt)
 
 
-def retire_vanished(table: DimensionTable, rows: DataFrame) -> int:
+def retire_vanished(source: Source, table: DimensionTable) -> int:
     """Close the members missing from the last night loaded, which a merge leaves current.
 
-    ``rows`` are the dimension's extracts. Placeholders stay open: no extract ever held them.
+    Placeholders stay open: no extract ever held them. A source that no longer has that night
+    closes nobody.
     """
     night = table.snapshot().notes.get("loaded_through")
-    if not night:
+    rows = extracts.MEMBERS[table.dimension.name](source)
+    extract = rows.where(F.col("extract_date") == F.lit(night).cast("date"))
+    if extract.isEmpty():
         return 0
-    extract = rows.where(f"extract_date = DATE'{night}'")
     gone = without(table.current().where("is_inferred = 0"), extract, table.dimension.business_key)
     return table.retire(gone.selectExpr("*", f"DATE'{night}' AS deleted_on"))
 

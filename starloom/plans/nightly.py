@@ -70,9 +70,10 @@ def run_nightly(
             return warehouse.load_log.skip(name, load.load_type, f"needs {', '.join(missing)}")
         return warehouse.load_log.run(name, load.load_type, runs[name])
 
+    in_thread = inheritable_thread_target(source.spark)
     with ThreadPoolExecutor(len(LOADS)) as pool:
         for name in filter(chosen.__contains__, LOADS):
-            futures[name] = pool.submit(inheritable_thread_target(source.spark)(run_when_ready), name)
+            futures[name] = pool.submit(in_thread(run_when_ready), name)
     outcomes = [future.result() for future in futures.values()]
     require_success(outcomes)
     return {outcome.table_name: outcome.rows_loaded for outcome in outcomes}

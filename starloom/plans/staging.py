@@ -18,6 +18,8 @@ from starloom.storage.table import Layout, Snapshot, Table
 
 LOAD_TYPE = "full_truncate_load"
 
+_PAIR = {"employee_id": "bigint", "territory_id": "string"}
+
 
 class BadKey(Exception):
     """An extract has a null or repeated key."""
@@ -27,16 +29,16 @@ class BadKey(Exception):
 class _Staged:
     layout: Layout
     extract: Callable[[Source], DataFrame]
-    nullable_key: Sequence[str] = ()
 
 
 def _copy(
     table: str, *key: str, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> _Staged:
     def extract(source: Source) -> DataFrame:
-        return clean(source.latest_extract(table) if table in MASTER_TABLES else source.table(table))
+        read = source.latest_extract if table in MASTER_TABLES else source.table
+        return clean(read(table))
 
-    return _Staged(Layout(EXTRACT_TABLES[table], key), extract)
+    return _Staged(Layout(EXTRACT_TABLES[table], key, nullable_key=False), extract)
 
 
 def _unpad_customer(rows: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def _assignments(source: Source) -> DataFrame:
 def _places(source: Source) -> DataFrame:
     addressed = [
         *map(source.latest_extract, ("src_customers", "src_employees", "src_suppliers")),
-        extracts.order_headers(source.table("src_orders")),
+        extracts.orders(source),
     ]
     places = reduce(DataFrame.union, (rows.select(*PLACE) for rows in addressed))
     return places.where("city IS NOT NULL").distinct()
@@ -66,11 +68,8 @@ _STAGED = {
     "stg_employees": _copy("src_employees", "employee_id"),
     "stg_orders": _copy("src_orders", "order_id", clean=_unpad_customer),
     "stg_order_details": _copy("src_order_details", "order_id", "product_id"),
-    "stg_employee_territories": _Staged(
-        Layout({"employee_id": "bigint", "territory_id": "string"}, ["employee_id", "territory_id"]),
-        _assignments,
-    ),
-    "stg_geography": _Staged(Layout(PLACE_COLUMNS, PLACE), _places, nullable_key=PLACE),
+    "stg_employee_territories": _Staged(Layout(_PAIR, [*_PAIR], nullable_key=False), _assignments),
+    "stg_geography": _Staged(Layout(PLACE_COLUMNS, PLACE), _places),
 }
 
 
@@ -117,8 +116,8 @@ def count_rows(source: Source, tables: Sequence[str] = tuple(EXTRACT_TABLES)) ->
 def _replace(staged: _Staged, source: Source, snapshot: Snapshot) -> int:
     """Write the extract, and publish it only if its key holds in what was written."""
     part, key = snapshot.write(staged.extract(source)), staged.layout.key
-    faults = ["count > 1", *(f"{name} IS NULL" for name in key if name not in staged.nullable_key)]
-    example = snapshot.log(parts=[part.name]).groupBy(*key).count().where(" OR ".join(faults)).first()
-    if example:
+    null_tests = [] if staged.layout.nullable_key else [f"{name} IS NULL" for name in key]
+    key_counts = snapshot.log(parts=[part.name]).groupBy(*key).count()
+    if example := key_counts.where(" OR ".join(["count > 1", *null_tests])).first():
         raise BadKey(f"null or repeated key, such as {example.asDict()}")
     return snapshot.replace(part)

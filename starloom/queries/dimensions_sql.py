@@ -56,6 +56,17 @@ SELECT {_keyed("customer")}, {CONTACT}, phone, {PLACE}, {_VALIDITY}
 FROM {versions(CUSTOMER_ROWS, "customer_id", f"{CONTACT}, phone, {PLACE}")}
 """
 
+CUSTOMERS_AFTER_RETIREMENT = f"""
+WITH last_night AS (SELECT max(extract_date) FROM src_customers)
+SELECT customer_key, customer_id, company_name, start_date,
+       if(extract_date IS NULL, (FROM last_night), end_date) AS end_date,
+       (extract_date IS NOT NULL)::INT AS is_current
+FROM ({CUSTOMER_HISTORY}) h
+LEFT JOIN (SELECT customer_id, extract_date FROM {CUSTOMER_ROWS}
+           WHERE extract_date = (FROM last_night)) USING (customer_id)
+WHERE h.is_current = 1
+"""
+
 PRODUCT_HISTORY = f"""
 WITH supplied AS (
     SELECT p.* REPLACE (s.supplier_id AS supplier_id, discontinued::INT AS discontinued),
@@ -110,7 +121,8 @@ _FIRST_NIGHTS = {
     "dim_territories_load": f"SELECT start_date FROM {_TERRITORY_VERSIONS}",
     "dim_shippers_load": "SELECT min(extract_date) FROM src_shippers GROUP BY shipper_id",
     "employee_territories_load": f"""
-        SELECT min(extract_date) FROM ({EMPLOYEE_TERRITORY_PAIRS}) JOIN src_employees USING (employee_id)
+        SELECT min(extract_date) FROM ({EMPLOYEE_TERRITORY_PAIRS})
+        JOIN src_employees USING (employee_id)
         WHERE extract_date >= greatest(employee_start_date, territory_start_date)
           AND list_contains(territory_ids, territory_id)
         GROUP BY employee_id, employee_start_date, territory_id, territory_start_date""",

@@ -99,8 +99,12 @@ _METRICS = " UNION ALL ".join(
         ("freight", "sum(freight) FROM headers", "sum(freight) FROM fact_orders"),
         ("orders", "count(*) FROM headers", "count(*) FROM fact_orders"),
         *(
-            (f"{name}s", f"count(DISTINCT {name}_id) FROM {rows}", f"count(DISTINCT known_{name}) FROM fact")
-            for name, rows in (("product", "lines"), ("customer", "headers"), ("employee", "headers"))
+            (
+                f"{name}s",
+                f"count(DISTINCT {name}_id) FROM {'lines' if name == 'product' else 'headers'}",
+                f"count(DISTINCT known_{name}) FROM fact",
+            )
+            for name in ("product", "customer", "employee")
         ),
     )
 )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.version_log import last_write, live_rows
 from starloom.reports import ingest, monitoring
 from starloom.sources.readers import FolderSource
+from starloom.warehouse.star import ExtractStar
 
 
 def live_line_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +21,9 @@ def live_recent_ingest(spark: SparkSession, folder: str, now: datetime | None =
     return ingest.recent_ingest(live_rows(log), now or last_write(log))
 
 
-def live_rows_per_minute(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
+def live_rows_per_minute(
+    spark: SparkSession, folder: str, now: datetime | None = None
+) -> DataFrame:
     """Lines per minute in the day before ``now``, by default the last write."""
     log = _versions(spark, folder)
     return ingest.rows_per_minute(live_rows(log), now or last_write(log))
@@ -28,8 +31,8 @@ def live_rows_per_minute(spark: SparkSession, folder: str, now: datetime | None
 
 def live_latest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most recently written live lines."""
-    products = FolderSource(spark, folder).table("src_products")
-    return ingest.latest_lines(live_rows(_versions(spark, folder)), products)
+    live = live_rows(_versions(spark, folder)).selectExpr("*", "product_id AS product_key")
+    return ingest.latest_lines(live, ExtractStar(FolderSource(spark, folder)), "write_no")
 
 
 def mon_events_by_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,9 @@ def mon_recent_events(
     return monitoring.recent_events(_events(spark, folder), count)
 
 
-def mon_latency_last_hour(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
+def mon_latency_last_hour(
+    spark: SparkSession, folder: str, now: datetime | None = None
+) -> DataFrame:
     """Mean latency for every minute of the last hour."""
     return monitoring.latency_last_hour(_events(spark, folder), now)
 

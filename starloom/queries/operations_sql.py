@@ -48,7 +48,8 @@ FROM {EVENTS} WHERE source_table IS NOT NULL GROUP BY source_table ORDER BY 1 LI
 
 RECENT_EVENTS = f"""
 SELECT (row_number() OVER (
-            ORDER BY (event_ts, received_at, offset_no, partition_no, topic) DESC))::INT AS position,
+            ORDER BY (event_ts, received_at, offset_no, partition_no, topic) DESC
+       ))::INT AS position,
        event_ts, source_table, op, order_id, product_id, lsn, latency_ms
 FROM {EVENTS} ORDER BY 1 LIMIT 100
 """

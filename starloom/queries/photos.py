@@ -8,7 +8,9 @@ from starloom.queries.workspace import new_folder
 from starloom.sources.readers import FolderSource
 
 
-def photo_lake_export(spark: SparkSession, folder: str, base_url: str = PHOTO_BASE_URL) -> DataFrame:
+def photo_lake_export(
+    spark: SparkSession, folder: str, base_url: str = PHOTO_BASE_URL
+) -> DataFrame:
     """Store the photos of the latest employee extract as PNG objects; return their catalogue."""
     employees = FolderSource(spark, folder).latest_extract("src_employees")
     export = export_photos(employees, new_folder(spark), base_url)

@@ -30,6 +30,11 @@ def kpi_revenue_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return executive.revenue_by_period(_star(spark, folder))
 
 
+def kpi_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue for every day, with the calendar's attributes."""
+    return executive.daily_sales(_star(spark, folder))
+
+
 def kpi_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The best product, category, customer, employee and country."""
     return executive.leaders(_star(spark, folder))

@@ -1,7 +1,14 @@
 """What the queries in ``sales`` return, in DuckDB SQL."""
 
 from starloom.functions.places import ISO3_CODES
-from starloom.queries.shared_sql import EXTRACTED_LINES, IN_CALENDAR, TERRITORY_ROWS, latest, named
+from starloom.queries.shared_sql import (
+    EXTRACTED_LINES,
+    IN_CALENDAR,
+    TERRITORY_ROWS,
+    date_key,
+    latest,
+    named,
+)
 
 _SALES = f"""
 WITH RECURSIVE lines AS (
@@ -43,7 +50,8 @@ def _running_members(name: str) -> str:
     return f"""{_SALES}
         SELECT month, {_first_seen(f"known_{name}", f"{name}s")},
                sum(sum(line_total)) {_SO_FAR}
-                   / (SELECT nullif(count(DISTINCT known_{name}), 0) FROM lines) AS revenue_per_{name}
+                   / (SELECT nullif(count(DISTINCT known_{name}), 0) FROM lines)
+                   AS revenue_per_{name}
         FROM lines m GROUP BY month"""
 
 
@@ -59,7 +67,8 @@ FROM lines m GROUP BY month
 YEAR_OVER_YEAR_GROWTH = f"""{_SALES}
 SELECT sum(line_total) FILTER (year(order_date) = 1996) AS revenue_before,
        sum(line_total) FILTER (year(order_date) = 1997) AS revenue_after,
-       round_even(100 * (revenue_after - revenue_before) / nullif(revenue_before, 0), 2) AS growth_pct
+       round_even(100 * (revenue_after - revenue_before) / nullif(revenue_before, 0), 2)
+           AS growth_pct
 FROM lines
 """
 
@@ -75,6 +84,18 @@ FROM lines GROUP BY 2
 UNION ALL SELECT 'quarter', 'Q' || quarter(month), sum(line_total) FROM lines GROUP BY 2
 """
 
+DAILY_SALES = f"""{_SALES}
+SELECT full_date, {date_key("full_date")} AS date_key, day(full_date)::INT AS day,
+       month(full_date)::INT AS month, monthname(full_date) AS month_name,
+       quarter(full_date)::INT AS quarter, year(full_date)::INT AS year,
+       isodow(full_date)::INT AS day_of_week, dayname(full_date) AS day_name,
+       (isodow(full_date) > 5)::INT AS is_weekend,
+       count(DISTINCT order_id) AS orders, coalesce(sum(line_total), 0) AS revenue
+FROM (SELECT range::DATE AS full_date
+      FROM range(DATE '1996-01-01', DATE '1999-01-01', INTERVAL 1 DAY))
+LEFT JOIN lines ON order_date = full_date GROUP BY full_date
+"""
+
 LEADERS = f"""{_SALES}
 SELECT kind, name, sum(line_total) AS revenue
 FROM (SELECT unnest(['product', 'category', 'customer', 'employee', 'country']) AS kind,
@@ -87,12 +108,14 @@ QUALIFY row_number() OVER (PARTITION BY kind ORDER BY sum(line_total) DESC, name
 
 ORDER_TOTALS = f"""
 SELECT order_id, count(*) AS line_count, max(freight) AS freight,
-       sum(freight) AS freight_over_lines, sum(quantity)::BIGINT AS units, sum(line_total) AS revenue
+       sum(freight) AS freight_over_lines, sum(quantity)::BIGINT AS units,
+       sum(line_total) AS revenue
 FROM {named(EXTRACTED_LINES)} GROUP BY order_id
 """
 
 RUNNING_ASSORTMENT = f"""{_SALES}
-SELECT month, {_first_seen("known_product", "products")}, {_first_seen("category_name", "categories")}
+SELECT month, {_first_seen("known_product", "products")},
+       {_first_seen("category_name", "categories")}
 FROM lines m GROUP BY month
 """
 
@@ -193,7 +216,8 @@ FROM headers WHERE days IS NOT NULL AND known_shipper IS NOT NULL GROUP BY shipp
 ON_TIME_SHIPPING = f"""{_SALES}
 SELECT shipper_name, month, count(*) FILTER (shipped_date <= required_date) AS on_time,
        count(*) FILTER (shipped_date > required_date) AS late,
-       count(*) - count(shipped_date) AS pending, count(*) - on_time - late - pending AS no_deadline,
+       count(*) - count(shipped_date) AS pending,
+       count(*) - on_time - late - pending AS no_deadline,
        100 * on_time / nullif(on_time + late, 0) AS on_time_pct
 FROM headers GROUP BY shipper_name, month
 """

@@ -42,7 +42,9 @@ DATE_KEYS = ", ".join(
     f"{date_key(name)} AS {name}_key" for name in ("order_date", "required_date", "shipped_date")
 )
 
-CUSTOMER_ROWS = located("(SELECT * REPLACE (rtrim(customer_id, ' ') AS customer_id) FROM src_customers)")
+CUSTOMER_ROWS = located(
+    "(SELECT * REPLACE (rtrim(customer_id, ' ') AS customer_id) FROM src_customers)"
+)
 ORDER_ROWS = "(SELECT * REPLACE (rtrim(customer_id, ' ') AS customer_id) FROM src_orders)"
 PRODUCT_ROWS = """(
     SELECT p.*, category_name
@@ -124,7 +126,8 @@ MESSAGES = rf"""(
                {_value("Quantity", "INT")} AS quantity, {_value("Discount", "FLOAT")} AS discount
         FROM (
             SELECT DISTINCT *,
-                   if(json_valid(payload) AND regexp_matches(payload, '^\s*\{{'), payload, NULL) AS doc
+                   if(json_valid(payload) AND regexp_matches(payload, '^\s*\{{'), payload, NULL)
+                       AS doc
             FROM cdc_messages)))"""
 
 EVENTS = f"""(
@@ -140,14 +143,14 @@ MESSAGE_FEED = f"SELECT *, op = 'D' AS removed, 1 AS feed FROM {MESSAGES} WHERE
 
 def rows_after(table: str, extracted: str, key: str, *feeds: str) -> str:
     """The last state of each row of a source table after the feeds, removed rows included."""
-    blank = "lsn feed seqval op_no offset_no partition_no topic".split()
+    blank = ["lsn", "feed", "seqval", "op_no", "offset_no", "partition_no", "topic"]
+    newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in blank)
     start = f"SELECT *, false AS removed, {', '.join(f'NULL AS {name}' for name in blank)}"
     changes = [f"FROM ({feed}) WHERE source_table = '{table}'" for feed in feeds]
     return f"""(
         FROM ({" UNION ALL BY NAME ".join([f"{start} FROM {extracted}", *changes])})
         WHERE {" AND ".join(f"{name} IS NOT NULL" for name in key.split(", "))}
-        QUALIFY row_number() OVER (
-            PARTITION BY {key} ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in blank)}) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) = 1)"""
 
 
 def lines_after(*feeds: str) -> str:

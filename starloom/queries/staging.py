@@ -27,4 +27,5 @@ def staging_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the latest night into the eleven staging tables and return the load log."""
     staging = StagingArea(spark, new_folder(spark).path)
     stage_extracts(FolderSource(spark, folder), staging)
-    return staging.load_log.read().select("table_name", "load_type", "rows_loaded", "status", "message")
+    log = staging.load_log.read()
+    return log.select("table_name", "load_type", "rows_loaded", "status", "message")

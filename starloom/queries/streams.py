@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.positions import lsn_of
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
 from starloom.plans.nightly import run_nightly
 from starloom.queries.facts import LINE_AND_ORDER_VALUES
 from starloom.queries.workspace import loaded_warehouse, new_folder, new_warehouse, until_drained
 from starloom.reports.audits import dimension_integrity
-from starloom.reports.common import totals
+from starloom.reports.customers import totals_by_country
 from starloom.session import in_parallel
 from starloom.sources import extracts
 from starloom.sources.messages import decode, lsn_version
@@ -32,11 +33,24 @@ def cdc_message_decode(spark: SparkSession, folder: str) -> DataFrame:
     return (
         extracts.order_headers(usable)
         .select(
-            *(*RECORD_ID, "source_table", "op", "lsn"),
+            *RECORD_ID,
+            "source_table",
+            "op",
+            "lsn",
             lsn_version().alias("version"),
             F.col("event_ts").alias("published_at"),
-            *"order_id product_id supplier_id customer_id ship_name ship_address".split(),
-            *"order_date_key shipped_date_key freight unit_price quantity discount".split(),
+            "order_id",
+            "product_id",
+            "supplier_id",
+            "customer_id",
+            "ship_name",
+            "ship_address",
+            "order_date_key",
+            "shipped_date_key",
+            "freight",
+            "unit_price",
+            "quantity",
+            "discount",
         )
         .distinct()
     )
@@ -57,7 +71,13 @@ def cdc_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     change_rows = FolderSource(spark, folder).stream("cdc_changes")
     wait_for(start_publisher(change_rows, topics, until_drained(root)))
     messages = decode(topics.read()).selectExpr(
-        *("topic", "msg_key", "sequence", "op", "source_table", "lsn", "product_id"),
+        "topic",
+        "msg_key",
+        "sequence",
+        "op",
+        "source_table",
+        "lsn",
+        "product_id",
         "coalesce(message.after.Freight, message.after.UnitPrice) AS amount_text",
         "message.after.OrderDate AS order_date_text",
     )
@@ -81,9 +101,9 @@ def dual_path_merge(spark: SparkSession, folder: str) -> DataFrame:
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
     wait_for(consumer.start_order_consumer(records, warehouse, runner))
     load_changes(source.table("cdc_changes"), warehouse)
-    lsns = ["line_position.lsn AS line_lsn", "header_position.lsn AS header_lsn"]
+    lsns = [lsn_of(f"{row}_position").alias(f"{row}_lsn") for row in ("line", "header")]
     live = StoredStar(warehouse).live_rows()
-    return live.selectExpr(*LINE_KEY, "unit_price", "quantity", "freight", *lsns)
+    return live.select(*LINE_KEY, "unit_price", "quantity", "freight", *lsns)
 
 
 def cdc_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +112,7 @@ def cdc_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = loaded_warehouse(source)
     topics, progress = FolderTopics(warehouse.root / "topics"), warehouse.root / "progress"
     relay_backlog(source.stream("cdc_changes"), topics, warehouse, progress)
-    orders = StoredStar(warehouse).orders().selectExpr("*", "country AS ship_country", "1 AS orders")
-    countries = totals(orders, ["ship_country"], "line_count", "orders", "freight", "revenue")
-    return countries.withColumn("freight", F.col("freight").cast("decimal(38,4)"))
+    return totals_by_country(StoredStar(warehouse))
 
 
 def live_freshness_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +163,19 @@ def consumer_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """The event log: outcome and latency of every message."""
     root, records = new_folder(spark), FolderSource(spark, folder).stream("cdc_messages")
     wait_for(event_logs.start_event_log(records, root, until_drained(root)))
-    return event_logs.event_log(root).read().selectExpr(
+    entries = event_logs.event_log(root).read()
+    return entries.selectExpr(
         *RECORD_ID,
-        *"op source_table order_id product_id lsn event_ts".split(),
-        *("received_at AS processed_ts", "latency_ms", "status", "error"),
+        "op",
+        "source_table",
+        "order_id",
+        "product_id",
+        "lsn",
+        "event_ts",
+        "received_at AS processed_ts",
+        "latency_ms",
+        "status",
+        "error",
     )
 
 
@@ -156,10 +183,17 @@ def event_mirror_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The order events as read back from their mirror."""
     root, records = new_folder(spark), FolderSource(spark, folder).stream("cdc_messages")
     wait_for(event_logs.start_event_mirror(records, root, until_drained(root)))
-    return event_logs.event_mirror(root).read().selectExpr(
+    events = event_logs.event_mirror(root).read()
+    return events.selectExpr(
         *RECORD_ID,
         "date(event_ts) AS event_date",
-        *"event_ts op source_table lsn order_id product_id latency_ms".split(),
+        "event_ts",
+        "op",
+        "source_table",
+        "lsn",
+        "order_id",
+        "product_id",
+        "latency_ms",
     )
 
 
@@ -175,9 +209,9 @@ def stream_latency_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_live_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product, kept current while the fact versions stream in."""
-    root = new_folder(spark)
+    root, versions = new_folder(spark), FolderSource(spark, folder).stream("fact_versions")
     revenue = LiveRevenue(root)
-    wait_for(revenue.start(FolderSource(spark, folder).stream("fact_versions"), until_drained(root)))
+    wait_for(revenue.start(versions, until_drained(root)))
     return revenue.per_product()
 
 

@@ -45,10 +45,10 @@ def running_members(star: Star, dimension: Dimension, period: Period) -> DataFra
     series = first_appearances(
         star.named(monthly, dimension), "month", {f"{name}_id": f"new_{name}s"}, ["revenue"]
     )
-    members = F.sum(f"new_{name}s")
+    members, revenue = F.sum(f"new_{name}s"), so_far(F.sum("revenue"), "month")
     return series.select(
         "month",
         f"new_{name}s",
         so_far(members, "month").alias(f"total_{name}s"),
-        F.try_divide(so_far(F.sum("revenue"), "month"), overall(members)).alias(f"revenue_per_{name}"),
+        F.try_divide(revenue, overall(members)).alias(f"revenue_per_{name}"),
     )

@@ -22,7 +22,9 @@ def running_customers(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFram
     return running_members(star, CUSTOMER, period)
 
 
-def top_customers(star: Star, period: Period = DASHBOARD_PERIOD, count: int = TOP_COUNT) -> DataFrame:
+def top_customers(
+    star: Star, period: Period = DASHBOARD_PERIOD, count: int = TOP_COUNT
+) -> DataFrame:
     """The customer names with the greatest revenue."""
     customers = star.named(totals(star.sales(period), [CUSTOMER.key], "revenue"), CUSTOMER)
     return best_by_revenue(totals(customers, ["customer_name"], "revenue"), "customer_name", count)
@@ -41,6 +43,13 @@ def revenue_by_iso3(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     return totals(countries, [iso3("country").alias("iso3")], "revenue")
 
 
+def totals_by_country(star: Star, period: Period | None = None) -> DataFrame:
+    """Lines, orders, freight and revenue by ship-to country, by default over all dates."""
+    orders = star.orders(period).selectExpr("*", "country AS ship_country", "1 AS orders")
+    countries = totals(orders, ["ship_country"], "line_count", "orders", "freight", "revenue")
+    return countries.withColumn("freight", F.col("freight").cast("decimal(38,4)"))
+
+
 def customers_by_country(
     star: Star, period: Period = DASHBOARD_PERIOD, count: int = TOP_COUNT
 ) -> DataFrame:

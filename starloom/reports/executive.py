@@ -56,7 +56,16 @@ def revenue_by_period(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFram
         "stack(2, 'year', concat('CY ', year(month)), 'quarter', concat('Q', quarter(month))) "
         "AS (grain, label)"
     )
-    return totals(_months(star, period).selectExpr(labels, "revenue"), ["grain", "label"], "revenue")
+    labelled = _months(star, period).selectExpr(labels, "revenue")
+    return totals(labelled, ["grain", "label"], "revenue")
+
+
+def daily_sales(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
+    """Every calendar day of the period with its orders and revenue, 0 on days without any."""
+    orders = star.orders(period).withColumn("orders", F.lit(1))
+    sold = totals(orders, [F.col("order_date").alias("full_date")], "orders", "revenue")
+    days = star.calendar().where(period.holds("full_date"))
+    return days.join(sold, "full_date", "left").fillna(0, ["orders", "revenue"])
 
 
 def leaders(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
@@ -65,11 +74,20 @@ def leaders(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     of_lines = star.named(products, PRODUCT).selectExpr(
         "stack(2, 'product', product_name, 'category', category_name) AS (kind, name)", "revenue"
     )
-    parties = totals(star.sales(period), [CUSTOMER.key, EMPLOYEE.key, "country"], "revenue")
+    # Each party is summed on its own, so a hot customer is one row before it meets its name.
+    keys = [CUSTOMER.key, EMPLOYEE.key, "country"]
+    kind = (
+        F.when(F.grouping(CUSTOMER.key) == 0, "customer")
+        .when(F.grouping(EMPLOYEE.key) == 0, "employee")
+        .otherwise("country")
+    )
+    parties = (
+        star.sales(period)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(kind.alias("kind"), F.sum("revenue").alias("revenue"))
+    )
     of_orders = star.named(parties, CUSTOMER, EMPLOYEE).selectExpr(
-        "stack(3, 'customer', customer_name, 'employee', employee_name, 'country', country) "
-        "AS (kind, name)",
-        "revenue",
+        "kind", "coalesce(customer_name, employee_name, country) AS name", "revenue"
     )
     best_first = F.struct(F.isnull("revenue"), -ranked_revenue(), F.isnull("name"), "name")
     return (

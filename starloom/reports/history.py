@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import line_total
 from starloom.operators.lookups import lookup_as_of
 from starloom.sources import extracts
 from starloom.sources.readers import Source
 from starloom.warehouse.model import CUSTOMER, PRODUCT, Dimension
-from starloom.warehouse.star import ExtractStar
 
 # Per dimension: its source table, and the column that names a member.
 _NAMED_MEMBERS = {
@@ -35,12 +35,12 @@ def vanished_members(source: Source) -> DataFrame:
         ),
     )
     next_night = F.lead("last_seen").over(Window.partitionBy("dimension").orderBy("last_seen"))
-    nights = sightings.select("dimension", "last_seen").distinct().withColumn("end_date", next_night)
+    nights = sightings.select("dimension", "last_seen").distinct()
     member = Window.partitionBy("dimension", "member_id").orderBy("last_seen")
     # There are at most four nights per calendar day, so they can be broadcast.
     return (
         sightings.withColumn("returned_on", F.lead("last_seen").over(member))
-        .join(F.broadcast(nights), ["dimension", "last_seen"])
+        .join(F.broadcast(nights.withColumn("end_date", next_night)), ["dimension", "last_seen"])
         .where("returned_on IS DISTINCT FROM end_date")
         .select("dimension", "member_id", "last_seen", "end_date", "returned_on", "name")
     )
@@ -53,8 +53,9 @@ def lines_as_loaded(source: Source) -> DataFrame:
     """
     products = _stretches(source.table("src_products"), PRODUCT, "product_name", "unit_price")
     customers = _stretches(extracts.customers(source), CUSTOMER, "company_name")
-    lines = lookup_as_of(ExtractStar(source).lines(), products, ["product_id"], "order_date")
-    lines = lookup_as_of(lines, customers, ["customer_id"], "order_date")
+    orders = lookup_as_of(extracts.orders(source), customers, ["customer_id"], "order_date")
+    lines = source.table("src_order_details").withColumn("line_total", line_total())
+    lines = lookup_as_of(lines.join(orders, "order_id"), products, ["product_id"], "order_date")
 
     def value(dimension: Dimension, when: str, name: str) -> str:
         member, placeholder = f"{dimension.name}_{when}", dimension.placeholder[name]

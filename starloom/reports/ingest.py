@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import floor_time, time_literal
 from starloom.functions.measures import line_total
-from starloom.operators.lookups import among
 from starloom.operators.series import clock_minutes, so_far, top
-from starloom.operators.versions import latest
 from starloom.storage.checkpoints import freeze
+from starloom.warehouse.model import LINE_KEY, PRODUCT
+from starloom.warehouse.star import Star
 
 RECENT_SPANS = {"1h": timedelta(hours=1), "5m": timedelta(minutes=5)}
 LATEST_COUNT = 20
@@ -61,14 +61,16 @@ def rows_per_minute(live: DataFrame, now: datetime | None) -> DataFrame:
     return lines.union(zeros).groupBy("minute").agg(F.sum("line").alias("rows_ingested"))
 
 
-def latest_lines(live: DataFrame, products: DataFrame, count: int = LATEST_COUNT) -> DataFrame:
-    """The most recently written lines, newest first, named from the extracts of ``products``."""
-    newest = top(live, count, F.desc("inserted_at"), F.desc("write_no")).select(
-        *("position", "order_id", "product_id", "quantity"),
-        *(line_total().alias("line_total"), "ship_country", "inserted_at"),
-    )
-    lines = freeze(newest)
-    wanted = among(products, lines.join_side(lines.rows), ["product_id"])
-    names = latest(wanted, ["product_id"], ["extract_date"]).select("product_id", "product_name")
-    columns = [*newest.columns[:3], "product_name", *newest.columns[3:]]
-    return lines.rows.join(names, "product_id", "left").select(*columns).orderBy("position").limit(count)
+def latest_lines(
+    live: DataFrame, star: Star, write_order: str, count: int = LATEST_COUNT
+) -> DataFrame:
+    """The most recently written lines, newest first, with the names of the ``star``'s products.
+
+    ``write_order`` is the column that orders lines written at the same time.
+    """
+    newest_first = map(F.desc, ("inserted_at", write_order, *LINE_KEY))
+    lines = freeze(top(live, count, *newest_first).withColumn("line_total", line_total()))
+    names = lines.matching(star.names(PRODUCT), [PRODUCT.key]).select(PRODUCT.key, "product_name")
+    named = lines.rows.join(names, PRODUCT.key, "left")
+    shown = ["product_name", "quantity", "line_total", "ship_country", "inserted_at"]
+    return named.select("position", *LINE_KEY, *shown).orderBy("position").limit(count)

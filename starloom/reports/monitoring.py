@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import each_minute, floor_time, time_literal
 from starloom.operators.numbering import running
 from starloom.operators.series import clock_minutes, top
+from starloom.reports.common import totals
 from starloom.sources.messages import TARGET_LATENCY_MS, decode, order_events, outcome
 from starloom.storage.checkpoints import freeze
 from starloom.storage.record_log import RECORD_ID
@@ -67,7 +68,7 @@ def operations_last_day(
     start = now and now - timedelta(days=1)
     operations = seconds.select("op").dropna().distinct().orderBy(F.desc("op")).limit(count)
     grid = operations.withColumn("minute", each_minute(start, 24 * 60 + 1))
-    counts = _between(seconds, start, now).groupBy("op", "minute").agg(F.expr("sum(events) AS events"))
+    counts = totals(_between(seconds, start, now), ["op", "minute"], "events")
     return grid.join(counts, ["op", "minute"], "left").fillna(0, "events")
 
 

@@ -42,7 +42,9 @@ def discount_by_category(
     )
 
 
-def top_products(star: Star, period: Period = DASHBOARD_PERIOD, count: int = TOP_COUNT) -> DataFrame:
+def top_products(
+    star: Star, period: Period = DASHBOARD_PERIOD, count: int = TOP_COUNT
+) -> DataFrame:
     """The product names with the greatest revenue, with units sold and the mean unit price."""
     measures = ("revenue", "units_sold", "price_sum", "prices")
     names = totals(_products(star, period), ["product_name"], *measures).selectExpr(

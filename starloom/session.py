@@ -26,7 +26,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """The running session, or else a new one; by default on the master of ``spark-submit``."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -19,15 +19,20 @@ def customers(source: Source) -> DataFrame:
 
 
 def suppliers(source: Source) -> DataFrame:
-    """Suppliers."""
+    """Suppliers, with a place only where they have a city."""
     return source.table("src_suppliers").withColumns(located_place())
 
 
 def employees(source: Source) -> DataFrame:
-    """Employees."""
+    """Employees, with a place only where they have a city."""
     return source.table("src_employees").withColumns(located_place())
 
 
+def shippers(source: Source) -> DataFrame:
+    """Shippers, which need no cleaning."""
+    return source.table("src_shippers")
+
+
 def products(source: Source) -> DataFrame:
     """Products with the name that their category had on the same night."""
     night = ["category_id", "extract_date"]
@@ -57,6 +62,11 @@ def assignments(employee_rows: DataFrame) -> DataFrame:
     return employee_rows.selectExpr("employee_id", territory, "extract_date")
 
 
+def orders(source: Source) -> DataFrame:
+    """The extracted order headers."""
+    return order_headers(source.table("src_orders"))
+
+
 def order_headers(order_rows: DataFrame) -> DataFrame:
     """Rows with the columns of an order, from an extract or a change, with date keys added."""
     renamed = {"ship_via": "shipper_id", **{f"ship_{name}": name for name in PLACE}}
@@ -64,3 +74,14 @@ def order_headers(order_rows: DataFrame) -> DataFrame:
     return order_rows.withColumnsRenamed(renamed).withColumns(
         {"customer_id": F.rtrim("customer_id"), **keys}
     )
+
+
+# The extracted rows of each dimension's members, by the dimension's name.
+MEMBERS = {
+    "customer": customers,
+    "supplier": suppliers,
+    "employee": employees,
+    "shipper": shippers,
+    "product": products,
+    "territory": territories,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import elapsed_ms
 from starloom.functions.json_fields import read_as, with_json_object
 from starloom.functions.places import translated
+from starloom.functions.positions import sequence
 from starloom.sources import changes
 from starloom.sources.changes import LINES, ORDERS, SUPPLIERS
 from starloom.sources.schemas import MONEY, TABLES
@@ -98,7 +99,7 @@ def encode(change_rows: DataFrame, published_at: str) -> DataFrame:
             F.expr(f"string(IF(source_table = '{SUPPLIERS}', supplier_id, order_id)) AS msg_key"),
             F.coalesce(*payloads).alias("payload"),
             "lsn",
-            F.expr("concat(seqval, op) AS sequence"),
+            sequence().alias("sequence"),
         )
         .where("msg_key IS NOT NULL")
     )

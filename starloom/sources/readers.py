@@ -13,6 +13,8 @@ from starloom.sources.schemas import TABLES
 from starloom.storage.files import Location
 from starloom.storage.parquet import Columns, conform, ddl
 
+_FETCH_ROWS = 10_000
+
 
 class Source(ABC):
     """The order system's tables, with the columns that ``schemas`` declares."""
@@ -23,14 +25,14 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """All rows of the table."""
 
-    def extract_dates(self, *names: str) -> DataFrame:
-        """The distinct ``extract_date`` values of the master tables."""
-        dates = (self.table(name).select("extract_date") for name in names)
-        return reduce(DataFrame.union, dates).distinct()
+    def extracts(self, *names: str) -> DataFrame:
+        """One row of ``table_name`` and ``extract_date`` for each extract of the master tables."""
+        dates = (self.table(name).select(F.lit(name), "extract_date") for name in names)
+        return reduce(DataFrame.union, dates).toDF("table_name", "extract_date").distinct()
 
     def nights(self, *names: str) -> list[date]:
         """The nights on which any of the master tables was extracted, oldest first."""
-        return sorted(row.extract_date for row in self.extract_dates(*names).collect())
+        return sorted({row.extract_date for row in self.extracts(*names).collect()})
 
     def latest_extract(self, name: str) -> DataFrame:
         """The rows of a master table's latest night."""
@@ -40,15 +42,27 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class FolderSource(Source):
-    """A folder with a Parquet file or directory ``<table>.parquet`` for each table."""
+    """A folder with a Parquet file or directory ``<table>.parquet`` for each table.
+
+    Make one for each run. It looks up a table's nights only once, so all loads of the run agree
+    on them even if a new extract lands meanwhile.
+    """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    _nights: dict[str, set[date]] = field(default_factory=dict, init=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self._location(name).path)
 
+    def nights(self, *names: str) -> list[date]:
+        if unknown := [name for name in names if name not in self._nights]:
+            found = self.extracts(*unknown).collect()
+            for name in unknown:
+                self._nights.setdefault(name, {night for table, night in found if table == name})
+        return sorted({night for name in names for night in self._nights[name]})
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, from the oldest one."""
         return file_stream(self._location(name), TABLES[name], self.files_per_batch)
@@ -102,7 +116,8 @@ class DatabaseSource(Source):
         }
 
     def _read(self, **options: object) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **{"fetchsize": 10_000, **self.options, **options})
+        settings = {"fetchsize": _FETCH_ROWS, **self.options, **options}
+        return self.spark.read.load(format="jdbc", **settings)
 
 
 def file_stream(location: Location, columns: Columns, files_per_batch: int | None) -> DataFrame:

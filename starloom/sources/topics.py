@@ -56,7 +56,8 @@ class FolderTopics(Topics):
         records.select(*RECORD_COLUMNS).write.parquet(self.folder.path, "append", "topic")
 
     def stream(self) -> DataFrame:
-        self.folder.make_folder()
+        if not self.folder.exists():
+            self.folder.make_folder()
         return file_stream(self.folder, RECORD_COLUMNS, self.files_per_batch)
 
     def read(self) -> DataFrame:
@@ -115,12 +116,13 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as ``RECORD_COLUMNS``."""
+    in_utc = "TIMESTAMP_NTZ'1970-01-01' + unix_micros(timestamp) * INTERVAL 1 MICROSECOND"
     return rows.selectExpr(
         "offset AS offset_no",
         "partition AS partition_no",
         "string(key) AS msg_key",
         "string(value) AS payload",
-        "TIMESTAMP_NTZ'1970-01-01' + unix_micros(timestamp) * INTERVAL 1 MICROSECOND AS received_at",
+        f"{in_utc} AS received_at",
         "string(get(filter(headers, header -> header.key = 'sequence'), 0).value) AS sequence",
         "topic",
     )

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from starloom.operators.lookups import among
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
@@ -40,9 +43,22 @@ class Frozen:
     size_bytes: int
     measures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows were measured to be small enough to broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def join_side(self, derived: DataFrame) -> DataFrame:
-        """Broadcast a projection of these rows if their measured size allows; else it shuffles."""
-        return F.broadcast(derived) if self.size_bytes <= BROADCAST_BYTES else derived
+        """Broadcast a projection of these rows if they are small; else it shuffles."""
+        return F.broadcast(derived) if self.is_small else derived
+
+    def matching(self, others: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of ``others`` whose ``on`` values occur in these rows.
+
+        Values are made distinct before any shuffle: Spark cannot split that side of a semi join.
+        """
+        values = self.rows.select(*on)
+        return among(others, F.broadcast(values) if self.is_small else values.distinct(), on)
 
 
 def freeze(rows: DataFrame, **measures: Column) -> Frozen:

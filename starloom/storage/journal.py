@@ -11,6 +11,7 @@ from starloom.storage.files import Location
 
 T = TypeVar("T")
 
+_ENTRY_FILE = "entry.json"
 _WAIT_SECONDS = 0.1
 
 
@@ -34,19 +35,29 @@ class Journal:
         self._folder = folder
 
     def head(self) -> Entry:
-        """The newest entry."""
-        newest = next(self._folder.glob("[0-9]*"), None)
-        return Entry(**json.loads((newest / "entry.json").read_text())) if newest else Entry()
+        """The newest entry. Streams publish millions, so it is bisected for and not listed."""
+        found, missing = 0, 1
+        while self._location(missing).exists():
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if self._location(middle).exists():
+                found = middle
+            else:
+                missing = middle
+        if not found:
+            return Entry()
+        return Entry(**json.loads((self._location(found) / _ENTRY_FILE).read_text()))
 
     def publish(self, after: Entry, changes: Mapping[str, Any], reserve_for: float = 0) -> Entry:
         """Publish the successor of ``after``, or raise ``Conflict`` if it already has one."""
         entry = Entry(after.number + 1, {**after.state, **changes})
-        target = self._folder / f"{entry.number:012d}"
+        target = self._location(entry.number)
         while time.time() < after.reserved_until and not target.exists():
             time.sleep(_WAIT_SECONDS)
         content = {**vars(entry), "reserved_until": time.time() + reserve_for if reserve_for else 0}
         with self._folder.draft() as draft:
-            (draft / "entry.json").write_text(json.dumps(content))
+            (draft / _ENTRY_FILE).write_text(json.dumps(content))
             if draft.rename(target):
                 return entry
         if target.exists():
@@ -71,6 +82,9 @@ class Journal:
                 with suppress(Conflict):
                     self.publish(entry, {})
 
+    def _location(self, number: int) -> Location:
+        return self._folder / f"{number:012d}"
+
     def _reserve(self, seconds: float) -> Entry:
         while True:
             with suppress(Conflict):

@@ -16,9 +16,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def conform(rows: DataFrame, columns: Columns, defaults: Mapping[str, str]) -> DataFrame:
+def conform(
+    rows: DataFrame, columns: Columns, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
     """Exactly the declared columns. Missing ones take their SQL default, or else null."""
-    values = {**defaults, **{name: name for name in rows.columns}}
+    values = {**(defaults or {}), **{name: name for name in rows.columns}}
     return rows.selectExpr(
         *(f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items())
     )
@@ -27,7 +29,7 @@ def conform(rows: DataFrame, columns: Columns, defaults: Mapping[str, str]) -> D
 def read_folders(spark: SparkSession, columns: Columns, paths: Sequence[str]) -> DataFrame:
     """All Parquet files below the paths; an empty table if there are no paths."""
     if not paths:
-        return conform(spark.range(0).limit(0), columns, {})
+        return conform(spark.range(0).limit(0), columns)
     return spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
 

@@ -29,13 +29,15 @@ class Layout:
 
     One write holds each ``key`` at most once. Across writes, the greatest ``precedence`` wins; by
     default that is ``version``, the number of the write. ``shard`` is a SQL expression over the
-    key that splits parts into folders, so that a reader of a few keys can skip the others.
+    key that splits parts into folders, so that a reader of a few keys can skip the others. Keys
+    that are declared never null are matched faster.
     """
 
     columns: Columns
     key: Sequence[str]
     precedence: Sequence[str] = ("version",)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    nullable_key: bool = True
     shard: str | None = None
 
 
@@ -76,19 +78,25 @@ class Table:
         """Make ``rows`` the whole content, and return their number."""
         return self.update(lambda snapshot: snapshot.replace(snapshot.write(rows)))
 
-    def compact(self) -> int:
-        """Rewrite the table as one part with one row per key, and return the number of rows."""
-        return self.update(lambda snapshot: snapshot.fold(keep=0))
+    def compact(self) -> None:
+        """Rewrite the table as one part with one row per key, unless it is that already."""
+        self.update(lambda snapshot: len(snapshot.parts) > 1 and snapshot.fold(keep=0))
 
     def tidy(self) -> None:
         """Once small writes have piled up, fold them into one. The large first part stays."""
         self.update(lambda snapshot: len(snapshot.parts) > MAX_PARTS and snapshot.fold(keep=1))
 
     def unlisted_parts(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention job to remove once old."""
-        folders = list(self.folder.glob("part-*"))
-        listed = self.snapshot().parts
-        return [folder.path for folder in folders if folder.name not in listed]
+        """Folders that new readers no longer use, for a retention job to remove once old.
+
+        Parts of writes that may still commit are left out.
+        """
+        snapshot = self.snapshot()
+        return [
+            folder.path
+            for folder in self.folder.glob("part-*")
+            if folder.name < snapshot.next_part_prefix and folder.name not in snapshot.parts
+        ]
 
 
 class Snapshot:
@@ -100,6 +108,7 @@ class Snapshot:
         self._entry = entry
         self.notes = entry.state
         self.parts: list[str] = entry.state.get("parts", [])
+        self.next_part_prefix = f"part-{entry.number + 1:012d}"
 
     def log(
         self, shards: Collection[int] | None = None, parts: Sequence[str] | None = None
@@ -124,14 +133,17 @@ class Snapshot:
             return self.log()
         if precedence != ("version",):
             return latest(self.log(), key, precedence)
-        later = self.log(parts=self.parts[1:])
-        untouched = without(self.log(parts=self.parts[:1]), later, key)
+        first, later = self.log(parts=self.parts[:1]), self.log(parts=self.parts[1:])
+        if self._layout.nullable_key:
+            untouched = without(first, later, key)
+        else:
+            untouched = first.join(later, list(key), "left_anti").select(first.columns)
         return untouched.union(latest(later, key, precedence) if len(self.parts) > 2 else later)
 
     def write(self, rows: DataFrame, **measures: Column) -> Part:
         """Write a part that no reader sees yet, taking the aggregates ``measures`` on the way."""
         layout, version = self._layout, self._entry.number + 1
-        name = f"part-{version:012d}-{uuid.uuid4().hex[:12]}"
+        name = f"{self.next_part_prefix}-{uuid.uuid4().hex[:12]}"
         measured = write_folder(
             conform(rows, layout.columns, {"version": str(version), **layout.defaults}),
             (self._table.folder / name).path,
@@ -155,7 +167,8 @@ class Snapshot:
 
     def fold(self, keep: int) -> int:
         """Commit the newest rows of all but the first ``keep`` parts in place of those parts."""
-        newest = latest(self.log(parts=self.parts[keep:]), self._layout.key, self._layout.precedence)
+        folded = self.log(parts=self.parts[keep:])
+        newest = latest(folded, self._layout.key, self._layout.precedence)
         return self._commit(self.parts[:keep], self.write(newest), {})
 
     def _commit(self, kept: list[str], part: Part, notes: Mapping[str, Any]) -> int:

@@ -109,7 +109,9 @@ def enriched_lines(warehouse: Warehouse) -> RecordLog:
     return RecordLog(warehouse.root / "enriched_lines", columns, day_of="received_at")
 
 
-def start_product_lookup(records: DataFrame, warehouse: Warehouse, runner: Runner) -> StreamingQuery:
+def start_product_lookup(
+    records: DataFrame, warehouse: Warehouse, runner: Runner
+) -> StreamingQuery:
     """Store each inserted or updated line with its current product, or a new placeholder."""
     products = warehouse[PRODUCT]
 

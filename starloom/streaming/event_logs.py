@@ -34,6 +34,12 @@ def event_log(root: Location) -> RecordLog:
     return RecordLog(root / "event_log", columns, day_of="received_at")
 
 
+def errors(root: Location) -> DataFrame:
+    """The event log's errors by topic and kind, with the time of the last one."""
+    failures = event_log(root).read().where("status = 'error'").groupBy("topic", "error")
+    return failures.agg(F.count("*").alias("errors"), F.max("received_at").alias("last_error_at"))
+
+
 def event_mirror(root: Location) -> RecordLog:
     """The order events with their whole row image as JSON, by the day they were published."""
     return RecordLog(root / "event_mirror", {**_EVENT, "after": "string"}, day_of="event_ts")

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import floor_time
 from starloom.functions.measures import line_total
-from starloom.operators.lookups import among
 from starloom.operators.versions import latest
 from starloom.plans.version_log import PRECEDENCE
 from starloom.sources.messages import order_events
@@ -109,7 +108,7 @@ class LiveTraffic:
             f"minute >= TIMESTAMP_NTZ'{events.measures['first']}'"
         )
         recounted = (
-            among(recent, events.join_side(events.rows.select("minute")), ["minute"])
+            events.matching(recent, ["minute"])
             .groupBy("minute", "op")
             .agg(
                 F.expr("count(*) AS events"),
@@ -162,8 +161,7 @@ class LiveRevenue:
         After a stop between the two, the batch comes again and finds the same winners, and the
         totals' note tells that it has been counted already.
         """
-        touched = candidates.join_side(candidates.rows.select(*LINE_KEY))
-        stored = among(winners.log(candidates.measures["shards"]), touched, LINE_KEY)
+        stored = candidates.matching(winners.log(candidates.measures["shards"]), LINE_KEY)
         old = latest(stored, LINE_KEY, PRECEDENCE).selectExpr(*LINE_KEY, "struct(*) AS old")
         swaps = freeze(
             candidates.rows.selectExpr(*LINE_KEY, "struct(*) AS new")
@@ -179,17 +177,15 @@ class LiveRevenue:
 
 
 def _new_totals(totals: Snapshot, swaps: Frozen) -> DataFrame:
-    added, taken_back = (
-        swaps.rows.select(f"{side}.*")
-        .where("is_deleted = 0")
-        .selectExpr("product_id", *(f"{sign}{sql} AS {name}" for name, sql in _CONTRIBUTIONS.items()))
-        for side, sign in (("new", ""), ("old", "-"))
-    )
-    products = swaps.join_side(swaps.rows.select("product_id"))
-    before = among(totals.read(), products, ["product_id"]).drop("version")
+    def contributions(side: str, sign: str) -> DataFrame:
+        signed = [f"{sign}{sql} AS {name}" for name, sql in _CONTRIBUTIONS.items()]
+        live = swaps.rows.select(f"{side}.*").where("is_deleted = 0")
+        return live.selectExpr("product_id", *signed)
+
     return (
-        before.unionByName(added)
-        .unionByName(taken_back)
+        swaps.matching(totals.read().drop("version"), ["product_id"])
+        .unionByName(contributions("new", "+"))
+        .unionByName(contributions("old", "-"))
         .groupBy("product_id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in _CONTRIBUTIONS))
     )

@@ -1,5 +1,7 @@
 """Publishing captured change rows as messages."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.dates import time_literal, utc_now
 from starloom.operators.numbering import running
 from starloom.sources.messages import encode
+from starloom.sources.readers import Source
 from starloom.sources.topics import Topics
 from starloom.storage.checkpoints import freeze
-from starloom.storage.cursor import Cursor
+from starloom.storage.cursor import LOG_START, Cursor
 from starloom.streaming.runner import Runner
 
 
@@ -20,18 +23,30 @@ def stream_cursor(runner: Runner) -> Cursor:
 
 def start_publisher(change_rows: DataFrame, topics: Topics, runner: Runner) -> StreamingQuery:
     """Publish a stream of change rows. After a stop, the last batch may be published again."""
+    cursor = stream_cursor(runner)
+    return runner.start("publisher", change_rows, lambda batch: _publish(batch, topics, cursor))
 
-    def publish(batch: DataFrame) -> None:
-        stamped = batch.withColumn("published_at", time_literal(utc_now()))
-        messages = freeze(encode(stamped, "published_at"), last_lsn=F.max("lsn"))
-        if messages.count:
-            topics.send(messages)
-            stream_cursor(runner).advance(messages.measures["last_lsn"])
 
-    return runner.start("publisher", change_rows, publish)
+def poll_and_publish(source: Source, topics: Topics, runner: Runner) -> None:
+    """Publish from a source that cannot stream, such as a database, by following the cursor."""
+    cursor = stream_cursor(runner)
+    while True:
+        pending = source.table("cdc_changes").where(F.col("lsn") > (cursor.read() or LOG_START))
+        _publish(pending, topics, cursor)
+        if runner.poll_seconds is None:
+            return
+        time.sleep(runner.poll_seconds)
 
 
 def in_commit_order(records: DataFrame) -> DataFrame:
     """Each published change once, with ``key_seq`` numbering those of a topic and key from 1."""
     key, order = ["topic", "msg_key"], ["lsn", "sequence"]
     return running(records.dropDuplicates([*key, *order]), "sum", "1", "key_seq", order, key)
+
+
+def _publish(change_rows: DataFrame, topics: Topics, cursor: Cursor) -> None:
+    stamped = change_rows.withColumn("published_at", time_literal(utc_now()))
+    messages = freeze(encode(stamped, "published_at"), last_lsn=F.max("lsn"))
+    if messages.count:
+        topics.send(messages)
+        cursor.advance(messages.measures["last_lsn"])

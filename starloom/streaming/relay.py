@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import elapsed_ms, time_literal, utc_now
+from starloom.functions.positions import sequence
 from starloom.sources.changes import LINES, ORDERS
 from starloom.sources.messages import TARGET_LATENCY_MS
 from starloom.sources.topics import Topics
@@ -32,12 +33,16 @@ class LiveRelay:
     The streams run while the relay is used as a context manager.
     """
 
-    def __init__(self, change_rows: DataFrame, topics: Topics, warehouse: Warehouse, runner: Runner):
+    def __init__(
+        self, change_rows: DataFrame, topics: Topics, warehouse: Warehouse, runner: Runner
+    ):
         columns = {**RECORD, "lsn": "string", "sequence": "string", "visible_at": "timestamp_ntz"}
         self._arrivals = RecordLog(warehouse.root / "arrivals", columns, day_of="received_at")
         self._started_at: datetime = utc_now()
         self._publisher = start_publisher(change_rows, topics, runner)
-        self._consumer = start_order_consumer(topics.stream(), warehouse, runner, self._note_arrival)
+        self._consumer = start_order_consumer(
+            topics.stream(), warehouse, runner, self._note_arrival
+        )
 
     def __enter__(self) -> "LiveRelay":
         return self
@@ -63,17 +68,27 @@ class LiveRelay:
         first_arrivals = (
             self._arrivals.read()
             .groupBy("lsn", "sequence")
-            .agg(F.min("received_at").alias("published_at"), F.min("visible_at").alias("visible_at"))
+            .agg(
+                F.min("received_at").alias("published_at"), F.min("visible_at").alias("visible_at")
+            )
             .where(F.col("visible_at") >= time_literal(self._started_at))
         )
         return (
-            change_rows.withColumn("sequence", F.expr("concat(seqval, op)"))
+            change_rows.withColumn("sequence", sequence())
             .join(first_arrivals, ["lsn", "sequence"])
             .withColumn("available_at", F.greatest("commit_ts", time_literal(self._started_at)))
             .withColumn("latency_ms", elapsed_ms("available_at", "visible_at").cast("double"))
             .selectExpr(
-                *"lsn seqval op source_table order_id product_id".split(),
-                *"available_at published_at visible_at latency_ms".split(),
+                "lsn",
+                "seqval",
+                "op",
+                "source_table",
+                "order_id",
+                "product_id",
+                "available_at",
+                "published_at",
+                "visible_at",
+                "latency_ms",
                 f"latency_ms <= {TARGET_LATENCY_MS} AS within_target",
             )
         )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import scd
-from starloom.operators.lookups import among
 from starloom.operators.numbering import fill_keys
 from starloom.operators.versions import latest
 from starloom.storage.checkpoints import Frozen, freeze
@@ -100,14 +99,16 @@ class DimensionTable(Table):
 
         def attempt(snapshot: Snapshot) -> DataFrame:
             stored = snapshot.log().select(*self._business_key, self._key)
-            known = among(stored, facts.join_side(named), self._business_key)
-            members = self._count_new(self._newest_keys(named.unionByName(known, True)))
+            known = facts.matching(stored, self._business_key)
+            both = named.unionByName(known, allowMissingColumns=True)
+            members = self._count_new(self._newest_keys(both))
             if not members.measures["new"]:
                 return members.join_side(members.rows)
             last_key = snapshot.notes.get("last_key", 0)
             keyed = fill_keys(members, self._key, self._business_key, last_key)
             placeholders = self._placeholders(keyed.where(f"{self._key} > {last_key}"), today)
-            snapshot.append(snapshot.write(placeholders), last_key=last_key + members.measures["new"])
+            part = snapshot.write(placeholders)
+            snapshot.append(part, last_key=last_key + part.count)
             return members.join_side(keyed)
 
         keys = self.update(attempt)

@@ -160,12 +160,6 @@ LINE_KEY = ["order_id", "product_id"]
 # therefore share a folder, and a batch of changes reads only the folders that it touches.
 ORDER_SHARD = "pmod(order_id DIV 1048576, 4096)"
 
-# Where a change stands in the source's log, comparable across both feeds. Null is the extract.
-POSITION = (
-    "struct<lsn: string, is_message: boolean, sequence: string, "
-    "offset_no: bigint, partition_no: int, topic: string>"
-)
-
 LINE_VALUES = {"unit_price": MONEY, "quantity": "int", "discount": "float"}
 
 # Business ids stay beside the surrogate keys, so an order that names an unknown member keeps it.
@@ -189,21 +183,22 @@ FACT = Layout(
         **_ORDER_VALUES,
         **LINE_VALUES,
         "is_deleted": "int",
-        "line_position": POSITION,
-        "header_position": POSITION,
+        "line_position": "string",
+        "header_position": "string",
         "version": "bigint",
         "inserted_at": "timestamp_ntz",
     },
     LINE_KEY,
+    nullable_key=False,
     shard=ORDER_SHARD,
 )
 
-# What the fact alone cannot tell about the source: every header (null product_id), lines that
-# wait for their header, and the last change of each line, deletes included.
+# What the fact alone cannot tell about the source: every header (null product_id) and the last
+# change of each line, deletes included.
 IMAGES = Layout(
     {
         **dict.fromkeys(LINE_KEY, "bigint"),
-        "position": POSITION,
+        "position": "string",
         "is_removed": "boolean",
         **HEADER_VALUES,
         **LINE_VALUES,

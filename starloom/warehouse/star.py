@@ -9,24 +9,46 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import Period, key_date
 from starloom.functions.measures import line_total
 from starloom.functions.places import located_place
-from starloom.functions.text import PHOTO_BASE_URL, full_name, photo_object_key, photo_url
+from starloom.functions.text import PHOTO_BASE_URL, full_name, photo_links
 from starloom.operators.lookups import lookup
 from starloom.operators.versions import latest
 from starloom.sources import extracts
 from starloom.sources.extracts import ORDER_DATES
 from starloom.sources.readers import Source
 from starloom.warehouse import model
+from starloom.warehouse.calendar import calendar_days
 from starloom.warehouse.model import CUSTOMER, EMPLOYEE, GEOGRAPHY, PRODUCT, SHIPPER, TERRITORY
 from starloom.warehouse.tables import Warehouse
 
 FLAT_VIEW = "order_lines_flat"
 
 _FLAT_COLUMNS = (
-    "order_id product_id order_date_key order_date order_year order_quarter order_month_name "
-    "product_name category_name customer_id customer_name employee_id employee_name shipper_id "
-    "shipper_name ship_name ship_country ship_city ship_region unit_price quantity discount "
-    "freight line_total inserted_at"
-).split()
+    "order_id",
+    "product_id",
+    "order_date_key",
+    "order_date",
+    "order_year",
+    "order_quarter",
+    "order_month_name",
+    "product_name",
+    "category_name",
+    "customer_id",
+    "customer_name",
+    "employee_id",
+    "employee_name",
+    "shipper_id",
+    "shipper_name",
+    "ship_name",
+    "ship_country",
+    "ship_city",
+    "ship_region",
+    "unit_price",
+    "quantity",
+    "discount",
+    "freight",
+    "line_total",
+    "inserted_at",
+)
 
 
 class Star(ABC):
@@ -56,6 +78,10 @@ class Star(ABC):
     def members(self, dimension: model.Dimension) -> DataFrame:
         """The rows of a dimension, one per key."""
 
+    @abstractmethod
+    def calendar(self) -> DataFrame:
+        """The calendar dimension."""
+
     @abstractmethod
     def assignments(self) -> DataFrame:
         """The live pairs of ``employee_key`` and ``territory_key``."""
@@ -78,7 +104,8 @@ class Star(ABC):
     def named(self, rows: DataFrame, *dimensions: model.Dimension) -> DataFrame:
         """Add the ``names`` of the rows' members. Id and names are null for an unknown one."""
         for dimension in dimensions:
-            rows = lookup(rows.drop(*dimension.business_key), self.names(dimension), [dimension.key])
+            names = self.names(dimension)
+            rows = rows.drop(*dimension.business_key).join(names, dimension.key, "left")
         return rows
 
 
@@ -109,6 +136,9 @@ class StoredStar(Star):
     def members(self, dimension: model.Dimension) -> DataFrame:
         return self.warehouse[dimension].read()
 
+    def calendar(self) -> DataFrame:
+        return self.warehouse.calendar()
+
     def assignments(self) -> DataFrame:
         return self.warehouse.bridge.read().where("is_deleted = 0")
 
@@ -119,7 +149,7 @@ class StoredStar(Star):
 
     def flat(self) -> DataFrame:
         """Each live line with its six dimensions. A date outside the calendar shows as null."""
-        days = self.warehouse.calendar().selectExpr(
+        days = self.calendar().selectExpr(
             "date_key AS order_date_key",
             "full_date AS order_date",
             "year AS order_year",
@@ -127,7 +157,7 @@ class StoredStar(Star):
             "month_name AS order_month_name",
         )
         rows = self.named(self.lines().drop("order_date"), CUSTOMER, EMPLOYEE, SHIPPER)
-        rows = lookup(rows, self.names(PRODUCT).drop("product_id"), [PRODUCT.key])
+        rows = rows.join(self.names(PRODUCT).drop("product_id"), PRODUCT.key, "left")
         # The calendar has a fixed 14,975 rows.
         rows = rows.join(F.broadcast(days), "order_date_key", "left")
         ship_to = {name: f"ship_{name}" for name in ("country", "city", "region")}
@@ -136,7 +166,7 @@ class StoredStar(Star):
     def create_views(self) -> None:
         """Offer the flat view and all tables to SQL readers, as they are at this moment."""
         self.flat().createOrReplaceTempView(FLAT_VIEW)
-        self.warehouse.calendar().createOrReplaceTempView("dim_date")
+        self.calendar().createOrReplaceTempView("dim_date")
         for table in self.warehouse.tables():
             table.read().createOrReplaceTempView(table.folder.name)
 
@@ -144,7 +174,7 @@ class StoredStar(Star):
         place = [column.alias(name) for name, column in located_place().items()]
         places = self.members(GEOGRAPHY).select(GEOGRAPHY.key, *place)
         dates = {name: key_date(f"{name}_key") for name in ORDER_DATES}
-        return lookup(rows, places, [GEOGRAPHY.key]).withColumns(dates)
+        return rows.join(places, GEOGRAPHY.key, "left").withColumns(dates)
 
 
 @dataclass(frozen=True)
@@ -172,9 +202,15 @@ class ExtractStar(Star):
 
     def members(self, dimension: model.Dimension) -> DataFrame:
         (business_id,) = dimension.business_key
-        newest = latest(self._extracted(dimension), [business_id], ["extract_date"])
+        extracted = extracts.MEMBERS[dimension.name](self.source)
+        newest = latest(extracted, [business_id], ["extract_date"])
+        if dimension is EMPLOYEE:
+            newest = newest.withColumns(photo_links(self.photo_base_url))
         return newest.selectExpr("*", f"{business_id} AS {dimension.key}", "1 AS is_current")
 
+    def calendar(self) -> DataFrame:
+        return calendar_days(self.source.spark)
+
     def assignments(self) -> DataFrame:
         pairs = extracts.assignments(self.source.latest_extract("src_employees"))
         keyed = pairs.selectExpr("employee_id AS employee_key", "territory_id AS territory_key")
@@ -184,20 +220,6 @@ class ExtractStar(Star):
         employees = self.source.latest_extract("src_employees")
         return employees.selectExpr("employee_id", "reports_to AS manager_id")
 
-    def _extracted(self, dimension: model.Dimension) -> DataFrame:
-        if dimension is SHIPPER:
-            return self.source.table("src_shippers")
-        if dimension is EMPLOYEE:
-            return extracts.employees(self.source).withColumns(
-                {"photo_object_key": photo_object_key(), "photo_url": photo_url(self.photo_base_url)}
-            )
-        cleaned = {
-            PRODUCT: extracts.products,
-            CUSTOMER: extracts.customers,
-            TERRITORY: extracts.territories,
-        }
-        return cleaned[dimension](self.source)
-
     def _headers(self, period: Period | None) -> DataFrame:
         orders = self.source.table("src_orders")
         if period:

@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from starloom.sources.schemas import TABLES
+from starloom.storage.parquet import ddl
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -17,8 +18,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        if files := list(path.glob("*.parquet")) if path.is_dir() else [path]:
+            connection.read_parquet([str(file) for file in files]).create_view(name)
+        else:
+            connection.execute(f"CREATE TABLE {name} ({_duckdb_columns(name)})")
     return connection
 
 
@@ -27,11 +30,31 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def assert_has_sql_rows(table: DataFrame, sql: str, folder: str) -> None:
+    """Like ``assert_matches_sql``, for a table that has more columns than the SQL."""
+    with duckdb_over(folder) as connection:
+        columns = connection.sql(sql).columns
+    assert_matches_sql(table.select(*columns), sql, folder)
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """What DuckDB gives for the SQL."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The values of the SQL ``columns`` in every row, sorted with nulls first."""
+    chosen = result.selectExpr(*columns) if columns else result
+    rows = [tuple(row) for row in chosen.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Equal as multisets, floating-point values within a billionth."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -39,6 +62,10 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert all(map(_same, got, wanted)), f"{tuple(got)} != {tuple(wanted)}"
 
 
+def _duckdb_columns(table: str) -> str:
+    return ddl(TABLES[table]).replace("array<string>", "string[]").replace("_ntz", "")
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -10,7 +10,7 @@ from starloom.cli import commands
 from starloom.functions.text import PHOTO_BASE_URL
 from starloom.plans.incremental import RUNS_PER_WINDOW
 from starloom.plans.nightly import LOADS
-from starloom.reports.catalog import REPORT_NAMES
+from starloom.reports.catalog import AUDITS, REPORT_NAMES
 from starloom.reports.common import DASHBOARD_PERIOD
 from starloom.sources.schemas import EXTRACT_TABLES, TABLES
 from starloom.storage.cursor import LOG_START
@@ -72,6 +72,7 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--first-day", type=date.fromisoformat, default=DASHBOARD_PERIOD.first)
     report.add_argument("--last-day", type=date.fromisoformat, default=DASHBOARD_PERIOD.last)
 
+    add(commands.audit, _source, _warehouse, _output).add_argument("name", choices=AUDITS)
     add(commands.sql, _warehouse, _output).add_argument("statement")
     return parser
 

@@ -21,7 +21,7 @@ from starloom.streaming.consumer import run_consumer
 from starloom.streaming.event_logs import start_event_mirror
 from starloom.streaming.live_figures import LiveTraffic
 from starloom.streaming.publisher import poll_and_publish, start_publisher
-from starloom.streaming.relay import LiveRelay, relay_backlog
+from starloom.streaming.relay import live_relay, relay_backlog
 from starloom.streaming.runner import Runner, wait_for
 from starloom.warehouse.model import DIMENSIONS, History
 from starloom.warehouse.star import StoredStar
@@ -97,8 +97,8 @@ def relay(spark: SparkSession, args: Namespace) -> None:
     if args.once:
         relay_backlog(change_rows, topics, warehouse, runner.progress)
     else:
-        with LiveRelay(change_rows, topics, warehouse, runner) as live:
-            live.run_forever()
+        with live_relay(change_rows, topics, warehouse, runner) as queries:
+            wait_for(*queries)
 
 
 def export_photos(spark: SparkSession, args: Namespace) -> None:
@@ -122,11 +122,16 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a sales, operations or audit report on the warehouse."""
+    """Run a sales or operations report on the warehouse."""
     period = Period(args.first_day, args.last_day)
     _deliver(catalog.report(args.name, _warehouse(spark, args), period), args)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare the warehouse with its source."""
+    _deliver(catalog.AUDITS[args.name](_source(spark, args), _warehouse(spark, args)), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables and the view order_lines_flat."""
     StoredStar(_warehouse(spark, args)).create_views()

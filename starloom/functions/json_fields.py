@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_UTC_TIME = _DAY + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_UTC_TIME = "(?!0000)" + _DAY + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
 _STRICT = {
     "allowSingleQuotes": "false",

@@ -62,7 +62,8 @@ def new_and_closed_versions(
 ) -> DataFrame:
     """Type 2: a new version for each change, and the stored versions that these close.
 
-    A version ends on the day its successor starts. Untracked columns ride along on new versions.
+    A version ends on the day its successor starts, unless it was retired before. Untracked
+    columns ride along on new versions.
     """
     next_start = f"lead(extract_date) OVER {_timeline(identity)} AS _next_start"
     start = "coalesce(extract_date, start_date)"
@@ -71,12 +72,13 @@ def new_and_closed_versions(
     return (
         _turning_points(stored, extracts, identity)
         .selectExpr("*", next_start)
-        .where("extract_date IS NOT NULL OR (is_current = 1 AND _next_start IS NOT NULL)")
+        .where("extract_date IS NOT NULL OR _next_start IS NOT NULL")
         .withColumns(
             {
                 "start_date": F.expr(start),
-                "end_date": F.expr(end),
+                "end_date": F.expr(f"IF(is_current = 0, end_date, {end})"),
                 "is_current": F.expr("int(_next_start IS NULL)"),
+                "is_latest": F.expr("int(_next_start IS NULL)"),
                 "is_inferred": F.expr("coalesce(is_inferred, 0)"),
             }
         )

@@ -25,8 +25,8 @@ def live_rows(log: DataFrame) -> DataFrame:
 
 def last_write(log: DataFrame) -> datetime | None:
     """When the log's latest row was written; None if it is empty."""
-    (moment,) = log.selectExpr("string(max(inserted_at))").first()
-    return moment and datetime.fromisoformat(moment)
+    (moment,) = log.agg(F.max("inserted_at")).first()
+    return moment
 
 
 def compact_log(log: DataFrame, target: Location) -> Table:

@@ -102,3 +102,8 @@ SORTED_LATENCIES_BY_HOUR = f"""
 SELECT date_trunc('hour', event_ts) AS hour, list(latency_ms ORDER BY latency_ms) AS latencies
 FROM {EVENTS} GROUP BY 1
 """
+
+# The percentiles are estimates. These are the sorted latencies that they are held against.
+EXACT_LATENCIES = f"""
+SELECT date_trunc('hour', event_ts), list_sort(list(latency_ms)) FROM {EVENTS} GROUP BY 1 ORDER BY 1
+"""

@@ -242,3 +242,19 @@ SELECT month, count(*) AS line_count, count(DISTINCT order_id) AS orders,
        (SELECT count(DISTINCT product_id) FROM lines WHERE month <= m.month) AS running_products
 FROM lines m GROUP BY month
 """
+
+# The estimates have no fixed result. These are the exact figures that they are held against.
+EXACT_DISTINCT_COUNTS = f"""{_SALES}
+SELECT month, count(*), count(DISTINCT order_id), count(DISTINCT customer_id),
+       count(DISTINCT product_id),
+       (SELECT count(DISTINCT customer_id) FROM lines WHERE month <= m.month),
+       (SELECT count(DISTINCT product_id) FROM lines WHERE month <= m.month)
+FROM lines m GROUP BY month ORDER BY month
+"""
+
+LINES_PER_PRODUCT = "SELECT product_id, count(*) FROM src_order_details GROUP BY product_id"
+
+TRAINING_MEDIAN = """
+SELECT median(shipped_date - order_date) FROM src_orders
+WHERE order_date < DATE '1998-01-01' AND shipped_date - order_date BETWEEN 0 AND 120
+"""

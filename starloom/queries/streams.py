@@ -18,11 +18,10 @@ from starloom.sources.readers import FolderSource
 from starloom.sources.schemas import MASTER_TABLES
 from starloom.sources.topics import FolderTopics
 from starloom.storage.record_log import RECORD_ID
-from starloom.streaming import consumer, event_logs
+from starloom.streaming import consumer, event_logs, relay
 from starloom.streaming.live_figures import LiveRevenue, LiveTraffic
 from starloom.streaming.publisher import in_commit_order, start_publisher
-from starloom.streaming.relay import LiveRelay, relay_backlog
-from starloom.streaming.runner import Runner, wait_for
+from starloom.streaming.runner import Runner, catch_up, wait_for
 from starloom.warehouse.model import LINE_KEY, SUPPLIER
 from starloom.warehouse.star import StoredStar
 
@@ -97,7 +96,7 @@ def cdc_consume_stream(spark: SparkSession, folder: str) -> DataFrame:
 def dual_path_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The live fact after the stream, and then the batch job with its older changes, wrote it."""
     source = FolderSource(spark, folder)
-    warehouse = loaded_warehouse(source)
+    warehouse = loaded_warehouse(source, loads=())
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
     wait_for(consumer.start_order_consumer(records, warehouse, runner))
     load_changes(source.table("cdc_changes"), warehouse)
@@ -111,18 +110,18 @@ def cdc_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     warehouse = loaded_warehouse(source)
     topics, progress = FolderTopics(warehouse.root / "topics"), warehouse.root / "progress"
-    relay_backlog(source.stream("cdc_changes"), topics, warehouse, progress)
+    relay.relay_backlog(source.stream("cdc_changes"), topics, warehouse, progress)
     return totals_by_country(StoredStar(warehouse))
 
 
 def live_freshness_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the polling publisher and consumer until they are idle; time each change's way."""
     source = FolderSource(spark, folder)
-    warehouse = loaded_warehouse(source)
+    warehouse = loaded_warehouse(source, loads=())
     topics, runner = FolderTopics(warehouse.root / "topics"), Runner(warehouse.root / "progress")
-    with LiveRelay(source.stream("cdc_changes"), topics, warehouse, runner) as relay:
-        relay.catch_up()
-    return relay.freshness(source.table("cdc_changes"))
+    with relay.live_relay(source.stream("cdc_changes"), topics, warehouse, runner) as queries:
+        catch_up(*queries)
+    return relay.freshness(source.table("cdc_changes"), warehouse)
 
 
 def dim_concurrent_writers(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,9 +25,12 @@ def new_warehouse(source: Source, loads: Collection[str] = ()) -> Warehouse:
     return warehouse
 
 
-def loaded_warehouse(source: Source) -> Warehouse:
-    """A new warehouse with the fact's dimensions and its initial load."""
-    warehouse = new_warehouse(source, FACT_LOADS)
+def loaded_warehouse(source: Source, loads: Collection[str] = FACT_LOADS) -> Warehouse:
+    """A new warehouse after the nightly ``loads`` and the full load of the fact.
+
+    Without any ``loads``, every member that a later change names becomes a placeholder.
+    """
+    warehouse = new_warehouse(source, loads)
     load_initial_fact(source, warehouse)
     return warehouse
 

@@ -1,6 +1,7 @@
 """The reports of a stored warehouse, by name."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +12,15 @@ from starloom.reports import (
     estimates,
     executive,
     fulfilment,
+    history,
     ingest,
     monitoring,
     products,
     sales_team,
 )
 from starloom.reports.common import DASHBOARD_PERIOD
-from starloom.streaming import event_logs
+from starloom.sources.readers import Source
+from starloom.streaming import event_logs, relay
 from starloom.streaming.live_figures import LiveTraffic
 from starloom.warehouse.star import Star, StoredStar
 from starloom.warehouse.tables import Warehouse
@@ -53,8 +56,18 @@ _SALES: dict[str, Callable[[Star, Period], DataFrame]] = {
 }
 
 
-def _events(star: StoredStar) -> DataFrame:
-    return event_logs.event_mirror(star.warehouse.root).read()
+def _events(star: StoredStar, since: datetime | None = None) -> DataFrame:
+    return event_logs.event_mirror(star.warehouse.root).read(since)
+
+
+def _latency_last_hour(star: StoredStar) -> DataFrame:
+    now = utc_now()
+    return monitoring.latency_last_hour(_events(star, now - timedelta(hours=1)), now)
+
+
+def _operations_last_day(star: StoredStar) -> DataFrame:
+    now = utc_now()
+    return monitoring.operations_last_day(_events(star, now - timedelta(days=1)), now)
 
 
 def _latest_lines(star: StoredStar) -> DataFrame:
@@ -74,8 +87,8 @@ _STATUS: dict[str, Callable[[StoredStar], DataFrame]] = {
     "latest_lines": _latest_lines,
     "events_by_table": lambda star: monitoring.events_by_table(_events(star)),
     "recent_events": lambda star: monitoring.recent_events(_events(star)),
-    "latency_last_hour": lambda star: monitoring.latency_last_hour(_events(star), utc_now()),
-    "operations_last_day": lambda star: monitoring.operations_last_day(_events(star), utc_now()),
+    "latency_last_hour": _latency_last_hour,
+    "operations_last_day": _operations_last_day,
     "latency_percentiles": lambda star: monitoring.latency_percentiles(_events(star)),
     "events_per_minute": lambda star: LiveTraffic(star.warehouse.root).events_per_minute(),
     "latency_per_minute": lambda star: LiveTraffic(star.warehouse.root).latency_per_minute(),
@@ -88,6 +101,15 @@ _STATUS: dict[str, Callable[[StoredStar], DataFrame]] = {
 
 REPORT_NAMES = (*_SALES, *_STATUS)
 
+# Reports that need the source as well.
+AUDITS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
+    "dangling_ids": lambda source, _: audits.dangling_ids(source),
+    "vanished_members": lambda source, _: history.vanished_members(source),
+    "control_totals": lambda source, target: audits.control_totals(source, StoredStar(target)),
+    "placeholder_healing": audits.placeholder_healing,
+    "freshness": lambda source, target: relay.freshness(source.table("cdc_changes"), target),
+}
+
 
 def report(name: str, warehouse: Warehouse, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """One of ``REPORT_NAMES``. The period selects the orders of the sales reports."""

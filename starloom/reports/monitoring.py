@@ -135,11 +135,9 @@ def _per_second(events: DataFrame, now: datetime | None) -> tuple[DataFrame, dat
         events.groupBy("event_ts", "op").agg(
             F.expr("count(*) AS events"), F.expr("sum(latency_ms) AS latency_ms")
         ),
-        latest=F.expr("string(max(event_ts))"),
+        latest=F.max("event_ts"),
     )
-    if not seconds.count:
-        return seconds.rows, None
-    return seconds.rows, now or datetime.fromisoformat(seconds.measures["latest"])
+    return seconds.rows, now or seconds.measures["latest"]
 
 
 def _between(seconds: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

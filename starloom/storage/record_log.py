@@ -1,11 +1,15 @@
 """Logs of broker records, split by day, that hold each record once however often it arrives."""
 
+import uuid
 from collections.abc import Collection
+from datetime import date, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.storage.checkpoints import freeze
+from starloom.functions.dates import time_literal
+from starloom.storage.checkpoints import Frozen, freeze
 from starloom.storage.files import Location
 from starloom.storage.parquet import Columns, read_folders, write_folder
 
@@ -19,45 +23,61 @@ RECORD = {
 
 
 class RecordLog:
-    """Folders ``day=yyyy-mm-dd`` of rows that have the ``RECORD`` columns.
+    """Rows with the ``RECORD`` columns, in folders ``day=yyyy-mm-dd`` of their ``clock`` column.
 
     A record that comes again, from the broker or from a repeated batch, is an identical row. So
-    it is enough to look for it in its own day and among the files of its own arrival time. This
-    needs no streaming state, and no limit on how late the copy may be.
+    it is enough to look for it around its own time. This needs no streaming state, and no limit
+    on how late the copy may be. Each batch's folder is named after its last time, so a stream
+    that is up to date opens only the last few.
     """
 
-    def __init__(self, folder: Location, columns: Columns, day_of: str):
+    def __init__(self, folder: Location, columns: Columns, clock: str):
         self._folder = folder
         self.columns = columns
-        self._day = f"CAST({day_of} AS date)"
+        self._clock = clock
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The records of all days, or of the given ISO days."""
-        pattern = "day=*" if days is None else f"day={{{','.join(days)}}}"
-        paths = [day.path for day in self._folder.glob(pattern)]
-        return read_folders(self._folder.spark, self.columns, paths)
+    def read(self, since: datetime | None = None, days: Collection[date] = ()) -> DataFrame:
+        """All records, or those from ``since`` on and, if any are given, of the ``days``."""
+        pattern = f"day={{{','.join(map(str, days))}}}" if days else "day=*"
+        folders = self._folder.glob(pattern)
+        if since:
+            first_day, first_batch = f"day={since.date()}", _batch_prefix(since)
+            folders = (
+                batch
+                for day in takewhile(lambda day: day.name >= first_day, folders)
+                for batch in takewhile(lambda each: each.name >= first_batch, day.glob("batch-*"))
+            )
+        rows = read_folders(self._folder.spark, self.columns, [each.path for each in folders])
+        return rows.where(F.col(self._clock) >= time_literal(since)) if since else rows
+
+    def measure(self, records: DataFrame) -> Frozen:
+        """Freeze records with the measures ``since`` and ``days``, for which ``read`` has them."""
+        since, days = F.min(self._clock), F.collect_set(F.to_date(self._clock))
+        return freeze(records.select(*self.columns), since=since, days=days)
 
     def add(self, records: DataFrame) -> int:
         """Store the records that the log lacks and return their number."""
-        records = records.select(*self.columns).dropDuplicates(RECORD_ID)
+        records = records.select(*self.columns)
         if any(self._folder.glob("day=*")):
-            batch = freeze(
-                records,
-                days=F.expr(f"collect_set(string({self._day}))"),
-                first=F.expr("string(min(received_at))"),
-                last=F.expr("string(max(received_at))"),
-            )
+            batch = self.measure(records)
             if not batch.count:
                 return 0
-            records = batch.rows.join(self._received(**batch.measures), RECORD_ID, "left_anti")
+            records = batch.rows.join(self.read(**batch.measures), RECORD_ID, "left_anti")
         with self._folder.draft() as draft:
-            written = write_folder(records, draft.path, {"day": self._day}, ["offset_no"])
+            written = write_folder(
+                records.dropDuplicates(RECORD_ID),
+                draft.path,
+                split_by={"day": f"date({self._clock})"},
+                sort_by=["offset_no"],
+                measures={"last": F.max(self._clock)},
+            )
             for day in draft.glob("day=*"):
-                (self._folder / day.name).make_folder()
-                if not day.rename(self._folder / day.name / draft.name.replace("_draft", "batch")):
+                target = self._folder / day.name
+                target.make_folder()
+                if not day.rename(target / f"{_batch_prefix(written['last'])}-{uuid.uuid4().hex}"):
                     raise OSError(f"cannot publish {day.path}")
         return written["row_count"]
 
-    def _received(self, days: Collection[str], first: str, last: str) -> DataFrame:
-        span = f"received_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"
-        return self.read(days).where(span)
+
+def _batch_prefix(last: datetime) -> str:
+    return f"batch-{last.date()}T{last:%H%M%S}"

@@ -106,7 +106,7 @@ def enriched_lines(warehouse: Warehouse) -> RecordLog:
         "list_price": MONEY,
         "is_inferred": "int",
     }
-    return RecordLog(warehouse.root / "enriched_lines", columns, day_of="received_at")
+    return RecordLog(warehouse.root / "enriched_lines", columns, clock="received_at")
 
 
 def start_product_lookup(

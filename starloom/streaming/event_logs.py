@@ -25,13 +25,13 @@ _EVENT = {
 def quarantine(root: Location) -> RecordLog:
     """The records that the consumer cannot apply, unchanged and with the reason."""
     columns = {**RECORD, "reason": "string", "payload": "string"}
-    return RecordLog(root / "quarantine", columns, day_of="received_at")
+    return RecordLog(root / "quarantine", columns, clock="received_at")
 
 
 def event_log(root: Location) -> RecordLog:
     """The outcome and latency of every message, by the day it was processed."""
     columns = {**_EVENT, "status": "string", "error": "string"}
-    return RecordLog(root / "event_log", columns, day_of="received_at")
+    return RecordLog(root / "event_log", columns, clock="received_at")
 
 
 def errors(root: Location) -> DataFrame:
@@ -42,7 +42,7 @@ def errors(root: Location) -> DataFrame:
 
 def event_mirror(root: Location) -> RecordLog:
     """The order events with their whole row image as JSON, by the day they were published."""
-    return RecordLog(root / "event_mirror", {**_EVENT, "after": "string"}, day_of="event_ts")
+    return RecordLog(root / "event_mirror", {**_EVENT, "after": "string"}, clock="event_ts")
 
 
 def start_event_log(records: DataFrame, root: Location, runner: Runner) -> StreamingQuery:

@@ -71,7 +71,7 @@ class LiveTraffic:
     """Order events and their latency per minute of event time and operation."""
 
     def __init__(self, root: Location):
-        self._seen = RecordLog(root / "traffic_events", _EVENTS, day_of="minute")
+        self._seen = RecordLog(root / "traffic_events", _EVENTS, clock="minute")
         self._minutes = Table(root / "traffic_per_minute", _TRAFFIC)
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
@@ -96,17 +96,11 @@ class LiveTraffic:
         )
 
     def _add(self, batch: DataFrame) -> None:
-        events = freeze(
-            batch,
-            days=F.expr("collect_set(string(date(minute)))"),
-            first=F.expr("string(min(minute))"),
-        )
+        events = self._seen.measure(batch)
         if not events.count:
             return
         self._seen.add(events.rows)
-        recent = self._seen.read(events.measures["days"]).where(
-            f"minute >= TIMESTAMP_NTZ'{events.measures['first']}'"
-        )
+        recent = self._seen.read(**events.measures)
         recounted = (
             events.matching(recent, ["minute"])
             .groupBy("minute", "op")

@@ -1,13 +1,15 @@
 """The whole streaming path, from captured change rows over the topics into the fact."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import elapsed_ms, time_literal, utc_now
 from starloom.functions.positions import sequence
-from starloom.sources.changes import LINES, ORDERS
+from starloom.sources.changes import COMMIT_ORDER, LINES, ORDERS
 from starloom.sources.messages import TARGET_LATENCY_MS
 from starloom.sources.topics import Topics
 from starloom.storage.files import Location
@@ -15,6 +17,7 @@ from starloom.storage.record_log import RECORD, RecordLog
 from starloom.streaming.consumer import start_order_consumer
 from starloom.streaming.publisher import start_publisher
 from starloom.streaming.runner import Runner, wait_for
+from starloom.warehouse.model import LINE_KEY
 from starloom.warehouse.tables import Warehouse
 
 
@@ -27,72 +30,56 @@ def relay_backlog(
     wait_for(start_order_consumer(topics.stream(), warehouse, once))
 
 
-class LiveRelay:
-    """Publisher and consumer polling side by side, noting when each change becomes visible.
+@contextmanager
+def live_relay(
+    change_rows: DataFrame, topics: Topics, warehouse: Warehouse, runner: Runner
+) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
+    """Keep the publisher and the consumer polling, and note when each change becomes visible."""
+    started_at = time_literal(utc_now())
 
-    The streams run while the relay is used as a context manager.
-    """
-
-    def __init__(
-        self, change_rows: DataFrame, topics: Topics, warehouse: Warehouse, runner: Runner
-    ):
-        columns = {**RECORD, "lsn": "string", "sequence": "string", "visible_at": "timestamp_ntz"}
-        self._arrivals = RecordLog(warehouse.root / "arrivals", columns, day_of="received_at")
-        self._started_at: datetime = utc_now()
-        self._publisher = start_publisher(change_rows, topics, runner)
-        self._consumer = start_order_consumer(
-            topics.stream(), warehouse, runner, self._note_arrival
-        )
-
-    def __enter__(self) -> "LiveRelay":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._publisher.stop()
-        self._consumer.stop()
+    def note_arrival(messages: DataFrame) -> None:
+        applied = messages.where(f"reason IS NULL AND source_table IN ('{ORDERS}', '{LINES}')")
+        times = {"started_at": started_at, "visible_at": time_literal(utc_now())}
+        _arrivals(warehouse).add(applied.withColumns(times))
 
-    def run_forever(self) -> None:
-        """Return only if a stream is stopped or fails."""
-        wait_for(self._publisher, self._consumer)
+    with ExitStack() as cleanup:
+        publisher = start_publisher(change_rows, topics, runner)
+        cleanup.callback(publisher.stop)
+        consumer = start_order_consumer(topics.stream(), warehouse, runner, note_arrival)
+        cleanup.callback(consumer.stop)
+        yield publisher, consumer
 
-    def catch_up(self) -> None:
-        """Return once all changes captured so far show in the warehouse."""
-        self._publisher.processAllAvailable()
-        self._consumer.processAllAvailable()
 
-    def freshness(self, change_rows: DataFrame) -> DataFrame:
-        """For each change that has reached the fact, how long that took.
+def freshness(change_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """For each change that a live relay has brought into the fact, how long that took.
 
-        The clock starts at the commit, or at the relay's start for changes that were waiting.
-        """
-        first_arrivals = (
-            self._arrivals.read()
-            .groupBy("lsn", "sequence")
-            .agg(
-                F.min("received_at").alias("published_at"), F.min("visible_at").alias("visible_at")
-            )
-            .where(F.col("visible_at") >= time_literal(self._started_at))
-        )
-        return (
-            change_rows.withColumn("sequence", sequence())
-            .join(first_arrivals, ["lsn", "sequence"])
-            .withColumn("available_at", F.greatest("commit_ts", time_literal(self._started_at)))
-            .withColumn("latency_ms", elapsed_ms("available_at", "visible_at").cast("double"))
-            .selectExpr(
-                "lsn",
-                "seqval",
-                "op",
-                "source_table",
-                "order_id",
-                "product_id",
-                "available_at",
-                "published_at",
-                "visible_at",
-                "latency_ms",
-                f"latency_ms <= {TARGET_LATENCY_MS} AS within_target",
-            )
+    The clock starts at the commit, or at the relay's start for changes that were waiting.
+    """
+    first_arrivals = (
+        _arrivals(warehouse)
+        .read()
+        .groupBy("lsn", "sequence")
+        .agg(*(F.min(name).alias(name) for name in ("started_at", "received_at", "visible_at")))
+    )
+    latency_ms = elapsed_ms("available_at", "visible_at")
+    return (
+        change_rows.withColumn("sequence", sequence())
+        .join(first_arrivals, ["lsn", "sequence"])
+        .withColumn("available_at", F.greatest("commit_ts", "started_at"))
+        .select(
+            *COMMIT_ORDER,
+            "source_table",
+            *LINE_KEY,
+            "available_at",
+            F.col("received_at").alias("published_at"),
+            "visible_at",
+            latency_ms.cast("double").alias("latency_ms"),
+            (latency_ms <= TARGET_LATENCY_MS).alias("within_target"),
         )
+    )
 
-    def _note_arrival(self, messages: DataFrame) -> None:
-        applied = messages.where(f"reason IS NULL AND source_table IN ('{ORDERS}', '{LINES}')")
-        self._arrivals.add(applied.withColumn("visible_at", time_literal(utc_now())))
+
+def _arrivals(warehouse: Warehouse) -> RecordLog:
+    times = dict.fromkeys(["started_at", "visible_at"], "timestamp_ntz")
+    columns = {**RECORD, "lsn": "string", "sequence": "string", **times}
+    return RecordLog(warehouse.root / "arrivals", columns, clock="received_at")

@@ -37,6 +37,12 @@ class Runner:
         return writer.start(checkpointLocation=(self.progress / name).path)
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until each stream in turn has taken all its input. The streams keep running."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

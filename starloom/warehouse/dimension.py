@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd
 from starloom.operators.numbering import fill_keys
-from starloom.operators.versions import latest
 from starloom.storage.checkpoints import Frozen, freeze
 from starloom.storage.files import Location
 from starloom.storage.table import Snapshot, Table
@@ -42,11 +41,11 @@ class DimensionTable(Table):
 
     def newest(self) -> DataFrame:
         """The last version of every member, retired or not."""
-        return self._newest_rows(self.snapshot())
+        return _newest_rows(self.snapshot())
 
     def keys(self) -> DataFrame:
         """Each member's business key and the key of its current, or else last, version."""
-        return self._newest_keys(self.snapshot().log())
+        return self.newest().select(*self._business_key, self._key)
 
     def key_history(self) -> DataFrame:
         """Each version's business key, key and validity, ready for ``lookup_as_of``."""
@@ -61,7 +60,7 @@ class DimensionTable(Table):
         """Commit what the extracts change, together with ``notes``; return the rows written."""
         find_changes = _CHANGES[self.dimension.history]
         changes = self._count_new(
-            find_changes(self._newest_rows(snapshot), extracts, self.dimension.identity)
+            find_changes(_newest_rows(snapshot), extracts, self.dimension.identity)
         )
         if not changes.count:
             snapshot.note(**notes)
@@ -79,7 +78,7 @@ class DimensionTable(Table):
         """
 
         def attempt(snapshot: Snapshot) -> int:
-            rows = amendments(self._newest_rows(snapshot))
+            rows = amendments(_newest_rows(snapshot))
             return snapshot.append(snapshot.write(rows))
 
         written = self.update(attempt)
@@ -100,8 +99,11 @@ class DimensionTable(Table):
         def attempt(snapshot: Snapshot) -> DataFrame:
             stored = snapshot.log().select(*self._business_key, self._key)
             known = facts.matching(stored, self._business_key)
-            both = named.unionByName(known, allowMissingColumns=True)
-            members = self._count_new(self._newest_keys(both))
+            members = self._count_new(
+                named.unionByName(known, allowMissingColumns=True)
+                .groupBy(*self._business_key)
+                .agg(F.max(self._key).alias(self._key))
+            )
             if not members.measures["new"]:
                 return members.join_side(members.rows)
             last_key = snapshot.notes.get("last_key", 0)
@@ -122,11 +124,6 @@ class DimensionTable(Table):
     def _count_new(self, rows: DataFrame) -> Frozen:
         return freeze(rows, new=F.expr(f"count_if({self._key} IS NULL)"))
 
-    def _newest_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._business_key).agg(F.expr(f"max({self._key}) AS {self._key}"))
 
-    def _newest_rows(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.log()
-        if self.dimension.history is not History.APPEND_ONLY:
-            rows = latest(rows, self._business_key, [self._key, "version"])
-        return rows.drop("version")
+def _newest_rows(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read().where("is_latest = 1").drop("version")

@@ -56,16 +56,19 @@ class Dimension:
         return Layout({**columns, **_BOOKKEEPING}, [self.key], defaults=_DEFAULTS)
 
 
+# A member's last version is_latest. It also is_current, unless the member was retired.
 _BOOKKEEPING = {
     "start_date": "date",
     "end_date": "date",
     "is_current": "int",
+    "is_latest": "int",
     "is_inferred": "int",
     "version": "bigint",
 }
 _DEFAULTS = {
     "end_date": f"DATE'{OPEN_END}'",
     "is_current": "1",
+    "is_latest": "1",
     "is_inferred": "0",
     "photo_object_key": "''",
     "photo_url": "''",

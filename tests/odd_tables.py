@@ -30,8 +30,8 @@ _BY_TYPE = {
     MONEY: [Decimal(text) for text in ("0", "0.005", "8.44", "20", "-3.5", "999999.9999")],
     "date": [
         *NIGHTS,
-        *(date(year, 1, 1) for year in (1896, 1990, 1996, 1998, 1999, 2031)),
-        *(date(year, 12, 31) for year in (1989, 1995, 1996, 1997, 1998, 2030)),
+        *(date(year, 1, 1) for year in (199, 1896, 1990, 1996, 1998, 1999, 2031)),
+        *(date(year, 12, 31) for year in (1989, 1995, 1996, 1997, 1998, 2030, 9999)),
         *(date(1997, 2, day) for day in (1, 2, 5, 28)),
     ],
     "array<string>": [[], [None], ["01", "01", "1"], ["02", "99", None], _TERRITORIES],

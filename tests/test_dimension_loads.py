@@ -145,6 +145,7 @@ def test_a_vanished_member_is_closed_and_returns_as_a_new_version(tables, wareho
         (3, "B", "b", NIGHTS[0], NIGHTS[1]),
         (4, "B", "b", NIGHTS[2], OPEN),
     ]
+    assert rows_of(warehouse[CUSTOMER].keys()) == [("A", 2), ("B", 4), ("P", 1)]
 
 
 def test_a_source_without_the_loaded_night_closes_nobody(tables, warehouse, empty_folder):
@@ -165,9 +166,10 @@ def test_an_extract_from_before_a_deletion_does_not_undo_it(spark, tables, wareh
 
 
 def test_nightly_loads_beside_the_consumers_damage_no_dimension(spark, odd_folder):
-    audit = rows_of(dim_concurrent_writers(spark, odd_folder))
-    assert [name for name, members, *_ in audit if members] == sorted(d.name for d in DIMENSIONS)
-    assert {tuple(damage) for _, _, *damage in audit} == {(0, 0, 0, 0)}
+    audit = {row.dimension: row for row in dim_concurrent_writers(spark, odd_folder).collect()}
+    assert all(audit[dimension.name].members for dimension in DIMENSIONS)
+    assert audit["product"].placeholders and audit["supplier"].retired
+    assert {row[-4:] for row in audit.values()} == {(0, 0, 0, 0)}
 
 
 def test_the_integrity_audit_finds_each_kind_of_damage(spark, warehouse):
@@ -175,4 +177,4 @@ def test_the_integrity_audit_finds_each_kind_of_damage(spark, warehouse):
     schema = "customer_key bigint, customer_id string, start_date date"
     warehouse[CUSTOMER].append(spark.createDataFrame(rows, schema))
     audit = dimension_integrity(warehouse).where("dimension = 'customer'")
-    assert rows_of(audit) == [("customer", 2, 1, 1, 1, 1)]
+    assert rows_of(audit) == [("customer", 2, 3, 0, 0, 1, 1, 1, 1)]

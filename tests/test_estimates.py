@@ -7,30 +7,11 @@ from statistics import fmean
 import pytest
 
 from starloom.queries import operations, sales
-from starloom.queries.shared_sql import EVENTS, EXTRACTED_LINES
+from starloom.queries.operations_sql import EXACT_LATENCIES
+from starloom.queries.sales_sql import EXACT_DISTINCT_COUNTS, LINES_PER_PRODUCT, TRAINING_MEDIAN
 from starloom.reports.estimates import predicted_ship_days
 from tests.comparison import rows_of, sql_rows
 
-EXACT_DISTINCT_COUNTS = f"""
-WITH lines AS (
-    SELECT *, date_trunc('month', order_date)::DATE AS month
-    FROM {EXTRACTED_LINES} WHERE year(order_date) BETWEEN 1996 AND 1998)
-SELECT month, count(*), count(DISTINCT order_id), count(DISTINCT customer_id),
-       count(DISTINCT product_id),
-       (SELECT count(DISTINCT customer_id) FROM lines WHERE month <= m.month),
-       (SELECT count(DISTINCT product_id) FROM lines WHERE month <= m.month)
-FROM lines m GROUP BY month ORDER BY month
-"""
-
-EXACT_LATENCIES = f"""
-SELECT date_trunc('hour', event_ts), list_sort(list(latency_ms)) FROM {EVENTS} GROUP BY 1 ORDER BY 1
-"""
-
-TRAINING_MEDIAN = """
-SELECT median(shipped_date - order_date) FROM src_orders
-WHERE order_date < DATE '1998-01-01' AND shipped_date - order_date BETWEEN 0 AND 120
-"""
-
 
 @pytest.fixture(params=["large", "odd", "empty"])
 def folder(request):
@@ -45,7 +26,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_frequent_products_are_found_and_rare_ones_are_not(spark, folder):
-    exact = dict(sql_rows("SELECT product_id, count(*) FROM src_order_details GROUP BY 1", folder))
+    exact = dict(sql_rows(LINES_PER_PRODUCT, folder))
     total = sum(exact.values())
     found = rows_of(sales.approx_frequent_products(spark, folder))
     assert {n for n, count in exact.items() if count >= 0.005 * total} <= {row[0] for row in found}

@@ -1,6 +1,6 @@
 """Tables, cursors and logs under stops, repeats and competing writers."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
@@ -98,7 +98,7 @@ def test_a_cursor_only_advances(root):
 
 
 def test_a_record_log_holds_each_record_once_even_after_a_stop(spark, root):
-    log = RecordLog(root / "log", RECORD, day_of="received_at")
+    log = RecordLog(root / "log", RECORD, clock="received_at")
 
     def records(*offsets):
         rows = [("topic", 0, n, NOON + timedelta(days=n // 2)) for n in offsets]
@@ -109,7 +109,16 @@ def test_a_record_log_holds_each_record_once_even_after_a_stop(spark, root):
         log.add(records(1, 2, 3, 4))
     assert log.add(records(1, 2, 3, 4)) == 2
     assert rows_of(log.read(), "offset_no") == [(n,) for n in range(5)]
-    assert rows_of(log.read(["1999-01-12"]), "offset_no") == [(2,), (3,)]
+    assert rows_of(log.read(days=[date(1999, 1, 12)]), "offset_no") == [(2,), (3,)]
+
+
+def test_reading_recent_records_opens_no_earlier_batch(spark, root):
+    log = RecordLog(root / "log", RECORD, clock="received_at")
+    times = [NOON + timedelta(hours=hours, milliseconds=500) for hours in (-24, 0, 1, 24)]
+    for offset_no, moment in enumerate(times):
+        log.add(spark.createDataFrame([("topic", 0, offset_no, moment)], ddl(RECORD)))
+    recent = log.read(since=times[2])
+    assert (rows_of(recent, "offset_no"), len(recent.inputFiles())) == ([(2,), (3,)], 2)
 
 
 def test_a_failed_load_is_logged_with_a_short_message(root):

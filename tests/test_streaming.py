@@ -16,11 +16,11 @@ from starloom.sources.topics import FolderTopics
 from starloom.storage.cursor import LOG_START
 from starloom.streaming import consumer, event_logs, publisher
 from starloom.streaming.live_figures import LiveRevenue, LiveTraffic
-from starloom.streaming.relay import LiveRelay
-from starloom.streaming.runner import Runner, wait_for
+from starloom.streaming.relay import freshness, live_relay
+from starloom.streaming.runner import Runner, catch_up, wait_for
 from starloom.warehouse.model import LINE_KEY, PRODUCT, SUPPLIER
 from starloom.warehouse.star import StoredStar
-from tests.comparison import assert_has_sql_rows, rows_of, sql_rows
+from tests.comparison import assert_has_sql_rows, rows_of
 from tests.failures import stop_before_commit
 from tests.source_folder import change, line, lsn, payload, record
 
@@ -150,21 +150,17 @@ def test_a_change_made_while_the_relay_runs_reaches_the_fact(tables, warehouse):
     tables.add("src_orders", {"order_id": 1})
     load_initial_fact(tables.source(), warehouse)
     topics, runner = FolderTopics(warehouse.root / "topics"), Runner(warehouse.root / "run", 0.2)
-    with LiveRelay(tables.source().stream("cdc_changes"), topics, warehouse, runner) as relay:
+    with live_relay(tables.source().stream("cdc_changes"), topics, warehouse, runner) as queries:
         for number in (1, 2):
             tables.add("cdc_changes", change(number, 4, "OrderDetails", **line(1, 9, number)))
-            relay.catch_up()
+            catch_up(*queries)
             assert rows_of(StoredStar(warehouse).live_rows(), "quantity") == [(number,)]
-    timings = relay.freshness(tables.source().table("cdc_changes"))
+    timings = freshness(tables.source().table("cdc_changes"), warehouse)
     assert rows_of(timings, "lsn", "published_at < visible_at") == [(lsn(1), True), (lsn(2), True)]
 
 
 def test_the_freshness_run_times_every_applied_change_once(spark, odd_folder):
-    applied = """
-        SELECT lsn, seqval, op, true FROM cdc_changes
-        WHERE op IN (1, 2, 4, 5) AND order_id IS NOT NULL AND (
-            source_table = 'Orders' OR source_table = 'OrderDetails' AND product_id IS NOT NULL)
-        ORDER BY ALL"""
-    in_order = "available_at <= published_at AND published_at <= visible_at AND latency_ms > 0"
     timings = streams.live_freshness_run(spark, odd_folder)
-    assert rows_of(timings, "lsn", "seqval", "op", in_order) == sql_rows(applied, odd_folder)
+    assert_has_sql_rows(timings, streams_sql.RELAYED_CHANGES, odd_folder)
+    in_order = "available_at <= published_at AND published_at <= visible_at AND latency_ms > 0"
+    assert set(rows_of(timings, in_order)) == {(True,)}

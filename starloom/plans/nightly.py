@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
-
 from starloom.plans import dimensions
+from starloom.session import submit
 from starloom.sources.readers import Source
 from starloom.storage.load_log import SUCCESS, Outcome, require_success
 from starloom.warehouse.tables import Warehouse
@@ -70,10 +69,9 @@ def run_nightly(
             return warehouse.load_log.skip(name, load.load_type, f"needs {', '.join(missing)}")
         return warehouse.load_log.run(name, load.load_type, runs[name])
 
-    in_thread = inheritable_thread_target(source.spark)
     with ThreadPoolExecutor(len(LOADS)) as pool:
         for name in filter(chosen.__contains__, LOADS):
-            futures[name] = pool.submit(in_thread(run_when_ready), name)
+            futures[name] = submit(pool, source.spark, partial(run_when_ready, name))
     outcomes = [future.result() for future in futures.values()]
     require_success(outcomes)
     return {outcome.table_name: outcome.rows_loaded for outcome in outcomes}

@@ -1,7 +1,7 @@
 """Spark sessions set up for the warehouse jobs, and running independent jobs side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,11 +33,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def submit(pool: Executor, spark: SparkSession, job: Callable[[], Any]) -> Future:
+    """Run ``job`` in the pool, with its own copy of this thread's job group and properties."""
+    return pool.submit(inheritable_thread_target(spark)(job))
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once and return their results in order.
 
     All jobs run to their end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [submit(pool, spark, job) for job in jobs]
     return [future.result() for future in futures]

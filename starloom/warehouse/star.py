@@ -10,7 +10,7 @@ from starloom.functions.dates import Period, key_date
 from starloom.functions.measures import line_total
 from starloom.functions.places import located_place
 from starloom.functions.text import PHOTO_BASE_URL, full_name, photo_links
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, lookup_if_used
 from starloom.operators.versions import latest
 from starloom.sources import extracts
 from starloom.sources.extracts import ORDER_DATES
@@ -148,7 +148,11 @@ class StoredStar(Star):
         return lookup(employees, managers, ["manager_key"]).select("employee_id", "manager_id")
 
     def flat(self) -> DataFrame:
-        """Each live line with its six dimensions. A date outside the calendar shows as null."""
+        """Each live line with its six dimensions, of which a query joins only those it uses.
+
+        A date outside the calendar shows as null, as does the id of any unknown member but the
+        product, which is part of the line's key.
+        """
         days = self.calendar().selectExpr(
             "date_key AS order_date_key",
             "full_date AS order_date",
@@ -156,8 +160,9 @@ class StoredStar(Star):
             "quarter AS order_quarter",
             "month_name AS order_month_name",
         )
-        rows = self.named(self.lines().drop("order_date"), CUSTOMER, EMPLOYEE, SHIPPER)
-        rows = rows.join(self.names(PRODUCT).drop("product_id"), PRODUCT.key, "left")
+        rows = self.lines().drop("order_date", "customer_id", "employee_id", "shipper_id")
+        for dimension in (CUSTOMER, EMPLOYEE, SHIPPER, PRODUCT):
+            rows = lookup_if_used(rows, self.names(dimension).drop("product_id"), dimension.key)
         # The calendar has a fixed 14,975 rows.
         rows = rows.join(F.broadcast(days), "order_date_key", "left")
         ship_to = {name: f"ship_{name}" for name in ("country", "city", "region")}
@@ -174,7 +179,7 @@ class StoredStar(Star):
         place = [column.alias(name) for name, column in located_place().items()]
         places = self.members(GEOGRAPHY).select(GEOGRAPHY.key, *place)
         dates = {name: key_date(f"{name}_key") for name in ORDER_DATES}
-        return rows.join(places, GEOGRAPHY.key, "left").withColumns(dates)
+        return lookup_if_used(rows, places, GEOGRAPHY.key).withColumns(dates)
 
 
 @dataclass(frozen=True)

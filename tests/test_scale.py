@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import numbering
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, lookup_if_used
 from starloom.operators.versions import latest
 from starloom.queries import facts, facts_sql, sales, streams, streams_sql
 from starloom.storage import checkpoints
 from starloom.storage.checkpoints import freeze
-from starloom.warehouse.model import CUSTOMER, FACT, PRODUCT
+from starloom.warehouse.model import CUSTOMER, FACT, FACT_DIMENSIONS, PRODUCT
 from starloom.warehouse.star import StoredStar
 from tests.comparison import assert_matches_sql, rows_of
+from tests.source_folder import change, line
 
 
 @pytest.fixture
@@ -24,6 +25,7 @@ def nothing_is_small(settings, monkeypatch):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -65,10 +67,33 @@ def test_a_hot_product_is_split_across_tasks(warehouse, settings, nothing_is_sma
     lines = spark.range(30_000, numPartitions=8).selectExpr("id", "sha1(string(id)) AS filler")
     keyed = lookup(lines.withColumn("product_id", hot), products.keys(), ["product_id"])
     named = StoredStar(warehouse).named(lines.withColumn("product_key", hot), PRODUCT)
-    for joined in (keyed, named):
+    optional = lookup_if_used(lines.withColumn("product_key", hot), products.read(), PRODUCT.key)
+    for joined in (keyed, named, optional):
         assert "skew=true" in executed_plan(joined)
 
 
+def test_a_change_to_a_huge_order_is_split_across_tasks(
+    tables, settings, nothing_is_small, executed_plan
+):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    tables.add("src_orders", *({"order_id": n} for n in range(1000)))
+    for first in range(8):
+        numbers = range(first, 24_000, 8)
+        tables.add("src_order_details", *(line(n % 1000 if n % 3 else 7, n) for n in numbers))
+    tables.add("cdc_changes", change(1, 4, "Orders", order_id=7))
+    plan = executed_plan(facts.fact_window_delta(tables.spark, tables.path))
+    joins = re.findall(r"SortMergeJoin(\S*) (Left\w+)", plan.partition("Initial Plan")[0])
+    assert ("(skew=true)", "LeftSemi") in joins and ("", "LeftOuter") not in joins
+
+
+def test_the_flat_view_joins_only_the_dimensions_in_use(spark, warehouse, executed_plan):
+    warehouse.fact.append(spark.range(1).selectExpr("id AS order_id", "0 AS is_deleted"))
+    for dimension in FACT_DIMENSIONS:
+        warehouse[dimension].append(spark.range(1).toDF(dimension.key))
+    plan = executed_plan(StoredStar(warehouse).flat().groupBy("category_name").sum("line_total"))
+    assert set(re.findall(r"\w+_key(?=:bigint)", plan)) == {PRODUCT.key}
+
+
 def test_versions_of_a_hot_key_are_thinned_before_the_shuffle(spark, executed_plan):
     versions = spark.range(100, numPartitions=4).withColumn("line", F.col("id") % 2)
     assert re.search(

@@ -1,19 +1,24 @@
 """Money measures of an order line, from its ``unit_price``, ``quantity`` and ``discount``."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+POINTS = 10_000
+
 
 def line_total() -> Column:
     """What the line earns after discount, as a double; null if any factor is."""
     return F.expr("double(unit_price) * quantity * (1 - double(discount))")
 
 
-def exact_discount() -> Column:
-    """The discount at four decimals, which undoes the error of its 32-bit float."""
-    return F.expr("CAST(discount AS DECIMAL(10, 4))")
+def discount_points() -> Column:
+    """The discount in whole ten-thousandths, which undoes the error of its 32-bit float."""
+    return F.expr(f"bigint(double(discount) * {POINTS} + signum(discount) / 2)")
 
 
-def exact_line_total() -> Column:
-    """``line_total`` in decimal arithmetic, for totals that must agree to the cent."""
-    return F.expr("CAST(unit_price * quantity AS DECIMAL(26, 4))") * (1 - exact_discount())
+def exact_revenue() -> Column:
+    """The sum of ``line_total`` in decimal arithmetic, for totals that must agree to the cent."""
+    in_points = F.col("unit_price") * (F.col("quantity") * (POINTS - discount_points()))
+    return F.sum(in_points).cast("decimal(33,4)") * F.lit(1 / Decimal(POINTS))

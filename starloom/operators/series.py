@@ -1,6 +1,6 @@
 """Finishing steps of reports: gap filling, rankings, running totals and first appearances."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,23 @@ def overall(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
+def first_periods(
+    rows: DataFrame, period: str, columns: Collection[str], sums: Sequence[str] = ()
+) -> DataFrame:
+    """In one pass, a row for each value of each column, with the first period that has it.
+
+    Every period also gets a row in which the ``columns`` are null. Only those have the ``sums``.
+    """
+    groups = [*columns, "_period"]
+    per_period = [F.expr(f"IF(_period IS NULL, NULL, sum({name})) AS {name}") for name in sums]
+    return (
+        rows.withColumn("_period", F.col(period))
+        .groupingSets([[name] for name in groups], *groups)
+        .agg(F.min(period).alias(period), *per_period)
+        .drop("_period")
+    )
+
+
 def first_appearances(
     rows: DataFrame, period: str, count_as: Mapping[str, str], sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,14 +56,6 @@ def first_appearances(
     ``count_as`` maps the columns to the names of their counts. The ``sums`` columns are added up
     per period in the same pass over the rows.
     """
-    groups = [*count_as, "_period"]
-    return (
-        rows.withColumn("_period", F.col(period))
-        .groupingSets([[name] for name in groups], *groups)
-        .agg(F.min(period).alias(period), *(F.sum(name).alias(name) for name in sums))
-        .groupBy(period)
-        .agg(
-            *(F.count(name).alias(count) for name, count in count_as.items()),
-            *(F.expr(f"sum({name}) FILTER (WHERE _period IS NOT NULL) AS {name}") for name in sums),
-        )
-    )
+    counts = [F.count(name).alias(count) for name, count in count_as.items()]
+    firsts = first_periods(rows, period, count_as, sums)
+    return firsts.groupBy(period).agg(*counts, *(F.sum(name).alias(name) for name in sums))

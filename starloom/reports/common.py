@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
-from starloom.operators.series import first_appearances, overall, so_far, top
+from starloom.operators.series import first_appearances, first_periods, overall, so_far, top
 from starloom.warehouse.model import Dimension
 from starloom.warehouse.star import Star
 
@@ -41,9 +41,10 @@ def running_members(star: Star, dimension: Dimension, period: Period) -> DataFra
     average. Unknown members bring revenue but are not counted.
     """
     name = dimension.name
-    monthly = totals(star.sales(period), [dimension.key, order_month()], "revenue")
+    sales = star.sales(period).select(dimension.key, order_month(), "revenue")
+    firsts = first_periods(sales, "month", [dimension.key], ["revenue"])
     series = first_appearances(
-        star.named(monthly, dimension), "month", {f"{name}_id": f"new_{name}s"}, ["revenue"]
+        star.named(firsts, dimension), "month", {f"{name}_id": f"new_{name}s"}, ["revenue"]
     )
     members, revenue = F.sum(f"new_{name}s"), so_far(F.sum("revenue"), "month")
     return series.select(

@@ -86,15 +86,20 @@ def demand_trend(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     in closed form, so no product-by-month grid is built, and the arithmetic is exact.
     """
     months = period.months
+    # One bit per month counts the active ones without a second shuffle.
+    active = " + ".join(
+        f"bit_count(bit_or(IF(month DIV 64 = {word}, shiftleft(1L, month % 64), 0)))"
+        for word in range(months // 64 + 1)
+    )
     products = (
         star.lines(period)
-        .groupBy("product_id", period.month_number("order_date").alias("month"))
-        .agg(F.expr("coalesce(sum(quantity), 0) AS units"))
+        .withColumn("month", period.month_number("order_date"))
+        .fillna(0, "quantity")
         .groupBy("product_id")
         .agg(
-            F.expr("sum(units) AS total_units"),
-            F.expr("int(count(*)) AS active_months"),
-            F.expr(f"CAST(sum((2 * month - {months + 1}) * units) AS DECIMAL(20, 0)) AS tilt"),
+            F.expr("sum(quantity) AS total_units"),
+            F.expr(f"{active} AS active_months"),
+            F.expr(f"CAST(sum((2 * month - {months + 1}L) * quantity) AS DECIMAL(20, 0)) AS tilt"),
         )
     )
     steps = max(months - 1, 1)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
-from starloom.functions.measures import exact_discount
-from starloom.operators.series import first_appearances, overall, so_far
+from starloom.functions.measures import POINTS, discount_points
+from starloom.operators.series import first_appearances, first_periods, overall, so_far
 from starloom.reports.common import (
     DASHBOARD_PERIOD,
     TOP_COUNT,
@@ -32,13 +32,13 @@ def discount_by_category(
 ) -> DataFrame:
     """The plain mean of each category's line discounts, flagged from ``high`` up.
 
-    The flag compares decimals, so a mean that is exactly at the limit counts as high.
+    The flag compares exact numbers, so a mean that is exactly at the limit counts as high.
     """
-    categories = totals(_products(star, period), ["category_name"], "discount_sum", "discounts")
+    categories = totals(_products(star, period), ["category_name"], "points", "discounts")
     return categories.selectExpr(
         "category_name",
-        "try_divide(double(discount_sum), discounts) AS avg_discount",
-        f"discount_sum >= {high:f} * discounts AS is_high",
+        f"try_divide(points, {POINTS} * discounts) AS avg_discount",
+        f"points >= {high * POINTS:f} * discounts AS is_high",
     )
 
 
@@ -58,7 +58,7 @@ def top_products(
 
 def running_assortment(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """By month, the known products and the categories sold for the first time, and so far."""
-    sold = star.lines(period).select(PRODUCT.key, order_month()).distinct()
+    sold = first_periods(star.lines(period).select("*", order_month()), "month", [PRODUCT.key])
     counts = {"product_id": "new_products", "category_name": "new_categories"}
     return first_appearances(star.named(sold, PRODUCT), "month", counts).select(
         "month",
@@ -77,7 +77,7 @@ def _products(star: Star, period: Period) -> DataFrame:
         F.expr("sum(quantity) AS units_sold"),
         F.expr("sum(double(unit_price)) AS price_sum"),
         F.expr("count(unit_price) AS prices"),
-        F.sum(exact_discount()).alias("discount_sum"),
+        F.sum(discount_points()).alias("points"),
         F.expr("count(discount) AS discounts"),
     )
     return star.named(measures, PRODUCT)

@@ -2,15 +2,18 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import fmean, linear_regression
 
 import pytest
 
+from starloom.functions.dates import Period
 from starloom.queries import operations, sales
 from starloom.queries.operations_sql import EXACT_LATENCIES
 from starloom.queries.sales_sql import EXACT_DISTINCT_COUNTS, LINES_PER_PRODUCT, TRAINING_MEDIAN
-from starloom.reports.estimates import predicted_ship_days
+from starloom.reports.estimates import demand_trend, predicted_ship_days
+from starloom.warehouse.star import ExtractStar
 from tests.comparison import rows_of, sql_rows
+from tests.source_folder import line
 
 
 @pytest.fixture(params=["large", "odd", "empty"])
@@ -52,6 +55,17 @@ def test_the_shipping_model_beats_the_median_on_later_orders(spark, large_folder
     assert error <= 0.8 * fmean(abs(row.actual_days - median) for row in shipped)
 
 
+def test_a_demand_trend_over_many_years_is_the_least_squares_line(tables):
+    sold = {1: 5, 63: 7, 64: 0, 65: 9, 120: 40}
+    days = {month: date(1990 + (month - 1) // 12, (month - 1) % 12 + 1, 9) for month in sold}
+    tables.add("src_orders", *({"order_id": n, "order_date": day} for n, day in days.items()))
+    tables.add("src_order_details", *(line(month, 1, units) for month, units in sold.items()))
+    decade, months = Period(date(1990, 1, 1), date(1999, 12, 31)), range(1, 121)
+    slope, intercept = linear_regression(months, [sold.get(month, 0) for month in months])
+    (trend,) = rows_of(demand_trend(ExtractStar(tables.source()), decade))
+    assert trend == pytest.approx((1, 61, 5, slope, intercept + 121 * slope), abs=1e-6)
+
+
 def shipment(order_id, year, days, shipper=None):
     ordered = date(year, 3, 1)
     shipped = None if days is None else ordered + timedelta(days=days)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, elapsed_ms, floor_time, key_date
+from starloom.functions.measures import discount_points, exact_revenue
 from starloom.functions.places import iso3, sales_region
 from starloom.functions.positions import capture_position, lsn_of, message_position
 from starloom.functions.text import grouped_integer, row_hash
@@ -53,6 +54,20 @@ def test_labels_group_thousands_and_round_halves_to_even(evaluate):
     assert labels == ["51,317", "-123", "-123,456", "2", "4", "0"]
 
 
+def test_discounts_round_to_four_decimals_with_halves_away_from_zero(evaluate):
+    discounts = [0.15, 0.06, 0.03125, -0.03125, 0.00004, 0.0, None]
+    points = evaluate(discount_points(), "discount float", *zip(discounts))
+    assert points == [1500, 600, 313, -313, 0, 0, None]
+
+
+def test_exact_revenue_keeps_all_eight_decimals(evaluate):
+    price = Decimal("123456789012345.6789")
+    schema = "unit_price decimal(19,4), quantity smallint, discount float"
+    assert evaluate(exact_revenue(), schema, (price, 32767, 0.0001), (price, 1, None)) == [
+        price * 32767 * Decimal("0.9999")
+    ]
+
+
 def test_fingerprints_tell_null_from_empty_text(evaluate):
     hashes = evaluate(row_hash(["a", "b"]), "a string, b string", ("é", None), ("é", ""))
     assert hashes == [hashlib.sha256(text.encode()).hexdigest() for text in ("é||__NULL__", "é||")]

@@ -14,7 +14,7 @@ from starloom.reports.catalog import AUDITS, REPORT_NAMES
 from starloom.reports.common import DASHBOARD_PERIOD
 from starloom.sources.schemas import EXTRACT_TABLES, TABLES
 from starloom.storage.cursor import LOG_START
-from starloom.streaming.runner import POLL_SECONDS
+from starloom.streaming.runner import POLL_SECONDS, TOPIC_POLL_SECONDS
 
 
 def build_parser() -> ArgumentParser:
@@ -51,8 +51,8 @@ def build_parser() -> ArgumentParser:
 
     add(commands.batch, _source, _warehouse, _extract_lsn)
     add(commands.publish, _source, _stream)
-    add(commands.consume, _warehouse, _stream)
-    add(commands.monitor, _warehouse, _stream)
+    for reader in (commands.consume, commands.monitor):
+        add(reader, _warehouse, _stream).set_defaults(poll_seconds=TOPIC_POLL_SECONDS)
 
     relay = add(commands.relay, _warehouse, _stream)
     relay.add_argument("--source", required=True, help="a folder of Parquet source tables")

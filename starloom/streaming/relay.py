@@ -16,7 +16,7 @@ from starloom.storage.files import Location
 from starloom.storage.record_log import RECORD, RecordLog
 from starloom.streaming.consumer import start_order_consumer
 from starloom.streaming.publisher import start_publisher
-from starloom.streaming.runner import Runner, wait_for
+from starloom.streaming.runner import TOPIC_POLL_SECONDS, Runner, wait_for
 from starloom.warehouse.model import LINE_KEY
 from starloom.warehouse.tables import Warehouse
 
@@ -34,8 +34,11 @@ def relay_backlog(
 def live_relay(
     change_rows: DataFrame, topics: Topics, warehouse: Warehouse, runner: Runner
 ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
-    """Keep the publisher and the consumer polling, and note when each change becomes visible."""
-    started_at = time_literal(utc_now())
+    """Keep the publisher and the consumer running, and note when each change becomes visible.
+
+    The ``runner`` paces the publisher. The consumer takes messages as soon as they are there.
+    """
+    started_at, eager = time_literal(utc_now()), Runner(runner.progress, TOPIC_POLL_SECONDS)
 
     def note_arrival(messages: DataFrame) -> None:
         applied = messages.where(f"reason IS NULL AND source_table IN ('{ORDERS}', '{LINES}')")
@@ -45,7 +48,7 @@ def live_relay(
     with ExitStack() as cleanup:
         publisher = start_publisher(change_rows, topics, runner)
         cleanup.callback(publisher.stop)
-        consumer = start_order_consumer(topics.stream(), warehouse, runner, note_arrival)
+        consumer = start_order_consumer(topics.stream(), warehouse, eager, note_arrival)
         cleanup.callback(consumer.stop)
         yield publisher, consumer
 

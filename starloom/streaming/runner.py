@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.storage.files import Location
 
+# Polling the order system puts load on it. Looking for new records on a topic costs little.
 POLL_SECONDS = 2.5
+TOPIC_POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from starloom.operators.lookups import lookup
 from starloom.storage.checkpoints import freeze
 
+# Paths along a large ring would be huge and useless. So deeper paths than this are built in a
+# second pass, over only the nodes that turned out to have a root.
+SHALLOW_DEPTH = 256
+
 
 def chains(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``id``. A node whose parent is not a node is a root.
@@ -19,15 +23,11 @@ def chains(nodes: DataFrame) -> DataFrame:
     and the ``path`` of ids from the root down, joined by '/'. ``children`` counts the other nodes
     directly below.
     """
-    edges = _edges(nodes)
-    state = _double(
-        edges.selectExpr("*", "id AS root", "0 AS depth", "string(id) AS path"),
-        upward={
-            "root": "far.root",
-            "depth": "depth + 1 + far.depth",
-            "path": "concat(far.path, '/', path)",
-        },
-    )
+    state = _trace(_edges(nodes), path_while=f"depth + far.depth < {SHALLOW_DEPTH}")
+    rooted = state.where("jump IS NULL")
+    if not rooted.where("path IS NULL").isEmpty():
+        in_full = _trace(_edges(rooted.select("id", "parent")), path_while="true")
+        state = in_full.unionByName(state.where("jump IS NOT NULL"))
     children = (
         state.where("parent <> id")
         .groupBy(F.col("parent").alias("id"))
@@ -71,6 +71,17 @@ def _edges(nodes: DataFrame) -> DataFrame:
     return linked.selectExpr("*", "jump AS parent", "true AS reached")
 
 
+def _trace(edges: DataFrame, path_while: str) -> DataFrame:
+    return _double(
+        edges.selectExpr("*", "id AS root", "0 AS depth", "string(id) AS path"),
+        upward={
+            "root": "far.root",
+            "depth": "depth + 1 + far.depth",
+            "path": f"IF({path_while}, concat(far.path, '/', path), NULL)",
+        },
+    )
+
+
 def _double(
     state: DataFrame,
     upward: dict[str, str],

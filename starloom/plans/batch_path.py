@@ -26,4 +26,4 @@ def run_batch_path(source: Source, warehouse: Warehouse, extract_lsn: str = LOG_
     )
     if warehouse.batch_cursor.read() is None:
         load_initial_fact(staging, warehouse, extract_lsn)
-    load_changes(source.table("cdc_changes"), warehouse)
+    load_changes(source.table("cdc_changes"), warehouse, runs_per_window=None)

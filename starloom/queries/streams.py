@@ -99,7 +99,7 @@ def dual_path_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = loaded_warehouse(source, loads=())
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
     wait_for(consumer.start_order_consumer(records, warehouse, runner))
-    load_changes(source.table("cdc_changes"), warehouse)
+    load_changes(source.table("cdc_changes"), warehouse, runs_per_window=None)
     lsns = [lsn_of(f"{row}_position").alias(f"{row}_lsn") for row in ("line", "header")]
     live = StoredStar(warehouse).live_rows()
     return live.select(*LINE_KEY, "unit_price", "quantity", "freight", *lsns)

@@ -83,8 +83,18 @@ class Table:
         self.update(lambda snapshot: len(snapshot.parts) > 1 and snapshot.fold(keep=0))
 
     def tidy(self) -> None:
-        """Once small writes have piled up, fold them into one. The large first part stays."""
-        self.update(lambda snapshot: len(snapshot.parts) > MAX_PARTS and snapshot.fold(keep=1))
+        """Once small writes have piled up, fold them into one.
+
+        Leading parts that outweigh all later ones stay, so a row is rewritten only a few times.
+        """
+
+        def attempt(snapshot: Snapshot) -> None:
+            counts = snapshot.row_counts
+            if len(counts) > MAX_PARTS:
+                light = (n for n, count in enumerate(counts) if count <= sum(counts[n + 1 :]))
+                snapshot.fold(keep=next(light, MAX_PARTS - 1))
+
+        self.update(attempt)
 
     def unlisted_parts(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to remove once old.
@@ -108,6 +118,7 @@ class Snapshot:
         self._entry = entry
         self.notes = entry.state
         self.parts: list[str] = entry.state.get("parts", [])
+        self.row_counts: list[int] = entry.state.get("row_counts", [])
         self.next_part_prefix = f"part-{entry.number + 1:012d}"
 
     def log(
@@ -155,11 +166,11 @@ class Snapshot:
 
     def append(self, part: Part, **notes: Any) -> int:
         """Commit ``part`` on top of this snapshot and return its number of rows."""
-        return self._commit(self.parts, part, notes)
+        return self._commit(len(self.parts), part, notes)
 
     def replace(self, part: Part, **notes: Any) -> int:
         """Commit ``part`` in place of this snapshot and return its number of rows."""
-        return self._commit([], part, notes)
+        return self._commit(0, part, notes)
 
     def note(self, **notes: Any) -> None:
         """Commit notes without any rows."""
@@ -169,8 +180,11 @@ class Snapshot:
         """Commit the newest rows of all but the first ``keep`` parts in place of those parts."""
         folded = self.log(parts=self.parts[keep:])
         newest = latest(folded, self._layout.key, self._layout.precedence)
-        return self._commit(self.parts[:keep], self.write(newest), {})
+        return self._commit(keep, self.write(newest), {})
 
-    def _commit(self, kept: list[str], part: Part, notes: Mapping[str, Any]) -> int:
-        self.note(parts=[*kept, part.name] if part.count else kept, **notes)
+    def _commit(self, keep: int, part: Part, notes: Mapping[str, Any]) -> int:
+        parts, row_counts = self.parts[:keep], self.row_counts[:keep]
+        if part.count:
+            parts, row_counts = [*parts, part.name], [*row_counts, part.count]
+        self.note(parts=parts, row_counts=row_counts, **notes)
         return part.count

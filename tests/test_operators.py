@@ -76,7 +76,10 @@ def ancestry(parents, node):
     return chain
 
 
-def test_chains_match_a_walk_from_every_node(spark, parents):
+@pytest.mark.parametrize("shallow_depth", [4, 1000])
+def test_chains_match_a_walk_from_every_node(spark, parents, monkeypatch, shallow_depth):
+    monkeypatch.setattr(hierarchy, "SHALLOW_DEPTH", shallow_depth)
+
     def expected(node):
         chain = ancestry(parents, node)
         children = sum(parent == node != child for child, parent in parents.items())

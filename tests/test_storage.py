@@ -66,12 +66,13 @@ def test_a_write_derived_from_an_outdated_snapshot_is_refused(table, names):
 
 def test_tidying_and_compacting_keep_the_content_and_delete_nothing(table, names, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PARTS", 2)
-    for rows in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, "c")]):
+    bulk = [(number, "a") for number in range(4, 9)]
+    for rows in ([(1, "a"), (2, "a"), *bulk], [(2, "b"), (3, "b")], [(1, "c"), (3, "c")]):
         table.append(names(*rows))
-    for shrink, parts in ((table.tidy, 2), (table.compact, 1)):
+    for shrink, row_counts in ((table.tidy, [7, 3]), (table.compact, [8])):
         shrink()
-        assert len(table.snapshot().parts) == parts
-        assert content(table) == [(1, "a"), (2, "b"), (3, "c")]
+        assert table.snapshot().row_counts == row_counts
+        assert content(table) == [(1, "c"), (2, "b"), (3, "c"), *bulk]
     table.snapshot().write(names((4, "not committed yet")))
     assert len(table.unlisted_parts()) == 4
 

@@ -20,9 +20,8 @@ _PUNCTUALITY = {
 def shipped_and_pending(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """One row with the numbers of shipped and of pending orders."""
     return star.orders(period).agg(
-        F.expr("count(shipped_date) AS shipped"), F.expr(
-            "count_if(shipped_date IS NULL) AS pending"
-        )
+        F.expr("count(shipped_date) AS shipped"),
+        F.expr("count_if(shipped_date IS NULL) AS pending"),
     )
 
 

@@ -46,7 +46,7 @@ def sample_folder() -> str:
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    """Sample tables with enough rows to judge estimates."""
+    """Sample tables with enough rows for estimates to be inexact."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

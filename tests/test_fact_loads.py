@@ -8,8 +8,9 @@ from starloom.plans import version_log
 from starloom.plans.dimensions import load_products
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
-from starloom.plans.merge import Merged, NotLoaded
+from starloom.plans.merge import Merged, NotLoaded, images_of_changes, merge_images
 from starloom.sources.readers import FolderSource
+from starloom.warehouse.dimension import DimensionTable
 from starloom.warehouse.model import PRODUCT
 from starloom.warehouse.star import StoredStar
 from tests.comparison import rows_of
@@ -92,6 +93,24 @@ def test_a_merge_resumes_after_a_stop_at_each_of_its_commits(extracted, warehous
     assert rows_of(warehouse[PRODUCT].read(), *columns) == [(1, 99, "Unknown", 0, None)]
 
 
+def test_a_delete_that_overtakes_its_insert_still_wins(extracted, warehouse, monkeypatch):
+    load_initial_fact(extracted.source(), warehouse)
+    for number, op in ((1, INSERT), (2, DELETE)):
+        extracted.add("cdc_changes", change(number, op, "OrderDetails", **line(2, 10)))
+    images = images_of_changes(extracted.source().table("cdc_changes"))
+    find_keys = DimensionTable.keys_or_placeholders
+
+    def find_keys_after_the_delete(table, facts, today):
+        if table.dimension is PRODUCT:
+            monkeypatch.undo()
+            merge_images(warehouse, images.where("is_removed"))
+        return find_keys(table, facts, today)
+
+    monkeypatch.setattr(DimensionTable, "keys_or_placeholders", find_keys_after_the_delete)
+    merge_images(warehouse, images.where("NOT is_removed"))
+    assert live(warehouse) == [(1, 10, 1, "a"), (1, 11, 1, "a")]
+
+
 def test_a_line_keeps_its_product_version_until_it_changes(extracted, warehouse):
     for night, name in zip(NIGHTS, ["old", "new"]):
         products = [{"product_id": number, "product_name": name} for number in (10, 11)]

@@ -103,6 +103,9 @@ def _stream(parser: ArgumentParser) -> None:
     kinds = parser.add_mutually_exclusive_group(required=True)
     kinds.add_argument("--kafka", help="Kafka bootstrap servers")
     kinds.add_argument("--topics", help="a folder of records that stands for the topics")
+    parser.add_argument(
+        "--kafka-options", type=_json_file, default={}, help="a JSON file with connector options"
+    )
     parser.add_argument("--progress", required=True, help="where the streams keep their progress")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)

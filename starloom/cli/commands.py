@@ -151,7 +151,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _topics(spark: SparkSession, args: Namespace) -> Topics:
     if args.kafka:
-        return KafkaTopics(spark, args.kafka)
+        return KafkaTopics(spark, args.kafka, args.kafka_options)
     return FolderTopics(Location(spark, args.topics))
 
 

@@ -115,8 +115,12 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as ``RECORD_COLUMNS``."""
-    in_utc = "TIMESTAMP_NTZ'1970-01-01' + unix_micros(timestamp) * INTERVAL 1 MICROSECOND"
+    """Rows of the Kafka source as ``RECORD_COLUMNS``.
+
+    ``received_at`` is the start of the batch, which Spark keeps when it repeats one. Kafka's own
+    timestamp is the publisher's and would hide a reader that has stalled.
+    """
+    in_utc = "TIMESTAMP_NTZ'1970-01-01' + unix_micros(current_timestamp()) * INTERVAL 1 MICROSECOND"
     return rows.selectExpr(
         "offset AS offset_no",
         "partition AS partition_no",

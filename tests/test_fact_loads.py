@@ -76,6 +76,8 @@ def test_headers_fan_out_and_lines_return_with_their_header(extracted, warehouse
     assert merge(extracted, warehouse, after_lsn=lsn(1), to_lsn=lsn(2)) == [Merged()]
     assert live(warehouse) == [(1, 10, 1, "again"), (1, 11, 5, "again"), (3, 10, 1, "late")]
     assert warehouse.batch_cursor.read() == lsn(3)
+    logged = warehouse.load_log.read().where("load_type = 'incremental'")
+    assert [rows for _, rows in rows_of(logged, "started_at", "rows_loaded")] == [3, 3, 3, 0]
 
 
 def test_a_merge_resumes_after_a_stop_at_each_of_its_commits(extracted, warehouse):

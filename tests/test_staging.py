@@ -31,6 +31,15 @@ def test_a_bad_key_fails_only_its_own_table_which_keeps_its_content(tables, root
     assert rows_of(statuses) == [("failed", 2), ("success", 20)]
 
 
+def test_a_run_ignores_an_extract_that_lands_after_it_began(tables):
+    tables.extract("src_shippers", NIGHTS[0], {"shipper_id": 1})
+    running = tables.source()
+    assert running.nights("src_shippers", "src_products") == [NIGHTS[0]]
+    tables.extract("src_shippers", NIGHTS[1], {"shipper_id": 2})
+    assert rows_of(running.latest_extract("src_shippers"), "shipper_id") == [(1,)]
+    assert rows_of(tables.source().latest_extract("src_shippers"), "shipper_id") == [(2,)]
+
+
 def test_a_table_that_is_not_there_is_an_error_and_not_empty(root):
     with pytest.raises(AnalysisException):
         count_rows(FolderSource(root.spark, root.path), ["src_orders"]).collect()

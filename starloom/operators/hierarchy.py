@@ -5,16 +5,22 @@ log2(d) steps. The state is one row per node throughout: pairs of node and ances
 with the square of a chain's length, are never formed.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup
-from starloom.storage.checkpoints import freeze
+from starloom.storage.checkpoints import as_table, freeze
 
 # Paths along a large ring would be huge and useless. So deeper paths than this are built in a
 # second pass, over only the nodes that turned out to have a root.
 SHALLOW_DEPTH = 256
 
+# A checkpoint keeps its plan's size estimate, and the joins of each step cube it. Unless a written
+# table resets it now and then, planning ends up multiplying numbers with millions of digits.
+_STEPS_PER_TABLE = 5
+
 
 def chains(nodes: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``id``. A node whose parent is not a node is a root.
@@ -105,8 +111,8 @@ def _double(
     }
     sums = ", ".join(["any(reached) AS reached", *(f"sum({name}) AS {name}" for name in summed)])
     frozen = freeze(state)
-    while True:
-        state = frozen.rows
+    for step in count(1):
+        state = frozen.rows if step % _STEPS_PER_TABLE else as_table(frozen.rows)
         far = state.selectExpr("id AS jump", f"struct({', '.join(['jump', *upward])}) AS far")
         below = state.groupBy(F.col("jump").alias("id")).agg(F.expr(f"struct({sums}) AS below"))
         stepped = lookup(state, frozen.join_side(far), ["jump"])

@@ -34,6 +34,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """The rows written below the shared folder and read back, so that Spark knows their size."""
+    path = work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Frozen:
     """Rows that were computed once, and what was measured on the way."""

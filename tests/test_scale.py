@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import numbering
+from starloom.operators import hierarchy, numbering
 from starloom.operators.lookups import lookup, lookup_if_used
 from starloom.operators.versions import latest
 from starloom.queries import facts, facts_sql, sales, streams, streams_sql
@@ -94,6 +94,12 @@ def test_the_flat_view_joins_only_the_dimensions_in_use(spark, warehouse, execut
     assert set(re.findall(r"\w+_key(?=:bigint)", plan)) == {PRODUCT.key}
 
 
+def test_a_ring_of_a_third_of_all_nodes_is_resolved(spark):
+    parent = "IF(id < 70000, (id + 1) % 70000, NULL) AS parent"
+    chains = hierarchy.chains(spark.range(210_000).selectExpr("id", parent))
+    assert rows_of(chains.groupBy("status").count()) == [("in_ring", 70_000), ("rooted", 140_000)]
+
+
 def test_versions_of_a_hot_key_are_thinned_before_the_shuffle(spark, executed_plan):
     versions = spark.range(100, numPartitions=4).withColumn("line", F.col("id") % 2)
     assert re.search(

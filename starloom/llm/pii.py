@@ -116,7 +116,7 @@ def _discover(found: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataF
     evidence = F.sum(F.col("score").cast("decimal(10, 9)")).cast("double")
     best = F.max(F.struct("score", "kind")).alias("best")
 
-    discovered, count = seeds.limit(0), 0
+    discovered, total_score = seeds.limit(0), None
     for _ in range(bootstrap.steps):
         labelled = seeds.unionByName(without(discovered, seeds.select("value"), ["value"]))
         trusted = (
@@ -127,8 +127,9 @@ def _discover(found: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataF
             .where(F.col("score") >= bootstrap.confidence)
         )
         vouched = edges.join(trusted, "pattern").groupBy("value").agg(best)
-        discovered, before = stored(vouched.select("value", "best.kind", "best.score")), count
-        if (count := discovered.count()) == before:
+        discovered, before = stored(vouched.select("value", "best.kind", "best.score")), total_score
+        (total_score,) = discovered.agg(evidence).first()
+        if total_score == before:
             break
     return discovered
 

@@ -19,7 +19,7 @@ _DIGIT = re.compile(r"[0-9]")
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 
 # Groups of digits, or letters and digits that are joined by the punctuation of identifiers.
-_CANDIDATE = re.compile(r"[+(]{0,2}[0-9]++(?:[ ().-]{1,2}[0-9]++)*+(?![\w@])|\w++(?:[.:/@+-]\w++)*+")
+_CANDIDATE = re.compile(r"[+(]{0,2}[0-9]++(?:[ ().-]{1,2}[0-9]++)*(?![\w@])|\w++(?:[.:/@+-]\w++)*")
 # Keys and checksums look alike, so this shape proves nothing. It only hints at a kind.
 _HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]+")

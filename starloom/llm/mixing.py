@@ -33,7 +33,10 @@ _DEVIATIONS = 12
 
 @dataclass(frozen=True)
 class Recipe:
-    """A mix of ``volume`` times the corpus, using no source for over ``max_epochs``."""
+    """A mix of ``volume`` times the corpus, using no source for over ``max_epochs``.
+
+    Blocks and shards hold whole documents, and their sizes in words are averages.
+    """
 
     volume: float = 1.0
     max_epochs: int = 3

@@ -84,7 +84,7 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], step: int = 4096) -> Dat
     A null list gives the empty text. Null or unknown ids and bytes that are no UTF-8 give U+FFFD.
     """
     limit_batches(rows.sparkSession)
-    tokens = rows.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = rows.sparkSession.sparkContext.broadcast(dict(zip(ranks.values(), ranks)))
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -153,9 +153,10 @@ class Transducer:
                 alive.append((held, begun))
             if begun in self._ranks and self._is_encoding((*held[-1:], begun)):
                 ended = (*held, begun)
-        agreed = 0
-        while agreed < len(ended) and all(held[: agreed + 1] == ended[: agreed + 1] for held, _ in alive):
-            agreed += 1
+        agreed = len(ended)
+        for held, _ in alive:
+            while held[:agreed] != ended[:agreed]:
+                agreed -= 1
         alive.append((ended, b""))
         return tuple((held[agreed:], begun) for held, begun in alive), ended[:agreed]
 

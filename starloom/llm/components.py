@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of a component's size, and no task holds a node's neighbours.
     """
     ends = edges.toDF("one", "other").where("one <> other")
-    links = stored(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    downward = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    links = stored(downward.distinct())
     while not _are_stars(links):
         links = stored(_small_stars(stored(_large_stars(links))))
     return links
@@ -41,5 +42,5 @@ def _large_stars(links: DataFrame) -> DataFrame:
 def _small_stars(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = lookup(links, smallest, ["node"])
-    return moved.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = ["if(root = smallest, node, root) AS node", "smallest AS root"]
+    return lookup(links, smallest, ["node"]).selectExpr(*moved).distinct()

@@ -12,7 +12,8 @@ Feng, 2012).
    judged only in the neighbourhood of its rarest common shingle. Large ones are cut into tiles.
 4. A tile returns link counts and a spanning forest, never pairs. The forests give the components.
 
-Shingles are compared by 64-bit fingerprints.
+Shingles are compared by 64-bit fingerprints. Every link is counted, so the tiles of a group of near
+copies grow with the square of its distinct sets, while each stays small.
 """
 
 from dataclasses import dataclass
@@ -41,7 +42,8 @@ _COUNTED = np.dtype(
     [*_POSTING.descr, ("frequency", "<i8"), ("first_doc", "<i8"), ("shingles", "<i4")]
 )
 _PROFILES = (
-    "doc_id long, n_shingles long, digest binary, shared array<long>, homes array<long>, matches int"
+    "doc_id long, n_shingles long, digest binary, "
+    "shared array<long>, homes array<long>, matches int"
 )
 
 # A shingle is hot if more than ``_CROWD`` documents of one batch have it. The most frequent hot
@@ -81,33 +83,22 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     Rows with the same id are one document, which has the shingles of them all. A row without an id
     takes no part, and its results are null.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    profiles = stored(_profiles(texts, similarity))
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    profiles = stored(_profiles(texts.where("doc_id IS NOT NULL"), similarity))
     linkable = profiles.where("digest IS NOT NULL")
-    classes = stored(
-        linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    sets = linkable.drop("digest").join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
-    forests = stored(
-        _tiles(sets, similarity.tile_shingles)
-        .groupBy("home", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(similarity, tile), "node long, root long, links long")
-    )
-    roots = connected_components(forests.select("node", "root"))
-    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    outcomes = classes.join(links, "node", "left").join(roots, "node", "left").selectExpr(
-        "digest",
-        "coalesce(root, node) AS component_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-    )
-    linked = lookup(linkable.select("doc_id", "digest"), outcomes, ["digest"])
-    found = profiles.select("doc_id", "n_shingles").join(linked.drop("digest"), "doc_id", "left")
+    by_set = _link_sets(linkable, similarity)
+    linked = lookup(linkable.select("doc_id", "digest"), by_set, ["digest"])
     nothing = F.when(F.col("doc_id").isNotNull(), F.lit(0).cast("long"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("n_shingles", nothing).alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", nothing).alias("n_links"),
+    return (
+        docs.select("doc_id")
+        .join(profiles.select("doc_id", "n_shingles"), "doc_id", "left")
+        .join(linked, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.coalesce("n_shingles", nothing).alias("n_shingles"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", nothing).alias("n_links"),
+        )
     )
 
 
@@ -146,15 +137,18 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     spark = texts.sparkSession
     count = bucket_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     postings_of = partial(_postings, similarity.width)
-    hot = spark.sparkContext.broadcast(_hot_shingles(texts, postings_of))
+    hot = spark.sparkContext.broadcast(_hot_shingles(texts, similarity.width))
 
     def salted(rows: np.ndarray) -> np.ndarray:
         return np.where(_find(hot.value, rows) < 0, rows["shingle"], scramble(rows["doc_id"]))
 
+    def count_and_return(rows: np.ndarray) -> pa.RecordBatch:
+        return documents.pack(_counted(hot.value, rows))
+
     shingles = Buckets(_POSTING, salted, count)
     documents = Buckets(_COUNTED, lambda rows: scramble(rows["doc_id"]), count)
     postings = map_texts(texts, lambda batch: shingles.pack(postings_of(batch)), PARCELS)
-    counted = shingles.apply(postings, lambda rows: documents.pack(_counted(hot.value, rows)), PARCELS)
+    counted = shingles.apply(postings, count_and_return, PARCELS)
     return documents.apply(counted, partial(_profile, similarity), _PROFILES)
 
 
@@ -167,7 +161,7 @@ def _postings(width: int, batch: pa.RecordBatch) -> np.ndarray:
     return distinct(records(_POSTING, shingle=shingles, doc_id=ids), "shingle", "doc_id")
 
 
-def _hot_shingles(texts: DataFrame, postings_of) -> np.ndarray:
+def _hot_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The most frequent shingles, in fingerprint order.
 
     Batches in which a shingle is rare do not add to its frequency here. That only moves it within
@@ -175,7 +169,7 @@ def _hot_shingles(texts: DataFrame, postings_of) -> np.ndarray:
     """
 
     def crowded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        postings = postings_of(batch)
+        postings = _postings(width, batch)
         runs = Runs(postings["shingle"])
         is_hot = runs.sizes > _CROWD
         firsts = postings[runs.starts[is_hot]]
@@ -190,7 +184,8 @@ def _hot_shingles(texts: DataFrame, postings_of) -> np.ndarray:
         .limit(_MAX_HOT_SHINGLES)
         .toArrow()
     )
-    return sort_by(records(_COUNTED, **{name: top[name].to_numpy() for name in top.schema.names}), "shingle")
+    fields = {name: top[name].to_numpy() for name in top.schema.names}
+    return sort_by(records(_COUNTED, **fields), "shingle")
 
 
 def _find(hot: np.ndarray, postings: np.ndarray) -> np.ndarray:
@@ -219,7 +214,8 @@ def _counted(hot: np.ndarray, postings: np.ndarray) -> np.ndarray:
         first_doc=first_doc[shared],
         shingles=1,
     )
-    return np.concatenate([counted, records(_COUNTED, doc_id=owners, frequency=1, shingles=unshared)])
+    others = records(_COUNTED, doc_id=owners, frequency=1, shingles=unshared)
+    return np.concatenate([counted, others])
 
 
 def _profile(similarity: Similarity, counted: np.ndarray) -> pa.RecordBatch:
@@ -256,15 +252,36 @@ def _profile(similarity: Similarity, counted: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _link_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each distinct set, which its ``digest`` names."""
+    first, copies = F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    classes = stored(profiles.groupBy("digest").agg(first, copies))
+    sets = profiles.drop("digest").join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
+    forests = stored(
+        _tiles(sets, similarity.tile_shingles)
+        .groupBy("home", "low", "high")
+        .applyInArrow(lambda tile: _join_tile(similarity, tile), "node long, root long, links long")
+    )
+    return (
+        classes.join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(forests.select("node", "root")), "node", "left")
+        .selectExpr(
+            "digest",
+            "coalesce(root, node) AS component_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+        )
+    )
+
+
 def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """Each set, once for every tile that it is part of.
 
     A neighbourhood's members are hashed into as many ``side``s as its shingles need. A tile joins
     the sides ``low`` and ``high``, so any two members meet in exactly one.
     """
-    members = sets.select("doc_id", "n_shingles", F.explode(F.array_distinct("homes")).alias("home"))
-    sides = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_COST) / tile_shingles)
-    neighbourhoods = members.groupBy("home").agg(sides.alias("sides"), F.count("*").alias("members"))
+    members = sets.selectExpr("doc_id", "n_shingles", "explode(array_distinct(homes)) AS home")
+    sides = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_COST) / tile_shingles).alias("sides")
+    neighbourhoods = members.groupBy("home").agg(sides, F.count("*").alias("members"))
     seats = (
         lookup(members, neighbourhoods, ["home"])
         .where("members > 1")

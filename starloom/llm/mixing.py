@@ -4,17 +4,18 @@
 2. A source's documents, in a seeded order and epoch after epoch, form a stream. It ends where it
    comes nearest to the target, and is cut into an exact quota of blocks.
 3. A binary tree over the shards splits the quotas, at each node by a multivariate hypergeometric
-   draw. Shards so get the composition that a shuffle of all blocks would give, without sorting them.
+   draw. Shards get the composition that a shuffle of all blocks would give, without any sort.
 4. Each shard takes its own range of every source's permuted blocks, and is shuffled locally.
 
 Documents are taken whole, so a source misses its target by at most half a document. Rows that are
 equal in id and text are taken equally often, and count as one document for that bound. Null is a
 source like any other. A text without words has size 0, and a source without words gives nothing.
-All draws are hashes of the seed, so reruns and retried tasks agree.
+All draws are hashes of the seed, so reruns and retried tasks agree. Sources are meant to be
+collections, not hosts: one task holds a row for each of them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,9 +125,8 @@ def split_quotas(sources: DataFrame, total: int, shards: int, seed: int) -> Data
     A row gives a ``shard`` so many ``blocks`` of a source, counted from its ``first``.
     """
     whole = F.expr("struct(source, quota, 0L AS first, quota AS blocks)")
-    nodes = sources.where("quota > 0").agg(
-        F.lit(0).alias("low"), F.lit(shards).alias("high"), F.sort_array(F.collect_list(whole)).alias("urn")
-    )
+    root = sources.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("urn"))
+    nodes = root.selectExpr("0 AS low", f"{shards} AS high", "urn")
 
     def blocks_before(shard: str) -> Column:
         return F.expr(f"CAST({shard} AS decimal(18)) * {total} DIV {shards}")
@@ -183,7 +183,9 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     Sources fill up in the order of limit per weight. Taking the first few as full gives a level for
     the others, and the highest of these levels is the one at which repeated sharing ends.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+    totals = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("docs")
+    )
     positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     limit = F.col("source_size") * float(recipe.max_epochs)
     filling = Window.orderBy(limit / F.col("weight"), "source")
@@ -219,19 +221,24 @@ def _with_reach(sizes: DataFrame, targets: Frozen, seed: int) -> DataFrame:
         F.floor(_uniform(seed, F.col("identity")) * F.sqrt("docs")).alias("lane"),
     )
 
-    def running(rows: DataFrame, by: str) -> DataFrame:
-        sums = rows.groupBy("source", by).agg(F.sum("size").alias("size"), F.max("wanted").alias("wanted"))
-        passed = F.sum("size").over(Window.partitionBy("source").orderBy(by)) - F.col("size")
-        return sums.withColumn("wanted", F.col("wanted") - passed)
+    def last_needed(rows: DataFrame, unit: str) -> DataFrame:
+        """Each source's unit in which the wanted words run out, and how many it is to give."""
+        passed = F.sum("size").over(Window.partitionBy("source").orderBy(unit)) - F.col("size")
+        return (
+            rows.groupBy("source", unit)
+            .agg(F.sum("size").alias("size"), F.max("wanted").alias("wanted"))
+            .withColumn("wanted", F.col("wanted") - passed)
+            .where("wanted > 0 AND wanted <= size")
+        )
 
-    last_lanes = freeze(running(placed, "lane").where("wanted > 0 AND wanted <= size").drop("size"))
-    inside = lookup(placed.drop("wanted"), last_lanes.join_side(last_lanes.rows), ["source", "lane"])
-    last_docs = running(inside.where("wanted IS NOT NULL"), "place").where("wanted > 0 AND wanted <= size")
+    lanes = freeze(last_needed(placed, "lane").drop("size"))
+    inside = lookup(placed.drop("wanted"), lanes.join_side(lanes.rows), ["source", "lane"])
+    last_docs = last_needed(inside.where("wanted IS NOT NULL"), "place")
     # Places are odd multiples of 2^-45, so this step passes one document and no other.
     past = F.when(F.col("wanted") * 2 > F.col("size"), 2.0**-45).otherwise(0.0)
     ends = last_docs.select("source", (F.col("place") + past).alias("end"))
-    reach = epochs + F.coalesce("end", F.lit(0.0))
-    return lookup(targets.rows, ends, ["source"]).select("source", "source_size", "target", reach.alias("reach"))
+    reach = (epochs + F.coalesce("end", F.lit(0.0))).alias("reach")
+    return lookup(targets.rows, ends, ["source"]).select("source", "source_size", "target", reach)
 
 
 def _draw_from_urn(urn: Column, draws: Column, key: Column) -> Column:
@@ -261,9 +268,10 @@ def _drawn_part(part: Column, drawn: Column) -> Column:
 
 
 def _rest_part(part: Column, drawn: Column) -> Column:
-    return part.withField("first", part["first"] + drawn).withField("blocks", part["blocks"] - drawn)
+    after = part.withField("first", part["first"] + drawn)
+    return after.withField("blocks", part["blocks"] - drawn)
 
 
-def _half(low: str, high: str, share) -> Column:
+def _half(low: str, high: str, share: Callable[[Column, Column], Column]) -> Column:
     urn = F.filter(F.zip_with("urn", "drawn", share), lambda part: part["blocks"] > 0)
     return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), urn.alias("urn"))

@@ -110,7 +110,8 @@ def _mentions_in(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _discover(found: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``value`` that a trusted pattern vouches for, with its ``kind`` and ``score``."""
-    seeds = stored(known.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("score")))
+    kinds = known.groupBy("value").agg(F.max("kind").alias("kind"))
+    seeds = stored(kinds.withColumn("score", F.lit(1.0)))
     edges = stored(_pattern_graph(found, bootstrap))
     # Decimals add up to the same sum in any order.
     evidence = F.sum(F.col("score").cast("decimal(10, 9)")).cast("double")

@@ -9,9 +9,7 @@ rung that passes is used. Rungs are nested, so they form a fixed sequence of tes
 correction; the strata share the allowed error equally (Bonferroni).
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +65,8 @@ def measure(docs: DataFrame) -> DataFrame:
     for name, count in counts.items():
         doc = doc.withField(name, count.cast("long"))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return ordered.select(_once(doc, "doc")).select("doc.*").withColumn("base_failed", F.expr(failed))
+    counted = ordered.select(_once(doc, "doc")).select("doc.*")
+    return counted.withColumn("base_failed", F.expr(failed))
 
 
 def calibrate(
@@ -106,7 +105,8 @@ def calibrate(
     )
     strictest = F.min(F.struct("rung", "n_good", "n_rejected", "p_value"))
     chosen = tests.where(F.col("p_value") <= level).groupBy("stratum").agg(strictest.alias("test"))
-    return chosen.select("stratum", "test.*", _widened(proposed, F.col("test.rung")).alias("cutoffs"))
+    cutoffs = _widened(proposed, F.col("test.rung")).alias("cutoffs")
+    return chosen.select("stratum", "test.*", cutoffs)
 
 
 def apply_cutoffs(
@@ -119,7 +119,9 @@ def apply_cutoffs(
     strata = cutoffs.schema["stratum"].dataType.names
     limits = freeze(cutoffs.select("stratum", "cutoffs"))
     rows = measured.select(
-        F.struct("*").alias("doc"), F.struct(*strata).alias("stratum"), _shares(rules).alias("shares")
+        F.struct("*").alias("doc"),
+        F.struct(*strata).alias("stratum"),
+        _shares(rules).alias("shares"),
     )
     exceeded = F.map_filter("shares", lambda rule, share: share > F.col("cutoffs")[rule])
     judged = F.col("doc").withField("failed_rules", F.sort_array(F.map_keys(exceeded)))
@@ -154,10 +156,11 @@ def _windows(all_words: Column) -> Column:
 
 def _repeated_words(ordered_windows: Column) -> Column:
     def equals_neighbour(window: Column, place: Column) -> Column:
-        return reduce(operator.or_, (same(window, F.get(ordered_windows, place + by)) for by in (-1, 1)))
+        before, after = (F.get(ordered_windows, place + step) for step in (-1, 1))
+        return same(window, before) | same(window, after)
 
     def same(one: Column, other: Column) -> Column:
-        return reduce(operator.and_, (one[name] == other[name] for name in ("word2", "word1", "word0")))
+        return (one.word2 == other.word2) & (one.word1 == other.word1) & (one.word0 == other.word0)
 
     repeated = F.filter(ordered_windows, equals_neighbour)
     covered = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + 2))

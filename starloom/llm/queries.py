@@ -27,12 +27,12 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of a corpus folder's tables: ``documents``, ``labels``, ``pages`` or ``conversations``."""
+    """A corpus folder's table: ``documents``, ``labels``, ``pages`` or ``conversations``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the quarter that language models do not learn from."""
+    """Whether a document is in the quarter that language identification does not learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
@@ -126,7 +126,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = stored(warc.read_archive(spark, archive).select(*described))
 
     responses = records.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id AS refers_to", "page_id AS original", "payload_bytes")
+    originals = responses.selectExpr(
+        "record_id AS refers_to", "page_id AS original", "payload_bytes"
+    )
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes")
     resolved = lookup(revisits, originals.distinct(), ["refers_to"])
     return responses.unionByName(resolved, allowMissingColumns=True).selectExpr(
@@ -148,7 +150,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's identifiers: the proven ones counted by kind, and all as ``kind:start:end``."""
+    """Each document's identifiers: counts of the proven ones, and all as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -10,6 +10,7 @@ fingerprints, and the matching ones fuse into maximal repeats. Unanchored text i
 """
 
 import re
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -86,7 +87,12 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def _matches(texts: DataFrame, entries_of, buckets: Buckets, matching) -> DataFrame:
+def _matches(
+    texts: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], np.ndarray],
+    buckets: Buckets,
+    matching: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
     """Bring equal keys together, and list the ``keys`` that match for each ``doc_id``."""
     documents = Buckets(_MATCH, lambda rows: scramble(rows["doc_id"]), buckets.count)
 

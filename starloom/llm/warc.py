@@ -9,7 +9,7 @@ through PyArrow.
 import base64
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import batched, chain, groupby
@@ -127,7 +127,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                         yield record
 
     bundles = freeze(read_index(spark, folder).select("bundle").distinct())
-    return _map_rows(bundles.rows.repartition(max(1, bundles.count), "bundle"), scan, RECORDS)
+    return _map_rows(bundles.rows.repartition(max(1, bundles.count)), scan, RECORDS)
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
@@ -145,14 +145,16 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
     index = read_index(wanted.sparkSession, folder)
     places = index.join(wanted.select("record_id").distinct(), "record_id", "left_semi")
-    return _map_rows(places.repartition("bundle").sortWithinPartitions("bundle", "frame"), seek, RECORDS)
+    in_file_order = places.repartition("bundle").sortWithinPartitions("bundle", "frame")
+    return _map_rows(in_file_order, seek, RECORDS)
 
 
 def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """The records to write. Payloads are compared by SHA-256, since SHA-1 can be made to collide."""
+    """The records to write. Payloads are compared by SHA-256, as SHA-1 can be made to collide."""
     payload = text_of("html").cast("binary")
-    page = F.struct(F.col("page_id").cast("long").alias("page_id"), readable_text("url").alias("url"))
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    page = F.struct(F.expr("bigint(page_id) AS page_id"), readable_text("url").alias("url"))
+    content = F.sha2(payload, 256).alias("content")
+    rows = pages.select(page.alias("page"), payload.alias("payload"), content)
     repeated = freeze(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
@@ -172,10 +174,13 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _record_id(page: Column) -> Column:
     """A name-based UUID (version 3) of a page's id, URL and content."""
     digest = F.md5(F.concat(F.to_json(page), "content"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
-def _map_rows(rows: DataFrame, work, schema: pa.Schema) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
     limit_batches(rows.sparkSession)
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

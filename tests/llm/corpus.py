@@ -51,7 +51,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**extra, "a.b c": F.create_map(F.lit(1), F.lit(2))})
 
 
-def prose(random: Random, count: int, syllables: str = "ta ri mo ne lu sa ko di pe vu") -> list[str]:
+def prose(
+    random: Random, count: int, syllables: str = "ta ri mo ne lu sa ko di pe vu"
+) -> list[str]:
     """Words of one to four syllables."""
     pool = syllables.split()
     return ["".join(random.choices(pool, k=random.randint(1, 4))) for _ in range(count)]

@@ -16,6 +16,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+UTF8_EDGES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
 
@@ -63,7 +64,7 @@ def test_a_long_piece_needs_no_more_states_than_a_short_one(ranks):
 
 
 @repeatable
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(UTF8_EDGES))))
 def test_streamed_bytes_decode_as_they_would_at_once(chunks):
     decoder = bpe.StreamDecoder({byte: token for token, byte in BYTES.items()})
     text = "".join(map(decoder.feed, chunks)) + decoder.finish()
@@ -80,7 +81,9 @@ def test_odd_documents_make_the_round_trip(spark, ranks, encoders):
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks)
     result = bpe.decode(encoded, ranks, step=3).collect()
     assert len(result) == len(rows)
-    expected = {text: encoders[1].encode_ordinary(text or "") for text in {text for _, text in rows}}
+    expected = {
+        text: encoders[1].encode_ordinary(text or "") for text in {text for _, text in rows}
+    }
     for row in result:
         assert (row.token_ids, row.decoded) == (expected[row.text], row.text or "")
     assert bpe.encode(documents(spark, []), ranks).collect() == []
@@ -94,7 +97,9 @@ def test_unusable_ids_decode_to_replacement_characters(spark):
 def test_the_query_gives_the_digests_of_the_library(spark, sample_folder, encoders):
     def expected(doc_id, text):
         ids = encoders[1].encode_ordinary(text)
-        digests = [sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode())]
+        digests = [
+            sha256(data).hexdigest() for data in (pack(f"<{len(ids)}I", *ids), text.encode())
+        ]
         return doc_id, len(ids), *digests
 
     docs = queries.read_table(spark, sample_folder, "documents").select("doc_id", "text")

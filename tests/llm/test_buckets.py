@@ -57,4 +57,4 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = Random(2).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 200)), (-5, -5), (1, 0)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long"))
-    assert dict(rows_of(roots)) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 201), 100)
+    assert rows_of(roots) == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 201)]

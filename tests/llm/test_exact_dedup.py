@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from starloom.llm.exact_dedup import drop_copies, mark_copies
 from tests.comparison import rows_of
 from tests.llm.corpus import assert_matches_sql, bag, documents, odd_rows, with_clashing_columns
 
-ROWS = [*odd_rows(), (1, "only"), (2, "Only"), (3, "only "), (None, "lost"), (None, "lost"), *[(4, "tie")] * 3]
+ROWS = [*odd_rows(), (1, "only"), (2, "Only"), (3, "only "), *[(None, "lost"), (4, "tie")] * 3]
 
 
 def expected():
@@ -37,13 +38,17 @@ def test_dropping_leaves_the_columns_as_they_are(spark):
     assert bag(kept, "doc_id", "kept") == stay
 
 
-@pytest.mark.parametrize("filter_bytes, suspects", [(1 << 20, range(2000, 2300)), (1, range(9000, 20001))])
-def test_only_suspects_are_grouped_and_a_full_filter_stays_exact(spark, monkeypatch, filter_bytes, suspects):
-    grouped, counts = exact_dedup._grouped, []
-    monkeypatch.setattr(exact_dedup, "_grouped", lambda rows: counts.append(rows.count()) or grouped(rows))
+@pytest.mark.parametrize(
+    "filter_bytes, suspects", [(1 << 20, range(2000, 2300)), (1, range(9000, 20001))]
+)
+def test_only_suspects_are_grouped_and_a_full_filter_stays_exact(
+    spark, monkeypatch, filter_bytes, suspects
+):
+    grouped = Mock(wraps=exact_dedup._grouped)
+    monkeypatch.setattr(exact_dedup, "_grouped", grouped)
     docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id % 19000) AS text")
     assert rows_of(drop_copies(docs, filter_bytes), "count(*)", "min(doc_id)") == [(19_000, 1000)]
-    assert counts[0] in suspects
+    assert grouped.call_args.args[0].count() in suspects
 
 
 def test_no_documents(spark):
@@ -51,4 +56,6 @@ def test_no_documents(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_folder):
-    assert_matches_sql(queries.exact_copies(spark, sample_folder), queries_sql.EXACT_COPIES, sample_folder)
+    assert_matches_sql(
+        queries.exact_copies(spark, sample_folder), queries_sql.EXACT_COPIES, sample_folder
+    )

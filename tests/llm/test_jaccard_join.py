@@ -56,14 +56,19 @@ def planted_rows():
     for _ in range(12):
         texts.append(drifting := edited(drifting, 1))
     texts += [growing[:count] for count in (2, 3, 4, 5, 19, 20, 23, 24, 87, 88, 103)]
-    texts += [[word.upper() for word in growing], ["É"], ["é"], *(prose(random, 30) for _ in range(20))]
+    texts += [[word.upper() for word in growing], ["É"], ["é"]]
+    texts += [prose(random, 30) for _ in range(20)]
     ids = random.sample(range(-50, 2000), len(texts))
     return [(doc_id, " ".join(words)) for doc_id, words in zip(ids, texts)]
 
 
 @pytest.mark.parametrize(
     "similarity, hot_shingles",
-    [(Similarity(4, 85), 1000), (Similarity(5, 80, tile_shingles=6000), 20), (Similarity(1, 40), 0)],
+    [
+        (Similarity(4, 85), 1000),
+        (Similarity(5, 80, tile_shingles=6000), 20),
+        (Similarity(1, 40), 0),
+    ],
     ids=["one_tile", "many_tiles", "single_words"],
 )
 def test_links_and_components_match_brute_force(spark, monkeypatch, similarity, hot_shingles):
@@ -81,7 +86,7 @@ def test_a_prefix_grows_only_while_its_next_shingle_is_cheap():
 def test_one_document_of_each_component_stays(spark):
     words = prose(Random(6), 100)
     text, near = " ".join(words), " ".join(words[:-2])
-    rows = [(3, text), (2, near), (2, near), (7, text), (4, "apart"), (5, ""), (6, ""), (None, text)]
+    rows = [(3, text), (2, near), (2, near), (7, text), (4, "far"), (5, ""), (6, ""), (None, text)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes

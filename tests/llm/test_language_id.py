@@ -45,7 +45,9 @@ def test_the_model_does_not_depend_on_partitions(labelled, model):
 
 def test_foreign_and_letterless_texts_are_rejected(spark, model):
     foreign = " ".join(prose(Random(3), 200, "αλ φα βη τα"))
-    docs = with_clashing_columns(documents(spark, [(1, foreign), (2, "tari mone luta"), *odd_rows()]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, foreign), (2, "tari mone luta"), *odd_rows()])
+    )
     for row in identify_languages(docs, model).collect():
         has_letter = any(map(str.isalpha, row.text or ""))
         assert (row.lang_pred in model.languages) == has_letter and 0 <= row.score <= 1
@@ -57,13 +59,15 @@ def test_foreign_and_letterless_texts_are_rejected(spark, model):
 def test_the_whole_text_counts(spark, model):
     random = Random(4)
     text = " ".join(prose(random, 300, "ta ri") + prose(random, 20_000, WRITINGS[1][1]))
-    assert rows_of(identify_languages(documents(spark, [(1, text)]), model), "lang_pred") == [("bb",)]
+    judged = identify_languages(documents(spark, [(1, text)]), model)
+    assert rows_of(judged, "lang_pred") == [("bb",)]
 
 
 def test_a_model_without_training_rejects_only_letterless_texts(spark):
     blank = fit_languages(documents(spark, []))
     judged = identify_languages(documents(spark, [(1, "word"), (2, "42")]), blank)
-    assert rows_of(judged, "doc_id", "lang_pred", "rejected") == [(1, "und", False), (2, "und", True)]
+    verdicts = rows_of(judged, "doc_id", "lang_pred", "rejected")
+    assert verdicts == [(1, "und", False), (2, "und", True)]
     assert identify_languages(documents(spark, []), blank).collect() == []
 
 
@@ -74,6 +78,7 @@ def test_too_many_languages_are_refused(labelled):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder, "documents")
-    held_out = queries.document_languages(spark, sample_folder).where("held_out").join(docs, "doc_id")
+    judged = queries.document_languages(spark, sample_folder)
+    held_out = judged.where("held_out").join(docs, "doc_id")
     ((accuracy, rejected),) = rows_of(held_out, "avg(int(lang_pred = lang))", "avg(int(rejected))")
     assert accuracy >= 0.95 and rejected <= 0.1

@@ -21,8 +21,8 @@ def by_repeated_sharing(sizes):
     weights, full = dict(zip(ordered, cycle(queries.SOURCE_WEIGHTS))), {}
     while True:
         left = sum(sizes.values()) - sum(full.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        above = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        above = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
         if not above:
             return full | shares
         full |= above
@@ -35,7 +35,8 @@ def rows():
     sources = ["hot"] * 30 + ["B"] + ["a"] * 6 + ["é", "𝒳", "ﬁ", None] * 3
     made = [(n, " ".join(prose(random, random.randint(1, 30)))) for n in range(1200)]
     short_odd = [row for row in odd_rows() if len(words_of(row[1])) < 30]
-    return [(*row, None, random.choice(sources)) for row in made + short_odd] + [(-1, "", None, "void")]
+    wordless = (-1, "", None, "void")
+    return [(*row, None, random.choice(sources)) for row in made + short_odd] + [wordless]
 
 
 def mix_of(docs):
@@ -71,7 +72,9 @@ def test_sources_meet_their_targets_in_even_shards_whatever_the_partitions(spark
 
 def test_a_source_without_a_weight_is_left_out(spark):
     docs = documents(spark, [(n, "two words", None, "ab"[n % 2]) for n in range(20)])
-    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [("a", 1.0), ("b", 0.0), ("absent", 9.0)], "source string, weight double"
+    )
     drawn = mixing.plan_mix(mixing.inventory(docs), weights).shuffled(docs)
     assert bag(drawn, "doc_id") == Counter({(n,): 2 for n in range(0, 20, 2)})
 
@@ -96,7 +99,9 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     counts = spark.range(trials).groupBy(mixing.hypergeometric(*numbers, F.col("id"))).count()
     shares = {count: times / trials for count, times in counts.collect()}
     ways = {k: comb(marked, k) * comb(population - marked, draws - k) for k in range(2, 10)}
-    assert shares == pytest.approx({k: n / comb(population, draws) for k, n in ways.items()}, abs=0.008)
+    assert shares == pytest.approx(
+        {k: n / comb(population, draws) for k, n in ways.items()}, abs=0.008
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no_documents", "no_words"])

@@ -52,7 +52,9 @@ def test_proven_spans_are_those_of_the_plain_patterns():
 @pytest.mark.parametrize("piece", ["a", "7", "1.", "+1", "a@", "1 ", "a.", "( "])
 def test_long_runs_take_linear_time(piece):
     text = piece * 200_000 + "z 1"
-    assert all(mention["value"] == text[mention["start"] : mention["end"]] for mention in mentions(text))
+    assert all(
+        mention["value"] == text[mention["start"] : mention["end"]] for mention in mentions(text)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,9 @@ def discovered(marked):
 
 
 def test_trusted_contexts_discover_identifiers_step_by_step(spark, docs):
-    seeds = spark.createDataFrame([(f"MRN-{n:05d}", "record") for n in range(11)], "value string, kind string")
+    seeds = spark.createDataFrame(
+        [(f"MRN-{n:05d}", "record") for n in range(11)], "value string, kind string"
+    )
     assert discovered(find_personal_data(docs, seeds)) == {
         **{f"555-{n:04d}": "phone" for n in range(15)},
         "77-88-99": "phone",
@@ -113,5 +117,7 @@ def test_the_query_keeps_all_proven_spans_and_leaves_clean_texts_alone(spark, sa
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
-        assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN_RULES}) == Counter(s[2] for s in spans)
+        assert Counter({kind: row[f"n_{kind}"] for kind in PLAIN_RULES}) == Counter(
+            s[2] for s in spans
+        )
         assert re.search("[0-9]{3}|@|[0-9a-f]{32}", row.text) or row.spans == ",".join(listed)

@@ -24,7 +24,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = stored(stage(spark, docs, ""))
-        ids[name] = Counter(row.doc_id for row in docs.where("doc_id < 1000").select("doc_id").collect())
+        ids[name] = Counter(
+            row.doc_id for row in docs.where("doc_id < 1000").select("doc_id").collect()
+        )
 
     assert ids["language_id"] == Counter([*range(60), 2, EXACT_COPY, NEAR_COPY])
     assert ids["exact_dedup"] == Counter([*range(60), NEAR_COPY])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starloom.llm import queries
 from starloom.llm.quality import apply_cutoffs, binomial_cdf, calibrate, measure
 from starloom.llm.scratch import stored
-from tests.comparison import rows_of
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -65,7 +64,8 @@ def test_each_stratum_gets_the_strictest_cutoffs_that_its_labels_can_certify(spa
             rows.append((len(rows), " ".join(words), lang))
     labels = [(doc_id, int(is_good)) for doc_id, is_good in good.items() if doc_id % 2]
     measured = stored(measure(documents(spark, rows)))
-    cutoffs = stored(calibrate(measured, spark.createDataFrame([*labels * 2, (0, None), (None, 1)], LABELS)))
+    labelled = spark.createDataFrame([*labels * 2, (0, None), (None, 1)], LABELS)
+    cutoffs = stored(calibrate(measured, labelled))
 
     rungs = {row.stratum.lang: row.rung for row in cutoffs.where("p_value <= 0.05 / 3").collect()}
     assert rungs.keys() == {None, "code"} and rungs["code"] > rungs[None]
@@ -80,7 +80,9 @@ def test_each_stratum_gets_the_strictest_cutoffs_that_its_labels_can_certify(spa
     assert rejected_share("rare", False) == 0
 
 
-@pytest.mark.parametrize("rows", [[], [(1, " ".join(map(str, range(60)))), *odd_rows()]], ids=["empty", "odd"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, " ".join(map(str, range(60)))), *odd_rows()]], ids=["empty", "odd"]
+)
 def test_without_labels_only_the_base_rule_rejects(spark, rows):
     measured = measure(with_clashing_columns(documents(spark, rows)))
     judged = apply_cutoffs(measured, calibrate(measured, spark.createDataFrame([], LABELS)))
@@ -89,6 +91,8 @@ def test_without_labels_only_the_base_rule_rejects(spark, rows):
 
 def test_the_query_counts_every_document(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder, "documents").collect()
-    judged = queries.document_quality(spark, sample_folder).withColumn("both", F.expr("kept AND base_failed"))
+    judged = queries.document_quality(spark, sample_folder).withColumn(
+        "both", F.expr("kept AND base_failed")
+    )
     wanted = Counter((row.doc_id, *by_brute_force(row.text), False) for row in docs)
     assert bag(judged, "doc_id", *COUNTS, "both") == wanted

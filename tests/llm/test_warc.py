@@ -19,10 +19,11 @@ PAGES = "page_id long, url string, html string"
 CAPTURED_AT = datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC)
 SMALL = warc.Layout(frame_bytes=3000, bundle_bytes=4000)
 
+FORGED_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
 ROWS = [
     *((n, f"https://example.com/{n}", " ".join(prose(Random(n % 70), 80))) for n in range(100)),
     *((200 + n, None, text) for n, text in enumerate(ODD_TEXTS)),
-    (300, "http://example.com/é \r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (300, "http://example.com/é \r\nWARC-Type: forged", FORGED_RECORD),
     *[(301, "", "repeated row")] * 2,
     (None, "", "repeated row"),
 ]
@@ -53,7 +54,9 @@ def test_records_come_back_and_a_stray_bundle_is_ignored(spark, archive):
         for page_id, payload, digest, kind, _ in expected_records()
     )
     urls = dict(rows_of(records.where("page_id IN (200, 300)"), "page_id", "url"))
-    assert urls == {200: "about:blank", 300: "http://example.com/%C3%A9%20%0D%0AWARC-Type:%20forged"}
+    assert urls == {
+        200: "about:blank", 300: "http://example.com/%C3%A9%20%0D%0AWARC-Type:%20forged"
+    }
 
 
 def test_a_bundle_is_plain_zstandard_and_the_index_points_into_its_frames(spark, archive):

@@ -1,5 +1,6 @@
 """Spark sessions set up for the warehouse jobs, and running independent jobs side by side."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from typing import Any
@@ -22,12 +23,23 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The running session, or else a new one; by default on the master of ``spark-submit``."""
+    """The running session, or else a new one; by default on the master of ``spark-submit``.
+
+    A running session keeps its own choices, and gets the other settings where Spark allows that.
+    """
     if running := SparkSession.getActiveSession():
+        unset = {name: SETTINGS[name] for name in SETTINGS if running.conf.get(name, None) is None}
+        for name, value in {**unset, **(settings or {})}.items():
+            if running.conf.isModifiable(name):
+                running.conf.set(name, value)
+            else:
+                logger.warning("the running session cannot take %s=%s", name, value)
         return running
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

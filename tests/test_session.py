@@ -1,11 +1,18 @@
-"""Running jobs side by side."""
+"""Setting up sessions, and running jobs side by side."""
 
 from functools import partial
 from threading import Barrier
 
 import pytest
 
-from starloom.session import in_parallel
+from starloom.session import build_session, in_parallel
+
+
+def test_a_running_session_gets_the_settings_that_it_has_not_chosen(spark):
+    splits_skew, zone = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.session.timeZone"
+    spark.conf.unset(splits_skew)
+    build_session()
+    assert (spark.conf.get(splits_skew), spark.conf.get(zone)) == ("true", "America/St_Johns")
 
 
 def test_parallel_jobs_inherit_properties_without_sharing_them(spark):

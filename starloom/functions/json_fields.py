@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = "(?!0000)" + _DAY + "T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+_NUMBER = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -47,18 +48,27 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def read_as(text: str, data_type: str) -> Column:
-    """A field's text as ``data_type``.
+def read_as(field: str, data_type: str) -> Column:
+    """A field as ``data_type``. It must have been parsed as a variant to be read as a string.
 
-    A date is read from the first ten characters. A time must look like 1999-01-11T07:54:42Z.
+    Objects and arrays are no strings. A date is read from the first ten characters, and a time must
+    look like 1999-01-11T07:54:42Z. A decimal that would have to be rounded is unreadable.
     """
-    match data_type:
+    is_number = rf"{field} RLIKE r'^{_NUMBER}\z'"
+    match data_type.partition("(")[0]:
+        case "string":
+            is_plain = f"left(string({field}), 1) NOT IN ('[', '{{')"
+            readable = f"IF({is_plain} OR schema_of_variant({field}) = 'STRING', {field}, NULL)"
         case "date":
-            readable = f"IF({text} RLIKE '^{_DAY}', left({text}, 10), NULL)"
+            readable = f"IF({field} RLIKE '^{_DAY}', left({field}, 10), NULL)"
         case "timestamp_ntz":
-            readable = rf"IF({text} RLIKE r'^{_UTC_TIME}\z', left({text}, 19), NULL)"
+            readable = rf"IF({field} RLIKE r'^{_UTC_TIME}\z', left({field}, 19), NULL)"
         case "float":
-            readable = f"IF(abs(try_cast({text} AS float)) < float('inf'), {text}, NULL)"
+            is_finite = f"abs(try_cast({field} AS float)) < float('inf')"
+            readable = f"IF({is_number} AND {is_finite}, {field}, NULL)"
+        case "decimal":
+            is_exact = f"try_cast({field} AS {data_type}) = try_cast({field} AS decimal(38, 23))"
+            readable = f"IF({is_exact}, {field}, NULL)"
         case _:
-            readable = text
+            readable = field
     return F.expr(f"try_cast({readable} AS {data_type})")

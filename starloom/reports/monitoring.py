@@ -13,7 +13,7 @@ from starloom.functions.dates import each_minute, floor_time, time_literal
 from starloom.operators.numbering import running
 from starloom.operators.series import clock_minutes, top
 from starloom.reports.common import totals
-from starloom.sources.messages import TARGET_LATENCY_MS, decode, order_events, outcome
+from starloom.sources.messages import TARGET_LATENCY_MS, decode_envelope, order_events, outcome
 from starloom.storage.checkpoints import freeze
 from starloom.storage.record_log import RECORD_ID
 
@@ -89,7 +89,7 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 def error_count(records: DataFrame) -> DataFrame:
     """Per topic, how many records the consumer skips, fails on and accepts."""
     return (
-        decode(records)
+        decode_envelope(records)
         .withColumn("status", outcome())
         .dropDuplicates(RECORD_ID)
         .groupBy("topic")
@@ -110,7 +110,7 @@ def delivery_audit(records: DataFrame) -> DataFrame:
     """
     partition = ["topic", "partition_no"]
     offsets = (
-        decode(records)
+        decode_envelope(records)
         .groupBy(*RECORD_ID, F.expr("IF(has_lsn, lsn, NULL) AS lsn"))
         .agg(F.count("*").alias("deliveries"))
     )

@@ -1,5 +1,7 @@
 """The change message format: JSON ``{"op", "table", "lsn", "ts", "after"}`` on three topics."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +57,8 @@ _FIELD_TYPES = {**TABLES["cdc_changes"], "quantity": "int"}
 
 _IMAGE_COLUMNS = {name: column for image in IMAGE_FIELDS.values() for name, column in image.items()}
 
-# Ids must be JSON integers. Other values are taken as text first, and the lsn with its JSON type.
-_PAYLOAD = "op string, table string, lsn variant, ts string, after struct<{}>".format(
-    ", ".join(
-        f"{name} {'bigint' if _FIELD_TYPES[column] == 'bigint' else 'string'}"
-        for name, column in _IMAGE_COLUMNS.items()
-    )
-)
+# Ids must be JSON integers. Text keeps its JSON type, and other values are taken as text first.
+_PARSED_AS = {"bigint": "bigint", "string": "variant"}
 
 _REASON = f"""CASE
     WHEN NOT is_object THEN 'undecodable'
@@ -105,13 +102,16 @@ def encode(change_rows: DataFrame, published_at: str) -> DataFrame:
     )
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Add the payload's fields as typed columns, named as in the source's tables.
+def decode(records: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """Add the envelope, and all or the ``wanted`` columns of the row image, named as in the source.
 
     ``reason`` says why the message cannot be applied, and is null if it can. ``is_object`` and
     ``has_lsn`` are the outcomes of two of those checks, and the struct ``message`` has the values
     as they were spelled. No payload makes this fail.
     """
+    fields = {name: to for name, to in _IMAGE_COLUMNS.items() if wanted is None or to in wanted}
+    image = (f"{name} {_PARSED_AS.get(_FIELD_TYPES[to], 'string')}" for name, to in fields.items())
+    schema = f"op string, table string, lsn variant, ts string, after struct<{', '.join(image)}>"
     lsn = "string(message.lsn)"
     is_lsn = rf"schema_of_variant(message.lsn) = 'STRING' AND {lsn} RLIKE r'^[0-9a-f]{{20}}\z'"
     columns = {
@@ -123,17 +123,22 @@ def decode(records: DataFrame) -> DataFrame:
         "event_ts": read_as("message.ts", "timestamp_ntz"),
         **{
             column: read_as(f"message.after.{name}", _FIELD_TYPES[column])
-            for name, column in _IMAGE_COLUMNS.items()
+            for name, column in fields.items()
         },
     }
-    parsed = with_json_object(records, "payload", _PAYLOAD, "message")
+    parsed = with_json_object(records, "payload", schema, "message")
     return parsed.withColumns(columns).withColumn("reason", F.expr(_REASON))
 
 
+def decode_envelope(records: DataFrame) -> DataFrame:
+    """Like ``decode``, for readers that need only the ids of the row image."""
+    return decode(records, changes.ID_COLUMNS)
+
+
 def order_events(records: DataFrame) -> DataFrame:
     """Decoded records of the two order topics that have an event time, with ``latency_ms``."""
     return (
-        decode(records.where(F.col("topic").isin(ORDER_TOPIC, LINE_TOPIC)))
+        decode_envelope(records.where(F.col("topic").isin(ORDER_TOPIC, LINE_TOPIC)))
         .where("event_ts IS NOT NULL")
         .withColumn("latency_ms", F.round(elapsed_ms("event_ts", "received_at"), 2).cast("double"))
     )

@@ -70,28 +70,23 @@ def daily_sales(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
 
 def leaders(star: Star, period: Period = DASHBOARD_PERIOD) -> DataFrame:
     """The product, category, customer, employee and country with the greatest revenue."""
-    products = star.lines(period).groupBy(PRODUCT.key).agg(F.sum("line_total").alias("revenue"))
-    of_lines = star.named(products, PRODUCT).selectExpr(
-        "stack(2, 'product', product_name, 'category', category_name) AS (kind, name)", "revenue"
-    )
     # Each party is summed on its own, so a hot customer is one row before it meets its name.
-    keys = [CUSTOMER.key, EMPLOYEE.key, "country"]
-    kind = (
-        F.when(F.grouping(CUSTOMER.key) == 0, "customer")
-        .when(F.grouping(EMPLOYEE.key) == 0, "employee")
-        .otherwise("country")
-    )
+    keys = {each.name: each.key for each in (PRODUCT, CUSTOMER, EMPLOYEE)} | {"country": "country"}
+    kind = F.coalesce(*(F.when(F.grouping(key) == 0, kind) for kind, key in keys.items()))
     parties = (
-        star.sales(period)
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(kind.alias("kind"), F.sum("revenue").alias("revenue"))
+        star.lines(period)
+        .groupingSets([[key] for key in keys.values()], *keys.values())
+        .agg(kind.alias("party"), F.sum("line_total").alias("revenue"))
     )
-    of_orders = star.named(parties, CUSTOMER, EMPLOYEE).selectExpr(
-        "kind", "coalesce(customer_name, employee_name, country) AS name", "revenue"
+    name = "coalesce(product_name, customer_name, employee_name, country)"
+    named = (
+        star.named(parties, PRODUCT, CUSTOMER, EMPLOYEE)
+        .selectExpr("*", f"stack(2, party, {name}, 'category', category_name) AS (kind, name)")
+        .where("kind = party OR party = 'product'")
     )
     best_first = F.struct(F.isnull("revenue"), -ranked_revenue(), F.isnull("name"), "name")
     return (
-        totals(of_lines.union(of_orders), ["kind", "name"], "revenue")
+        totals(named, ["kind", "name"], "revenue")
         .groupBy("kind")
         .agg(F.min_by(F.struct("name", "revenue"), best_first).alias("best"))
         .select("kind", "best.*")

@@ -4,11 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import time_literal, utc_now
-from starloom.operators.numbering import number_rows
 from starloom.sources.messages import TOPICS
 from starloom.sources.readers import file_stream
 from starloom.sources.schemas import TABLES
@@ -36,7 +35,7 @@ class Topics(ABC):
 
 @dataclass(frozen=True)
 class FolderTopics(Topics):
-    """One Parquet folder per topic. All partitions draw their offsets from one counter."""
+    """One Parquet folder per topic. Offsets rise within each partition, with gaps."""
 
     folder: Location
     partitions: int = 64
@@ -46,12 +45,11 @@ class FolderTopics(Topics):
         first = Journal(self.folder / "_offsets").update(
             lambda entry: self._reserve_offsets(entry, messages.count)
         )
-        records = number_rows(messages, _COMMIT_ORDER, "number").withColumns(
-            {
-                "offset_no": F.expr(f"{first} + number - 1"),
-                "partition_no": F.expr(f"pmod(hash(msg_key), {self.partitions})"),
-                "received_at": time_literal(utc_now()),
-            }
+        partition = Window.partitionBy("topic", "partition_no").orderBy(*_COMMIT_ORDER)
+        records = (
+            messages.rows.withColumn("partition_no", F.pmod(F.hash("msg_key"), self.partitions))
+            .withColumn("offset_no", F.row_number().over(partition).cast("long") + (first - 1))
+            .withColumn("received_at", time_literal(utc_now()))
         )
         records.select(*RECORD_COLUMNS).write.parquet(self.folder.path, "append", "topic")
 

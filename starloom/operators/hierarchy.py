@@ -1,24 +1,21 @@
 """Chains of parents of any depth, with rings, resolved by pointer doubling.
 
-After step k every node has a ``jump`` to its ancestor 2**k levels up, so depth d takes about
-log2(d) steps. The state is one row per node throughout: pairs of node and ancestor, which grow
-with the square of a chain's length, are never formed.
+After step k a node has a ``jump`` to its ancestor 2**k levels up, so depth d takes about log2(d)
+steps. A node whose jump has passed its root is finished, and takes no part in later steps. Pairs of
+node and ancestor, which grow with the square of a chain's length, are never formed.
 """
 
+from dataclasses import replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup
-from starloom.storage.checkpoints import as_table, freeze
+from starloom.storage.checkpoints import Frozen, as_table, freeze
 
-# Paths along a large ring would be huge and useless. So deeper paths than this are built in a
-# second pass, over only the nodes that turned out to have a root.
-SHALLOW_DEPTH = 256
-
-# A checkpoint keeps its plan's size estimate, and the joins of each step cube it. Unless a written
-# table resets it now and then, planning ends up multiplying numbers with millions of digits.
+# A checkpoint keeps its plan's size estimate, and the joins of each step multiply it. Unless a
+# written table resets it now and then, planning ends up with numbers of millions of digits.
 _STEPS_PER_TABLE = 5
 
 
@@ -29,23 +26,24 @@ def chains(nodes: DataFrame) -> DataFrame:
     and the ``path`` of ids from the root down, joined by '/'. ``children`` counts the other nodes
     directly below.
     """
-    state = _trace(_edges(nodes), path_while=f"depth + far.depth < {SHALLOW_DEPTH}")
-    rooted = state.where("jump IS NULL")
-    if not rooted.where("path IS NULL").isEmpty():
-        in_full = _trace(_edges(rooted.select("id", "parent")), path_while="true")
-        state = in_full.unionByName(state.where("jump IS NOT NULL"))
+    start = _step(_edges(nodes).selectExpr("*", "id AS root", "0 AS depth", "string(id) AS path"))
+    rooted, rootless = _climb(start)
+    ring = _ring_members(rootless)
+    circling = lookup(
+        rootless.rows.select("id", "parent"),
+        ring.join_side(ring.rows.selectExpr("id", "'in_ring' AS status")),
+        ["id"],
+    ).fillna("under_ring", "status")
     children = (
-        state.where("parent <> id")
+        start.rows.where("parent <> id")
         .groupBy(F.col("parent").alias("id"))
         .agg(F.count("*").alias("children"))
     )
-    return state.join(children, "id", "left").selectExpr(
-        "id",
-        "parent",
-        "CASE WHEN jump IS NULL THEN 'rooted' WHEN reached THEN 'in_ring' "
-        "ELSE 'under_ring' END AS status",
-        *(f"IF(jump IS NULL, {name}, NULL) AS {name}" for name in ("root", "depth", "path")),
-        "coalesce(children, 0) AS children",
+    return (
+        rooted.selectExpr("id", "parent", "'rooted' AS status", "root", "depth", "path")
+        .unionByName(circling, allowMissingColumns=True)
+        .join(start.join_side(children), "id", "left")
+        .fillna(0, "children")
     )
 
 
@@ -54,72 +52,104 @@ def roll_up(nodes: DataFrame) -> DataFrame:
 
     Each node counts once. The members of a ring are all below one another and share one team.
     """
-    state = _double(
-        _edges(nodes).selectExpr("*", "id AS low", "id AS ring", "1L AS size", "value AS total"),
-        # The far end of a long enough jump lies on the ring and has seen the ring's lowest id.
-        upward={"low": "least(low, far.low)", "ring": "far.low"},
-        summed=("size", "total"),
-        unsettled="reached AND far.low < low",
+    sums = ["1L AS size", "value AS total"]
+    step = _step(_edges(nodes).selectExpr("*", *sums, "id AS low", "id AS ring", "true AS reached"))
+    handed_up = step.rows.select("id", "value", "size", "total")
+    for number in count(1):
+        climbing = _climbing(step, number)
+        if not (climbing.count and step.measures.get("moved", True)):
+            break
+        handed_up = handed_up.union(climbing.rows.selectExpr("jump", "NULL", "size", "total"))
+        step = _step(_hand_up(climbing), moved=F.count_if("moved"))
+
+    rings = climbing.rows.groupBy("ring").agg(
+        F.count("*").alias("size"), F.sum("value").alias("total")
     )
-    rings = (
-        state.where("jump IS NOT NULL")
-        .groupBy("ring")
-        .agg(F.count("*").alias("size"), F.sum("value").alias("total"))
+    members = climbing.rows.where("reached").select("id", "value", "ring")
+    in_trees = (
+        handed_up.groupBy("id")
+        .agg(*(F.sum(name).alias(name) for name in ("value", "size", "total")))
+        .join(climbing.join_side(members), "id", "left_anti")
     )
-    in_rings = lookup(state.where("reached").select("id", "value", "ring"), rings, ["ring"])
-    in_trees = state.where("NOT reached").select("id", "value", "size", "total")
-    return in_trees.unionByName(in_rings.drop("ring"))
+    return in_trees.unionByName(lookup(members, climbing.join_side(rings), ["ring"]).drop("ring"))
 
 
 def _edges(nodes: DataFrame) -> DataFrame:
     known = nodes.selectExpr("id AS parent", "id AS jump")
-    linked = lookup(nodes, known, ["parent"]).drop("parent")
-    return linked.selectExpr("*", "jump AS parent", "true AS reached")
-
-
-def _trace(edges: DataFrame, path_while: str) -> DataFrame:
-    return _double(
-        edges.selectExpr("*", "id AS root", "0 AS depth", "string(id) AS path"),
-        upward={
-            "root": "far.root",
-            "depth": "depth + 1 + far.depth",
-            "path": f"IF({path_while}, concat(far.path, '/', path), NULL)",
-        },
-    )
+    return lookup(nodes, known, ["parent"]).withColumn("parent", F.col("jump"))
+
+
+def _step(rows: DataFrame, **measures: Column) -> Frozen:
+    return freeze(rows, climbing=F.count("jump"), **measures)
 
 
-def _double(
-    state: DataFrame,
-    upward: dict[str, str],
-    summed: tuple[str, ...] = (),
-    unsettled: str = "false",
-) -> DataFrame:
-    """Double all jumps until only the nodes on rings are still ``reached`` by one.
+def _climbing(step: Frozen, number: int) -> Frozen:
+    """The nodes that a step has left unfinished."""
+    rows = step.rows.where("jump IS NOT NULL")
+    rows = rows if number % _STEPS_PER_TABLE else as_table(rows)
+    return replace(step, rows=rows, count=step.measures["climbing"])
 
-    ``upward`` says how a column extends over the stretch that the ``far`` node has covered.
-    The ``summed`` columns take in those of the nodes that jump here. If a step leaves ``reached``
-    unchanged, no chain outside a ring is as long as the jumps, and the work is done unless some
-    row is still ``unsettled``.
+
+def _climb(step: Frozen) -> tuple[DataFrame, Frozen]:
+    """The nodes that reach a root, with their paths, and the others.
+
+    Depths have no gaps, so once a step finishes no node, none of the others has a root.
     """
-    values = {
-        **{name: name for name in state.columns},
-        **{name: f"IF(jump IS NULL, {name}, {sql})" for name, sql in upward.items()},
-        **{name: f"{name} + coalesce(below.{name}, 0)" for name in summed},
-        "jump": "far.jump",
-        "reached": "below.reached IS TRUE",
-        "moved": f"(reached AND below.reached IS NOT TRUE) OR ({unsettled})",
-    }
-    sums = ", ".join(["any(reached) AS reached", *(f"sum({name}) AS {name}" for name in summed)])
-    frozen = freeze(state)
-    for step in count(1):
-        state = frozen.rows if step % _STEPS_PER_TABLE else as_table(frozen.rows)
-        far = state.selectExpr("id AS jump", f"struct({', '.join(['jump', *upward])}) AS far")
-        below = state.groupBy(F.col("jump").alias("id")).agg(F.expr(f"struct({sums}) AS below"))
-        stepped = lookup(state, frozen.join_side(far), ["jump"])
-        stepped = stepped.join(frozen.join_side(below), "id", "left")
-        frozen = freeze(
-            stepped.selectExpr(*(f"{sql} AS {name}" for name, sql in values.items())),
-            moved=F.count_if("moved"),
+    rooted, size_bytes = step.rows.limit(0), 0
+    for number in count(1):
+        rooted = rooted.unionByName(step.rows.where("jump IS NULL"))
+        climbing, size_bytes = _climbing(step, number), size_bytes + step.size_bytes
+        if climbing.count in (0, step.count):
+            return rooted, climbing
+        targets = rooted.unionByName(climbing.rows).selectExpr(
+            "id AS jump", "struct(jump, root, depth, path) AS far"
         )
-        if not frozen.measures["moved"]:
-            return frozen.rows
+        targets = replace(step, size_bytes=size_bytes).join_side(targets)
+        step = _step(
+            lookup(climbing.rows, targets, ["jump"]).selectExpr(
+                "id",
+                "parent",
+                "far.jump",
+                "far.root",
+                "depth + 1 + far.depth AS depth",
+                "concat(far.path, '/', path) AS path",
+            )
+        )
+
+
+def _ring_members(nodes: Frozen) -> Frozen:
+    """Keep the nodes on which some jump ends, and double the jumps, until that keeps them all."""
+    for number in count(1):
+        ends = replace(nodes, rows=nodes.rows.selectExpr("jump AS id"))
+        onward = nodes.join_side(nodes.rows.selectExpr("id AS jump", "jump AS farther"))
+        doubled = lookup(ends.matching(nodes.rows, ["id"]), onward, ["jump"])
+        kept = _climbing(_step(doubled.selectExpr("id", "farther AS jump")), number)
+        if kept.count == nodes.count:
+            return kept
+        nodes = kept
+
+
+def _hand_up(climbing: Frozen) -> DataFrame:
+    """Add the sums of the nodes that jump to each node, and double the jumps.
+
+    In the end only the nodes on rings are still ``reached`` by a jump. The far end of a long enough
+    jump lies on the ring and has seen its lowest id, which names the ``ring``.
+    """
+    far = climbing.rows.selectExpr("id AS jump", "struct(jump, low) AS far")
+    sums = "struct(any(reached) AS reached, sum(size) AS size, sum(total) AS total) AS below"
+    below = climbing.rows.groupBy(F.col("jump").alias("id")).agg(F.expr(sums))
+    return (
+        lookup(climbing.rows, climbing.join_side(far), ["jump"])
+        .join(climbing.join_side(below), "id", "left")
+        .selectExpr(
+            "id",
+            "value",
+            "far.jump",
+            "far IS NULL OR reached AND (below.reached IS NOT TRUE OR far.low < low) AS moved",
+            "size + coalesce(below.size, 0) AS size",
+            "total + coalesce(below.total, 0) AS total",
+            "least(low, far.low) AS low",
+            "far.low AS ring",
+            "below.reached IS TRUE AS reached",
+        )
+    )

@@ -6,11 +6,18 @@ shuffle of its own and no later step reuses that partitioning. Null-safe keys en
 nothing else is ever partitioned by them.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LISTED_VALUES = 100
+# Spark hands Parquet longer lists in a form that skips no pages between their ends.
+_VALUES_PER_LIST = 10
+
 
 def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the other columns of ``members``, which is unique in ``on``; null without a match."""
@@ -47,6 +54,31 @@ def among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(rows, others, on, "left_semi")
 
 
+def covering_filters(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """For each column, a filter that all its values pass and that a Parquet scan can skip by.
+
+    It lists the smallest values, and lets all greater ones through if there are more. Ids grow with
+    time, so that singles out the few old ones and takes the many recent ones as a range.
+    """
+    smallest = (
+        rows.orderBy(name).limit(_LISTED_VALUES).select(F.struct(name).alias(name))
+        for name in names
+    )
+    found = reduce(lambda one, other: one.unionByName(other, True), smallest).collect()
+
+    def cover(name: str) -> Column:
+        taken = [row[name][0] for row in found if row[name] is not None]
+        column, values = F.col(name), sorted(set(taken) - {None})
+        tests = [column.isin(*some) for some in batched(values, _VALUES_PER_LIST)]
+        if None in taken:
+            tests.append(column.isNull())
+        if len(taken) == _LISTED_VALUES:
+            tests.append(column > values[-1] if values else column.isNotNull())
+        return reduce(operator.or_, tests, F.lit(False))
+
+    return [cover(name) for name in names]
+
+
 def _join(
     rows: DataFrame, others: DataFrame, on: Sequence[str], how: str, *conditions: str
 ) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from starloom.operators.lookups import lookup
 from starloom.storage.checkpoints import Frozen, freeze
 
-ONE_TASK_ROWS = 100_000
-
 _CARRY_IN = {
     "sum": "coalesce(_local + _carry, _local, _carry)",
     "max": "greatest(_local, _carry)",
@@ -58,27 +56,24 @@ def running(
     )
 
 
-def number_rows(frozen: Frozen, order: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in the given unique order.
 
-    Up to ``ONE_TASK_ROWS`` rows, as in most micro-batches, are sorted without a shuffle. More are
-    shuffled once: Spark's ids are consecutive within a slice, so each slice needs one offset.
+    The rows are shuffled once: Spark's ids are consecutive within a slice, so each slice needs one
+    offset. They are read twice, first for the slices' bounds, and had better be frozen.
     """
-    row_id = F.monotonically_increasing_id()
-    if frozen.count <= ONE_TASK_ROWS:
-        return frozen.rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, row_id + 1)
-    in_order = frozen.rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = freeze(in_order.withColumns({"_slice": F.spark_partition_id(), "_id": row_id})).rows
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-        .selectExpr("_slice", "sum(_rows) OVER (ORDER BY _slice) - _last_id AS _offset")
-    )
-    numbered = sliced.join(F.broadcast(offsets), "_slice")
-    return numbered.selectExpr(*frozen.rows.columns, f"_id + _offset AS {name}")
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = freeze(rows.orderBy(*order).withColumns(places)).rows
+    slices = sliced.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect()
+    offsets, numbered = [], 0
+    for number, size, first_id in sorted(slices):
+        offsets.append(f"{number}, {numbered + 1 - first_id}L")
+        numbered += size
+    offset = f"CAST(map({', '.join(offsets)}) AS map<int, bigint>)[_slice]"
+    return sliced.selectExpr(*rows.columns, f"_id + {offset} AS {name}")
 
 
 def fill_keys(frozen: Frozen, key: str, order: Sequence[str], after: int) -> DataFrame:
     """Give the rows whose ``key`` is null the keys that follow ``after``, in the given order."""
-    numbered = number_rows(frozen, [F.expr(f"{key} IS NOT NULL"), *order], "_number")
+    numbered = number_rows(frozen.rows, [F.expr(f"{key} IS NOT NULL"), *order], "_number")
     return numbered.withColumn(key, F.expr(f"coalesce({key}, _number + {after})")).drop("_number")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import hierarchy, numbering
-from starloom.operators.lookups import among, lookup, lookup_as_of, without
+from starloom.operators.lookups import among, covering_filters, lookup, lookup_as_of, without
 from starloom.storage.checkpoints import freeze
 from tests.comparison import rows_of
 
@@ -20,15 +20,15 @@ def many_slices(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.mark.parametrize("one_task_rows", [0, 10_000])
-def test_new_keys_continue_without_gaps(spark, many_slices, monkeypatch, one_task_rows):
-    monkeypatch.setattr(numbering, "ONE_TASK_ROWS", one_task_rows)
+def test_new_keys_continue_without_gaps(spark, many_slices):
     ids = Random(1).sample(range(10_000), 500)
     kept = [(member, key) for key, member in enumerate(ids[:40], 1)]
     rows = spark.createDataFrame(kept + [(n, None) for n in ids[40:]], "id bigint, key bigint")
     keyed = numbering.fill_keys(freeze(rows.repartition(5)), "key", ["id"], after=40)
     new = [(member, key) for key, member in enumerate(sorted(ids[40:]), 41)]
     assert rows_of(keyed) == sorted(kept + new)
+    assert rows_of(keyed, "spark_partition_id()")[-1] > (0,)
+    assert rows_of(numbering.number_rows(rows.limit(0), ["id"], "number")) == []
 
 
 @pytest.mark.parametrize("name, combine", [("sum", operator.add), ("max", max), ("min", min)])
@@ -76,9 +76,8 @@ def ancestry(parents, node):
     return chain
 
 
-@pytest.mark.parametrize("shallow_depth", [4, 1000])
-def test_chains_match_a_walk_from_every_node(spark, parents, monkeypatch, shallow_depth):
-    monkeypatch.setattr(hierarchy, "SHALLOW_DEPTH", shallow_depth)
+def test_chains_match_a_walk_from_every_node(spark, parents):
+    parents = {**parents, **{n: n - 1 for n in range(1000, 1300)}}
 
     def expected(node):
         chain = ancestry(parents, node)
@@ -112,6 +111,18 @@ def test_null_matches_null_and_nothing_else(spark):
     assert rows_of(without(rows, members, on)) == [(None, None), ("a", "")]
 
 
+def test_covering_filters_pass_all_values_and_few_others(spark):
+    columns = {"few": "id % 3 * 50", "many": "id * 2", "text": "nullif(string(id % 2), '0')"}
+    rows = spark.range(150).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    others = spark.range(400).selectExpr(
+        "id AS few", "id AS many", "nullif(string(id), '0') AS text"
+    )
+    for some, passing in ((rows.where("id < 6"), [3, 6, 2]), (rows, [351, 301, 400])):
+        filters = covering_filters(some, list(columns))
+        assert [some.where(each).count() for each in filters] == [some.count()] * 3
+        assert [others.where(each).count() for each in filters] == passing
+
+
 def test_a_version_is_valid_from_its_first_day_until_before_its_last(spark):
     days = [date(1999, 1, n) for n in (1, 2, 3, 4)]
     rows = spark.createDataFrame([(1, day) for day in (None, *days)], "id int, day date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from starloom.operators.lookups import among
+from starloom.storage.files import Location
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -35,9 +36,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """The rows written below the shared folder and read back, so that Spark knows their size."""
+    """The rows as a table in the shared folder, of known size, until the application ends."""
     path = work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    Location(rows.sparkSession, path).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

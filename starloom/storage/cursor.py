@@ -1,8 +1,7 @@
 """How far a job has got in the source's change log."""
 
-from starloom.functions.dates import utc_now
 from starloom.storage.files import Location
-from starloom.storage.journal import Entry, Journal
+from starloom.storage.journal import Journal
 
 LOG_START = ""
 
@@ -19,13 +18,10 @@ class Cursor:
 
     def seed(self, lsn: str | None) -> None:
         """Set the cursor, wherever it stood."""
-        self._journal.update(lambda entry: self._move(entry, lsn))
+        self._journal.note({"lsn": lsn})
 
     def advance(self, lsn: str) -> None:
         """Move the cursor forward to ``lsn``; it never moves back."""
         self._journal.update(
-            lambda entry: self._move(entry, max(lsn, entry.state.get("lsn") or LOG_START))
+            lambda now: self._journal.publish(now, {"lsn": max(lsn, now.state.get("lsn") or lsn)})
         )
-
-    def _move(self, entry: Entry, lsn: str | None) -> None:
-        self._journal.publish(entry, {"lsn": lsn, "moved_at": utc_now().isoformat()})

@@ -73,6 +73,11 @@ class Location:
             return False
         return True
 
+    def remove_on_exit(self) -> None:
+        """Have a folder that this application has made removed when it ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     @contextmanager
     def draft(self) -> Iterator["Location"]:
         """A new hidden folder below this one. What is not renamed in time is removed."""

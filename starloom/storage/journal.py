@@ -1,7 +1,6 @@
 """A small piece of state that several jobs can change safely, kept as numbered JSON entries."""
 
 import json
-import time
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -12,7 +11,7 @@ from starloom.storage.files import Location
 T = TypeVar("T")
 
 _ENTRY_FILE = "entry.json"
-_WAIT_SECONDS = 0.1
+_ENTRIES_PER_FOLDER = 1000
 
 
 class Conflict(Exception):
@@ -25,7 +24,13 @@ class Entry:
 
     number: int = 0
     state: Mapping[str, Any] = field(default_factory=dict)
-    reserved_until: float = 0.0
+
+
+def until_committed(attempt: Callable[[], T]) -> T:
+    """Run ``attempt`` until it ends without a ``Conflict``."""
+    while True:
+        with suppress(Conflict):
+            return attempt()
 
 
 class Journal:
@@ -35,57 +40,28 @@ class Journal:
         self._folder = folder
 
     def head(self) -> Entry:
-        """The newest entry. Streams publish millions, so it is bisected for and not listed."""
-        found, missing = 0, 1
-        while self._location(missing).exists():
-            found, missing = missing, 2 * missing
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            if self._location(middle).exists():
-                found = middle
-            else:
-                missing = middle
-        if not found:
-            return Entry()
-        return Entry(**json.loads((self._location(found) / _ENTRY_FILE).read_text()))
-
-    def publish(self, after: Entry, changes: Mapping[str, Any], reserve_for: float = 0) -> Entry:
+        """The newest entry."""
+        for folder in self._folder.glob("[0-9]*"):
+            for newest in folder.glob("[0-9]*"):
+                return Entry(**json.loads((newest / _ENTRY_FILE).read_text()))
+        return Entry()
+
+    def publish(self, after: Entry, changes: Mapping[str, Any]) -> Entry:
         """Publish the successor of ``after``, or raise ``Conflict`` if it already has one."""
         entry = Entry(after.number + 1, {**after.state, **changes})
-        target = self._location(entry.number)
-        while time.time() < after.reserved_until and not target.exists():
-            time.sleep(_WAIT_SECONDS)
-        content = {**vars(entry), "reserved_until": time.time() + reserve_for if reserve_for else 0}
+        folder = self._folder / f"{entry.number // _ENTRIES_PER_FOLDER:09d}"
+        folder.make_folder()
+        target = folder / f"{entry.number:012d}"
         with self._folder.draft() as draft:
-            (draft / _ENTRY_FILE).write_text(json.dumps(content))
+            (draft / _ENTRY_FILE).write_text(json.dumps(vars(entry)))
             if draft.rename(target):
                 return entry
-        if target.exists():
-            raise Conflict(target.path)
-        raise OSError(f"cannot publish {target.path}")
+        raise Conflict(target.path) if target.exists() else OSError(f"cannot write {target.path}")
 
     def update(self, attempt: Callable[[Entry], T]) -> T:
-        """Run ``attempt`` on the newest entry until it ends without a ``Conflict``.
-
-        A writer that lost asks the others to wait for its next attempt, or a busy stream would
-        starve a slow nightly load. The request expires, so a crashed writer blocks nobody.
-        """
-        entry, reserved = self.head(), False
-        try:
-            while True:
-                started = time.monotonic()
-                with suppress(Conflict):
-                    return attempt(entry)
-                entry, reserved = self._reserve(2 * (time.monotonic() - started)), True
-        finally:
-            if reserved:
-                with suppress(Conflict):
-                    self.publish(entry, {})
-
-    def _location(self, number: int) -> Location:
-        return self._folder / f"{number:012d}"
-
-    def _reserve(self, seconds: float) -> Entry:
-        while True:
-            with suppress(Conflict):
-                return self.publish(self.head(), {}, reserve_for=seconds)
+        """Run ``attempt`` on the newest entry, and again if another writer got there first."""
+        return until_committed(lambda: attempt(self.head()))
+
+    def note(self, changes: Mapping[str, Any]) -> None:
+        """Publish changes that do not depend on the state."""
+        self.update(lambda entry: self.publish(entry, changes))

@@ -5,7 +5,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,7 @@ COLUMNS = {
     "status": "string",
     "rows_loaded": "bigint",
     "message": "string",
+    "run_date": "date",
 }
 
 logger = logging.getLogger(__name__)
@@ -47,10 +48,11 @@ class Outcome:
 
 
 class LoadLog:
-    """A folder with one JSON file per load."""
+    """A folder with one JSON file per load. New entries are for the night of ``run_date``."""
 
-    def __init__(self, folder: Location):
-        self._folder = folder
+    def __init__(self, folder: Location, run_date: date | None = None):
+        self.folder = folder
+        self._run_date = run_date
 
     def run(self, table_name: str, load_type: str, load: Callable[[], int]) -> Outcome:
         """Run a load that returns its row count. A failure is logged instead of raised."""
@@ -71,15 +73,16 @@ class LoadLog:
     def add(self, outcome: Outcome) -> Outcome:
         """Store one entry."""
         logger.info("%s: %s, %d rows", outcome.table_name, outcome.status, outcome.rows_loaded)
-        with self._folder.draft() as draft:
-            draft.write_text(json.dumps(asdict(outcome), default=datetime.isoformat))
-            draft.rename(self._folder / f"{uuid.uuid4().hex}.json")
+        entry = {**asdict(outcome), "run_date": self._run_date}
+        with self.folder.draft() as draft:
+            draft.write_text(json.dumps(entry, default=lambda moment: moment.isoformat()))
+            draft.rename(self.folder / f"{uuid.uuid4().hex}.json")
         return outcome
 
     def read(self) -> DataFrame:
         """All entries."""
-        self._folder.make_folder()
-        return self._folder.spark.read.schema(ddl(COLUMNS)).json(self._folder.path)
+        self.folder.make_folder()
+        return self.folder.spark.read.schema(ddl(COLUMNS)).json(self.folder.path)
 
 
 def require_success(outcomes: Iterable[Outcome]) -> None:

@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
-_WRITERS_PER_PARTITION = 8
+_WRITERS_PER_SHARD = 8
+# Small row groups and pages, so that a filter on the first sorted column skips nearly all rows.
+_SKIPPABLE = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2048}
 
 
 def ddl(columns: Columns) -> str:
@@ -36,26 +37,22 @@ def read_folders(spark: SparkSession, columns: Columns, paths: Sequence[str]) ->
 def write_folder(
     rows: DataFrame,
     path: str,
-    split_by: Mapping[str, str] | None = None,
-    sort_by: Sequence[str] = (),
-    measures: Mapping[str, Column] | None = None,
+    shard: str | None,
+    order: Sequence[str],
+    measures: Mapping[str, Column],
 ) -> dict[str, Any]:
-    """Write a new folder and return ``row_count`` and the ``measures`` of what was written.
+    """Write a new folder of files in ``order``, and return the ``measures`` of what was written.
 
-    ``split_by`` names SQL expressions whose values become sub-folders. Each sub-folder is written
-    by a few tasks, so that it gets few files; Spark adds tasks where one would get too much.
+    The values of the SQL expression ``shard`` become sub-folders. Each is written by a few tasks,
+    so that it gets few files; Spark adds tasks where one would get too much.
     """
-    split_by = split_by or {}
-    if split_by:
-        lane = f"pmod(hash({sort_by[0]}), {_WRITERS_PER_PARTITION}) AS _lane"
-        rows = (
-            rows.selectExpr("*", lane, *(f"{sql} AS {name}" for name, sql in split_by.items()))
-            .hint("rebalance", *split_by, "_lane")
-            .drop("_lane")
-            .sortWithinPartitions(*split_by, *sort_by)
-        )
+    split = ["shard"] if shard else []
+    if shard:
+        lane = f"pmod(hash({order[0]}), {_WRITERS_PER_SHARD}) AS _lane"
+        rows = rows.selectExpr("*", lane, f"{shard} AS shard").hint("rebalance", "shard", "_lane")
+    if order:
+        rows = rows.drop("_lane").sortWithinPartitions(*split, *order)
     observation = Observation()
-    named = [measure.alias(name) for name, measure in (measures or {}).items()]
-    observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
-    observed.write.partitionBy(*split_by).parquet(path)
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed.write.options(**_SKIPPABLE).partitionBy(*split).parquet(path)
     return dict(observation.get)

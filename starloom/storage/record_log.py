@@ -1,17 +1,15 @@
 """Logs of broker records, split by day, that hold each record once however often it arrives."""
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import time_literal
-from starloom.storage.checkpoints import Frozen, freeze
 from starloom.storage.files import Location
-from starloom.storage.parquet import Columns, read_folders, write_folder
+from starloom.storage.parquet import Columns
+from starloom.storage.table import Layout, Snapshot, Table
 
 RECORD_ID = ["topic", "partition_no", "offset_no"]
 RECORD = {
@@ -23,61 +21,55 @@ RECORD = {
 
 
 class RecordLog:
-    """Rows with the ``RECORD`` columns, in folders ``day=yyyy-mm-dd`` of their ``clock`` column.
+    """Rows with the ``RECORD`` columns. Each day of their ``clock`` is a shard, named yyyymmdd."""
 
-    A record that comes again, from the broker or from a repeated batch, is an identical row. So
-    it is enough to look for it around its own time. This needs no streaming state, and no limit
-    on how late the copy may be. Each batch's folder is named after its last time, so a stream
-    that is up to date opens only the last few.
-    """
-
-    def __init__(self, folder: Location, columns: Columns, clock: str):
-        self._folder = folder
+    def __init__(
+        self, folder: Location, columns: Columns, clock: str, key: Sequence[str] = RECORD_ID
+    ):
         self.columns = columns
         self._clock = clock
+        day = f"year({clock}) * 10000 + month({clock}) * 100 + day({clock})"
+        layout = Layout({**columns, "version": "bigint"}, key, shard=day, order=["offset_no"])
+        self.table = Table(folder, layout)
 
     def read(self, since: datetime | None = None, days: Collection[date] = ()) -> DataFrame:
         """All records, or those from ``since`` on and, if any are given, of the ``days``."""
-        pattern = f"day={{{','.join(map(str, days))}}}" if days else "day=*"
-        folders = self._folder.glob(pattern)
-        if since:
-            first_day, first_batch = f"day={since.date()}", _batch_prefix(since)
-            folders = (
-                batch
-                for day in takewhile(lambda day: day.name >= first_day, folders)
-                for batch in takewhile(lambda each: each.name >= first_batch, day.glob("batch-*"))
-            )
-        rows = read_folders(self._folder.spark, self.columns, [each.path for each in folders])
+        shards = set(map(_shard, days)) or range(_shard(since or date.min), _shard(date.max) + 1)
+        rows = self.table.snapshot().read(shards).drop("version")
         return rows.where(F.col(self._clock) >= time_literal(since)) if since else rows
 
-    def measure(self, records: DataFrame) -> Frozen:
-        """Freeze records with the measures ``since`` and ``days``, for which ``read`` has them."""
-        since, days = F.min(self._clock), F.collect_set(F.to_date(self._clock))
-        return freeze(records.select(*self.columns), since=since, days=days)
-
     def add(self, records: DataFrame) -> int:
-        """Store the records that the log lacks and return their number."""
-        records = records.select(*self.columns)
-        if any(self._folder.glob("day=*")):
-            batch = self.measure(records)
-            if not batch.count:
-                return 0
-            records = batch.rows.join(self.read(**batch.measures), RECORD_ID, "left_anti")
-        with self._folder.draft() as draft:
-            written = write_folder(
-                records.dropDuplicates(RECORD_ID),
-                draft.path,
-                split_by={"day": f"date({self._clock})"},
-                sort_by=["offset_no"],
-                measures={"last": F.max(self._clock)},
-            )
-            for day in draft.glob("day=*"):
-                target = self._folder / day.name
-                target.make_folder()
-                if not day.rename(target / f"{_batch_prefix(written['last'])}-{uuid.uuid4().hex}"):
-                    raise OSError(f"cannot publish {day.path}")
-        return written["row_count"]
-
-
-def _batch_prefix(last: datetime) -> str:
-    return f"batch-{last.date()}T{last:%H%M%S}"
+        """Store the records that the log lacks and return their number.
+
+        The log notes each partition's last offset, and is searched only for offsets up to that.
+        """
+        records = records.select(*self.columns).dropDuplicates(RECORD_ID)
+
+        def attempt(snapshot: Snapshot) -> int:
+            part, reached = snapshot.write(records), snapshot.notes.get("last_offsets", {})
+            arrived = snapshot.log(parts=[part])
+            partitions = arrived.groupBy(F.concat_ws("/", "topic", "partition_no"))
+            spans = partitions.agg(F.min("offset_no"), F.max("offset_no")).collect()
+            seen = [(low, high) for name, low, high in spans if low <= reached.get(name, low - 1)]
+            if seen:
+                around = F.col("offset_no").between(min(map(min, seen)), max(map(max, seen)))
+                part = snapshot.write(self._entries(arrived, snapshot.log().where(around)))
+            moved = {name: max(last, reached.get(name, last)) for name, _, last in spans}
+            return snapshot.append(part, last_offsets=reached | moved)
+
+        added = self.table.update(attempt)
+        self.table.tidy()
+        return added
+
+    def expire(self, before: date) -> None:
+        """Give up the days before a date."""
+        old = range(_shard(before))
+        self.table.update(lambda now: now.commit([part.without(old) for part in now.parts]))
+
+    def _entries(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """What to store for records that may have been logged before."""
+        return arrived.join(stored, RECORD_ID, "left_anti")
+
+
+def _shard(day: date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day

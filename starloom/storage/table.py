@@ -7,10 +7,11 @@ the writer's notes, such as the last night loaded, so rows and progress cannot g
 
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.lookups import without
 from starloom.operators.versions import latest
@@ -20,17 +21,20 @@ from starloom.storage.parquet import Columns, conform, read_folders, write_folde
 
 T = TypeVar("T")
 
-MAX_PARTS = 16
+MAX_APPENDED = 32
+
+# The base parts hold each key once between them. All other parts are newer.
+BASE, APPENDED, BUNDLED = "base", "appended", "bundled"
 
 
 @dataclass(frozen=True)
 class Layout:
     """The shape of a table.
 
-    One write holds each ``key`` at most once. Across writes, the greatest ``precedence`` wins; by
-    default that is ``version``, the number of the write. ``shard`` is a SQL expression over the
-    key that splits parts into folders, so that a reader of a few keys can skip the others. Keys
-    that are declared never null are matched faster.
+    Of a ``key``'s rows the greatest ``precedence`` wins. By default that is ``version``, the number
+    of the write, which must then hold each key at most once. ``shard`` is a SQL number, the same
+    for all rows of a key, that splits parts into folders. With it and with files in ``order``, a
+    reader of a few keys can skip the others. Keys declared never null are matched faster.
     """
 
     columns: Columns
@@ -39,23 +43,38 @@ class Layout:
     defaults: Mapping[str, str] = field(default_factory=dict)
     nullable_key: bool = True
     shard: str | None = None
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Part:
-    """The rows of one write."""
+    """The folder of one write, and those of its ``shards`` that still count."""
 
     name: str
+    version: int
     count: int
-    measures: Mapping[str, Any]
+    shards: list[int]
+    role: str = APPENDED
+    measures: Mapping[str, Any] = field(default_factory=dict, compare=False)
+
+    def listing(self) -> list:
+        """The arguments from which a reader of the journal makes this part again."""
+        return [self.name, self.version, self.count, self.shards, self.role]
+
+    def without(self, shards: Collection[int]) -> "Part":
+        """This part after some shards have been rewritten or given up."""
+        return replace(self, shards=[shard for shard in self.shards if shard not in shards])
 
 
 class Table:
-    """A versioned table in a folder."""
+    """A versioned table in a folder. ``on_change`` is told whenever its parts have changed."""
 
-    def __init__(self, folder: Location, layout: Layout):
+    def __init__(
+        self, folder: Location, layout: Layout, on_change: Callable[["Table"], None] | None = None
+    ):
         self.folder = folder
         self.layout = layout
+        self.on_change = on_change
         self.journal = Journal(folder / "_journal")
 
     def snapshot(self) -> "Snapshot":
@@ -79,34 +98,37 @@ class Table:
         return self.update(lambda snapshot: snapshot.replace(snapshot.write(rows)))
 
     def compact(self) -> None:
-        """Rewrite the table as one part with one row per key, unless it is that already."""
-        self.update(lambda snapshot: len(snapshot.parts) > 1 and snapshot.fold(keep=0))
+        """Rewrite the shards that have changed, with one row per key. Writers may carry on."""
+        snapshot = self.snapshot()
+        if snapshot.newer:
+            self._rewrite(snapshot, snapshot.parts, BASE)
 
     def tidy(self) -> None:
-        """Once small writes have piled up, fold them into one.
-
-        Leading parts that outweigh all later ones stay, so a row is rewritten only a few times.
-        """
+        """Once appends have piled up, bundle them into one part, which waits for ``compact``."""
+        snapshot = self.snapshot()
+        appended = [part for part in snapshot.parts if part.role == APPENDED]
+        if len(appended) > MAX_APPENDED:
+            self._rewrite(snapshot, appended, BUNDLED)
 
-        def attempt(snapshot: Snapshot) -> None:
-            counts = snapshot.row_counts
-            if len(counts) > MAX_PARTS:
-                light = (n for n, count in enumerate(counts) if count <= sum(counts[n + 1 :]))
-                snapshot.fold(keep=next(light, MAX_PARTS - 1))
+    def unlisted_parts(self) -> list[str]:
+        """Folders out of use. A retention job may remove those older than any running job."""
+        snapshot = self.snapshot()
+        listed, newest = {part.name for part in snapshot.parts}, _prefix(snapshot.next_version)
+        earlier = (folder for folder in self.folder.glob("part-*") if folder.name < newest)
+        return [folder.path for folder in earlier if folder.name not in listed]
 
-        self.update(attempt)
+    def _rewrite(self, before: "Snapshot", parts: Sequence[Part], role: str) -> None:
+        """What was appended meanwhile stays. A new base makes the rewrite pointless."""
+        shards = {shard for part in parts if part.role != BASE for shard in part.shards}
+        newest = latest(before.log(shards, parts), self.layout.key, self.layout.precedence)
+        rewritten = replace(before.write(newest), role=role)
 
-    def unlisted_parts(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention job to remove once old.
+        def swap(now: Snapshot) -> None:
+            if now.base == before.base:
+                rest = [part.without(shards) if part in parts else part for part in now.parts]
+                now.commit([*rest, rewritten])
 
-        Parts of writes that may still commit are left out.
-        """
-        snapshot = self.snapshot()
-        return [
-            folder.path
-            for folder in self.folder.glob("part-*")
-            if folder.name < snapshot.next_part_prefix and folder.name not in snapshot.parts
-        ]
+        self.update(swap)
 
 
 class Snapshot:
@@ -117,74 +139,78 @@ class Snapshot:
         self._layout = table.layout
         self._entry = entry
         self.notes = entry.state
-        self.parts: list[str] = entry.state.get("parts", [])
-        self.row_counts: list[int] = entry.state.get("row_counts", [])
-        self.next_part_prefix = f"part-{entry.number + 1:012d}"
+        self.next_version = entry.number + 1
+        self.parts = [Part(*listing) for listing in entry.state.get("parts", [])]
+        self.base = [part for part in self.parts if part.role == BASE]
+        self.newer = [part for part in self.parts if part.role != BASE]
 
     def log(
-        self, shards: Collection[int] | None = None, parts: Sequence[str] | None = None
+        self, shards: Collection[int] | None = None, parts: Sequence[Part] | None = None
     ) -> DataFrame:
         """Every stored row, superseded ones too, of all or of some shards and parts."""
         folder = self._table.folder
-        parts = self.parts if parts is None else parts
-        if shards is None or not parts:
-            folders = [folder / part for part in parts]
-        else:
-            folders = folder.glob(f"{{{','.join(parts)}}}/shard={{{','.join(map(str, shards))}}}")
-        return read_folders(folder.spark, self._layout.columns, [each.path for each in folders])
+        paths = [
+            f"{folder.path}/{part.name}" + (f"/shard={shard}" if self._layout.shard else "")
+            for part in (self.parts if parts is None else parts)
+            for shard in part.shards
+            if shards is None or shard in shards
+        ]
+        return read_folders(folder.spark, self._layout.columns, paths)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key.
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The newest row of every key, in all or in some shards.
 
-        Where later writes always win, the first part is only filtered by their keys. It holds
-        nearly all rows, and is not shuffled while Spark finds those keys small enough to broadcast.
+        Where later writes always win, the base is only filtered by their keys. It holds nearly all
+        rows, and is not shuffled while Spark finds those keys small enough to broadcast.
         """
         key, precedence = self._layout.key, tuple(self._layout.precedence)
-        if len(self.parts) < 2:
-            return self.log()
+        if not self.newer:
+            return self.log(shards)
         if precedence != ("version",):
-            return latest(self.log(), key, precedence)
-        first, later = self.log(parts=self.parts[:1]), self.log(parts=self.parts[1:])
+            return latest(self.log(shards), key, precedence)
+        base, newer = self.log(shards, self.base), self.log(shards, self.newer)
         if self._layout.nullable_key:
-            untouched = without(first, later, key)
+            untouched = without(base, newer, key)
         else:
-            untouched = first.join(later, list(key), "left_anti").select(first.columns)
-        return untouched.union(latest(later, key, precedence) if len(self.parts) > 2 else later)
+            untouched = base.join(newer, list(key), "left_anti").select(base.columns)
+        return untouched.union(latest(newer, key, precedence) if len(self.newer) > 1 else newer)
 
     def write(self, rows: DataFrame, **measures: Column) -> Part:
         """Write a part that no reader sees yet, taking the aggregates ``measures`` on the way."""
-        layout, version = self._layout, self._entry.number + 1
-        name = f"{self.next_part_prefix}-{uuid.uuid4().hex[:12]}"
+        layout, version = self._layout, self.next_version
+        name = f"{_prefix(version)}-{uuid.uuid4().hex[:12]}"
+        shards = F.collect_set(F.expr(layout.shard or "0"))
         measured = write_folder(
             conform(rows, layout.columns, {"version": str(version), **layout.defaults}),
             (self._table.folder / name).path,
-            split_by={"shard": layout.shard} if layout.shard else None,
-            sort_by=layout.key,
-            measures=measures,
+            layout.shard,
+            layout.order or (layout.key if layout.shard else ()),
+            {"rows": F.count("*"), "shards": shards, **measures},
         )
-        return Part(name, measured.pop("row_count"), measured)
+        return Part(name, version, measured["rows"], measured["shards"], measures=measured)
 
     def append(self, part: Part, **notes: Any) -> int:
         """Commit ``part`` on top of this snapshot and return its number of rows."""
-        return self._commit(len(self.parts), part, notes)
+        is_base = not self.parts and tuple(self._layout.precedence) == ("version",)
+        self.commit([*self.parts, replace(part, role=BASE) if is_base else part], **notes)
+        return part.count
 
     def replace(self, part: Part, **notes: Any) -> int:
         """Commit ``part`` in place of this snapshot and return its number of rows."""
-        return self._commit(0, part, notes)
+        self.commit([replace(part, role=BASE)], **notes)
+        return part.count
 
     def note(self, **notes: Any) -> None:
         """Commit notes without any rows."""
-        self._table.journal.publish(self._entry, notes)
-
-    def fold(self, keep: int) -> int:
-        """Commit the newest rows of all but the first ``keep`` parts in place of those parts."""
-        folded = self.log(parts=self.parts[keep:])
-        newest = latest(folded, self._layout.key, self._layout.precedence)
-        return self._commit(keep, self.write(newest), {})
-
-    def _commit(self, keep: int, part: Part, notes: Mapping[str, Any]) -> int:
-        parts, row_counts = self.parts[:keep], self.row_counts[:keep]
-        if part.count:
-            parts, row_counts = [*parts, part.name], [*row_counts, part.count]
-        self.note(parts=parts, row_counts=row_counts, **notes)
-        return part.count
+        self.commit(self.parts, **notes)
+
+    def commit(self, parts: Sequence[Part], **notes: Any) -> None:
+        """Make these parts the table's content."""
+        parts = [part for part in parts if part.shards]
+        self._table.journal.publish(self._entry, {"parts": [*map(Part.listing, parts)], **notes})
+        if self._table.on_change and parts != self.parts:
+            self._table.on_change(self._table)
+
+
+def _prefix(version: int) -> str:
+    return f"part-{version:012d}"

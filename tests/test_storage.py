@@ -3,12 +3,13 @@
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.session import in_parallel
+from starloom.storage import journal as journal_module
 from starloom.storage import table as table_module
 from starloom.storage.checkpoints import shared_folder, work_folder
 from starloom.storage.cursor import Cursor
@@ -16,7 +17,7 @@ from starloom.storage.journal import Conflict, Journal
 from starloom.storage.load_log import MAX_MESSAGE_LENGTH, LoadLog
 from starloom.storage.parquet import ddl
 from starloom.storage.record_log import RECORD, RecordLog
-from starloom.storage.table import Layout, Table
+from starloom.storage.table import Layout, Snapshot, Table
 from tests.comparison import rows_of
 from tests.failures import stop_before_commit
 from tests.source_folder import NOON, lsn
@@ -65,19 +66,68 @@ def test_a_write_derived_from_an_outdated_snapshot_is_refused(table, names):
 
 
 def test_tidying_and_compacting_keep_the_content_and_delete_nothing(table, names, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(table_module, "MAX_APPENDED", 1)
     bulk = [(number, "a") for number in range(4, 9)]
     for rows in ([(1, "a"), (2, "a"), *bulk], [(2, "b"), (3, "b")], [(1, "c"), (3, "c")]):
         table.append(names(*rows))
     for shrink, row_counts in ((table.tidy, [7, 3]), (table.compact, [8])):
         shrink()
-        assert table.snapshot().row_counts == row_counts
+        assert [part.count for part in table.snapshot().parts] == row_counts
         assert content(table) == [(1, "c"), (2, "b"), (3, "c"), *bulk]
     table.snapshot().write(names((4, "not committed yet")))
     assert len(table.unlisted_parts()) == 4
 
 
-def test_competing_writers_lose_no_update(root):
+def test_appends_during_a_compaction_neither_wait_nor_cause_a_second_rewrite(
+    table, names, monkeypatch
+):
+    monkeypatch.setattr(table_module, "MAX_APPENDED", 1)
+    table.append(names((1, "a"), (2, "a"), (3, "a")))
+    table.append(names((1, "b"), (2, "b")))
+    write, counts = Snapshot.write, []
+
+    def write_beside_a_stream(snapshot, rows):
+        part = write(snapshot, rows)
+        counts.append(part.count)
+        if len(counts) == 1:
+            table.append(names((1, "c")))
+            table.tidy()
+        return part
+
+    monkeypatch.setattr(Snapshot, "write", write_beside_a_stream)
+    table.compact()
+    assert (counts, content(table)) == ([3, 1, 2], [(1, "c"), (2, "b"), (3, "a")])
+    now = table.snapshot()
+    assert rows_of(now.log(parts=now.base), "name") == [("a",), ("b",), ("b",)]
+
+
+def test_a_compaction_does_not_undo_a_replacement(table, names, monkeypatch):
+    for name in "ab":
+        table.append(names((1, name)))
+    write = Snapshot.write
+
+    def write_beside_a_reload(snapshot, rows):
+        monkeypatch.undo()
+        table.replace(names((2, "new")))
+        return write(snapshot, rows)
+
+    monkeypatch.setattr(Snapshot, "write", write_beside_a_reload)
+    table.compact()
+    assert content(table) == [(2, "new")]
+
+
+def test_compaction_leaves_untouched_shards_alone(table, names):
+    table = Table(table.folder, Layout(table.layout.columns, ["id"], shard="id % 2"))
+    table.append(names((1, "a"), (2, "a")))
+    even_files = table.snapshot().log([0]).inputFiles()
+    table.append(names((1, "b")))
+    table.compact()
+    assert table.snapshot().log([0]).inputFiles() == even_files
+    assert rows_of(table.snapshot().log(), "id", "name") == [(1, "b"), (2, "a")]
+
+
+def test_competing_writers_lose_no_update(root, monkeypatch):
+    monkeypatch.setattr(journal_module, "_ENTRIES_PER_FOLDER", 3)
     journal = Journal(root / "counter")
 
     def count_up(entry):
@@ -106,20 +156,40 @@ def test_a_record_log_holds_each_record_once_even_after_a_stop(spark, root):
         return spark.createDataFrame(rows, ddl(RECORD))
 
     assert log.add(records(0, 0, 2)) == 2
-    with stop_before_commit("log", commits_allowed=1):
+    with stop_before_commit("log"):
         log.add(records(1, 2, 3, 4))
-    assert log.add(records(1, 2, 3, 4)) == 2
+    assert log.add(records(1, 2, 3, 4)) == 3
     assert rows_of(log.read(), "offset_no") == [(n,) for n in range(5)]
     assert rows_of(log.read(days=[date(1999, 1, 12)]), "offset_no") == [(2,), (3,)]
+    log.table.compact()
+    log.expire(date(1999, 1, 12))
+    assert rows_of(log.read(), "offset_no") == [(2,), (3,), (4,)]
 
 
-def test_reading_recent_records_opens_no_earlier_batch(spark, root):
+def test_a_record_that_is_read_again_days_later_is_found_by_its_offset(spark, root):
+    log = RecordLog(root / "log", RECORD, clock="received_at")
+
+    def add(days, *places):
+        rows = [("topic", *place, NOON + timedelta(days=days)) for place in places]
+        return log.add(spark.createDataFrame(rows, ddl(RECORD)))
+
+    with patch.object(
+        RecordLog, "_entries", side_effect=AssertionError("new offsets need no search")
+    ):
+        assert [add(0, (0, 5)), add(0, (0, 6), (1, 2))] == [1, 2]
+    assert add(3, (0, 4), (0, 5), (1, 2), (1, 5)) == 2
+    assert rows_of(log.read(), "day(received_at)") == [(11,)] * 3 + [(14,)] * 2
+
+
+def test_reading_recent_records_opens_no_earlier_day(spark, root):
     log = RecordLog(root / "log", RECORD, clock="received_at")
     times = [NOON + timedelta(hours=hours, milliseconds=500) for hours in (-24, 0, 1, 24)]
     for offset_no, moment in enumerate(times):
         log.add(spark.createDataFrame([("topic", 0, offset_no, moment)], ddl(RECORD)))
     recent = log.read(since=times[2])
-    assert (rows_of(recent, "offset_no"), len(recent.inputFiles())) == ([(2,), (3,)], 2)
+    assert rows_of(recent, "offset_no") == [(2,), (3,)]
+    days = {Path(file).parent.name for file in recent.inputFiles()}
+    assert days == {"shard=19990111", "shard=19990112"}
 
 
 def test_a_failed_load_is_logged_with_a_short_message(root):

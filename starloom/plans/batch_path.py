@@ -6,12 +6,11 @@ from starloom.plans.nightly import run_nightly
 from starloom.plans.staging import StagingArea, stage_extracts
 from starloom.session import in_parallel
 from starloom.sources.readers import Source
-from starloom.storage.cursor import LOG_START
 from starloom.storage.load_log import require_success
 from starloom.warehouse.tables import Warehouse
 
 
-def run_batch_path(source: Source, warehouse: Warehouse, extract_lsn: str = LOG_START) -> None:
+def run_batch_path(source: Source, warehouse: Warehouse, extract_lsn: str | None = None) -> None:
     """Stage the source, load the dimensions and the fact, and merge the changes since.
 
     Staging holds only the latest night, so the dimensions catch up from the source itself. The

@@ -18,6 +18,8 @@ from starloom.storage.table import Layout, Snapshot, Table
 
 LOAD_TYPE = "full_truncate_load"
 
+# The tables that later changes are merged onto.
+_CAPTURED = ("stg_orders", "stg_order_details")
 _PAIR = {"employee_id": "bigint", "territory_id": "string"}
 
 
@@ -85,10 +87,16 @@ class StagingArea(Source):
         return Table(self._root / name, _STAGED[name].layout)
 
     def table(self, name: str) -> DataFrame:
-        snapshot = self[name.replace("src_", "stg_", 1)].snapshot()
+        return self._staged(name.replace("src_", "stg_", 1)).read()
+
+    def log_position(self) -> str:
+        return min(self._staged(name).notes["log_position"] for name in _CAPTURED)
+
+    def _staged(self, name: str) -> Snapshot:
+        snapshot = self[name].snapshot()
         if not snapshot.notes:
             raise FileNotFoundError(f"{name} was never staged in {self._root.path}")
-        return snapshot.read()
+        return snapshot
 
 
 def stage_extracts(source: Source, staging: StagingArea) -> list[Outcome]:
@@ -98,7 +106,7 @@ def stage_extracts(source: Source, staging: StagingArea) -> list[Outcome]:
     """
 
     def load(name: str) -> Outcome:
-        replace = partial(_replace, _STAGED[name], source)
+        replace = partial(_replace, name, source)
         return staging.load_log.run(name, LOAD_TYPE, lambda: staging[name].update(replace))
 
     return in_parallel(source.spark, *(partial(load, name) for name in _STAGED))
@@ -113,11 +121,12 @@ def count_rows(source: Source, tables: Sequence[str] = tuple(EXTRACT_TABLES)) ->
     return reduce(DataFrame.union, counts)
 
 
-def _replace(staged: _Staged, source: Source, snapshot: Snapshot) -> int:
+def _replace(table: str, source: Source, snapshot: Snapshot) -> int:
     """Write the extract, and publish it only if its key holds in what was written."""
+    staged, position = _STAGED[table], source.log_position() if table in _CAPTURED else None
     part, key = snapshot.write(staged.extract(source)), staged.layout.key
     null_tests = [] if staged.layout.nullable_key else [f"{name} IS NULL" for name in key]
-    key_counts = snapshot.log(parts=[part.name]).groupBy(*key).count()
+    key_counts = snapshot.log(parts=[part]).groupBy(*key).count()
     if example := key_counts.where(" OR ".join(["count > 1", *null_tests])).first():
         raise BadKey(f"null or repeated key, such as {example.asDict()}")
-    return snapshot.replace(part)
+    return snapshot.replace(part, log_position=position)

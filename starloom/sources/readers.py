@@ -1,19 +1,24 @@
 """Where source tables come from: a folder of Parquet files or a database."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.schemas import TABLES
+from starloom.storage.cursor import LOG_START
 from starloom.storage.files import Location
 from starloom.storage.parquet import Columns, conform, ddl
 
 _FETCH_ROWS = 10_000
+# Text that every SQL dialect reads the same way between quotes.
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.-]+")
 
 
 class Source(ABC):
@@ -25,6 +30,10 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """All rows of the table."""
 
+    @abstractmethod
+    def log_position(self) -> str:
+        """An lsn up to which the orders and lines, if read from now on, reflect every commit."""
+
     def extracts(self, *names: str) -> DataFrame:
         """One row of ``table_name`` and ``extract_date`` for each extract of the master tables."""
         dates = (self.table(name).select(F.lit(name), "extract_date") for name in names)
@@ -45,7 +54,8 @@ class FolderSource(Source):
     """A folder with a Parquet file or directory ``<table>.parquet`` for each table.
 
     Make one for each run. It looks up a table's nights only once, so all loads of the run agree
-    on them even if a new extract lands meanwhile.
+    on them even if a new extract lands meanwhile. A text file ``extract_lsn`` may give the log
+    position of the extract; without it, all captured changes are taken to be later.
     """
 
     spark: SparkSession
@@ -56,6 +66,10 @@ class FolderSource(Source):
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self._location(name).path)
 
+    def log_position(self) -> str:
+        note = Location(self.spark, self.folder) / "extract_lsn"
+        return note.read_text().strip() if note.exists() else LOG_START
+
     def nights(self, *names: str) -> list[date]:
         if unknown := [name for name in names if name not in self._nights]:
             found = self.extracts(*unknown).collect()
@@ -76,9 +90,9 @@ class DatabaseSource(Source):
     """A database read over JDBC; what it holds now counts as the extract of ``extract_date``.
 
     ``options`` are Spark's JDBC options, such as ``url``. ``relations`` gives the table, view or
-    subquery that has a source table's declared columns, where its name differs. Tables with a
-    numeric id are read as ``connections`` id ranges in parallel. Databases without arrays may
-    deliver ``territory_ids`` as comma-separated text.
+    subquery that has a source table's declared columns, where its name differs. Tables are read
+    as up to ``connections`` ranges of their first column in parallel. Databases without arrays
+    may deliver ``territory_ids`` as comma-separated text.
     """
 
     spark: SparkSession
@@ -86,10 +100,12 @@ class DatabaseSource(Source):
     extract_date: date
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    _cuts: dict[str, list[str]] = field(default_factory=dict, init=False, compare=False)
 
     def table(self, name: str) -> DataFrame:
         columns, relation = TABLES[name], self.relations.get(name, name)
-        rows = self._read(dbtable=relation, **self._id_ranges(relation, columns))
+        key, key_type = next(iter(columns.items()))
+        rows = (self._in_id_ranges if key_type == "bigint" else self._in_text_ranges)(relation, key)
         rows = rows.toDF(*(column.lower() for column in rows.columns))
         if missing := columns.keys() - {"extract_date", *rows.columns}:
             raise ValueError(f"{relation} lacks the columns {sorted(missing)}")
@@ -100,20 +116,34 @@ class DatabaseSource(Source):
     def nights(self, *names: str) -> list[date]:
         return [self.extract_date]
 
-    def _id_ranges(self, relation: str, columns: Columns) -> dict[str, object]:
-        column, data_type = next(iter(columns.items()))
-        if data_type != "bigint":
-            return {}
-        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}"
+    def log_position(self) -> str:
+        changes = self.relations.get("cdc_changes", "cdc_changes")
+        (last,) = self._read(query=f"SELECT MAX(lsn) AS last_lsn FROM {changes}").first()
+        return last or LOG_START
+
+    def _in_id_ranges(self, relation: str, key: str) -> DataFrame:
+        bounds = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {relation}"
         low, high = self._read(query=bounds).first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self.connections,
-        }
+        ranges = {"partitionColumn": key, "lowerBound": low or 0, "upperBound": high or 0}
+        return self._read(dbtable=relation, numPartitions=self.connections, **ranges)
+
+    def _in_text_ranges(self, relation: str, key: str) -> DataFrame:
+        """The database picks the cuts, in its own collation. They stay valid as the table grows."""
+        if relation not in self._cuts:
+            tile = f"NTILE({self.connections}) OVER (ORDER BY {key})"
+            tiles = f"(SELECT {key}, {tile} AS tile FROM {relation}) tiles"
+            starts = self._read(query=f"SELECT tile, MIN({key}) AS low FROM {tiles} GROUP BY tile")
+            lows = (low for _, low in sorted(starts.collect())[1:])
+            self._cuts[relation] = [low for low in lows if _PLAIN_TEXT.fullmatch(low or "")]
+        if not (cuts := self._cuts[relation]):
+            return self._read(dbtable=relation)
+        ranges = [
+            f"{key} IS NULL OR {key} < '{cuts[0]}'",
+            *(f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(cuts)),
+            f"{key} >= '{cuts[-1]}'",
+        ]
+        options = {"fetchsize": str(_FETCH_ROWS), **self.options}
+        return self.spark.read.jdbc(options["url"], relation, predicates=ranges, properties=options)
 
     def _read(self, **options: object) -> DataFrame:
         settings = {"fetchsize": _FETCH_ROWS, **self.options, **options}

@@ -1,15 +1,17 @@
 """Reading the source and staging it."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 
+from starloom.plans.initial_load import load_initial_fact
 from starloom.plans.staging import StagingArea, count_rows, stage_extracts
 from starloom.sources.readers import DatabaseSource, FolderSource
 from tests.comparison import rows_of
-from tests.source_folder import NIGHTS, line
+from tests.source_folder import NIGHTS, line, lsn
 
 
 def test_a_bad_key_fails_only_its_own_table_which_keeps_its_content(tables, root):
@@ -63,3 +65,47 @@ def test_a_database_table_is_read_in_id_ranges_with_the_declared_columns(spark):
     with patch.object(DataFrameReader, "load", side_effect=[bounds, rows.drop("PHONE")]):
         with pytest.raises(ValueError, match="phone"):
             source.table("src_shippers")
+
+
+@pytest.fixture
+def database(tables, monkeypatch):
+    """A made-up database: Spark's JDBC reader is replaced by one that queries ``tables``."""
+    spark, statements = tables.spark, []
+
+    def run(statement):
+        statements.append(statement)
+        for name in ("src_customers", "src_orders", "src_order_details", "cdc_changes"):
+            tables.source().table(name).createOrReplaceTempView(name)
+        return spark.sql(statement)
+
+    def load(_, query=None, dbtable=None, **options):
+        return run(query or f"SELECT * FROM {dbtable}")
+
+    def jdbc(_, url, table, predicates, properties):
+        return run(" UNION ALL ".join(f"SELECT * FROM {table} WHERE {test}" for test in predicates))
+
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    return DatabaseSource(spark, {"url": "jdbc:none"}, NIGHTS[0], connections=4), statements
+
+
+def test_a_table_with_a_text_key_is_read_in_ranges_that_hold_each_row_once(tables, database):
+    source, statements = database
+    ids = [None, "A", "B", "C", "D'", "E", "F", "é"]
+    tables.extract("src_customers", NIGHTS[0], *({"customer_id": each} for each in ids))
+    assert rows_of(source.table("src_customers"), "customer_id") == [(each,) for each in ids]
+    assert statements[-1].count("WHERE") == 3
+
+
+def test_a_full_load_asks_the_database_for_its_position_first(tables, warehouse, database):
+    source, statements = database
+    tables.add("cdc_changes", {"lsn": lsn(7)}, {"lsn": lsn(3)})
+    load_initial_fact(source, warehouse)
+    assert warehouse.batch_cursor.read() == lsn(7) and "MAX(lsn)" in statements[0]
+
+
+def test_the_position_of_an_extract_is_staged_with_it(tables, root):
+    Path(tables.path, "extract_lsn").write_text(f"{lsn(9)}\n")
+    staging = StagingArea(root.spark, root.path)
+    stage_extracts(tables.source(), staging)
+    assert staging.log_position() == lsn(9)

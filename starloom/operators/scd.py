@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END
 from starloom.functions.text import row_hash
-from starloom.operators.lookups import without
+from starloom.operators.lookups import lookup, without
 
 
 @dataclass(frozen=True)
@@ -86,17 +86,36 @@ def new_and_closed_versions(
     )
 
 
-def retirements(stored: DataFrame, deletions: DataFrame, identity: Identity) -> DataFrame:
+def retirements(versions: DataFrame, deletions: DataFrame, identity: Identity) -> DataFrame:
     """Members closed, without a successor, on the earliest of their ``deleted_on`` days.
 
-    An earlier deletion that is reported late moves the end forward, so order does not matter.
+    Here ``versions`` is the whole history. An earlier deletion that is reported late moves the end
+    forward, so order does not matter. A version keeps the greatest ``lsn`` of its deletions, and
+    none up to that can close a later version, so a replay leaves a returned member current.
     """
-    earliest = deletions.groupBy(*identity.business_key).agg(F.min("deleted_on").alias("_end"))
+    member = list(identity.business_key)
+    spent = (
+        versions.where("is_latest = 0 AND deleted_lsn IS NOT NULL")
+        .groupBy(*member)
+        .agg(F.max("deleted_lsn").alias("_spent"))
+    )
+    effective = (
+        lookup(deletions, spent, member)
+        .where("(lsn <= _spent) IS NOT TRUE")
+        .groupBy(*member)
+        .agg(F.min("deleted_on").alias("_end"), F.max("lsn").alias("_lsn"))
+    )
+    closed = {
+        "end_date": F.expr("IF(is_current = 1, _end, least(_end, end_date))"),
+        "deleted_lsn": F.greatest("deleted_lsn", "_lsn"),
+        "is_current": F.lit(0),
+    }
     return (
-        stored.join(earliest, list(identity.business_key))
-        .where("is_current = 1 OR _end < end_date")
-        .withColumns({"end_date": F.col("_end"), "is_current": F.lit(0)})
-        .drop("_end")
+        versions.where("is_latest = 1")
+        .join(effective, member)
+        .where("is_current = 1 OR _end < end_date OR _lsn > coalesce(deleted_lsn, '')")
+        .withColumns(closed)
+        .drop("_end", "_lsn")
     )
 
 

@@ -3,7 +3,8 @@
 Each load merges the extracts that its table has not seen yet, up to ``run_date`` (None: all), and
 returns the number of rows written. Usually that is one night. A backlog of nights is merged in
 the same single pass and gives the same rows and keys. The last night loaded is committed with
-the rows, so a load that is run again, or resumed after a stop, writes nothing twice.
+the rows, so a load that is resumed after a stop writes nothing twice. A load that finds no new
+night compares the last one again, and writes whatever has been added to it or corrected in it.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import Period, utc_now
 from starloom.functions.places import PLACE
 from starloom.functions.text import PHOTO_BASE_URL, photo_links
-from starloom.operators.lookups import lookup, lookup_as_of, without
+from starloom.operators.lookups import lookup, lookup_as_of
 from starloom.sources import extracts
 from starloom.sources.readers import Source
 from starloom.storage.table import Snapshot
@@ -141,6 +142,7 @@ def link_managers(source: Source, warehouse: Warehouse, run_date: date | None =
             return 0
         managers = employees.keys().toDF("reports_to", "new_manager_key")
         extract = source.table("src_employees").where(night.holds("extract_date"))
+        warehouse.staff.replace(extract)
         links = lookup(extract, managers, ["reports_to"]).selectExpr(
             "employee_id", "1 AS is_current", "new_manager_key"
         )
@@ -211,20 +213,29 @@ def merge_nights(
 def retire_vanished(source: Source, table: DimensionTable) -> int:
     """Close the members missing from the last night loaded, which a merge leaves current.
 
-    Placeholders stay open: no extract ever held them. A source that no longer has that night
-    closes nobody.
+    Each ends on the first night after it was last seen. Placeholders stay open: no extract ever
+    held them. A source that no longer has the last night closes nobody.
     """
-    night = table.snapshot().notes.get("loaded_through")
+    member = list(table.dimension.business_key)
+    loaded = table.snapshot().notes.get("loaded_through")
     rows = extracts.MEMBERS[table.dimension.name](source)
-    extract = rows.where(F.col("extract_date") == F.lit(night).cast("date"))
-    if extract.isEmpty():
+    rows = rows.where(F.col("extract_date") <= F.lit(loaded).cast("date"))
+    nights = sorted(night for (night,) in rows.select("extract_date").distinct().collect())
+    if not nights or str(nights[-1]) != loaded:
         return 0
-    gone = without(table.current().where("is_inferred = 0"), extract, table.dimension.business_key)
-    return table.retire(gone.selectExpr("*", f"DATE'{night}' AS deleted_on"))
+    last_seen = rows.groupBy(*member).agg(F.max("extract_date").alias("last_seen"))
+    later = F.filter(F.lit(nights), lambda night: night > F.coalesce("last_seen", "start_date"))
+    return table.retire(
+        lookup(table.current().where("is_inferred = 0"), last_seen, member)
+        .where(f"last_seen IS DISTINCT FROM DATE'{loaded}'")
+        .withColumn("deleted_on", F.coalesce(F.get(later, 0), F.lit(nights[-1])))
+    )
 
 
 def _pending(nights: Sequence[date], done: str | None, run_date: date | None) -> Period | None:
-    due = [night for night in nights if str(night) > (done or "") and night <= (run_date or night)]
+    """The nights after ``done`` up to ``run_date``, or else ``done`` once more."""
+    due = [night for night in nights if str(night) >= (done or "") and night <= (run_date or night)]
+    due = [night for night in due if str(night) != done] or due
     return Period(due[0], due[-1]) if due else None
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from starloom.plans import dimensions
 from starloom.session import submit
 from starloom.sources.readers import Source
-from starloom.storage.load_log import SUCCESS, Outcome, require_success
+from starloom.storage.load_log import SUCCESS, LoadLog, Outcome, require_success
 from starloom.warehouse.tables import Warehouse
 
 
@@ -17,8 +17,8 @@ from starloom.warehouse.tables import Warehouse
 class _Load:
     load_type: str
     run: Callable[..., int]
+    extract: str | None = None
     needs: tuple[str, ...] = ()
-    places_from: str | None = None
 
 
 _PLACES = "dim_geography"
@@ -26,21 +26,47 @@ _PLACES = "dim_geography"
 # Each load comes after those it needs.
 LOADS = {
     _PLACES: _Load("append_only", dimensions.load_geography),
-    "dim_suppliers": _Load("type_2", dimensions.load_suppliers, (_PLACES,), "src_suppliers"),
-    "dim_customer": _Load("type_2", dimensions.load_customers, (_PLACES,), "src_customers"),
-    "dim_employees": _Load("type_2", dimensions.load_employees, (_PLACES,), "src_employees"),
-    "dim_products": _Load("type_2", dimensions.load_products, ("dim_suppliers",)),
-    "dim_territories": _Load("type_2", dimensions.load_territories),
-    "dim_shippers": _Load("type_1", dimensions.load_shippers),
-    "employee_managers": _Load("relink", dimensions.link_managers, ("dim_employees",)),
+    "dim_suppliers": _Load("type_2", dimensions.load_suppliers, "src_suppliers", (_PLACES,)),
+    "dim_customer": _Load("type_2", dimensions.load_customers, "src_customers", (_PLACES,)),
+    "dim_employees": _Load("type_2", dimensions.load_employees, "src_employees", (_PLACES,)),
+    "dim_products": _Load("type_2", dimensions.load_products, "src_products", ("dim_suppliers",)),
+    "dim_territories": _Load("type_2", dimensions.load_territories, "src_territories"),
+    "dim_shippers": _Load("type_1", dimensions.load_shippers, "src_shippers"),
+    "employee_managers": _Load("relink", dimensions.link_managers, needs=("dim_employees",)),
     "employee_territories": _Load(
-        "bridge", dimensions.load_bridge, ("dim_employees", "dim_territories")
+        "bridge", dimensions.load_bridge, needs=("dim_employees", "dim_territories")
     ),
 }
 
 FACT_LOADS = (_PLACES, "dim_customer", "dim_employees", "dim_products", "dim_shippers")
 
 
+def run_each_night(
+    source: Source,
+    warehouse: Warehouse,
+    run_date: date | None = None,
+    loads: Collection[str] = tuple(LOADS),
+    after_night: Callable[[date], object] | None = None,
+) -> None:
+    """Run, commit and log ``loads`` for each night that is due up to ``run_date``, oldest first.
+
+    A night is done once ``after_night`` has returned. If all are, the last one is run again.
+    """
+    tables = _extracts(_with_needs(loads))
+    tables.update(dimensions.ADDRESS_TABLES if _PLACES in loads else ())
+    nights = [night for night in source.nights(*tables) if night <= (run_date or night)]
+    if not nights:
+        # Orders name places even then.
+        run_nightly(source, warehouse, run_date, loads)
+    progress = warehouse.nights_done.head().state
+    done = min((progress.get(name, "") for name in loads), default="")
+    for night in [night for night in nights if str(night) > done] or nights[-1:]:
+        run_nightly(source, warehouse, night, loads)
+        if after_night:
+            after_night(night)
+        warehouse.nights_done.note(dict.fromkeys(loads, str(night)))
+
+
 def run_nightly(
     source: Source,
     warehouse: Warehouse,
@@ -49,16 +75,14 @@ def run_nightly(
 ) -> dict[str, int]:
     """Bring ``loads``, and those they need, up to ``run_date``; return the rows each wrote.
 
-    Independent loads run side by side. When one fails, the loads that need it are skipped, the
-    others finish, and ``LoadFailed`` is raised. Running again then does only what is missing.
+    A backlog of nights is caught up in one pass. Independent loads run side by side. When one
+    fails, the loads that need it are skipped, the others finish, and ``LoadFailed`` is raised.
+    Running again then writes only what is missing.
     """
-    chosen = set(loads)
-    for name in reversed(LOADS):
-        if name in chosen:
-            chosen.update(LOADS[name].needs)
+    chosen, log = _with_needs(loads), LoadLog(warehouse.load_log.folder, run_date)
     runs = {name: partial(LOADS[name].run, source, warehouse, run_date) for name in chosen}
     if _PLACES in chosen and _PLACES not in loads:
-        tables = sorted({LOADS[name].places_from for name in chosen} - {None})
+        tables = sorted(_extracts(chosen).intersection(dimensions.ADDRESS_TABLES))
         runs[_PLACES] = partial(runs[_PLACES], tables=tables)
 
     futures: dict[str, Future[Outcome]] = {}
@@ -66,8 +90,8 @@ def run_nightly(
     def run_when_ready(name: str) -> Outcome:
         load = LOADS[name]
         if missing := [need for need in load.needs if futures[need].result().status != SUCCESS]:
-            return warehouse.load_log.skip(name, load.load_type, f"needs {', '.join(missing)}")
-        return warehouse.load_log.run(name, load.load_type, runs[name])
+            return log.skip(name, load.load_type, f"needs {', '.join(missing)}")
+        return log.run(name, load.load_type, runs[name])
 
     with ThreadPoolExecutor(len(LOADS)) as pool:
         for name in filter(chosen.__contains__, LOADS):
@@ -75,3 +99,15 @@ def run_nightly(
     outcomes = [future.result() for future in futures.values()]
     require_success(outcomes)
     return {outcome.table_name: outcome.rows_loaded for outcome in outcomes}
+
+
+def _with_needs(loads: Collection[str]) -> set[str]:
+    chosen = set(loads)
+    for name in reversed(LOADS):
+        if name in chosen:
+            chosen.update(LOADS[name].needs)
+    return chosen
+
+
+def _extracts(loads: Collection[str]) -> set[str]:
+    return {LOADS[name].extract for name in loads} - {None}

@@ -56,17 +56,6 @@ SELECT {_keyed("customer")}, {CONTACT}, phone, {PLACE}, {_VALIDITY}
 FROM {versions(CUSTOMER_ROWS, "customer_id", f"{CONTACT}, phone, {PLACE}")}
 """
 
-CUSTOMERS_AFTER_RETIREMENT = f"""
-WITH last_night AS (SELECT max(extract_date) FROM src_customers)
-SELECT customer_key, customer_id, company_name, start_date,
-       if(extract_date IS NULL, (FROM last_night), end_date) AS end_date,
-       (extract_date IS NOT NULL)::INT AS is_current
-FROM ({CUSTOMER_HISTORY}) h
-LEFT JOIN (SELECT customer_id, extract_date FROM {CUSTOMER_ROWS}
-           WHERE extract_date = (FROM last_night)) USING (customer_id)
-WHERE h.is_current = 1
-"""
-
 PRODUCT_HISTORY = f"""
 WITH supplied AS (
     SELECT p.* REPLACE (s.supplier_id AS supplier_id, discontinued::INT AS discontinued),
@@ -190,3 +179,12 @@ VANISHED_MEMBERS = " UNION ALL ".join(
         ("employee", "last_name"),
     )
 )
+
+CUSTOMERS_AFTER_RETIREMENT = f"""
+SELECT customer_key, customer_id, company_name, start_date,
+       coalesce(gone.end_date, h.end_date) AS end_date, (member_id IS NULL)::INT AS is_current
+FROM ({CUSTOMER_HISTORY}) h
+LEFT JOIN ({VANISHED_MEMBERS}) gone
+    ON dimension = 'customer' AND member_id = customer_id AND returned_on IS NULL
+WHERE h.is_current = 1
+"""

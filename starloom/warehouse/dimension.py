@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators import scd
 from starloom.operators.numbering import fill_keys
-from starloom.storage.checkpoints import Frozen, freeze
+from starloom.storage.checkpoints import freeze
 from starloom.storage.files import Location
+from starloom.storage.parquet import conform
 from starloom.storage.table import Snapshot, Table
 from starloom.warehouse.model import Dimension, History
 
@@ -29,8 +30,8 @@ _CHANGES = {
 class DimensionTable(Table):
     """The rows of a dimension. Keys run from 1 without gaps and are never reused."""
 
-    def __init__(self, folder: Location, dimension: Dimension):
-        super().__init__(folder, dimension.layout)
+    def __init__(self, folder: Location, dimension: Dimension, on_change: Callable[[Table], None]):
+        super().__init__(folder, dimension.layout, on_change)
         self.dimension = dimension
         self._key = dimension.key
         self._business_key = list(dimension.business_key)
@@ -59,70 +60,53 @@ class DimensionTable(Table):
     def merge(self, snapshot: Snapshot, extracts: DataFrame, **notes: Any) -> int:
         """Commit what the extracts change, together with ``notes``; return the rows written."""
         find_changes = _CHANGES[self.dimension.history]
-        changes = self._count_new(
-            find_changes(_newest_rows(snapshot), extracts, self.dimension.identity)
+        changes = freeze(
+            find_changes(_newest_rows(snapshot), extracts, self.dimension.identity),
+            new=F.expr(f"count_if({self._key} IS NULL)"),
         )
         if not changes.count:
             snapshot.note(**notes)
             return 0
-        last_key = snapshot.notes.get("last_key", 0)
-        keyed = fill_keys(changes, self._key, ["start_date", *self._business_key], last_key)
+        used = last_key(snapshot)
+        keyed = fill_keys(changes, self._key, ["start_date", *self._business_key], used)
         return snapshot.append(
-            snapshot.write(keyed), last_key=last_key + changes.measures["new"], **notes
+            snapshot.write(keyed), last_key=used + changes.measures["new"], **notes
         )
 
     def amend(self, amendments: Callable[[DataFrame], DataFrame]) -> int:
         """Rewrite rows under their own keys, and return their number.
 
-        ``amendments`` gets the newest row of each member and returns those that should change.
+        ``amendments`` gets all versions and returns those that should change.
         """
 
         def attempt(snapshot: Snapshot) -> int:
-            rows = amendments(_newest_rows(snapshot))
-            return snapshot.append(snapshot.write(rows))
+            return snapshot.append(snapshot.write(amendments(snapshot.read().drop("version"))))
 
         written = self.update(attempt)
         self.tidy()
         return written
 
     def retire(self, deletions: DataFrame) -> int:
-        """Close members on their ``deleted_on`` day, and return the rows written."""
-        return self.amend(lambda rows: scd.retirements(rows, deletions, self.dimension.identity))
-
-    def keys_or_placeholders(self, facts: Frozen, today: date) -> DataFrame:
-        """Like ``keys``, for the members that ``facts`` name; unknown ones get a placeholder.
+        """Close members on their ``deleted_on`` day, and return the rows written.
 
-        A fact whose business key is all null names no member.
+        A deletion that has an ``lsn`` never closes a version that came after it.
         """
-        named = facts.rows.select(*self._business_key).dropna(how="all")
-
-        def attempt(snapshot: Snapshot) -> DataFrame:
-            stored = snapshot.log().select(*self._business_key, self._key)
-            known = facts.matching(stored, self._business_key)
-            members = self._count_new(
-                named.unionByName(known, allowMissingColumns=True)
-                .groupBy(*self._business_key)
-                .agg(F.max(self._key).alias(self._key))
-            )
-            if not members.measures["new"]:
-                return members.join_side(members.rows)
-            last_key = snapshot.notes.get("last_key", 0)
-            keyed = fill_keys(members, self._key, self._business_key, last_key)
-            placeholders = self._placeholders(keyed.where(f"{self._key} > {last_key}"), today)
-            part = snapshot.write(placeholders)
-            snapshot.append(part, last_key=last_key + part.count)
-            return members.join_side(keyed)
-
-        keys = self.update(attempt)
-        self.tidy()
-        return keys
+        columns = {**self.dimension.business_key, "deleted_on": "date", "lsn": "string"}
+        deletions = conform(deletions, columns)
+        return self.amend(lambda rows: scd.retirements(rows, deletions, self.dimension.identity))
 
-    def _placeholders(self, members: DataFrame, today: date) -> DataFrame:
+    def add_placeholders(self, snapshot: Snapshot, members: DataFrame, today: date) -> None:
+        """Commit a placeholder for each member. Their keys must follow the snapshot's last."""
         values = {"start_date": f"DATE'{today}'", "is_inferred": "1", **self.dimension.placeholder}
-        return members.selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
+        filled = (f"{sql} AS {name}" for name, sql in values.items())
+        part = snapshot.write(members.selectExpr(self._key, *self._business_key, *filled))
+        snapshot.append(part, last_key=last_key(snapshot) + part.count)
+        self.tidy()
+
 
-    def _count_new(self, rows: DataFrame) -> Frozen:
-        return freeze(rows, new=F.expr(f"count_if({self._key} IS NULL)"))
+def last_key(snapshot: Snapshot) -> int:
+    """The greatest key that a dimension has given out."""
+    return snapshot.notes.get("last_key", 0)
 
 
 def _newest_rows(snapshot: Snapshot) -> DataFrame:

@@ -53,16 +53,19 @@ class Dimension:
     def layout(self) -> Layout:
         """The stored table."""
         columns = {self.key: "bigint", **self.business_key, **self.tracked, **self.carried}
-        return Layout({**columns, **_BOOKKEEPING}, [self.key], defaults=_DEFAULTS)
+        order = list(self.business_key)
+        return Layout({**columns, **_BOOKKEEPING}, [self.key], defaults=_DEFAULTS, order=order)
 
 
 # A member's last version is_latest. It also is_current, unless the member was retired.
+# If a change message retired it, deleted_lsn is that message's.
 _BOOKKEEPING = {
     "start_date": "date",
     "end_date": "date",
     "is_current": "int",
     "is_latest": "int",
     "is_inferred": "int",
+    "deleted_lsn": "string",
     "version": "bigint",
 }
 _DEFAULTS = {
@@ -223,6 +226,9 @@ BRIDGE = Layout(
     ["employee_key", "territory_key"],
 )
 
+# The employees of the last night loaded. In the dimension, those who have left stay current.
+STAFF = Layout({"employee_id": "bigint"}, ["employee_id"])
+
 PHOTO_CATALOG = Layout(
     {
         "employee_code": "string",

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.plans import dimensions
-from starloom.plans.nightly import LOADS, run_nightly
+from starloom.plans.nightly import LOADS, run_each_night, run_nightly
 from starloom.queries.streams import dim_concurrent_writers
 from starloom.queries.workspace import new_warehouse
 from starloom.reports.audits import dimension_integrity
@@ -14,10 +14,11 @@ from starloom.sources.readers import FolderSource
 from starloom.storage.checkpoints import freeze
 from starloom.storage.load_log import LoadFailed
 from starloom.storage.table import Snapshot
+from starloom.warehouse.member_keys import with_member_keys
 from starloom.warehouse.model import CUSTOMER, DIMENSIONS, EMPLOYEE, SHIPPER, SUPPLIER
 from tests.comparison import rows_of
 from tests.failures import stop_before_commit
-from tests.source_folder import NIGHTS
+from tests.source_folder import NIGHTS, lsn
 
 OPEN = date(2099, 12, 31)
 
@@ -34,16 +35,18 @@ def history(warehouse, dimension=CUSTOMER):
 def add_placeholders(warehouse, dimension, day, *ids):
     ((name, data_type),) = dimension.business_key.items()
     facts = freeze(warehouse.spark.createDataFrame(zip(ids), f"{name} {data_type}"))
-    return rows_of(warehouse[dimension].keys_or_placeholders(facts, day))
+    return rows_of(with_member_keys(facts, [warehouse[dimension]], day))
 
 
 def test_night_by_night_with_a_stop_gives_the_same_tables_as_one_run(warehouse, odd_folder):
     source = FolderSource(warehouse.spark, odd_folder)
-    for night in NIGHTS:
-        if night == source.nights("src_employees")[1]:
-            with stop_before_commit("dim_employees"):
-                run_nightly(source, warehouse, night)
-        run_nightly(source, warehouse, night)
+    with stop_before_commit("dim_employees", commits_allowed=2):
+        run_each_night(source, warehouse)
+    run_each_night(source, warehouse)
+    logged = rows_of(
+        warehouse.load_log.read().where("status = 'success'"), "run_date", "table_name"
+    )
+    assert set(logged) == {(night, name) for night in NIGHTS for name in LOADS}
     assert run_nightly(source, warehouse) == dict.fromkeys(LOADS, 0)
     for table, at_once in zip(warehouse.tables(), new_warehouse(source, LOADS).tables()):
         assert rows_of(table.read().drop("version")) == rows_of(at_once.read().drop("version"))
@@ -70,6 +73,21 @@ def test_only_new_and_closed_versions_are_written(tables, warehouse):
     ]
 
 
+def test_a_rerun_loads_what_was_corrected_or_added_on_the_same_date(tables, warehouse):
+    def run():
+        written = run_nightly(tables.source(), warehouse, loads=["dim_geography", "dim_customer"])
+        return list(written.values())
+
+    tables.extract("src_customers", NIGHTS[0], customer("A", "typo"))
+    assert run() == [0, 1]
+    (extract,) = Path(tables.path, "src_customers.parquet").iterdir()
+    extract.unlink()
+    tables.extract("src_customers", NIGHTS[0], customer("A", "right"), customer("B", "late"))
+    tables.add("src_orders", {"order_id": 1, "ship_city": "Bern"})
+    assert [run(), run()] == [[1, 3], [0, 0]]
+    assert rows_of(warehouse[CUSTOMER].current(), "company_name") == [("late",), ("right",)]
+
+
 def test_the_second_pass_rewrites_only_rows_whose_manager_key_changed(tables, warehouse):
     staff = [{"employee_id": 2, "reports_to": 1}, {"employee_id": 3, "reports_to": 2}]
     written = []
@@ -97,7 +115,8 @@ def test_the_dependants_of_a_failed_load_are_skipped(tables, warehouse):
 
 def test_a_placeholder_is_made_once_and_closed_by_the_real_row(tables, warehouse):
     for _ in range(2):
-        assert add_placeholders(warehouse, CUSTOMER, NIGHTS[0], "A", "A", None) == [("A", 1)]
+        keyed = add_placeholders(warehouse, CUSTOMER, NIGHTS[0], "A", "A", None)
+        assert keyed == [(None, 0), ("A", 1), ("A", 1)]
     tables.extract("src_customers", NIGHTS[1], customer("A", "Unknown"))
     dimensions.load_customers(tables.source(), warehouse)
     versions = rows_of(warehouse[CUSTOMER].read(), "customer_key", "is_inferred", "end_date")
@@ -148,6 +167,30 @@ def test_a_vanished_member_is_closed_and_returns_as_a_new_version(tables, wareho
     assert rows_of(warehouse[CUSTOMER].keys()) == [("A", 2), ("B", 4), ("P", 1)]
 
 
+def test_a_member_is_closed_on_the_first_night_that_it_was_missing(tables, warehouse):
+    for night, ids in zip(NIGHTS, ["ABC", "AC", "A", "A"]):
+        tables.extract("src_customers", night, *(customer(each, None) for each in ids))
+    dimensions.load_customers(tables.source(), warehouse)
+    dimensions.retire_vanished(tables.source(), warehouse[CUSTOMER])
+    assert [row[-1] for row in history(warehouse)] == [OPEN, NIGHTS[1], NIGHTS[2]]
+
+
+def test_a_replayed_deletion_leaves_a_returned_supplier_current(spark, tables, warehouse):
+    def delete(number, day):
+        schema = "supplier_id bigint, lsn string, deleted_on date"
+        return warehouse[SUPPLIER].retire(spark.createDataFrame([(1, lsn(number), day)], schema))
+
+    def extract(night):
+        tables.extract("src_suppliers", night, {"supplier_id": 1})
+        dimensions.load_suppliers(tables.source(), warehouse)
+
+    extract(NIGHTS[0])
+    assert [delete(5, NIGHTS[1]), delete(6, NIGHTS[1]), delete(5, NIGHTS[1])] == [1, 1, 0]
+    extract(NIGHTS[2])
+    assert [delete(5, NIGHTS[1]), delete(6, NIGHTS[3]), delete(7, NIGHTS[3])] == [0, 0, 1]
+    assert [row[-2:] for row in history(warehouse, SUPPLIER)] == [NIGHTS[:2], NIGHTS[2:]]
+
+
 def test_a_source_without_the_loaded_night_closes_nobody(tables, warehouse, empty_folder):
     tables.extract("src_customers", NIGHTS[0], customer("A", "a"))
     dimensions.load_customers(tables.source(), warehouse)

@@ -1,27 +1,30 @@
 """Properties of the plans that only matter on large or skewed data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import hierarchy, numbering
+from starloom.operators import hierarchy
 from starloom.operators.lookups import lookup, lookup_if_used
 from starloom.operators.versions import latest
-from starloom.queries import facts, facts_sql, sales, streams, streams_sql
+from starloom.plans import merge
+from starloom.queries import facts, facts_sql, operations, sales, streams, streams_sql
+from starloom.queries.workspace import loaded_warehouse
+from starloom.sources.readers import FolderSource
 from starloom.storage import checkpoints
 from starloom.storage.checkpoints import freeze
 from starloom.warehouse.model import CUSTOMER, FACT, FACT_DIMENSIONS, PRODUCT
 from starloom.warehouse.star import StoredStar
 from tests.comparison import assert_matches_sql, rows_of
-from tests.source_folder import change, line
+from tests.source_folder import change, line, lsn
 
 
 @pytest.fixture
 def nothing_is_small(settings, monkeypatch):
     """Makes Spark and the library treat a few kilobytes as they would treat terabytes."""
     monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(numbering, "ONE_TASK_ROWS", 0)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -124,6 +127,33 @@ def test_a_few_orders_are_read_from_their_own_shards(spark, warehouse):
     assert rows_of(warehouse.fact.snapshot().log([shard]), "order_id") == [(5_000_000,)]
 
 
+def test_merging_one_line_takes_few_jobs_and_pushes_its_order_into_the_scans(
+    tables, sample_folder, monkeypatch, executed_plan
+):
+    spark, freeze_delta = tables.spark, Mock(wraps=freeze)
+    warehouse = loaded_warehouse(FolderSource(spark, sample_folder))
+    all_known = " AND ".join(f"{dimension.key} > 0" for dimension in FACT_DIMENSIONS)
+    order_id, product_id, *_ = StoredStar(warehouse).live_rows().where(all_known).first()
+    tables.add("cdc_changes", change(1, 4, "OrderDetails", **line(order_id, product_id)))
+    monkeypatch.setattr(merge, "freeze", freeze_delta)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", lsn(1))
+    merged = merge.merge_images(
+        warehouse, merge.images_of_changes(tables.source().table("cdc_changes"))
+    )
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert merged == merge.Merged(upserted=1)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(lsn(1))) <= 16
+    plan = executed_plan(*freeze_delta.call_args.args)
+    pushed = re.findall(r"(PushedFilters: .*\n)?ReadSchema: .*product_id", plan)
+    assert pushed and all(f"(order_id,{order_id})" in filters for filters in pushed)
+
+
+def test_monitoring_parses_only_the_ids_of_a_row_image(spark, sample_folder, executed_plan):
+    plan = executed_plan(operations.mon_recent_events(spark, sample_folder))
+    assert "OrderID" in plan and "CustomerID" not in plan
+
+
 def test_small_later_writes_do_not_make_a_reader_shuffle(spark, warehouse, executed_plan):
     for count in (1000, 10):
         warehouse[CUSTOMER].append(spark.range(count).toDF(CUSTOMER.key))

@@ -25,10 +25,10 @@ def employee_performance(star: Star, period: Period = DASHBOARD_PERIOD) -> DataF
 
 
 def directory(star: Star) -> DataFrame:
-    """The current employees with their titles and photo links, by id."""
+    """The current employees with their titles and photo links, by id; no placeholders."""
     return (
         star.members(EMPLOYEE)
-        .where("is_current = 1")
+        .where("is_current = 1 AND is_inferred = 0")
         .withColumn("employee_name", full_name())
         .select("employee_id", "employee_name", "title", "photo_url", "photo_object_key")
         .orderBy("employee_id")

@@ -15,6 +15,7 @@ from starloom.operators.versions import latest
 from starloom.sources import extracts
 from starloom.sources.extracts import ORDER_DATES
 from starloom.sources.readers import Source
+from starloom.storage.table import Table
 from starloom.warehouse import model
 from starloom.warehouse.calendar import calendar_days
 from starloom.warehouse.model import CUSTOMER, EMPLOYEE, GEOGRAPHY, PRODUCT, SHIPPER, TERRITORY
@@ -22,6 +23,8 @@ from starloom.warehouse.tables import Warehouse
 
 FLAT_VIEW = "order_lines_flat"
 
+_IN_FLAT_VIEW = {"fact_orders", *(dimension.table_name for dimension in model.FACT_DIMENSIONS)}
+
 _FLAT_COLUMNS = (
     "order_id",
     "product_id",
@@ -143,7 +146,8 @@ class StoredStar(Star):
         return self.warehouse.bridge.read().where("is_deleted = 0")
 
     def reporting_lines(self) -> DataFrame:
-        employees = self.warehouse[EMPLOYEE].current()
+        staff = self.warehouse.staff.read()
+        employees = self.warehouse[EMPLOYEE].current().join(staff, "employee_id", "left_semi")
         managers = employees.selectExpr("employee_key AS manager_key", "employee_id AS manager_id")
         return lookup(employees, managers, ["manager_key"]).select("employee_id", "manager_id")
 
@@ -168,12 +172,23 @@ class StoredStar(Star):
         ship_to = {name: f"ship_{name}" for name in ("country", "city", "region")}
         return rows.withColumnsRenamed(ship_to).select(*_FLAT_COLUMNS)
 
-    def create_views(self) -> None:
-        """Offer the flat view and all tables to SQL readers, as they are at this moment."""
-        self.flat().createOrReplaceTempView(FLAT_VIEW)
-        self.calendar().createOrReplaceTempView("dim_date")
-        for table in self.warehouse.tables():
-            table.read().createOrReplaceTempView(table.folder.name)
+    def create_views(self, prefix: str = "") -> None:
+        """Offer the flat view and all tables to the session's SQL readers.
+
+        The views follow every write that this application finishes. To see what other applications
+        have written since, call this again. A ``prefix`` keeps the names of two warehouses apart.
+        """
+
+        def refresh(tables: list[Table]) -> None:
+            for table in tables:
+                # The writer may have another session, so the table is opened anew in this one.
+                own = Table(self.warehouse.root / table.folder.name, table.layout)
+                own.read().createOrReplaceTempView(prefix + table.folder.name)
+            if any(table.folder.name in _IN_FLAT_VIEW for table in tables):
+                self.flat().createOrReplaceTempView(prefix + FLAT_VIEW)
+
+        self.calendar().createOrReplaceTempView(f"{prefix}dim_date")
+        self.warehouse.follow((self.warehouse.spark, prefix), refresh)
 
     def _dated_and_placed(self, rows: DataFrame) -> DataFrame:
         place = [column.alias(name) for name, column in located_place().items()]
@@ -211,7 +226,8 @@ class ExtractStar(Star):
         newest = latest(extracted, [business_id], ["extract_date"])
         if dimension is EMPLOYEE:
             newest = newest.withColumns(photo_links(self.photo_base_url))
-        return newest.selectExpr("*", f"{business_id} AS {dimension.key}", "1 AS is_current")
+        flags = ["1 AS is_current", "0 AS is_inferred"]
+        return newest.selectExpr("*", f"{business_id} AS {dimension.key}", *flags)
 
     def calendar(self) -> DataFrame:
         return calendar_days(self.source.spark)

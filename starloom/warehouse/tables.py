@@ -1,14 +1,22 @@
 """A warehouse: all its tables, cursors and logs below one folder."""
 
+from collections.abc import Callable, Hashable
+from threading import RLock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.storage.cursor import Cursor
 from starloom.storage.files import Location
+from starloom.storage.journal import Journal
 from starloom.storage.load_log import LoadLog
 from starloom.storage.table import Table
 from starloom.warehouse import calendar, model
 from starloom.warehouse.dimension import DimensionTable
 
+# The folder that each follower in this application follows, and what it does on a change.
+_followers: dict[Hashable, tuple[str, Callable[[list[Table]], None]]] = {}
+_one_at_a_time = RLock()
+
 
 class Warehouse:
     """Tables come into being with their first write; until then they read as empty."""
@@ -16,15 +24,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = root = Location(spark, path)
-        self.fact = Table(root / "fact_orders", model.FACT)
-        self.images = Table(root / "order_images", model.IMAGES)
-        self.bridge = Table(root / "employee_territories", model.BRIDGE)
-        self.photo_catalog = Table(root / "photo_catalog", model.PHOTO_CATALOG)
+        self.fact = Table(root / "fact_orders", model.FACT, self._changed)
+        self.images = Table(root / "order_images", model.IMAGES, self._changed)
+        self.bridge = Table(root / "employee_territories", model.BRIDGE, self._changed)
+        self.photo_catalog = Table(root / "photo_catalog", model.PHOTO_CATALOG, self._changed)
+        self.staff = Table(root / "staff", model.STAFF, self._changed)
         self.batch_cursor = Cursor(root / "batch_cursor")
+        self.nights_done = Journal(root / "nights_done")
         self.load_log = LoadLog(root / "load_log")
 
     def __getitem__(self, dimension: model.Dimension) -> DimensionTable:
-        return DimensionTable(self.root / dimension.table_name, dimension)
+        return DimensionTable(self.root / dimension.table_name, dimension, self._changed)
 
     def calendar(self) -> DataFrame:
         """The calendar dimension, which is written on first use."""
@@ -37,6 +47,26 @@ class Warehouse:
         """All dimensions but the calendar."""
         return [self[dimension] for dimension in model.DIMENSIONS]
 
+    def star_tables(self) -> list[Table]:
+        """The dimensions, the bridge and the fact."""
+        return [*self.dimensions(), self.bridge, self.fact]
+
     def tables(self) -> list[Table]:
-        """All tables that grow by appending versions."""
-        return [*self.dimensions(), self.bridge, self.fact, self.images, self.photo_catalog]
+        """All tables that the loads write."""
+        return [*self.star_tables(), self.images, self.photo_catalog, self.staff]
+
+    def follow(self, follower: Hashable, update: Callable[[list[Table]], None]) -> None:
+        """Call ``update`` with all tables now, and then with each that this application changes.
+
+        This replaces whatever the follower followed before.
+        """
+        with _one_at_a_time:
+            _followers[follower] = self.root.path, update
+            update(self.tables())
+
+    def _changed(self, table: Table) -> None:
+        for follower, (path, update) in list(_followers.items()):
+            if path == self.root.path:
+                with _one_at_a_time:
+                    if _followers[follower] == (path, update):
+                        update([table])

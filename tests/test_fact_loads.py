@@ -4,15 +4,17 @@ from datetime import timedelta
 
 import pytest
 
+from starloom.plans import merge as merge_module
 from starloom.plans import version_log
 from starloom.plans.dimensions import load_products
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
 from starloom.plans.merge import Merged, NotLoaded, images_of_changes, merge_images
 from starloom.sources.readers import FolderSource
-from starloom.warehouse.dimension import DimensionTable
+from starloom.warehouse.member_keys import with_member_keys
 from starloom.warehouse.model import PRODUCT
 from starloom.warehouse.star import StoredStar
+from starloom.warehouse.tables import Warehouse
 from tests.comparison import rows_of
 from tests.failures import stop_before_commit
 from tests.source_folder import NIGHTS, NOON, change, line, lsn
@@ -100,19 +102,42 @@ def test_a_delete_that_overtakes_its_insert_still_wins(extracted, warehouse, mon
     for number, op in ((1, INSERT), (2, DELETE)):
         extracted.add("cdc_changes", change(number, op, "OrderDetails", **line(2, 10)))
     images = images_of_changes(extracted.source().table("cdc_changes"))
-    find_keys = DimensionTable.keys_or_placeholders
 
-    def find_keys_after_the_delete(table, facts, today):
-        if table.dimension is PRODUCT:
-            monkeypatch.undo()
-            merge_images(warehouse, images.where("is_removed"))
-        return find_keys(table, facts, today)
+    def find_keys_after_the_delete(*arguments):
+        monkeypatch.undo()
+        merge_images(warehouse, images.where("is_removed"))
+        return with_member_keys(*arguments)
 
-    monkeypatch.setattr(DimensionTable, "keys_or_placeholders", find_keys_after_the_delete)
+    monkeypatch.setattr(merge_module, "with_member_keys", find_keys_after_the_delete)
     merge_images(warehouse, images.where("NOT is_removed"))
     assert live(warehouse) == [(1, 10, 1, "a"), (1, 11, 1, "a")]
 
 
+def test_a_change_that_the_extract_reflects_takes_no_row_back(extracted, warehouse):
+    load_initial_fact(extracted.source(), warehouse, lsn(100))
+    for number, product_id in ((50, 10), (100, 10), (101, 11)):
+        extracted.add(
+            "cdc_changes", change(number, AFTER, "OrderDetails", **line(1, product_id, 2))
+        )
+    merge_images(warehouse, images_of_changes(extracted.source().table("cdc_changes")))
+    assert live(warehouse) == [(1, 10, 1, "a"), (1, 11, 2, "a")]
+
+
+def test_views_follow_the_writes_of_any_session(spark, extracted, warehouse):
+    reader = spark.newSession()
+    StoredStar(Warehouse(reader, warehouse.root.path)).create_views()
+    load_initial_fact(extracted.source(), warehouse)
+    assert rows_of(reader.table("order_lines_flat"), "product_id") == [(10,), (11,)]
+    extracted.add(
+        "cdc_changes",
+        change(1, DELETE, "OrderDetails", **line(1, 10)),
+        change(2, AFTER, "OrderDetails", **line(1, 11)),
+    )
+    merge(extracted, warehouse)
+    for view in ("order_lines_flat", "dim_products"):
+        assert rows_of(reader.table(view), "product_id", "product_name") == [(11, "Unknown")]
+
+
 def test_a_line_keeps_its_product_version_until_it_changes(extracted, warehouse):
     for night, name in zip(NIGHTS, ["old", "new"]):
         products = [{"product_id": number, "product_name": name} for number in (10, 11)]

@@ -21,7 +21,7 @@ from starloom.storage.record_log import RECORD_ID
 from starloom.streaming import consumer, event_logs, relay
 from starloom.streaming.live_figures import LiveRevenue, LiveTraffic
 from starloom.streaming.publisher import in_commit_order, start_publisher
-from starloom.streaming.runner import Runner, catch_up, wait_for
+from starloom.streaming.runner import wait_for
 from starloom.warehouse.model import LINE_KEY, SUPPLIER
 from starloom.warehouse.star import StoredStar
 
@@ -88,7 +88,7 @@ def cdc_consume_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     warehouse = loaded_warehouse(source)
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
-    wait_for(consumer.start_order_consumer(records, warehouse, runner))
+    wait_for(consumer.start_consumer(records, warehouse, runner, consumer.merge_orders))
     ids = ["customer_id", "employee_id", "shipper_id"]
     return StoredStar(warehouse).live_rows().select(*LINE_KEY, *ids, *LINE_AND_ORDER_VALUES)
 
@@ -98,7 +98,7 @@ def dual_path_merge(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     warehouse = loaded_warehouse(source, loads=())
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
-    wait_for(consumer.start_order_consumer(records, warehouse, runner))
+    wait_for(consumer.start_consumer(records, warehouse, runner, consumer.merge_orders))
     load_changes(source.table("cdc_changes"), warehouse, runs_per_window=None)
     lsns = [lsn_of(f"{row}_position").alias(f"{row}_lsn") for row in ("line", "header")]
     live = StoredStar(warehouse).live_rows()
@@ -114,18 +114,8 @@ def cdc_relay_stream(spark: SparkSession, folder: str) -> DataFrame:
     return totals_by_country(StoredStar(warehouse))
 
 
-def live_freshness_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the polling publisher and consumer until they are idle; time each change's way."""
-    source = FolderSource(spark, folder)
-    warehouse = loaded_warehouse(source, loads=())
-    topics, runner = FolderTopics(warehouse.root / "topics"), Runner(warehouse.root / "progress")
-    with relay.live_relay(source.stream("cdc_changes"), topics, warehouse, runner) as queries:
-        catch_up(*queries)
-    return relay.freshness(source.table("cdc_changes"), warehouse)
-
-
 def dim_concurrent_writers(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all nights after the first while the consumers run, then audit the dimensions."""
+    """Load all nights after the first while the consumer runs, then audit the dimensions."""
     source = FolderSource(spark, folder)
     warehouse = new_warehouse(source)
     run_nightly(source, warehouse, min(source.nights(*MASTER_TABLES), default=None))
@@ -133,7 +123,7 @@ def dim_concurrent_writers(spark: SparkSession, folder: str) -> DataFrame:
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
     in_parallel(
         spark,
-        lambda: consumer.run_consumer(records, warehouse, runner),
+        lambda: consumer.run_consumer(records, warehouse, runner, pauses=()),
         lambda: run_nightly(source, warehouse),
     )
     return dimension_integrity(warehouse)
@@ -144,7 +134,7 @@ def supplier_delete_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = FolderSource(spark, folder)
     warehouse = new_warehouse(source, [SUPPLIER.table_name])
     records, runner = source.stream("cdc_messages"), until_drained(warehouse.root)
-    wait_for(consumer.start_supplier_consumer(records, warehouse, runner))
+    wait_for(consumer.start_consumer(records, warehouse, runner, consumer.retire_suppliers))
     newest = warehouse[SUPPLIER].newest()
     return newest.select("supplier_id", "company_name", "start_date", "end_date", "is_current")
 

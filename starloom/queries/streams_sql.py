@@ -66,13 +66,6 @@ FROM (SELECT order_id, if(ship_city IS NULL, NULL, ship_country) AS ship_country
 GROUP BY ship_country
 """
 
-# The changes that the freshness run times. The times themselves differ from run to run.
-RELAYED_CHANGES = """
-SELECT lsn, seqval, op, source_table, order_id, product_id FROM cdc_changes
-WHERE op IN (1, 2, 4, 5) AND order_id IS NOT NULL
-  AND (source_table = 'Orders' OR source_table = 'OrderDetails' AND product_id IS NOT NULL)
-"""
-
 SUPPLIERS_AFTER_DELETES = f"""
 SELECT supplier_id, company_name, start_date, coalesce(deleted_on, end_date) AS end_date,
        (deleted_on IS NULL)::INT AS is_current

@@ -60,11 +60,6 @@ def _events(star: StoredStar, since: datetime | None = None) -> DataFrame:
     return event_logs.event_mirror(star.warehouse.root).read(since)
 
 
-def _latency_last_hour(star: StoredStar) -> DataFrame:
-    now = utc_now()
-    return monitoring.latency_last_hour(_events(star, now - timedelta(hours=1)), now)
-
-
 def _latest_lines(star: StoredStar) -> DataFrame:
     lines = star.lines().withColumnRenamed("country", "ship_country")
     return ingest.latest_lines(lines, star, "version")
@@ -77,24 +72,33 @@ _STATUS: dict[str, Callable[[StoredStar], DataFrame]] = {
     "employee_directory": sales_team.directory,
     "organisation": sales_team.organisation,
     "line_count": lambda star: ingest.line_count(star.live_rows()),
-    "recent_ingest": lambda star: ingest.recent_ingest(star.live_rows(), utc_now()),
-    "rows_per_minute": lambda star: ingest.rows_per_minute(star.live_rows(), utc_now()),
     "latest_lines": _latest_lines,
     "events_by_table": lambda star: monitoring.events_by_table(_events(star)),
     "recent_events": lambda star: monitoring.recent_events(_events(star)),
-    "latency_last_hour": _latency_last_hour,
-    "operations_last_day": lambda star: monitoring.operations_last_day(_events(star), utc_now()),
     "latency_percentiles": lambda star: monitoring.latency_percentiles(_events(star)),
     "events_per_minute": lambda star: LiveTraffic(star.warehouse.root).events_per_minute(),
     "latency_per_minute": lambda star: LiveTraffic(star.warehouse.root).latency_per_minute(),
     "errors": lambda star: event_logs.errors(star.warehouse.root),
+    "attempts": lambda star: event_logs.AttemptLog(star.warehouse.root).read(),
     "quarantine": lambda star: event_logs.quarantine(star.warehouse.root).read(),
     "load_log": lambda star: star.warehouse.load_log.read(),
     "placeholders": lambda star: audits.placeholders_in_use(star.warehouse),
     "dimension_integrity": lambda star: audits.dimension_integrity(star.warehouse),
 }
 
-REPORT_NAMES = (*_SALES, *_STATUS)
+# Reports on the time just before a given moment.
+_RECENT: dict[str, Callable[[StoredStar, datetime], DataFrame]] = {
+    "recent_ingest": lambda star, now: ingest.recent_ingest(star.live_rows(), now),
+    "rows_per_minute": lambda star, now: ingest.rows_per_minute(star.live_rows(), now),
+    "latency_last_hour": lambda star, now: monitoring.latency_last_hour(
+        _events(star, now - timedelta(hours=1)), now
+    ),
+    "operations_last_day": lambda star, now: monitoring.operations_last_day(
+        _events(star, now - timedelta(days=1)), now
+    ),
+}
+
+REPORT_NAMES = (*_SALES, *_STATUS, *_RECENT)
 
 # Reports that need the source as well.
 AUDITS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
@@ -106,7 +110,14 @@ AUDITS: dict[str, Callable[[Source, Warehouse], DataFrame]] = {
 }
 
 
-def report(name: str, warehouse: Warehouse, period: Period = DASHBOARD_PERIOD) -> DataFrame:
-    """One of ``REPORT_NAMES``. The period selects the orders of the sales reports."""
+def report(
+    name: str,
+    warehouse: Warehouse,
+    period: Period | None = DASHBOARD_PERIOD,
+    now: datetime | None = None,
+) -> DataFrame:
+    """One of ``REPORT_NAMES``. Sales reports cover the period, and rolling ones end ``now``."""
     star = StoredStar(warehouse)
+    if name in _RECENT:
+        return _RECENT[name](star, now or utc_now())
     return _SALES[name](star, period) if name in _SALES else _STATUS[name](star)

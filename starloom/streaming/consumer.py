@@ -1,97 +1,130 @@
 """Applying change messages to the warehouse as they arrive."""
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.lookups import among, lookup
+from starloom.operators.lookups import lookup
 from starloom.plans.merge import images_of_messages, merge_images
 from starloom.session import in_parallel
 from starloom.sources.changes import LINES, SUPPLIERS
-from starloom.sources.messages import decode
+from starloom.sources.messages import decode, decode_envelope
 from starloom.sources.schemas import MONEY
-from starloom.storage.checkpoints import freeze
+from starloom.storage.checkpoints import Frozen, freeze
 from starloom.storage.record_log import RECORD, RecordLog
-from starloom.streaming.event_logs import quarantine, start_event_log
+from starloom.streaming.event_logs import AttemptLog, quarantine, start_event_log
 from starloom.streaming.runner import Runner, wait_for
+from starloom.warehouse.member_keys import with_member_keys
 from starloom.warehouse.model import PRODUCT, SUPPLIER
 from starloom.warehouse.tables import Warehouse
 
+# The seconds to wait before each new attempt at a failed write: about half an hour in all.
+RETRY_PAUSES = (1, 2, 5, 10, 30, *[60] * 30)
+
+# Writes a batch of decoded messages to a warehouse. It must be safe to run twice.
+Apply = Callable[[Warehouse, Frozen], object]
+
 _LAST_DAY = "date(max(received_at))"
+_IS_SUPPLIER_DELETE = f"reason IS NULL AND source_table = '{SUPPLIERS}' AND op = 'D'"
 
 logger = logging.getLogger(__name__)
 
 
-def run_consumer(records: DataFrame, warehouse: Warehouse, runner: Runner) -> None:
-    """Run the order consumer, the supplier consumer and the event log until they end.
+def merge_orders(warehouse: Warehouse, messages: Frozen) -> None:
+    """Merge order and line messages into the fact, and set unusable records aside."""
+    rows, measures = messages.rows, messages.measures
+    jobs = [lambda: merge_images(warehouse, images_of_messages(rows), measures["today"])]
+    if measures["rejected"]:
+        jobs.append(lambda: quarantine(warehouse.root).add(rows.where("reason IS NOT NULL")))
+    merged, *_ = in_parallel(warehouse.spark, *jobs)
+    logger.info("%d records, %d rejected: %s", messages.count, measures["rejected"], merged)
 
-    The event log is a stream of its own. If it fails the consumers carry on, and it catches up
-    from its own progress on the next start.
+
+def retire_suppliers(warehouse: Warehouse, messages: Frozen) -> None:
+    """Close a supplier's current version on the day that its deletion is received.
+
+    Nightly extracts bring new and changed suppliers, but a merge never notices a missing one.
     """
-    log = start_event_log(records, warehouse.root, runner)
-    try:
-        wait_for(
-            start_order_consumer(records, warehouse, runner),
-            start_supplier_consumer(records, warehouse, runner),
+    if messages.measures["supplier_deletes"]:
+        deletes = messages.rows.where(_IS_SUPPLIER_DELETE)
+        warehouse[SUPPLIER].retire(
+            deletes.selectExpr("supplier_id", "date(received_at) AS deleted_on", "lsn")
         )
-        with suppress(StreamingQueryException):
-            log.awaitTermination()
-    finally:
-        log.stop()
-        if error := log.exception():
-            logger.warning("the event log is behind: %s", error)
 
 
-def start_order_consumer(
-    records: DataFrame,
-    warehouse: Warehouse,
-    runner: Runner,
-    when_visible: Callable[[DataFrame], object] | None = None,
-) -> StreamingQuery:
-    """Merge order and line messages into the fact, and set unusable records aside.
+def apply_messages(warehouse: Warehouse, messages: Frozen) -> None:
+    """Apply order changes, line changes and supplier deletes."""
+    jobs = (partial(apply, warehouse, messages) for apply in (merge_orders, retire_suppliers))
+    in_parallel(warehouse.spark, *jobs)
+
+
+def with_retries(apply: Apply, pauses: Sequence[float] = RETRY_PAUSES) -> Apply:
+    """Try a failed write again after each pause, and note every attempt in the ``AttemptLog``.
 
-    ``when_visible`` gets each batch's decoded messages once readers can see their effect.
+    Success is noted only after the write. The error of the last attempt stops the stream.
     """
 
-    def apply(batch: DataFrame) -> None:
-        messages = freeze(batch, rejected=F.count("reason"), today=F.expr(_LAST_DAY))
-        rows, measures = messages.rows, messages.measures
-        jobs = [lambda: merge_images(warehouse, images_of_messages(rows), measures["today"])]
-        if measures["rejected"]:
-            jobs.append(lambda: quarantine(warehouse.root).add(rows.where("reason IS NOT NULL")))
-        merged, *_ = in_parallel(warehouse.spark, *jobs)
-        logger.info("%d records, %d rejected: %s", messages.count, measures["rejected"], merged)
-        if when_visible:
-            when_visible(rows)
+    def note(warehouse: Warehouse, messages: Frozen, error: Exception | None) -> None:
+        try:
+            AttemptLog(warehouse.root).note(messages.rows.where("reason IS NULL"), error)
+        except Exception:
+            logger.warning("an attempt could not be logged", exc_info=True)
+
+    def apply_until_stored(warehouse: Warehouse, messages: Frozen) -> None:
+        for pause in (*pauses, None):
+            try:
+                apply(warehouse, messages)
+                break
+            except Exception as error:
+                note(warehouse, messages, error)
+                if pause is None:
+                    raise
+                logger.warning("a write failed, and is tried again in %s s: %s", pause, error)
+                time.sleep(pause)
+        note(warehouse, messages, None)
+
+    return apply_until_stored
+
+
+def start_consumer(
+    records: DataFrame, warehouse: Warehouse, runner: Runner, apply: Apply = apply_messages
+) -> StreamingQuery:
+    """Decode each batch of records once, and hand it to ``apply``."""
+
+    def take(batch: DataFrame) -> None:
+        deletes = F.expr(f"count_if({_IS_SUPPLIER_DELETE})")
+        measures = {"rejected": F.count("reason"), "today": F.expr(_LAST_DAY)}
+        apply(warehouse, freeze(batch, supplier_deletes=deletes, **measures))
 
     rejected_payload = F.expr("IF(reason IS NULL, NULL, payload)")
     decoded = decode(records).withColumn("payload", rejected_payload).drop("message")
-    return runner.start("order_consumer", decoded, apply)
+    return runner.start("consumer", decoded, take)
 
 
-def start_supplier_consumer(
-    records: DataFrame, warehouse: Warehouse, runner: Runner
-) -> StreamingQuery:
-    """Close a supplier's current version on the day that its deletion is received.
+def run_consumer(
+    records: DataFrame, warehouse: Warehouse, runner: Runner, pauses: Sequence[float] = RETRY_PAUSES
+) -> None:
+    """Run the consumer, with retries after the ``pauses``, and the event log until they end.
 
-    Nightly extracts bring new and changed suppliers, but a merge never notices a missing one.
+    The event log is a stream of its own. If it fails the consumer carries on, and it catches up
+    from its own progress on the next start.
     """
-    deletions = (
-        decode(records)
-        .where(f"reason IS NULL AND source_table = '{SUPPLIERS}' AND op = 'D'")
-        .selectExpr("supplier_id", "date(received_at) AS deleted_on")
-    )
-
-    def retire(batch: DataFrame) -> None:
-        if not batch.isEmpty():
-            warehouse[SUPPLIER].retire(batch)
-
-    return runner.start("supplier_consumer", deletions, retire)
+    log = start_event_log(records, warehouse.root, runner)
+    try:
+        wait_for(start_consumer(records, warehouse, runner, with_retries(apply_messages, pauses)))
+        with suppress(StreamingQueryException):
+            log.awaitTermination()
+    finally:
+        log.stop()
+        if error := log.exception():
+            logger.warning("the event log is behind: %s", error)
 
 
 def enriched_lines(warehouse: Warehouse) -> RecordLog:
@@ -119,10 +152,11 @@ def start_product_lookup(
         lines = freeze(batch, today=F.expr(_LAST_DAY))
         if not lines.count:
             return
-        keys = products.keys_or_placeholders(lines, lines.measures["today"])
-        members = among(products.read(), keys, [PRODUCT.key])
-        priced = members.withColumnRenamed("unit_price", "list_price")
-        enriched_lines(warehouse).add(lookup(lines.rows, priced, ["product_id"]))
-
-    upserts = decode(records).where(f"reason IS NULL AND source_table = '{LINES}' AND op <> 'D'")
-    return runner.start("product_lookup", upserts.select(*RECORD, "order_id", "product_id"), enrich)
+        keyed = with_member_keys(lines, [products], lines.measures["today"])
+        versions = lines.matching(products.read(), ["product_id"]).drop("product_id", "version")
+        priced = versions.withColumnRenamed("unit_price", "list_price")
+        enriched_lines(warehouse).add(lookup(keyed, priced, [PRODUCT.key]))
+
+    lines = decode_envelope(records).where(f"reason IS NULL AND source_table = '{LINES}'")
+    upserts = lines.where("op <> 'D'").select(*RECORD, "order_id", "product_id")
+    return runner.start("product_lookup", upserts, enrich)

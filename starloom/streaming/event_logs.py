@@ -1,13 +1,14 @@
-"""Durable logs of what travels over the topics: outcomes, a raw mirror and the quarantine."""
+"""Durable logs of what travels over the topics: outcomes, attempts, a mirror and a quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import elapsed_ms
-from starloom.sources.messages import decode, order_events, outcome
+from starloom.sources.messages import decode_envelope, order_events, outcome
 from starloom.storage.files import Location
-from starloom.storage.record_log import RECORD, RecordLog
+from starloom.storage.load_log import MAX_MESSAGE_LENGTH
+from starloom.storage.record_log import RECORD, RECORD_ID, RecordLog
 from starloom.streaming.runner import Runner
 
 _EVENT = {
@@ -22,6 +23,28 @@ _EVENT = {
 }
 
 
+class AttemptLog(RecordLog):
+    """Each attempt at writing a usable message to the warehouse, up to its first success."""
+
+    def __init__(self, root: Location):
+        texts = dict.fromkeys(["source_table", "op", "lsn", "status", "error"], "string")
+        columns = {**RECORD, "attempt": "int", **texts}
+        super().__init__(root / "attempts", columns, "received_at", [*RECORD_ID, "attempt"])
+
+    def note(self, messages: DataFrame, error: Exception | None) -> None:
+        """Log one more attempt at the messages: a success, or else a failure with its cause."""
+        cause = error and f"{type(error).__name__}: {error}"[:MAX_MESSAGE_LENGTH]
+        ending = {"attempt": 1, "status": "error" if error else "success", "error": cause}
+        self.add(messages.withColumns({name: F.lit(value) for name, value in ending.items()}))
+
+    def _entries(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        earlier = stored.groupBy(*RECORD_ID).agg(
+            F.max("attempt").alias("attempts"), F.expr("any(status = 'success') AS is_stored")
+        )
+        open_records = arrived.join(earlier, RECORD_ID, "left").where("is_stored IS NOT TRUE")
+        return open_records.withColumn("attempt", F.expr("coalesce(attempts, 0) + 1"))
+
+
 def quarantine(root: Location) -> RecordLog:
     """The records that the consumer cannot apply, unchanged and with the reason."""
     columns = {**RECORD, "reason": "string", "payload": "string"}
@@ -29,14 +52,15 @@ def quarantine(root: Location) -> RecordLog:
 
 
 def event_log(root: Location) -> RecordLog:
-    """The outcome and latency of every message, by the day it was processed."""
+    """Whether each message was usable, and its latency, by the day it was processed."""
     columns = {**_EVENT, "status": "string", "error": "string"}
     return RecordLog(root / "event_log", columns, clock="received_at")
 
 
 def errors(root: Location) -> DataFrame:
-    """The event log's errors by topic and kind, with the time of the last one."""
-    failures = event_log(root).read().where("status = 'error'").groupBy("topic", "error")
+    """Unusable messages and failed writes by topic and cause, with the time of the last one."""
+    entries = event_log(root).read().unionByName(AttemptLog(root).read(), allowMissingColumns=True)
+    failures = entries.where("status = 'error'").groupBy("topic", "error")
     return failures.agg(F.count("*").alias("errors"), F.max("received_at").alias("last_error_at"))
 
 
@@ -48,7 +72,7 @@ def event_mirror(root: Location) -> RecordLog:
 def start_event_log(records: DataFrame, root: Location, runner: Runner) -> StreamingQuery:
     """Fill ``event_log``. Payloads that are no JSON object are only found in the quarantine."""
     entries = (
-        decode(records)
+        decode_envelope(records)
         .where("is_object")
         .withColumn("latency_ms", elapsed_ms("event_ts", "received_at").cast("double"))
         .withColumn("status", outcome())

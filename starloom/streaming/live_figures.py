@@ -71,8 +71,8 @@ class LiveTraffic:
     """Order events and their latency per minute of event time and operation."""
 
     def __init__(self, root: Location):
-        self._seen = RecordLog(root / "traffic_events", _EVENTS, clock="minute")
-        self._minutes = Table(root / "traffic_per_minute", _TRAFFIC)
+        self.seen = RecordLog(root / "traffic_events", _EVENTS, clock="minute")
+        self.minutes = Table(root / "traffic_per_minute", _TRAFFIC)
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
         """Keep the figures up to date with a stream of records."""
@@ -81,12 +81,12 @@ class LiveTraffic:
 
     def events_per_minute(self) -> DataFrame:
         """The number of events per minute and operation."""
-        return self._minutes.read().where("op IS NOT NULL").select("minute", "op", "events")
+        return self.minutes.read().where("op IS NOT NULL").select("minute", "op", "events")
 
     def latency_per_minute(self) -> DataFrame:
         """The mean and the greatest latency per minute."""
         return (
-            self._minutes.read()
+            self.minutes.read()
             .groupBy("minute")
             .agg(
                 F.expr("sum(events) AS events"),
@@ -96,11 +96,11 @@ class LiveTraffic:
         )
 
     def _add(self, batch: DataFrame) -> None:
-        events = self._seen.measure(batch)
+        events = freeze(batch, since=F.min("minute"), days=F.collect_set(F.to_date("minute")))
         if not events.count:
             return
-        self._seen.add(events.rows)
-        recent = self._seen.read(**events.measures)
+        self.seen.add(events.rows)
+        recent = self.seen.read(**events.measures)
         recounted = (
             events.matching(recent, ["minute"])
             .groupBy("minute", "op")
@@ -110,16 +110,16 @@ class LiveTraffic:
                 F.expr("max(latency_ms) AS max_latency_ms"),
             )
         )
-        self._minutes.append(recounted)
-        self._minutes.tidy()
+        self.minutes.append(recounted)
+        self.minutes.tidy()
 
 
 class LiveRevenue:
     """Revenue per product over a stream of fact versions."""
 
     def __init__(self, root: Location):
-        self._winners = Table(root / "revenue_lines", _WINNERS)
-        self._totals = Table(root / "revenue_per_product", _TOTALS)
+        self.winners = Table(root / "revenue_lines", _WINNERS)
+        self.totals = Table(root / "revenue_per_product", _TOTALS)
 
     def start(self, versions: DataFrame, runner: Runner) -> StreamingQuery:
         """Keep the totals up to date, taking back what newer versions and deletes replace."""
@@ -131,7 +131,7 @@ class LiveRevenue:
     def per_product(self) -> DataFrame:
         """Live lines, units and revenue of each product that has a live line."""
         return (
-            self._totals.read()
+            self.totals.read()
             .where("live_lines > 0")
             .selectExpr(
                 "product_id",
@@ -145,9 +145,9 @@ class LiveRevenue:
         shards = F.expr(f"collect_set({ORDER_SHARD})")
         candidates = freeze(latest(batch, LINE_KEY, PRECEDENCE), shards=shards)
         if candidates.count:
-            self._winners.update(partial(self._replace_winners, candidates))
-            self._winners.tidy()
-            self._totals.tidy()
+            self.winners.update(partial(self._replace_winners, candidates))
+            self.winners.tidy()
+            self.totals.tidy()
 
     def _replace_winners(self, candidates: Frozen, winners: Snapshot) -> None:
         """Commit the totals first, then the winners that they account for.
@@ -164,7 +164,7 @@ class LiveRevenue:
         )
         if not swaps.count:
             return
-        batch_no, totals = winners.notes.get("batches", 0) + 1, self._totals.snapshot()
+        batch_no, totals = winners.notes.get("batches", 0) + 1, self.totals.snapshot()
         if totals.notes.get("batches") != batch_no:
             totals.append(totals.write(_new_totals(totals, swaps)), batches=batch_no)
         winners.append(winners.write(swaps.rows.select("new.*")), batches=batch_no)

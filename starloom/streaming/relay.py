@@ -1,4 +1,4 @@
-"""The whole streaming path, from captured change rows over the topics into the fact."""
+"""The whole streaming path, from captured change rows over the topics into the warehouse."""
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import elapsed_ms, time_literal, utc_now
 from starloom.functions.positions import sequence
-from starloom.sources.changes import COMMIT_ORDER, LINES, ORDERS
+from starloom.sources.changes import COMMIT_ORDER
 from starloom.sources.messages import TARGET_LATENCY_MS
 from starloom.sources.topics import Topics
+from starloom.storage.checkpoints import Frozen
 from starloom.storage.files import Location
 from starloom.storage.record_log import RECORD, RecordLog
-from starloom.streaming.consumer import start_order_consumer
+from starloom.streaming.consumer import apply_messages, start_consumer, with_retries
 from starloom.streaming.publisher import start_publisher
 from starloom.streaming.runner import TOPIC_POLL_SECONDS, Runner, wait_for
 from starloom.warehouse.model import LINE_KEY
@@ -27,7 +28,7 @@ def relay_backlog(
     """Publish the changes that are there, consume them, and return."""
     once = Runner(progress, poll_seconds=None)
     wait_for(start_publisher(change_rows, topics, once))
-    wait_for(start_order_consumer(topics.stream(), warehouse, once))
+    wait_for(start_consumer(topics.stream(), warehouse, once))
 
 
 @contextmanager
@@ -40,26 +41,26 @@ def live_relay(
     """
     started_at, eager = time_literal(utc_now()), Runner(runner.progress, TOPIC_POLL_SECONDS)
 
-    def note_arrival(messages: DataFrame) -> None:
-        applied = messages.where(f"reason IS NULL AND source_table IN ('{ORDERS}', '{LINES}')")
+    def apply_and_time(warehouse: Warehouse, messages: Frozen) -> None:
+        apply_messages(warehouse, messages)
         times = {"started_at": started_at, "visible_at": time_literal(utc_now())}
-        _arrivals(warehouse).add(applied.withColumns(times))
+        arrivals(warehouse).add(messages.rows.where("reason IS NULL").withColumns(times))
 
     with ExitStack() as cleanup:
         publisher = start_publisher(change_rows, topics, runner)
         cleanup.callback(publisher.stop)
-        consumer = start_order_consumer(topics.stream(), warehouse, eager, note_arrival)
+        consumer = start_consumer(topics.stream(), warehouse, eager, with_retries(apply_and_time))
         cleanup.callback(consumer.stop)
         yield publisher, consumer
 
 
 def freshness(change_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """For each change that a live relay has brought into the fact, how long that took.
+    """For each change that a live relay has brought into the warehouse, how long that took.
 
     The clock starts at the commit, or at the relay's start for changes that were waiting.
     """
     first_arrivals = (
-        _arrivals(warehouse)
+        arrivals(warehouse)
         .read()
         .groupBy("lsn", "sequence")
         .agg(*(F.min(name).alias(name) for name in ("started_at", "received_at", "visible_at")))
@@ -82,7 +83,8 @@ def freshness(change_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _arrivals(warehouse: Warehouse) -> RecordLog:
+def arrivals(warehouse: Warehouse) -> RecordLog:
+    """When each message that a live relay has applied became visible."""
     times = dict.fromkeys(["started_at", "visible_at"], "timestamp_ntz")
     columns = {**RECORD, "lsn": "string", "sequence": "string", **times}
     return RecordLog(warehouse.root / "arrivals", columns, clock="received_at")

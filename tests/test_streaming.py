@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.functions.positions import lsn_of
 from starloom.plans.incremental import load_changes
@@ -14,6 +15,7 @@ from starloom.sources.messages import decode
 from starloom.sources.readers import FolderSource
 from starloom.sources.topics import FolderTopics
 from starloom.storage.cursor import LOG_START
+from starloom.storage.record_log import RECORD_ID
 from starloom.streaming import consumer, event_logs, publisher
 from starloom.streaming.live_figures import LiveRevenue, LiveTraffic
 from starloom.streaming.relay import freshness, live_relay
@@ -21,7 +23,7 @@ from starloom.streaming.runner import Runner, catch_up, wait_for
 from starloom.warehouse.model import LINE_KEY, PRODUCT, SUPPLIER
 from starloom.warehouse.star import StoredStar
 from tests.comparison import assert_has_sql_rows, rows_of
-from tests.failures import stop_before_commit
+from tests.failures import STOPPED, stop_before_commit
 from tests.source_folder import change, line, lsn, payload, record
 
 
@@ -35,7 +37,7 @@ def test_the_consumers_resume_after_a_stop_and_a_replay_writes_nothing(odd, ware
     run_nightly(odd, warehouse, loads=[SUPPLIER.table_name])
     load_initial_fact(odd, warehouse)
     with stop_before_commit("fact_orders", commits_allowed=1):
-        consumer.run_consumer(odd.stream("cdc_messages"), warehouse, once)
+        consumer.run_consumer(odd.stream("cdc_messages"), warehouse, once, pauses=[0])
     consumer.run_consumer(odd.stream("cdc_messages"), warehouse, once)
 
     parts = [table.snapshot().parts for table in (warehouse.fact, *warehouse.dimensions())]
@@ -53,10 +55,18 @@ def test_the_consumers_resume_after_a_stop_and_a_replay_writes_nothing(odd, ware
         assert_has_sql_rows(stored, sql, odd.folder)
     assert warehouse.batch_cursor.read() == LOG_START
 
+    attempts = event_logs.AttemptLog(warehouse.root).read().groupBy(*RECORD_ID)
+    endings = attempts.agg(F.expr("sort_array(collect_list(attempt || ' ' || status)) AS tries"))
+    assert set(rows_of(endings, "array_join(tries, ', ')")) == {
+        ("1 success",),
+        ("1 error, 2 error, 3 success",),
+    }
+    assert (f"OSError: {STOPPED}",) in rows_of(event_logs.errors(warehouse.root), "error")
+
 
 def test_batch_job_and_stream_may_write_at_the_same_time(odd, warehouse, once):
     load_initial_fact(odd, warehouse)
-    stream = consumer.start_order_consumer(odd.stream("cdc_messages"), warehouse, once)
+    stream = consumer.start_consumer(odd.stream("cdc_messages"), warehouse, once)
     change_rows = odd.table("cdc_changes")
     in_parallel(odd.spark, lambda: wait_for(stream), lambda: load_changes(change_rows, warehouse))
     lsns = {f"{row}_lsn": lsn_of(f"{row}_position") for row in ("line", "header")}
@@ -70,6 +80,7 @@ def test_a_failing_event_log_does_not_stop_the_consumer_and_catches_up(tables, w
     load_initial_fact(tables.source(), warehouse)
     obstacle = Path(warehouse.root.path, "event_log")
     obstacle.touch()
+    Path(warehouse.root.path, "attempts").touch()
     consumer.run_consumer(tables.source().stream("cdc_messages"), warehouse, once)
     assert rows_of(StoredStar(warehouse).live_rows(), *LINE_KEY) == [(1, 2)]
     obstacle.unlink()
@@ -103,7 +114,7 @@ def test_polling_publishes_only_what_lies_above_the_stream_cursor(tables, root,
 
 
 def test_the_mirror_keeps_each_event_once_with_its_whole_row_image(odd, root, once):
-    with stop_before_commit("event_mirror", commits_allowed=4):
+    with stop_before_commit("event_mirror", commits_allowed=1):
         wait_for(event_logs.start_event_mirror(odd.stream("cdc_messages"), root, once))
     wait_for(event_logs.start_event_mirror(odd.stream("cdc_messages"), root, once))
     events = event_logs.event_mirror(root).read().selectExpr("*", "date(event_ts) AS event_date")
@@ -157,10 +168,3 @@ def test_a_change_made_while_the_relay_runs_reaches_the_fact(tables, warehouse):
             assert rows_of(StoredStar(warehouse).live_rows(), "quantity") == [(number,)]
     timings = freshness(tables.source().table("cdc_changes"), warehouse)
     assert rows_of(timings, "lsn", "published_at < visible_at") == [(lsn(1), True), (lsn(2), True)]
-
-
-def test_the_freshness_run_times_every_applied_change_once(spark, odd_folder):
-    timings = streams.live_freshness_run(spark, odd_folder)
-    assert_has_sql_rows(timings, streams_sql.RELAYED_CHANGES, odd_folder)
-    in_order = "available_at <= published_at AND published_at <= visible_at AND latency_ms > 0"
-    assert set(rows_of(timings, in_order)) == {(True,)}

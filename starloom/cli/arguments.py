@@ -4,6 +4,7 @@ import json
 from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from starloom.cli import commands
@@ -13,7 +14,6 @@ from starloom.plans.nightly import LOADS
 from starloom.reports.catalog import AUDITS, REPORT_NAMES
 from starloom.reports.common import DASHBOARD_PERIOD
 from starloom.sources.schemas import EXTRACT_TABLES, TABLES
-from starloom.storage.cursor import LOG_START
 from starloom.streaming.runner import POLL_SECONDS, TOPIC_POLL_SECONDS
 
 
@@ -38,6 +38,7 @@ def build_parser() -> ArgumentParser:
 
     nightly = add(commands.nightly, _source, _warehouse)
     nightly.add_argument("--loads", nargs="+", choices=LOADS, default=list(LOADS))
+    nightly.add_argument("--catch-up", action="store_true", help="take all due nights in one pass")
 
     retire = add(commands.retire_vanished, _source, _warehouse)
     retire.add_argument("dimensions", nargs="+", choices=commands.VERSIONED_DIMENSIONS)
@@ -50,6 +51,13 @@ def build_parser() -> ArgumentParser:
     incremental.add_argument("--runs-per-window", type=int, default=RUNS_PER_WINDOW)
 
     add(commands.batch, _source, _warehouse, _extract_lsn)
+
+    outside = add(commands.export, partial(_source, required=False), _warehouse)
+    outside.add_argument("--name", default="default", help="tells the progress of targets apart")
+    targets = outside.add_mutually_exclusive_group(required=True)
+    targets.add_argument("--to", help="a folder for one Parquet table each")
+    targets.add_argument("--to-database", type=_json_file, help="a JSON file with JDBC 'options'")
+
     add(commands.publish, _source, _stream)
     for reader in (commands.consume, commands.monitor):
         add(reader, _warehouse, _stream).set_defaults(poll_seconds=TOPIC_POLL_SECONDS)
@@ -65,7 +73,8 @@ def build_parser() -> ArgumentParser:
     link.add_argument("catalogs", nargs="+", help="JSON catalogue files or folders")
     link.add_argument("--arrays", action="store_true", help="each file is one array of entries")
 
-    add(commands.compact, _warehouse)
+    compact = add(commands.compact, _warehouse)
+    compact.add_argument("--keep-log-days", type=int, help="give up older days (default: none)")
 
     report = add(commands.report, _warehouse, _output)
     report.add_argument("name", choices=REPORT_NAMES, metavar="name", help="%(choices)s")
@@ -77,8 +86,8 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _source(parser: ArgumentParser) -> None:
-    kinds = parser.add_mutually_exclusive_group(required=True)
+def _source(parser: ArgumentParser, required: bool = True) -> None:
+    kinds = parser.add_mutually_exclusive_group(required=required)
     kinds.add_argument("--source", help="a folder of Parquet source tables")
     kinds.add_argument("--staged", help="the folder of a staging area")
     kinds.add_argument(
@@ -96,7 +105,7 @@ def _warehouse(parser: ArgumentParser) -> None:
 
 
 def _extract_lsn(parser: ArgumentParser) -> None:
-    parser.add_argument("--extract-lsn", default=LOG_START, help="the extract's last commit")
+    parser.add_argument("--extract-lsn", help="the extract's last commit (default: ask the source)")
 
 
 def _stream(parser: ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """What each command does. The docstrings are the commands' help texts."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +9,11 @@ from starloom.functions.dates import Period, utc_now
 from starloom.lake import photos
 from starloom.plans import dimensions
 from starloom.plans.batch_path import run_batch_path
+from starloom.plans.export import DatabaseTarget, FolderTarget, export_changes, load_and_export
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
-from starloom.plans.nightly import run_nightly
+from starloom.plans.maintenance import compact_warehouse
+from starloom.plans.nightly import run_each_night, run_nightly
 from starloom.plans.staging import StagingArea, count_rows, stage_extracts
 from starloom.reports import catalog
 from starloom.sources.readers import DatabaseSource, FolderSource, Source
@@ -42,7 +45,8 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Bring dimensions and the bridge up to the run date, with the loads that they need."""
-    run_nightly(_source(spark, args), _warehouse(spark, args), args.run_date, args.loads)
+    run = run_nightly if args.catch_up else run_each_night
+    run(_source(spark, args), _warehouse(spark, args), args.run_date, args.loads)
 
 
 def retire_vanished(spark: SparkSession, args: Namespace) -> None:
@@ -69,6 +73,19 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     run_batch_path(_source(spark, args), _warehouse(spark, args), args.extract_lsn)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Append new rows to an outside warehouse. Given a source, run each due load before."""
+    warehouse = _warehouse(spark, args)
+    if args.to_database:
+        target = DatabaseTarget(spark, args.to_database["options"], args.name)
+    else:
+        target = FolderTarget(Location(spark, args.to), args.name)
+    if args.source or args.staged or args.database:
+        load_and_export(_source(spark, args), warehouse, target)
+    else:
+        export_changes(warehouse, target)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish captured changes as messages on the topics."""
     source, topics, runner = _source(spark, args), _topics(spark, args), _runner(spark, args)
@@ -79,7 +96,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Apply messages to the fact and the suppliers, with a quarantine and an event log."""
+    """Apply messages to the fact and the suppliers, with retries, a quarantine and logs."""
     run_consumer(_topics(spark, args).stream(), _warehouse(spark, args), _runner(spark, args))
 
 
@@ -91,7 +108,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 
 def relay(spark: SparkSession, args: Namespace) -> None:
-    """Run the publisher and the order consumer in one application."""
+    """Run the publisher and the consumer in one application."""
     change_rows = FolderSource(spark, args.source).stream("cdc_changes")
     topics, warehouse, runner = _topics(spark, args), _warehouse(spark, args), _runner(spark, args)
     if args.once:
@@ -114,11 +131,10 @@ def link_photos(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table with one row per key, and print the folders no longer in use."""
-    for table in _warehouse(spark, args).tables():
-        table.compact()
-        for path in table.unlisted_parts():
-            print(path)
+    """Rewrite what has changed in each table and log, and print the folders out of use."""
+    first_day = args.keep_log_days and utc_now().date() - timedelta(days=args.keep_log_days)
+    for path in compact_warehouse(_warehouse(spark, args), first_day):
+        print(path)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -7,11 +7,13 @@ from starloom.queries.shared_sql import (
     DATE_KEYS,
     EXTRACTED_LINES,
     IN_CALENDAR,
+    LINE_TOTAL,
     LIVE_VERSIONS,
     ORDER_ROWS,
     PLACE,
     SHIP_PLACE,
     date_key,
+    latest,
     lines_after,
     named,
     rows_after,
@@ -73,6 +75,44 @@ SELECT order_id, product_id, {date_key("order_date")} AS order_date_key, day AS
 FROM (SELECT *, if(order_date {IN_CALENDAR}, order_date, NULL) AS day FROM {named(EXTRACTED_LINES)})
 """
 
+SALES_BY_SHIPPER_AND_DAY = f"""
+WITH days AS (SELECT commit_ts::DATE AS day, max(lsn) AS last_lsn FROM cdc_changes GROUP BY 1),
+readings AS (
+    SELECT 0 AS reading, '' AS to_lsn
+    UNION ALL SELECT row_number() OVER (ORDER BY day), max(last_lsn) OVER (ORDER BY day) FROM days)
+SELECT reading::INT AS reading,
+       if(changed AND ship_via IS NOT NULL AND shipper_id IS NULL, 'Unknown', company_name)
+           AS shipper_name,
+       count(*) AS line_count, count(DISTINCT order_id) AS orders, sum({LINE_TOTAL}) AS revenue
+FROM (FROM readings, LATERAL {lines_after(f"{CHANGE_FEED} AND lsn <= to_lsn")})
+LEFT JOIN {latest("src_shippers", "shipper_id")} ON shipper_id = ship_via
+GROUP BY 1, 2
+"""
+
+# The number of appended rows depends on how often an append was repeated, and is left out.
+EXPORTED_KEYS = f"WITH made AS ({PLACEHOLDERS}) " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, keys + n AS stored_keys, live + n AS live_rows,
+               n AS inferred_rows
+        FROM (SELECT count(*) AS keys, count(*) FILTER ({is_live}) AS live FROM ({rows})),
+             (SELECT count(*) AS n FROM made WHERE starts_with('{table}', 'dim_' || dimension))"""
+    for table, rows, is_live in (
+        ("dim_geography", dimensions_sql.PLACES, "true"),
+        ("dim_suppliers", dimensions_sql.SUPPLIER_HISTORY, "is_current = 1"),
+        ("dim_customer", dimensions_sql.CUSTOMER_HISTORY, "is_current = 1"),
+        ("dim_products", dimensions_sql.PRODUCT_HISTORY, "is_current = 1"),
+        ("dim_employees", dimensions_sql.EMPLOYEE_HISTORY, "is_current = 1"),
+        ("dim_territories", dimensions_sql.TERRITORY_HISTORY, "is_current = 1"),
+        ("dim_shippers", dimensions_sql.SHIPPERS, "true"),
+        ("employee_territories", dimensions_sql.EMPLOYEE_TERRITORY_PAIRS, "is_deleted = 0"),
+        (
+            "fact_orders",
+            f"""SELECT changed
+                FROM {EXTRACTED_LINES} FULL JOIN {_CHANGED_LINES} USING (order_id, product_id)""",
+            "changed IS NOT NULL",
+        ),
+    )
+)
+
 LINES_AS_LOADED = f"""
 SELECT f.order_id, f.product_id, order_date,
        if(p.product_id IS NULL, 'Unknown', p.product_name) AS product_name_then,

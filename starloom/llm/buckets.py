@@ -59,7 +59,9 @@ class Buckets:
         if self._sharing > 1:
             pooled = parcels.withColumn("pool", F.spark_partition_id() % self._sharing)
             parcels = pooled.groupBy("bucket", "pool").applyInArrow(divide, PARCELS)
-        return parcels.groupBy("bucket").applyInArrow(work_on, schema)
+        # Hashing would give some tasks several buckets and others none.
+        dealt = parcels.repartitionById(self.count, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(work_on, schema)
 
     @property
     def _sharing(self) -> int:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from starloom.plans.merge import merge_stored_images
 from starloom.streaming import consumer, event_logs, relay
 from starloom.streaming.live_figures import LiveRevenue, LiveTraffic
 from starloom.warehouse.tables import Warehouse
@@ -12,6 +13,8 @@ def compact_warehouse(warehouse: Warehouse, keep_logs_from: date | None = None)
 
     The logs give up their days before ``keep_logs_from``. No file is removed.
     """
+    # A merge that stopped halfway still needs the folder of its images.
+    merge_stored_images(warehouse)
     root = warehouse.root
     traffic, revenue = LiveTraffic(root), LiveRevenue(root)
     logs = [

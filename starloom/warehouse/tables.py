@@ -1,5 +1,6 @@
 """A warehouse: all its tables, cursors and logs below one folder."""
 
+import logging
 from collections.abc import Callable, Hashable
 from threading import RLock
 
@@ -17,6 +18,8 @@ from starloom.warehouse.dimension import DimensionTable
 _followers: dict[Hashable, tuple[str, Callable[[list[Table]], None]]] = {}
 _one_at_a_time = RLock()
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables come into being with their first write; until then they read as empty."""
@@ -65,8 +68,11 @@ class Warehouse:
             update(self.tables())
 
     def _changed(self, table: Table) -> None:
-        for follower, (path, update) in list(_followers.items()):
-            if path == self.root.path:
-                with _one_at_a_time:
-                    if _followers[follower] == (path, update):
+        with _one_at_a_time:
+            for path, update in _followers.values():
+                try:
+                    if path == self.root.path:
                         update([table])
+                except Exception:
+                    # The write is committed, whatever has become of a reader's session.
+                    logger.warning("a follower of %s is behind", path, exc_info=True)

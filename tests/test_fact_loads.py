@@ -9,6 +9,7 @@ from starloom.plans import version_log
 from starloom.plans.dimensions import load_products
 from starloom.plans.incremental import load_changes
 from starloom.plans.initial_load import load_initial_fact
+from starloom.plans.maintenance import compact_warehouse
 from starloom.plans.merge import Merged, NotLoaded, images_of_changes, merge_images
 from starloom.sources.readers import FolderSource
 from starloom.warehouse.member_keys import with_member_keys
@@ -97,6 +98,15 @@ def test_a_merge_resumes_after_a_stop_at_each_of_its_commits(extracted, warehous
     assert rows_of(warehouse[PRODUCT].read(), *columns) == [(1, 99, "Unknown", 0, None)]
 
 
+def test_housekeeping_finishes_a_stopped_merge_before_it_gives_folders_up(extracted, warehouse):
+    load_initial_fact(extracted.source(), warehouse)
+    extracted.add("cdc_changes", change(1, DELETE, "OrderDetails", **line(1, 10)))
+    with stop_before_commit("fact_orders"):
+        merge(extracted, warehouse)
+    assert compact_warehouse(warehouse, keep_logs_from=NIGHTS[0])
+    assert live(warehouse) == [(1, 11, 1, "a")] and not warehouse.fact.snapshot().newer
+
+
 def test_a_delete_that_overtakes_its_insert_still_wins(extracted, warehouse, monkeypatch):
     load_initial_fact(extracted.source(), warehouse)
     for number, op in ((1, INSERT), (2, DELETE)):

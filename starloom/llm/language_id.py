@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Runs
@@ -65,21 +65,23 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     limit_batches(spark)
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = texts.select("lang", readable_text().alias("text"))
-    counts = dict(texts.groupBy("lang").count().limit(training.max_languages + 1).collect())
+    sizes = texts.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    counts = sizes.limit(training.max_languages + 1).collect()
     if len(counts) > training.max_languages:
         raise ValueError(f"the labels name more than {training.max_languages} languages")
 
     frequencies = _document_frequencies(texts)
-    idf = (np.log((1 + sum(counts.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    total = sum(count for _, count, _ in counts)
+    idf = (np.log((1 + total) / (1 + frequencies)) + 1).astype(np.float32)
     if not counts:
         return LanguageModel([], idf, np.zeros((0, _FEATURES), np.float32))
 
     def cluster(sample: pa.Table) -> pa.Table:
-        ordered = sample.sort_by("draw")["text"].combine_chunks()
+        ordered = sample.sort_by("draw")["text"][: training.sample_size].combine_chunks()
         centres = _spherical_k_means(ordered, idf, training.centroids)
         return pa.table({"lang": sample["lang"][: len(centres)], "centroid": list(centres)})
 
-    sample = _sample(texts, training.sample_size)
+    sample = _sample(texts, {lang: distinct for lang, _, distinct in counts}, training.sample_size)
     fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
     fitted = fitted.toArrow().sort_by("lang")
     centroids = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, _FEATURES)
@@ -176,16 +178,12 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def _sample(texts: DataFrame, size: int) -> DataFrame:
-    """The distinct texts with the smallest hashes, up to ``size`` of each language.
-
-    Only hashes are ranked. The chosen ones, at most ``size`` per language, then fetch their texts.
-    """
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    hashes = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = F.broadcast(hashes.where(F.col("rank") <= size))
-    return drawn.join(chosen, ["lang", "draw"], "left_semi").distinct()
+def _sample(texts: DataFrame, distinct_texts: dict[str, int], size: int) -> DataFrame:
+    """About ``size`` distinct texts of each language, chosen by hash before any shuffle."""
+    shares = [size / count for count in distinct_texts.values()]
+    rates = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(shares))
+    drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    return drawn.where(F.col("draw") <= rates[F.col("lang")]).distinct()
 
 
 def _spherical_k_means(texts: pa.Array, idf: np.ndarray, most: int) -> np.ndarray:

@@ -190,7 +190,7 @@ def _spherical_k_means(texts: pa.Array, idf: np.ndarray, most: int) -> np.ndarra
     """Up to ``most`` unit centroids of texts in random order, starting from an even deal."""
     parts = [_Grams(texts[part]) for part in slices(texts, _SLICE_BYTES)]
     weights = [grams.unit_weights(idf) for grams in parts]
-    clusters = [(number + np.arange(len(grams.letters))) % most for number, grams in enumerate(parts)]
+    clusters = [(n + np.arange(len(grams.letters))) % most for n, grams in enumerate(parts)]
     for _ in range(_CLUSTERING_STEPS):
         sums = np.zeros((most, _FEATURES), np.float32)
         for grams, weight, cluster in zip(parts, weights, clusters):
@@ -207,8 +207,8 @@ def _nearest(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
     @F.arrow_udf(_NEAREST)
     def nearest_centroid(texts: pa.Array) -> pa.Array:
-        model = LanguageModel(**shipped.value)
-        return pa.concat_arrays([_classify(model, texts[part]) for part in slices(texts, _SLICE_BYTES)])
+        model, parts = LanguageModel(**shipped.value), slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_classify(model, texts[part]) for part in parts])
 
     return nearest_centroid(text)
 

@@ -56,10 +56,11 @@ class Mix:
 
     sources: Frozen
     blocks: Frozen
+    shards: int
     seed: int
 
     def draw(self, docs: DataFrame, identity: Column | None = None) -> DataFrame:
-        """One row per document and ``epoch`` taken, by ``shard`` and shuffled within it.
+        """One row per document and ``epoch`` taken. Each ``shard`` is one shuffled partition.
 
         ``identity`` names the column of ``inventory``, for rows that have it in place of a text.
         """
@@ -83,7 +84,7 @@ class Mix:
         )
         return (
             lookup(taken, self.blocks.join_side(self.blocks.rows), ["source", "block"])
-            .repartition("shard")
+            .repartitionById(self.shards, "shard")
             .sortWithinPartitions("shard", F.xxhash64("identity", "epoch", F.lit(self.seed)))
         )
 
@@ -116,7 +117,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     shift = F.xxhash64("source", F.lit(recipe.seed))
     permuted = F.pmod(F.col("slot").cast("decimal(18)") * _STRIDE + shift, F.col("quota"))
     blocks = slots.select("source", permuted.cast("long").alias("block"), "shard")
-    return Mix(sources, freeze(blocks), recipe.seed)
+    return Mix(sources, freeze(blocks), shards, recipe.seed)
 
 
 def split_quotas(sources: DataFrame, total: int, shards: int, seed: int) -> DataFrame:

@@ -14,14 +14,14 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import limit_batches
@@ -42,11 +42,14 @@ _SECOND_BYTE = {
     0xF4: range(0x80, 0x90),
 }
 
+_BYTES = [bytes([byte]) for byte in range(256)]
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_IDS_PER_STEP = 4096
 _REMEMBERED_PIECES = 1 << 18
 _LONGEST_REMEMBERED = 64
 
-# A walk is the tokens that it holds back, and the bytes read of the next token.
-Walks = tuple[tuple[tuple[bytes, ...], bytes], ...]
+# A walk is the ids that it holds back, and the bytes read of the next token.
+Walks = tuple[tuple[tuple[int, ...], bytes], ...]
 _AT_START: Walks = (((), b""),)
 
 
@@ -62,51 +65,50 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the ``token_ids`` of each row's text; a null or empty text has none."""
-    limit_batches(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    codec = _codec_per_worker(docs.sparkSession, ranks, pattern)
 
     @F.arrow_udf("array<int>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces_of = regex.compile(pattern).findall
-        ids_of = _PieceMemo(Transducer(vocabulary.value)).__getitem__
-        for texts in batches:
-            packed = [b"".join(map(ids_of, pieces_of(text))) for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return codec().encode(texts)
 
     return docs.withColumn("token_ids", encode_texts(readable_text()))
 
 
-def decode(rows: DataFrame, ranks: Mapping[bytes, int], step: int = 4096) -> DataFrame:
+def decode(rows: DataFrame, ranks: Mapping[bytes, int], step: int = _IDS_PER_STEP) -> DataFrame:
     """Add the text ``decoded`` from ``token_ids``, streaming ``step`` ids at a time.
 
     A null list gives the empty text. Null or unknown ids and bytes that are no UTF-8 give U+FFFD.
     """
-    limit_batches(rows.sparkSession)
-    tokens = rows.sparkSession.sparkContext.broadcast(dict(zip(ranks.values(), ranks)))
+    codec = _codec_per_worker(rows.sparkSession, ranks, SPLIT_PATTERN)
 
     @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = StreamDecoder(tokens.value)
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return codec().decode(lists, step)
 
-        def text_from(ids: pa.ListScalar) -> str:
-            numbers = ids.values.fill_null(-1).to_numpy() if ids.is_valid else ()
-            steps = range(0, len(numbers), step)
-            parts = [decoder.feed(numbers[start : start + step].tolist()) for start in steps]
-            return "".join(parts) + decoder.finish()
+    return rows.withColumn("decoded", decode_ids("token_ids"))
 
-        for lists in batches:
-            yield pa.array(map(text_from, lists), pa.string(), size=len(lists))
 
-    return rows.withColumn("decoded", decode_ids("token_ids"))
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Like ``encode`` and ``decode`` in one step, adding the struct ``tokens`` (ids, decoded)."""
+    codec = _codec_per_worker(docs.sparkSession, ranks, pattern)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec().encode(texts)
+        decoded = codec().decode(ids, _IDS_PER_STEP)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return docs.withColumn("tokens", there_and_back(readable_text()))
 
 
 class Transducer:
     """Encodes pieces byte by byte. It starts afresh when it has built ``max_moves`` moves."""
 
-    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 1 << 18):
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 1 << 19):
         self._ranks = ranks
+        self._tokens = dict(zip(ranks.values(), ranks))
         self._inner_nodes = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_moves = max_moves
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -121,28 +123,26 @@ class Transducer:
             state, emitted = moves.get(state << 8 | byte) or self._add_move(state, byte)
             ids += emitted
         held, _ = self._states[state][-1]
-        ids += [self._ranks[token] for token in held]
-        return ids
+        return [*ids, *held]
 
     def _forget(self) -> None:
         self._states, self._numbers, self._compatible = [_AT_START], {_AT_START: 0}, {}
         self._moves.clear()
 
     def _add_move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        walks, agreed = self._advance(self._states[state], bytes([byte]))
+        walks, agreed = self._advance(self._states[state], _BYTES[byte])
         is_full = len(self._moves) >= self._max_moves
         if is_full:
             self._forget()
         number = self._numbers.setdefault(walks, len(self._states))
         if number == len(self._states):
             self._states.append(walks)
-        move = number, tuple(self._ranks[token] for token in agreed)
         if not is_full:
-            self._moves[state << 8 | byte] = move
-        return move
+            self._moves[state << 8 | byte] = number, agreed
+        return number, agreed
 
-    def _advance(self, walks: Walks, byte: bytes) -> tuple[Walks, tuple[bytes, ...]]:
-        """The walks after one more byte, and the tokens on which they now agree.
+    def _advance(self, walks: Walks, byte: bytes) -> tuple[Walks, tuple[int, ...]]:
+        """The walks after one more byte, and the ids on which they now agree.
 
         Exactly one walk can end a token, because an encoding is unique. That one comes last.
         """
@@ -151,39 +151,44 @@ class Transducer:
             begun += byte
             if begun in self._inner_nodes:
                 alive.append((held, begun))
-            if begun in self._ranks and self._is_encoding((*held[-1:], begun)):
-                ended = (*held, begun)
+            rank = self._ranks.get(begun)
+            if rank is not None and self._is_encoding((*held[-1:], rank)):
+                ended = (*held, rank)
         agreed = len(ended)
         for held, _ in alive:
             while held[:agreed] != ended[:agreed]:
                 agreed -= 1
         alive.append((ended, b""))
-        return tuple((held[agreed:], begun) for held, begun in alive), ended[:agreed]
+        return tuple([(held[agreed:], begun) for held, begun in alive]), ended[:agreed]
 
-    def _is_encoding(self, tokens: tuple[bytes, ...]) -> bool:
+    def _is_encoding(self, ids: tuple[int, ...]) -> bool:
         """Whether the merges turn the bytes of one or two tokens into just these tokens."""
-        if tokens not in self._compatible:
-            parts = [bytes([byte]) for byte in b"".join(tokens)]
+        if ids not in self._compatible:
+            tokens = [self._tokens[rank] for rank in ids]
+            parts = [_BYTES[byte] for byte in b"".join(tokens)]
             while len(parts) > 1:
                 ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
                 if (best := min(ranks)) == math.inf:
                     break
                 place = ranks.index(best)
                 parts[place : place + 2] = [parts[place] + parts[place + 1]]
-            self._compatible[tokens] = tuple(parts) == tokens
-        return self._compatible[tokens]
+            self._compatible[ids] = parts == tokens
+        return self._compatible[ids]
 
 
 class StreamDecoder:
     """Turns ids into text as they arrive, holding back a character until its last byte is there."""
 
     def __init__(self, tokens: Mapping[int, bytes]):
-        self._bytes_of = _Tokens(tokens).__getitem__
+        self._unknown = max(tokens) + 1
+        self._tokens = pa.array([tokens.get(n, _REPLACEMENT) for n in range(self._unknown + 1)])
         self._held = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        data = self._held + b"".join(map(self._bytes_of, ids))
+        places = np.minimum(np.asarray(ids, np.int64).view(np.uint64), self._unknown)
+        *_, joined = self._tokens.take(places).buffers()
+        data = self._held + joined
         complete = len(data) - _unfinished_bytes(data)
         self._held = data[complete:]
         return data[:complete].decode(errors="replace")
@@ -209,21 +214,48 @@ def _unfinished_bytes(data: bytes) -> int:
     return taken if missing else 0
 
 
-class _Tokens(dict):
-    def __missing__(self, _: int) -> bytes:
-        return "\N{REPLACEMENT CHARACTER}".encode()
-
+class _Codec(dict):
+    """Codes whole batches. As a dictionary, it has the packed ids of recent short pieces."""
 
-class _PieceMemo(dict):
-    """The transducer's output for recent short pieces, as packed 32-bit integers."""
-
-    def __init__(self, transducer: Transducer):
-        self._encode = transducer.encode
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+        self._pieces_of = regex.compile(pattern).findall
+        self._transducer = Transducer(ranks)
+        self._decoder = StreamDecoder(dict(zip(ranks.values(), ranks)))
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._encode(piece.encode())).tobytes()
+        packed = array("i", self._transducer.encode(piece.encode())).tobytes()
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
             self[piece] = packed
         return packed
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        pieces = (self._pieces_of(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self.__getitem__, each)) for each in pieces]
+        offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+    def decode(self, lists: pa.ListArray, step: int) -> pa.Array:
+        def text_from(ids: pa.ListScalar) -> str:
+            numbers = ids.values.fill_null(-1).to_numpy() if ids.is_valid else ()
+            steps = (numbers[start : start + step] for start in range(0, len(numbers), step))
+            return "".join(map(self._decoder.feed, steps)) + self._decoder.finish()
+
+        return pa.array([text_from(ids) for ids in lists], pa.string())
+
+
+def _codec_per_worker(
+    spark: SparkSession, ranks: Mapping[bytes, int], pattern: str
+) -> Callable[[], _Codec]:
+    """A worker keeps a broadcast's value between its tasks, and so the states that it has built."""
+    limit_batches(spark)
+    shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
+
+    def codec() -> _Codec:
+        if "codec" not in shared.value:
+            shared.value["codec"] = _Codec(shared.value["ranks"], pattern)
+        return shared.value["codec"]
+
+    return codec

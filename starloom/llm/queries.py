@@ -4,7 +4,6 @@ The reports hold counts and digests in place of texts, so that runs are cheap to
 """
 
 import hashlib
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -101,20 +100,19 @@ def summarize_examples(examples: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they give."""
 
-    @F.arrow_udf("string")
-    def sha256_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(tokens: pa.Array) -> pa.Array:
+        ids = [each.values.to_numpy().astype("<u4") for each in tokens.field("ids")]
+        texts = tokens.field("decoded").cast(pa.binary()).to_pylist()
+        columns = {
+            "n_tokens": [len(each) for each in ids],
+            "ids_sha256": [hashlib.sha256(each).hexdigest() for each in ids],
+            "decoded_sha256": [hashlib.sha256(each).hexdigest() for each in texts],
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    coded = bpe.round_trip(read_table(spark, folder, "documents"), bpe.read_ranks())
+    return coded.select("doc_id", digests("tokens").alias("digests")).select("doc_id", "digests.*")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

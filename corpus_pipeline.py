@@ -40,13 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and tell whether they decode to it again."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.expr("decoded = coalesce(text, '')"),
+    results = {
+        "token_ids": F.col("tokens.ids"),
+        "n_tokens": F.size("tokens.ids").cast("long"),
+        "round_trips": F.expr("tokens.decoded = coalesce(text, '')"),
     }
-    return decoded.withColumns(checks).drop("text", "decoded")
+    return bpe.round_trip(docs, bpe.read_ranks()).withColumns(results).drop("text", "tokens")
 
 
 STAGES = [

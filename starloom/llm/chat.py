@@ -42,18 +42,13 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
         F.col("turn").isNull(), "turn", text_of("role").alias("role"), text_of().alias("text")
     )
     conversations = turns.groupBy("conv_id").agg(
-        F.transform(F.sort_array(F.collect_list(turn)), _rendered).alias("turns")
+        F.transform(F.sort_array(F.collect_list(turn)), _rendered).alias("turns"),
+        F.count("*").cast("int").alias("all_turns"),
     )
-    # The examples grow with the square of a conversation, so tasks share the long ones.
-    firsts = F.sequence(F.lit(1), F.size("turns"), F.lit(_TURNS_PER_TASK))
-    shares = conversations.select(
-        "*", F.size("turns").alias("all_turns"), F.explode(firsts).alias("first")
-    ).withColumn("turns", F.slice("turns", 1, F.col("first") + _TURNS_PER_TASK - 1))
-
     last = F.element_at("turns", F.col("n_turns"))
     is_whole = F.col("n_turns") == F.col("all_turns")
     examples = (
-        shares.repartition("conv_id", "first")
+        _shares(conversations)
         .withColumn("n_turns", F.explode(F.sequence("first", F.size("turns"))))
         .where(last["is_reply"] | (is_whole & keep_unanswered))
         .select(
@@ -88,6 +83,22 @@ def trained_text() -> Column:
     return unescape(F.col("text").substr(start + 1, end - start))
 
 
+def _shares(conversations: DataFrame) -> DataFrame:
+    """A row for each run of turns from a ``first`` one, with the ``turns`` up to the run's end.
+
+    Examples grow with the square of a conversation, so all runs but its first go to other tasks.
+    """
+    needed = F.slice("turns", 1, F.col("first") + _TURNS_PER_TASK - 1)
+    firsts = F.sequence(F.lit(_TURNS_PER_TASK + 1), "all_turns", F.lit(_TURNS_PER_TASK))
+    later = (
+        conversations.where(F.col("all_turns") > _TURNS_PER_TASK)
+        .withColumn("first", F.explode(firsts))
+        .withColumn("turns", needed)
+        .repartition("conv_id", "first")
+    )
+    return conversations.withColumn("first", F.lit(1)).withColumn("turns", needed).union(later)
+
+
 def _rendered(turn: Column) -> Column:
     role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
     text = escape(turn["text"])

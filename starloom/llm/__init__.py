@@ -2,7 +2,7 @@
 
 Unless an operator says otherwise, it reads the columns ``doc_id`` (an integer) and ``text``, takes
 a null text as empty, hands all other columns through, and replaces those that have the name of one
-of its results. An empty table gives an empty result.
+of its results. Texts are read whole, however long. An empty table gives an empty result.
 """
 
 import sys

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BATCH_BYTES = 8 << 20
 
@@ -31,14 +32,17 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    size: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to batches that hold about ``BATCH_BYTES`` of the never-null ``text``."""
+    """Apply ``work`` to batches that hold about ``size`` bytes of the never-null ``text``."""
     limit_batches(rows.sparkSession)
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES):
+            for part in slices(batch["text"], size):
                 yield work(batch[part])
 
     return rows.mapInArrow(work_through, schema)

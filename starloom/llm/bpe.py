@@ -7,7 +7,9 @@ deterministic transducer is the set of walks still alive, each with the tokens t
 A token is emitted once all walks agree on it, which takes a lookahead that depends on the
 vocabulary and not on the text. States are built only when a text reaches them.
 
-The ids equal those of the tiktoken library for the same ranks, without special tokens.
+The ids equal those of the tiktoken library for the same ranks, without special tokens. Every row,
+repeated or not, gives one row, and texts are coded whole in time linear in their length. Other
+columns stay, null or not, unless named like a result.
 """
 
 import base64

@@ -4,8 +4,8 @@ Every assistant turn becomes an example of its own: all turns before it are the
 its text is under the loss mask. A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``.
 
 Turns are ordered by ``turn`` with null last, then by role and text. A null role or text is empty,
-a repeated row is a repeated turn, and rows without ``conv_id`` form one conversation. Other
-columns are ignored.
+a repeated row is a repeated turn, and rows without ``conv_id`` form one conversation. No text or
+conversation is shortened. Other columns are ignored, and no turns give no examples.
 """
 
 from pyspark.sql import Column, DataFrame

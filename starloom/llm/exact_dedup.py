@@ -6,7 +6,8 @@ pass, rows that fail the filter are known to be unique and are not shuffled. The
 by their SHA-256, which also clears the filter's false alarms.
 
 Texts are compared as they are, and null equals the empty text. Of equal texts the row with the
-largest ``doc_id`` stays; a null id is the smallest. Of repeated rows, exactly one stays.
+largest ``doc_id`` stays; a null id is the smallest. Of repeated rows, exactly one stays. Long
+texts are hashed whole, and no rows give no rows. Other columns stay, unless named like a result.
 """
 
 import math

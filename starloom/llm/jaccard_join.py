@@ -81,7 +81,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     A to Z are lower-cased. A text with fewer words than a shingle is one shingle; one without
     words has none and links with nothing. The component is the smallest id reachable by links.
     Rows with the same id are one document, which has the shingles of them all. A row without an id
-    takes no part, and its results are null.
+    takes no part, and its results are null. A null text is empty, a long one is read whole, and a
+    similarity equal to the threshold links. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     profiles = stored(_profiles(texts.where("doc_id IS NOT NULL"), similarity))

@@ -102,7 +102,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read. A rejected text still has its nearest language; of equally near ones,
     the first by name. A text without a letter is ``und``, has score 0 and is rejected. A model that
-    has learned nothing calls every text ``und``, and rejects only those without a letter.
+    has learned nothing calls every text ``und``, and rejects only those without a letter. A null
+    text is empty, a long one is read whole, and every row, repeated or not, gives one row. Other
+    columns stay, unless named like a result.
     """
     nearest = _nearest(docs.sparkSession, model, readable_text())
     judged = (

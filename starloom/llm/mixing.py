@@ -10,6 +10,9 @@
 Documents are taken whole, so a source misses its target by at most half a document. Rows that are
 equal in id and text are taken equally often, and count as one document for that bound. Null is a
 source like any other. A text without words has size 0, and a source without words gives nothing.
+A null text is empty, a null id is an id like any other, and no documents give no mix. Other columns
+stay, unless named like a result.
+
 All draws are hashes of the seed, so reruns and retried tasks agree. Sources are meant to be
 collections, not hosts: one task holds a row for each of them.
 """

@@ -21,6 +21,8 @@ from starloom.llm.text import readable_text
 from starloom.operators.lookups import lookup, without
 from starloom.storage.checkpoints import freeze
 
+# A table of numbers has a hundred times its size in mentions.
+_SLICE_BYTES = 1 << 20
 _MENTIONS = pa.schema(
     {
         "text_key": pa.binary(),
@@ -56,11 +58,12 @@ def find_personal_data(
     those of different kinds may overlap. Rules prove their spans, which have score 1 and always
     stay. An identifier that a pattern discovers is reported wherever it occurs; if kinds tie, as
     the last by name. ``seeds`` (``value``, ``kind``) teach further kinds. Equal texts get equal
-    spans and are no more evidence than one; a null or empty text has none.
+    spans and are no more evidence than one; a null or empty text has none. Long texts are read
+    whole, and every row gives one row. Other columns stay, null or not, except ``pii_spans``.
     """
     text_key = F.unhex(F.sha2(readable_text(), 256)).alias("text_key")
     texts = docs.select(text_key, readable_text().alias("text"))
-    found = stored(map_texts(texts, _mentions_in, from_arrow_schema(_MENTIONS)))
+    found = stored(map_texts(texts, _mentions_in, from_arrow_schema(_MENTIONS), _SLICE_BYTES))
 
     known = found.select("value", "kind")
     if seeds is not None:

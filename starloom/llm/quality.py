@@ -45,7 +45,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_capitals`` upper-case letters. ``n_lines`` counts the lines with a word, and ``n_dup_lines``
     those equal to an earlier one. ``n_repeat_words`` counts the words within three-word windows
     that occur twice or more. The base rule fails texts that are short or mostly repeated; null and
-    empty texts have all counts 0, and fail it.
+    empty texts have all counts 0, and fail it. Long texts are read whole, and every row, repeated
+    or without an id, gives one row. Other columns stay, unless named like a result.
     """
     text = text_of("doc.text")
     split = docs.select(F.struct("*").alias("doc")).select("doc", _once(words(text), "words"))
@@ -84,7 +85,7 @@ def calibrate(
     gets no row. Null is a stratum like any other.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Null labels are ignored. Copies of a
-    text count once per stratum, and as good if any of their labels says so.
+    text count once per stratum, and as good if any of their labels says so. No labels, no rows.
     """
     texts = stored(_labelled_texts(measured, labels, strata, rules))
     proposing = F.pmod("text_hash", F.lit(3)) == 0

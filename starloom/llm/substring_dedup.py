@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Adds the maximal ``repeats`` (word numbers from 0, end exclusive), ``n_removed`` and the
     ``kept_text``. A word goes with the white space after it; all else stays as it is. Runs are
     judged on the input, and repeats within one document stay. Rows with the same id do not affect
-    each other. A row without an id loses nothing and causes no loss.
+    each other. A row without an id loses nothing and causes no loss. A null text is empty, a long
+    one is read whole, and no rows give no rows. Other columns stay, unless named like a result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

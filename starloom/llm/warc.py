@@ -77,7 +77,8 @@ def write_archive(
     Of equal payloads, the page with the largest id is the response and the others revisit it; a
     null id is the smallest, and the URL breaks ties. Null html is empty. A missing URL is
     ``about:blank``, and URLs are percent-encoded where they hold more than visible ASCII. Repeated
-    rows give equal records with the same id. Other columns are ignored.
+    rows give equal records with the same id. A page larger than a frame has a frame of its own.
+    Other columns are ignored, and no pages give an empty archive.
     """
     root = Location(pages.sparkSession, folder)
     if (root / "index").exists():

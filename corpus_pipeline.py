@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given. Nulls, empty texts and repeated rows are
-treated as each operator describes, and no documents give no documents.
+but the last return the columns that they were given, whatever their names. A null text is empty,
+long texts are read whole, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +17,41 @@ from starloom.llm.scratch import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those far from every language that the labels teach."""
+    """Drop texts without a letter, and those far from every language that the labels teach.
+
+    Rows without an id or a language are judged, but teach nothing. Repeated rows fare alike.
+    """
     return drop_unidentified(docs, fit_languages(docs.where(~is_held_out())))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep one row: that with the largest id."""
+    """Of equal texts and repeated rows, keep that with the largest id. Null is the smallest."""
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep that with the smallest id."""
+    """Of documents linked by 80% of their five-word shingles, keep that with the smallest id.
+
+    A repeated row stays once. Rows without an id or without words link with nothing, and stay.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources anew. A document has a row for each time it is taken, three at most."""
+    """Weigh the sources anew. A document has a row for each time it is taken, three at most.
+
+    Null is a source of its own. Repeated rows are taken equally often.
+    """
     sizes = mixing.inventory(docs)
     mix = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
     return mix.shuffled(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and tell whether they decode to it again."""
+    """Replace each row's text by ``token_ids``, and tell whether they decode to it again.
+
+    Columns named ``tokens`` or like a result give way.
+    """
     results = {
         "token_ids": F.col("tokens.ids"),
         "n_tokens": F.size("tokens.ids").cast("long"),

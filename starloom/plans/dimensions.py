@@ -142,7 +142,8 @@ def link_managers(source: Source, warehouse: Warehouse, run_date: date | None =
             return 0
         managers = employees.keys().toDF("reports_to", "new_manager_key")
         extract = source.table("src_employees").where(night.holds("extract_date"))
-        warehouse.staff.replace(extract)
+        if snapshot.notes.get("linked_through") != loaded or _staff_differs(warehouse, extract):
+            warehouse.staff.replace(extract)
         links = lookup(extract, managers, ["reports_to"]).selectExpr(
             "employee_id", "1 AS is_current", "new_manager_key"
         )
@@ -239,5 +240,10 @@ def _pending(nights: Sequence[date], done: str | None, run_date: date | None) ->
     return Period(due[0], due[-1]) if due else None
 
 
+def _staff_differs(warehouse: Warehouse, extract: DataFrame) -> bool:
+    both = warehouse.staff.read().union(extract.select("employee_id"))
+    return not both.groupBy("employee_id").count().where("count = 1").isEmpty()
+
+
 def _with_place_key(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return lookup(rows, warehouse[GEOGRAPHY].keys(), PLACE).fillna(NO_MEMBER, GEOGRAPHY.key)

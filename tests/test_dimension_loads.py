@@ -47,7 +47,9 @@ def test_night_by_night_with_a_stop_gives_the_same_tables_as_one_run(warehouse,
         warehouse.load_log.read().where("status = 'success'"), "run_date", "table_name"
     )
     assert set(logged) == {(night, name) for night in NIGHTS for name in LOADS}
+    parts = [table.snapshot().parts for table in warehouse.tables()]
     assert run_nightly(source, warehouse) == dict.fromkeys(LOADS, 0)
+    assert [table.snapshot().parts for table in warehouse.tables()] == parts
     for table, at_once in zip(warehouse.tables(), new_warehouse(source, LOADS).tables()):
         assert rows_of(table.read().drop("version")) == rows_of(at_once.read().drop("version"))
 

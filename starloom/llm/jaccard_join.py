@@ -7,15 +7,18 @@ postings to scan, but only candidates that share ``k`` of its shingles are verif
 Feng, 2012).
 
 1. Shingles are counted over all documents. Those that only one has are kept as a number.
-2. Documents with equal sets collapse into one.
+2. Twins collapse into one: sets of one size that differ at most in shingles that no other has,
+   such as copies, or a template filled with serial numbers. Any third set overlaps them alike.
 3. Each prefix shingle names a neighbourhood, after the first document that has it. A pair is
    judged only in the neighbourhood of its rarest common shingle. Large ones are cut into tiles.
 4. A tile returns link counts and a spanning forest, never pairs. The forests give the components.
 
-Shingles are compared by 64-bit fingerprints. Every link is counted, so the tiles of a group of near
-copies grow with the square of its distinct sets, while each stays small.
+Shingles are compared by 64-bit fingerprints. To count every link, the tiles of a group of near
+copies must grow with the square of its sets, twins aside. Components alone need only the tiles
+between sets that are not connected yet, and these grow in step with the group.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Runs, distinct, ranges, records, scramble, sort_by
@@ -42,7 +45,7 @@ _COUNTED = np.dtype(
     [*_POSTING.descr, ("frequency", "<i8"), ("first_doc", "<i8"), ("shingles", "<i4")]
 )
 _PROFILES = (
-    "doc_id long, n_shingles long, digest binary, "
+    "doc_id long, n_shingles long, digest binary, twins_link boolean, "
     "shared array<long>, homes array<long>, matches int"
 )
 
@@ -74,6 +77,14 @@ class Similarity:
         """The fewest shingles that sets of these sizes share with any set they link to."""
         return -(-sizes * self.percent // 100)
 
+    def links(self, common: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes link if they have so many shingles in ``common``."""
+        return 100 * common >= self.percent * (sizes + others - common)
+
+
+# From the sets and their seats to each linked ``node``, with its ``root`` and the ``links`` seen.
+_Search = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+
 
 def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -84,29 +95,18 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     takes no part, and its results are null. A null text is empty, a long one is read whole, and a
     similarity equal to the threshold links. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    profiles = stored(_profiles(texts.where("doc_id IS NOT NULL"), similarity))
-    linkable = profiles.where("digest IS NOT NULL")
-    by_set = _link_sets(linkable, similarity)
-    linked = lookup(linkable.select("doc_id", "digest"), by_set, ["digest"])
-    nothing = F.when(F.col("doc_id").isNotNull(), F.lit(0).cast("long"))
-    return (
-        docs.select("doc_id")
-        .join(profiles.select("doc_id", "n_shingles"), "doc_id", "left")
-        .join(linked, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("n_shingles", nothing).alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", nothing).alias("n_links"),
-        )
-    )
+    return _link(docs, similarity, _search_all_tiles)
+
+
+def group_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly ``link_documents`` without ``n_links``, at far less cost for very large groups."""
+    return _link(docs, similarity, _search_until_connected).drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component, and of its repeated rows one. Rows without id stay."""
     exceptions = freeze(
-        link_documents(docs, similarity)
+        group_documents(docs, similarity)
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("max(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
@@ -133,6 +133,26 @@ def required_matches(frequencies: np.ndarray, size: int, prefix: int) -> int:
     return int(matches[np.argmin(postings + postings / matches * size)])
 
 
+def _link(docs: DataFrame, similarity: Similarity, search: _Search) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    profiles = stored(_profiles(texts.where("doc_id IS NOT NULL"), similarity))
+    linkable = profiles.where("digest IS NOT NULL")
+    by_set = _link_sets(linkable, similarity, search)
+    linked = lookup(linkable.select("doc_id", "digest"), by_set, ["digest"])
+    nothing = F.when(F.col("doc_id").isNotNull(), F.lit(0).cast("long"))
+    return (
+        docs.select("doc_id")
+        .join(profiles.select("doc_id", "n_shingles"), "doc_id", "left")
+        .join(linked, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.coalesce("n_shingles", nothing).alias("n_shingles"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", nothing).alias("n_links"),
+        )
+    )
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's set size and, if it can link at all, what the join needs to know of it."""
     spark = texts.sparkSession
@@ -239,13 +259,13 @@ def _profile(similarity: Similarity, counted: np.ndarray) -> pa.RecordBatch:
         shared[doc] = own["shingle"].astype(np.int64)
         homes[doc] = own["first_doc"][: prefixes[doc]].copy()
         matches[doc] = required_matches(own["frequency"], sizes[doc], prefixes[doc])
-        uniqueness = ids[doc].tobytes() if n_shared[doc] < sizes[doc] else b""
-        digests[doc] = xxhash.xxh3_128_digest(shared[doc].tobytes() + uniqueness)
+        digests[doc] = xxhash.xxh3_128_digest(shared[doc].tobytes() + sizes[doc].tobytes())
     return pa.record_batch(
         {
             "doc_id": ids,
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
+            "twins_link": similarity.links(n_shared, sizes, sizes),
             "shared": pa.array(shared, pa.list_(pa.int64())),
             "homes": pa.array(homes, pa.list_(pa.int64())),
             "matches": pa.array(matches, pa.int32()),
@@ -253,49 +273,96 @@ def _profile(similarity: Similarity, counted: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _link_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each distinct set, which its ``digest`` names."""
+def _link_sets(profiles: DataFrame, similarity: Similarity, search: _Search) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each class of twins, which its ``digest`` names.
+
+    Twins that link neither with each other nor with a third set share no component, and get null.
+    """
     first, copies = F.min("doc_id").alias("node"), F.count("*").alias("copies")
-    classes = stored(profiles.groupBy("digest").agg(first, copies))
-    sets = profiles.drop("digest").join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
-    forests = stored(
-        _tiles(sets, similarity.tile_shingles)
-        .groupBy("home", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(similarity, tile), "node long, root long, links long")
+    classes = stored(profiles.groupBy("digest", "twins_link").agg(first, copies))
+    sets = profiles.drop("digest", "twins_link").join(
+        classes.selectExpr("node AS doc_id", "copies"), "doc_id"
     )
-    return (
-        classes.join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(forests.select("node", "root")), "node", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(root, node) AS component_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
+    members = sets.selectExpr("doc_id", "n_shingles", "explode(array_distinct(homes)) AS home")
+    linked = search(sets, _seats(members, F.lit(False), similarity), similarity)
+    return classes.join(linked, "node", "left").selectExpr(
+        "digest",
+        "coalesce(root, if(twins_link, node, NULL)) AS component_id",
+        "if(twins_link, copies - 1, 0) + coalesce(links, 0) AS n_links",
     )
 
 
-def _tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each set, once for every tile that it is part of.
+def _search_all_tiles(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    return _merged(_forests(sets, seats, similarity))
+
 
-    A neighbourhood's members are hashed into as many ``side``s as its shingles need. A tile joins
-    the sides ``low`` and ``high``, so any two members meet in exactly one.
+def _search_until_connected(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let all sets meet their neighbourhood's first side, and then only those that still must.
+
+    The first side is a random share, so it connects nearly all of a large group. Links within the
+    largest component found could change nothing. All other pairs are judged.
     """
-    members = sets.selectExpr("doc_id", "n_shingles", "explode(array_distinct(homes)) AS home")
-    sides = F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_COST) / tile_shingles).alias("sides")
-    neighbourhoods = members.groupBy("home").agg(sides, F.count("*").alias("members"))
-    seats = (
-        lookup(members, neighbourhoods, ["home"])
-        .where("members > 1")
-        .select("doc_id", "home", "sides", F.pmod(F.xxhash64("doc_id"), "sides").alias("side"))
+    seats = stored(seats)
+    with_first_side = seats.withColumn("faces", F.expr("if(side = 0, faces, 1)"))
+    found = stored(_search_all_tiles(sets, with_first_side, similarity))
+    rest = (
+        seats.where("side > 0")
+        .join(found.selectExpr("node AS doc_id", "root"), "doc_id", "left")
+        .select("doc_id", "n_shingles", "home", F.coalesce("root", "doc_id").alias("root"))
+    )
+    components = rest.groupBy("home", "root").count()
+    largest = components.groupBy("home").agg(F.expr("max(struct(count, root)).root AS largest"))
+    reseated = _seats(lookup(rest, largest, ["home"]), F.expr("root = largest"), similarity)
+    if (reseated := stored(reseated)).isEmpty():
+        return found
+    return _merged(found.union(_forests(sets, reseated, similarity)))
+
+
+def _seats(members: DataFrame, connected: Column, similarity: Similarity) -> DataFrame:
+    """Each member's ``side`` in its neighbourhood, and how many sides from the first it ``faces``.
+
+    Members are hashed into as many sides as their shingles need. Those that are ``connected``
+    already get the last sides, which do not face one another.
+    """
+
+    def sides_for(chosen: Column) -> Column:
+        cost = F.when(chosen, F.col("n_shingles") + _DOCUMENT_COST).otherwise(0)
+        return F.ceil(F.sum(cost) / similarity.tile_shingles)
+
+    neighbourhoods = members.groupBy("home").agg(
+        sides_for(~connected).alias("open"),
+        sides_for(connected).alias("closed"),
+        F.count("*").alias("members"),
     )
+    open_seat = F.expr("struct(pmod(xxhash64(doc_id), open) AS side, open + closed AS faces)")
+    closed_seat = F.expr("struct(open + pmod(xxhash64(doc_id), closed) AS side, open AS faces)")
     return (
-        sets.join(seats, "doc_id")
-        .withColumn("facing", F.explode(F.expr("sequence(0, sides - 1)")))
+        lookup(members, neighbourhoods, ["home"])
+        .where("members > 1 AND open > 0")
+        .withColumn("seat", F.when(connected, closed_seat).otherwise(open_seat))
+        .select("doc_id", "n_shingles", "home", "seat.*")
+    )
+
+
+def _forests(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """What each tile finds. It joins the sides ``low`` and ``high``, so members meet only once."""
+    return stored(
+        sets.join(seats.drop("n_shingles"), "doc_id")
+        .withColumn("facing", F.explode(F.expr("sequence(0, faces - 1)")))
         .withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
-        .drop("sides", "facing")
+        .drop("faces", "facing")
+        .groupBy("home", "low", "high")
+        .applyInArrow(lambda tile: _join_tile(similarity, tile), "node long, root long, links long")
     )
 
 
+def _merged(forests: DataFrame) -> DataFrame:
+    """One row for each node of the forests, with its component's ``root`` and all its ``links``."""
+    links = forests.groupBy("node").agg(F.sum("links").alias("links"))
+    rooted = links.join(connected_components(forests.select("node", "root")), "node", "left")
+    return rooted.selectExpr("node", "coalesce(root, node) AS root", "links")
+
+
 def _join_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Probe an index of the high side's prefixes with the low side's, and verify the candidates."""
     tile = tile.sort_by([("side", "ascending"), ("doc_id", "ascending")])
@@ -326,7 +393,7 @@ def _join_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
         others = doc + 1 + np.flatnonzero((enough & (rarest < shortest[doc]))[doc + 1 :])
         others = others[homes[home_starts[doc] + rarest[others]] == home]
         common = np.bitwise_count(bitsets[others] & bitsets[doc]).sum(axis=1, dtype=np.int64)
-        others = others[100 * common >= similarity.percent * (sizes[doc] + sizes[others] - common)]
+        others = others[similarity.links(common, sizes[doc], sizes[others])]
         if len(others):
             links[doc] += copies[others].sum()
             links[others] += copies[doc]

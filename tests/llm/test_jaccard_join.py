@@ -3,12 +3,19 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from starloom.llm import jaccard_join, queries, queries_sql
-from starloom.llm.jaccard_join import Similarity, drop_near_copies, link_documents, required_matches
+from starloom.llm.jaccard_join import (
+    Similarity,
+    drop_near_copies,
+    group_documents,
+    link_documents,
+    required_matches,
+)
 from tests.llm.corpus import (
     assert_matches_sql,
     bag,
@@ -78,6 +85,46 @@ def test_links_and_components_match_brute_force(spark, monkeypatch, similarity,
     assert bag(linked, *linked.columns) == by_brute_force(rows, similarity)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Tells how many rows all tiles have been given so far."""
+    forests = Mock(wraps=jaccard_join._forests)
+    monkeypatch.setattr(jaccard_join, "_forests", forests)
+    return lambda: sum(seat.faces for call in forests.mock_calls for seat in call.args[1].collect())
+
+
+def components_of(links):
+    return Counter(row[:3] for row in links.elements())
+
+
+def test_twins_are_compared_once_whether_or_not_they_link(spark, tile_rows):
+    random = Random(7)
+    close, apart, bridged = (prose(random, 100) for _ in range(3))
+    texts = [bridged]
+    for template, fields in ((close, 2), (apart, 14), (bridged, 14)):
+        for _ in range(50):
+            texts.append([*template, *(f"{len(texts)}-{field}" for field in range(fields))])
+    rows, similarity = list(enumerate(map(" ".join, texts))), Similarity(4, 85)
+    linked = link_documents(documents(spark, rows), similarity)
+    assert bag(linked, *linked.columns) == by_brute_force(rows, similarity)
+    assert bag(linked, "n_links") == {(49,): 50, (0,): 50, (1,): 50, (50,): 1}
+    assert tile_rows() == 2
+
+
+def test_components_alone_match_brute_force(spark):
+    rows, similarity = planted_rows() + odd_rows(), Similarity(5, 85, tile_shingles=1500)
+    grouped = group_documents(with_clashing_columns(documents(spark, rows)), similarity)
+    assert bag(grouped, *grouped.columns) == components_of(by_brute_force(rows, similarity))
+
+
+def test_grouping_a_crowd_takes_work_in_step_with_its_size(spark, tile_rows):
+    words = prose(Random(8), 200)
+    crowd = [words[start : 200 - cut] for start in range(20) for cut in range(20)]
+    rows, similarity = list(enumerate(map(" ".join, crowd))), Similarity(tile_shingles=9000)
+    assert bag(group_documents(documents(spark, rows), similarity), "component_id") == {(0,): 400}
+    assert tile_rows() < 4 * len(crowd)
+
+
 def test_a_prefix_grows_only_while_its_next_shingle_is_cheap():
     assert required_matches(np.array([2, 2, 900_000, 900_000]), size=100, prefix=2) == 1
     assert required_matches(np.array([50, 50, 50, 50, 900_000]), size=100, prefix=2) == 3

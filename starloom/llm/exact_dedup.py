@@ -1,9 +1,12 @@
 """Exact copies, found in two passes around a Bloom filter, with SQL functions only.
 
 The first pass counts how often each cell of a Bloom filter is set, and keeps the cells set twice.
-A text that occurs twice has set all its cells twice, so the filter never misses one. In the second
-pass, rows that fail the filter are known to be unique and are not shuffled. The others are grouped
-by their SHA-256, which also clears the filter's false alarms.
+A text that occurs twice has set all its cells twice, so the filter never misses one. The counts
+stay distributed and grow with the corpus. Only the cells set twice are folded into a filter of
+bounded size, which therefore fills with the repeated texts and hardly with the unique ones.
+
+In the second pass, rows that fail the filter are known to be unique and are not shuffled. The
+others are grouped by their SHA-256, which also clears the filter's false alarms.
 
 Texts are compared as they are, and null equals the empty text. Of equal texts the row with the
 largest ``doc_id`` stays; a null id is the smallest. Of repeated rows, exactly one stays. Long
@@ -23,7 +26,8 @@ from starloom.storage.checkpoints import freeze
 
 MAX_FILTER_BYTES = 256 << 20
 
-# These give about one false alarm in 200 unique texts.
+# Cells that no text sets cost nothing to count. With so many, 900 unique texts set one twice.
+_COUNTED_CELLS_PER_ROW = 4096
 _CELLS_PER_ROW = 16
 _CELLS_PER_TEXT = 3
 # The size of Spark's bitmaps. All cells of a text lie in one of them.
@@ -41,14 +45,16 @@ def mark_copies(
     """Add ``text_sha256``, ``group_size``, the ``keep_id`` of the row that stays, and ``kept``.
 
     Rows whose ``digest`` is known already need no text. The filter is broadcast, and never grows
-    beyond ``max_filter_bytes``; with under two bytes per row, more unique rows are shuffled too.
+    beyond ``max_filter_bytes``. At two bytes per repeated text, one unique row in 200 is shuffled
+    too; with fewer bytes, more are.
     """
     digest = text_digest() if digest is None else digest
     rows = docs.select(F.struct("*").alias("doc"), digest.alias("digest"))
-    cells = min(docs.count() * _CELLS_PER_ROW, max_filter_bytes * 8)
-    blocks = max(1, math.ceil(cells / _BLOCK_CELLS))
+    count = max(1, docs.count())
+    blocks = max(1, math.ceil(min(count * _CELLS_PER_ROW, max_filter_bytes * 8) / _BLOCK_CELLS))
+    folds = math.ceil(count * _COUNTED_CELLS_PER_ROW / (blocks * _BLOCK_CELLS))
 
-    set_twice = freeze(_cells_set_twice(rows, blocks)).rows
+    set_twice = freeze(_cells_set_twice(rows, blocks, folds)).rows
     probed = rows.join(F.broadcast(set_twice), _block(blocks) == F.col("block"), "left")
     suspect = F.coalesce(reduce(operator.and_, map(_is_set, _cells())), F.lit(False))
     unique = probed.where(~suspect).select(_marked(F.col("doc.doc_id"), F.lit(1), F.lit(True)))
@@ -71,14 +77,15 @@ def _cells() -> list[Column]:
     return [F.pmod(hashed, F.lit(_BLOCK_CELLS)) for hashed in hashes]
 
 
-def _cells_set_twice(rows: DataFrame, blocks: int) -> DataFrame:
+def _cells_set_twice(rows: DataFrame, blocks: int, folds: int) -> DataFrame:
+    """The ``bitmap`` of each ``block``, counted in a filter that is ``folds`` times as large."""
     cells = F.explode(F.array_distinct(F.array(*_cells())))
     return (
-        rows.select(_block(blocks).alias("block"), cells.alias("cell"))
+        rows.select(_block(blocks * folds).alias("block"), cells.alias("cell"))
         .groupBy("block", "cell")
         .agg(F.count("*").alias("times"))
         .where("times > 1")
-        .groupBy("block")
+        .groupBy((F.col("block") % blocks).alias("block"))
         .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
     )
 

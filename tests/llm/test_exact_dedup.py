@@ -39,15 +39,22 @@ def test_dropping_leaves_the_columns_as_they_are(spark):
 
 
 @pytest.mark.parametrize(
-    "filter_bytes, suspects", [(1 << 20, range(2000, 2300)), (1, range(9000, 20001))]
+    "filter_bytes, texts, repeated, suspects",
+    [
+        (1 << 20, 19_000, 1000, range(2000, 2010)),
+        (1, 199_000, 1000, range(2000, 2300)),
+        (1, 60_000, 40_000, range(90_000, 100_001)),
+    ],
+    ids=["roomy", "far_more_rows_than_cells", "full"],
 )
 def test_only_suspects_are_grouped_and_a_full_filter_stays_exact(
-    spark, monkeypatch, filter_bytes, suspects
+    spark, monkeypatch, filter_bytes, texts, repeated, suspects
 ):
     grouped = Mock(wraps=exact_dedup._grouped)
     monkeypatch.setattr(exact_dedup, "_grouped", grouped)
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id % 19000) AS text")
-    assert rows_of(drop_copies(docs, filter_bytes), "count(*)", "min(doc_id)") == [(19_000, 1000)]
+    docs = spark.range(texts + repeated).selectExpr("id AS doc_id", f"string(id % {texts}) AS text")
+    kept = drop_copies(docs, filter_bytes)
+    assert rows_of(kept, "count(*)", "min(doc_id)") == [(texts, repeated)]
     assert grouped.call_args.args[0].count() in suspects
 
 

@@ -87,22 +87,33 @@ def find_personal_data(
 
 
 def redacted_text() -> Column:
-    """``text`` with ``[kind]`` for each of its ``pii_spans``. Overlapping spans become one."""
-    text = readable_text()
+    """``text`` with ``[kind]`` for each of its ``pii_spans``. Overlapping spans become one.
 
-    def between(start: Column, end: Column) -> Column:
-        return text.substr((start + 1).cast("int"), (end - start).cast("int"))
+    With the ends sorted on their own, a span overlaps no earlier one exactly if it starts at or
+    after the end before its place. So each character is copied once, however many spans there are.
+    """
+
+    def redact(given: Column) -> Column:
+        characters, ends = given["characters"], given["ends"]
 
-    def cover(done: Column, span: Column) -> Column:
-        mark = F.concat(between(done["until"], span["start"]), F.lit("["), span["kind"], F.lit("]"))
-        added = F.when(span["start"] >= done["until"], mark).otherwise("")
-        until = F.greatest(done["until"], span["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), until.alias("until"))
+        def between(start: Column, end: Column) -> Column:
+            places = F.sequence(start.cast("int"), end.cast("int") - 1)
+            taken = F.transform(places, lambda place: F.get(characters, place))
+            return F.when(start < end, F.array_join(taken, "")).otherwise("")
 
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], between(done["until"], F.length(text)))
+        def up_to(span: Column, place: Column) -> Column:
+            covered, mark = F.get(ends, place), F.format_string("[%s]", span["kind"])
+            return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), mark))
 
-    return F.aggregate("pii_spans", F.expr("struct('' AS text, 0L AS until)"), cover, with_rest)
+        rest = between(F.element_at(ends, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform("pii_spans", up_to), ""), rest)
+
+    # As a lambda's argument, these are computed once per row and not once per span.
+    once = F.struct(
+        F.split(readable_text(), "").alias("characters"),
+        F.expr("array_prepend(sort_array(pii_spans.end), 0L)").alias("ends"),
+    )
+    return F.transform(F.array(once), redact)[0]
 
 
 def _mentions_in(batch: pa.RecordBatch) -> pa.RecordBatch:

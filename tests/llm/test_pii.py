@@ -121,3 +121,36 @@ def test_the_query_keeps_all_proven_spans_and_leaves_clean_texts_alone(spark, sa
             s[2] for s in spans
         )
         assert re.search("[0-9]{3}|@|[0-9a-f]{32}", row.text) or row.spans == ",".join(listed)
+
+
+def redactions(spark, rows):
+    schema = "text string, pii_spans array<struct<start: long, end: long, kind: string>>"
+    results = spark.createDataFrame(rows, schema).select(redacted_text())
+    return [text for (text,) in results.collect()]
+
+
+def test_redaction_of_nested_overlapping_and_touching_spans(spark):
+    random = Random(1)
+
+    def row():
+        text = "".join(random.choices("ab \n%é🙂\ufeff", k=20))
+        bounds = (sorted(random.sample(range(21), 2)) for _ in range(random.randrange(5)))
+        spans = [(start, end, f"kind{number}") for number, (start, end) in enumerate(bounds)]
+        return text, sorted(spans, key=lambda span: span[0])
+
+    def expected(text, spans):
+        done, until = "", 0
+        for start, end, kind in spans:
+            done += f"{text[until:start]}[{kind}]" if start >= until else ""
+            until = max(until, end)
+        return done + text[until:]
+
+    rows = [*(row() for _ in range(500)), ("", []), (None, [])]
+    assert redactions(spark, rows) == [expected(text or "", spans) for text, spans in rows]
+
+
+def test_redaction_of_a_long_text_full_of_spans(spark):
+    # Made up: a log that names one address in every line.
+    line, lines = "é from 10.0.0.1\n", 100_000
+    spans = [(n * len(line) + 7, n * len(line) + 15, "ip") for n in range(lines)]
+    assert redactions(spark, [(line * lines, spans)]) == ["é from [ip]\n" * lines]

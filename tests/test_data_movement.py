@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators import fan_out
+from starloom.operators.lookups import sift, without_many
+from starloom.plans.incremental import load_changes
 from starloom.queries.workspace import loaded_warehouse
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
@@ -13,7 +15,7 @@ from starloom.warehouse.model import CUSTOMER, ORDER_SHARD
 from starloom.warehouse.star import StoredStar
 from tests.comparison import rows_of
 from tests.plans import NO_AUTOMATIC_BROADCASTS, plan_of, plans_of_writes, shuffles_above
-from tests.source_folder import NIGHTS, line
+from tests.source_folder import NIGHTS, change, line
 
 
 @pytest.fixture
@@ -69,3 +71,23 @@ def test_handing_headers_down_gives_the_rows_of_a_join(spark, monkeypatch):
 def test_only_rows_clustered_by_shard_are_written_in_place(spark):
     rows = spark.range(1000, numPartitions=20)
     assert is_clustered(rows, "id DIV 100") and not is_clustered(rows, "id % 10")
+
+
+def test_many_changes_do_not_make_a_reader_shuffle_the_other_orders(shop, monkeypatch):
+    warehouse = loaded_warehouse(shop.source(), loads=())
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)
+    updated, deleted = line(3, 1, quantity=9), line(4, 1)
+    shop.add("cdc_changes", change(1, 4, "OrderDetails", **updated))
+    shop.add("cdc_changes", change(2, 1, "OrderDetails", **deleted))
+    load_changes(shop.source().table("cdc_changes"), warehouse)
+    live = StoredStar(warehouse).live_rows().select("order_id", "product_id", "quantity")
+    assert shuffles_above(plan_of(live), "quantity") == [0, 0, 1]
+    expected = {(n % 20, n // 20, 1) for n in range(60)} - {(3, 1, 1), (4, 1, 1)} | {(3, 1, 9)}
+    assert sorted(rows_of(live)) == sorted(expected)
+
+
+def test_a_sieve_passes_all_matches_and_few_other_rows(spark):
+    rows, others = spark.range(20_000), spark.range(0, 20_000, 10)
+    likely, rest = sift(rows, others, "id")
+    assert 2000 <= likely.count() < 2020 and rest.where("id % 10 = 0").isEmpty()
+    assert rows_of(without_many(rows, others, ["id"])) == rows_of(rows.where("id % 10 > 0"))

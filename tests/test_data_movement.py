@@ -11,11 +11,13 @@ from starloom.plans.incremental import load_changes
 from starloom.queries.workspace import loaded_warehouse
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
+from starloom.streaming.consumer import start_consumer
+from starloom.streaming.runner import wait_for
 from starloom.warehouse.model import CUSTOMER, ORDER_SHARD
 from starloom.warehouse.star import StoredStar
 from tests.comparison import rows_of
 from tests.plans import NO_AUTOMATIC_BROADCASTS, plan_of, plans_of_writes, shuffles_above
-from tests.source_folder import NIGHTS, change, line
+from tests.source_folder import NIGHTS, change, line, payload, record
 
 
 @pytest.fixture
@@ -91,3 +93,16 @@ def test_a_sieve_passes_all_matches_and_few_other_rows(spark):
     likely, rest = sift(rows, others, "id")
     assert 2000 <= likely.count() < 2020 and rest.where("id % 10 = 0").isEmpty()
     assert rows_of(without_many(rows, others, ["id"])) == rows_of(rows.where("id % 10 > 0"))
+
+
+def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypatch):
+    warehouse = loaded_warehouse(shop.source(), loads=())
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 100)
+    moved = payload(1, "U", "Orders", OrderID=3, CustomerID="B", ShipVia=2, ShipCountry="Peru")
+    shop.add("cdc_messages", record(1, moved))
+    with plans_of_writes("fact_orders") as plans:
+        wait_for(start_consumer(shop.source().stream("cdc_messages"), warehouse, once))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    keys = ["product_key", "customer_key", "employee_key", "shipper_key", "geography_key"]
+    order = StoredStar(warehouse).live_rows().where("order_id = 3")
+    assert rows_of(order, *keys) == [(product, 1, 0, 1, 1) for product in (1, 2, 3)]

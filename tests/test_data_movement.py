@@ -8,6 +8,7 @@ import pytest
 from starloom.operators import fan_out
 from starloom.operators.lookups import sift, without_many
 from starloom.plans.incremental import load_changes
+from starloom.queries import streams
 from starloom.queries.workspace import loaded_warehouse
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
@@ -33,6 +34,17 @@ def shop(tables, settings):
     return tables
 
 
+def assert_moves_lines_once(shop, monkeypatch, query):
+    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 100)
+    shop.add("cdc_messages", record(1, payload(1, "U", "Orders", OrderID=3, CustomerID="A")))
+    shop.add("cdc_changes", change(2, 4, "Orders", order_id=4, customer_id="A"))
+    with plans_of_writes("fact_orders") as plans:
+        query(shop.spark, shop.path)
+    full_load, *_, last_merge = plans
+    assert shuffles_above(full_load, "discount") == [1]
+    assert last_merge.count("Exchange hashpartitioning") == 1
+
+
 def test_lines_are_shuffled_once_on_their_way_to_the_flat_view(shop, monkeypatch):
     with plans_of_writes("fact_orders") as plans, plans_of_writes("order_images") as image_plans:
         warehouse = loaded_warehouse(shop.source())
@@ -106,3 +118,13 @@ def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypa
     keys = ["product_key", "customer_key", "employee_key", "shipper_key", "geography_key"]
     order = StoredStar(warehouse).live_rows().where("order_id = 3")
     assert rows_of(order, *keys) == [(product, 1, 0, 1, 1) for product in (1, 2, 3)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.dual_path_merge,
+    ],
+)
+def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):
+    assert_moves_lines_once(shop, monkeypatch, query)

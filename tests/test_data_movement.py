@@ -124,6 +124,7 @@ def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypa
     "query",
     [
         streams.dual_path_merge,
+        streams.cdc_relay_stream,
     ],
 )
 def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):

@@ -8,7 +8,7 @@ import pytest
 from starloom.operators import fan_out
 from starloom.operators.lookups import sift, without_many
 from starloom.plans.incremental import load_changes
-from starloom.queries import streams
+from starloom.queries import facts, streams
 from starloom.queries.workspace import loaded_warehouse
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
@@ -125,6 +125,7 @@ def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypa
     [
         streams.dual_path_merge,
         streams.cdc_relay_stream,
+        facts.warehouse_end_to_end,
     ],
 )
 def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):

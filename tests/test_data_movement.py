@@ -126,6 +126,7 @@ def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypa
         streams.dual_path_merge,
         streams.cdc_relay_stream,
         facts.warehouse_end_to_end,
+        facts.live_star_serving,
     ],
 )
 def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):

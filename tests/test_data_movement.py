@@ -7,6 +7,7 @@ import pytest
 
 from starloom.operators import fan_out
 from starloom.operators.lookups import sift, without_many
+from starloom.plans.export import FolderTarget, export_changes
 from starloom.plans.incremental import load_changes
 from starloom.queries import facts, streams
 from starloom.queries.workspace import loaded_warehouse
@@ -120,6 +121,15 @@ def test_a_large_batch_is_not_shuffled_for_each_of_its_keys(shop, once, monkeypa
     assert rows_of(order, *keys) == [(product, 1, 0, 1, 1) for product in (1, 2, 3)]
 
 
+def test_the_fact_and_its_exported_copy_are_compressed_tightly(shop, root):
+    warehouse = loaded_warehouse(shop.source(), loads=())
+    export_changes(warehouse, FolderTarget(root))
+    for folder in (warehouse.fact.folder, root):
+        files = [pq.read_metadata(file) for file in Path(folder.path).rglob("*.parquet")]
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
+
+
 @pytest.mark.parametrize(
     "query",
     [

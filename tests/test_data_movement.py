@@ -138,6 +138,7 @@ def test_the_fact_and_its_exported_copy_are_compressed_tightly(shop, root):
         facts.warehouse_end_to_end,
         facts.live_star_serving,
         streams.dim_concurrent_writers,
+        facts.inferred_members,
     ],
 )
 def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):

@@ -51,7 +51,8 @@ class FolderTopics(Topics):
             .withColumn("offset_no", F.row_number().over(partition).cast("long") + (first - 1))
             .withColumn("received_at", time_literal(utc_now()))
         )
-        records.select(*RECORD_COLUMNS).write.parquet(self.folder.path, "append", "topic")
+        writer = records.select(*RECORD_COLUMNS).write
+        writer.parquet(self.folder.path, "append", "topic", compression="zstd")
 
     def stream(self) -> DataFrame:
         if not self.folder.exists():

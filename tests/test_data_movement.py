@@ -11,9 +11,11 @@ from starloom.plans.export import FolderTarget, export_changes
 from starloom.plans.incremental import load_changes
 from starloom.queries import facts, streams
 from starloom.queries.workspace import loaded_warehouse
+from starloom.sources.topics import FolderTopics
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
 from starloom.streaming.consumer import start_consumer
+from starloom.streaming.publisher import start_publisher
 from starloom.streaming.runner import wait_for
 from starloom.warehouse.model import CUSTOMER, ORDER_SHARD
 from starloom.warehouse.star import StoredStar
@@ -143,3 +145,12 @@ def test_the_fact_and_its_exported_copy_are_compressed_tightly(shop, root):
 )
 def test_a_job_shuffles_lines_once_to_key_and_store_them(shop, monkeypatch, query):
     assert_moves_lines_once(shop, monkeypatch, query)
+
+
+def test_published_messages_are_compressed_tightly(tables, root, once):
+    topics = FolderTopics(root / "topics")
+    tables.add("cdc_changes", change(1, 4, "Orders", order_id=4))
+    wait_for(start_publisher(tables.source().stream("cdc_changes"), topics, once))
+    files = map(pq.read_metadata, Path(topics.folder.path).rglob("*.parquet"))
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"]
+    assert rows_of(topics.read(), "msg_key") == [("4",)]

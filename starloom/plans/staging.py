@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.places import PLACE
+from starloom.operators.counting import flawed_keys
 from starloom.session import in_parallel
 from starloom.sources import extracts
 from starloom.sources.readers import Source
@@ -125,8 +126,7 @@ def _replace(table: str, source: Source, snapshot: Snapshot) -> int:
     """Write the extract, and publish it only if its key holds in what was written."""
     staged, position = _STAGED[table], source.log_position() if table in _CAPTURED else None
     part, key = snapshot.write(staged.extract(source)), staged.layout.key
-    null_tests = [] if staged.layout.nullable_key else [f"{name} IS NULL" for name in key]
-    key_counts = snapshot.log(parts=[part]).groupBy(*key).count()
-    if example := key_counts.where(" OR ".join(["count > 1", *null_tests])).first():
+    keys = snapshot.log(parts=[part]).select(*key)
+    if example := flawed_keys(keys, part.count, staged.layout.nullable_key).first():
         raise BadKey(f"null or repeated key, such as {example.asDict()}")
     return snapshot.replace(part, log_position=position)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Period
+from starloom.operators.counting import sums_with_distinct_ids
 from starloom.operators.series import first_appearances, first_periods, overall, so_far, top
 from starloom.warehouse.model import Dimension
 from starloom.warehouse.star import Star
@@ -24,6 +25,13 @@ def totals(rows: DataFrame, by: list[str | Column], *measures: str) -> DataFrame
     return rows.groupBy(*by).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
 
 
+def line_sales(lines: DataFrame, *by: str) -> DataFrame:
+    """Per group of lines, its ``line_count``, distinct ``orders`` and ``revenue``."""
+    sums = {"line_count": F.count("*"), "revenue": F.sum("line_total")}
+    groups = sums_with_distinct_ids(lines, by, "order_id", "orders", **sums)
+    return groups.select(*by, "line_count", "orders", "revenue")
+
+
 def ranked_revenue() -> Column:
     """``revenue`` without the last digits, which depend on the order of summing."""
     return F.round("revenue", 6)

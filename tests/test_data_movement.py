@@ -1,6 +1,7 @@
 """Order lines are moved as seldom as possible, also where Spark would broadcast nothing."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -154,3 +155,11 @@ def test_published_messages_are_compressed_tightly(tables, root, once):
     files = map(pq.read_metadata, Path(topics.folder.path).rglob("*.parquet"))
     assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"]
     assert rows_of(topics.read(), "msg_key") == [("4",)]
+
+
+def test_a_dashboard_reading_does_not_shuffle_a_row_for_each_order(shop, monkeypatch):
+    monkeypatch.setattr(facts, "freeze", frozen := Mock(wraps=checkpoints.freeze))
+    readings = facts.live_star_serving(shop.spark, shop.path)
+    assert rows_of(readings, "reading", "line_count", "orders") == [(0, 60, 20)]
+    steps = plan_of(*frozen.call_args.args).splitlines()
+    assert not [step for step in steps if "Exchange" in step and "order_id#" in step]

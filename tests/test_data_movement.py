@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators import fan_out
-from starloom.operators.lookups import sift, without_many
+from starloom.operators.lookups import covering_filters, sift, without_many
 from starloom.plans.export import FolderTarget, export_changes
 from starloom.plans.incremental import load_changes
 from starloom.queries import facts, streams
@@ -163,3 +163,10 @@ def test_a_dashboard_reading_does_not_shuffle_a_row_for_each_order(shop, monkeyp
     assert rows_of(readings, "reading", "line_count", "orders") == [(0, 60, 20)]
     steps = plan_of(*frozen.call_args.args).splitlines()
     assert not [step for step in steps if "Exchange" in step and "order_id#" in step]
+
+
+def test_a_brief_filter_lists_few_values_and_passes_all(spark):
+    rows = spark.range(0, 1000, 10)
+    (brief,) = covering_filters(rows, ["id"], brief=True)
+    assert rows.where(brief).count() == 100
+    assert spark.range(1000).where(brief).count() == 10 + 909

@@ -42,11 +42,17 @@ class RecordLog:
         """Store the records that the log lacks and return their number.
 
         The log notes each partition's last offset, and is searched only for offsets up to that.
+        Records are shuffled once, in runs of offsets, so the task that drops copies holds few days.
         """
-        records = records.select(*self.columns).dropDuplicates(RECORD_ID)
+        records = (
+            records.select(*self.columns, F.shiftright("offset_no", 14).alias("_run"))
+            .repartition("topic", "partition_no", "_run")
+            .dropDuplicates([*RECORD_ID, "_run"])
+        )
 
         def attempt(snapshot: Snapshot) -> int:
-            part, reached = snapshot.write(records), snapshot.notes.get("last_offsets", {})
+            part = snapshot.write(records, in_place=True)
+            reached = snapshot.notes.get("last_offsets", {})
             arrived = snapshot.log(parts=[part])
             partitions = arrived.groupBy(F.concat_ws("/", "topic", "partition_no"))
             spans = partitions.agg(F.min("offset_no"), F.max("offset_no")).collect()

@@ -15,6 +15,7 @@ from starloom.queries.workspace import loaded_warehouse
 from starloom.sources.topics import FolderTopics
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
+from starloom.storage.record_log import RECORD, RecordLog
 from starloom.streaming.consumer import start_consumer
 from starloom.streaming.publisher import start_publisher
 from starloom.streaming.runner import wait_for
@@ -170,3 +171,11 @@ def test_a_brief_filter_lists_few_values_and_passes_all(spark):
     (brief,) = covering_filters(rows, ["id"], brief=True)
     assert rows.where(brief).count() == 100
     assert spark.range(1000).where(brief).count() == 10 + 909
+
+
+def test_records_are_shuffled_once_on_their_way_into_a_log(tables, root):
+    log = RecordLog(root / "records", RECORD, clock="received_at")
+    tables.add("cdc_messages", *(record(offset, None) for offset in (1, 2, 1, 70_000)))
+    with plans_of_writes("records") as plans:
+        assert log.add(tables.source().table("cdc_messages")) == 3
+    assert [shuffles_above(plan, "offset_no") for plan in plans] == [[1]]

@@ -12,6 +12,7 @@ from starloom.plans.export import FolderTarget, export_changes
 from starloom.plans.incremental import load_changes
 from starloom.queries import facts, streams
 from starloom.queries.workspace import loaded_warehouse
+from starloom.reports.audits import dimension_integrity
 from starloom.sources.topics import FolderTopics
 from starloom.storage import checkpoints
 from starloom.storage.parquet import is_clustered
@@ -179,3 +180,13 @@ def test_records_are_shuffled_once_on_their_way_into_a_log(tables, root):
     with plans_of_writes("records") as plans:
         assert log.add(tables.source().table("cdc_messages")) == 3
     assert [shuffles_above(plan, "offset_no") for plan in plans] == [[1]]
+
+
+def test_the_dimension_audit_shuffles_versions_only_by_member(warehouse):
+    versions = [(1, "A"), (1, "B"), (2, "A"), (70, "C")]
+    rows = warehouse.spark.createDataFrame(versions, "customer_key bigint, customer_id string")
+    warehouse[CUSTOMER].append(rows)
+    audit = dimension_integrity(warehouse)
+    steps = plan_of(audit).splitlines()
+    assert not [step for step in steps if "Exchange" in step and "customer_key#" in step]
+    assert {("customer", 3, 4, 0, 0, 1, 67, 1, 0), ("shipper", *[0] * 8)} < set(rows_of(audit))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,13 +32,26 @@ def extracted_fact(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def unusual_orders(headers: DataFrame, lines: DataFrame) -> Frozen:
-    """The ids of the orders that have several headers, or too many lines for one task."""
-    ids = lines.selectExpr("order_id", "true AS is_line").union(
-        headers.selectExpr("order_id", "false")
+    """The ids of the orders that have several headers, or too many lines for one task.
+
+    Runs of 64 ids are counted first, and single orders only within the runs that stand out.
+    """
+
+    def standing_out(ids: DataFrame, name: str) -> Frozen:
+        header_bits = "bit_or(IF(is_line, 0L, shiftleft(1L, int(coalesce(order_id, 0) & 63))))"
+        is_repeated = f"count_if(NOT is_line) > bit_count({header_bits})"
+        is_unusual = f"count_if(is_line) > {MAX_LINES_TOGETHER} OR {is_repeated} AS is_unusual"
+        return freeze(ids.groupBy(name).agg(F.expr(is_unusual)).where("is_unusual").select(name))
+
+    ids = (
+        lines.selectExpr("order_id", "true AS is_line")
+        .union(headers.selectExpr("order_id", "false"))
+        .withColumn("run", F.shiftright("order_id", 6))
     )
-    is_unusual = f"count_if(is_line) > {MAX_LINES_TOGETHER} OR count_if(NOT is_line) > 1"
-    orders = ids.groupBy("order_id").agg(F.expr(is_unusual).alias("is_unusual"))
-    return freeze(orders.where("is_unusual").select("order_id"))
+    runs = standing_out(ids, "run")
+    if not runs.count:
+        return replace(runs, rows=runs.rows.toDF("order_id"))
+    return standing_out(runs.matching(ids, ["run"]), "order_id")
 
 
 def extracted_fact_by_shard(

@@ -185,8 +185,16 @@ def test_records_are_shuffled_once_on_their_way_into_a_log(tables, root):
 def test_the_dimension_audit_shuffles_versions_only_by_member(warehouse):
     versions = [(1, "A"), (1, "B"), (2, "A"), (70, "C")]
     rows = warehouse.spark.createDataFrame(versions, "customer_key bigint, customer_id string")
-    warehouse[CUSTOMER].append(rows)
+    warehouse[CUSTOMER].append(rows.selectExpr("*", "DATE'1999-01-01' AS start_date"))
     audit = dimension_integrity(warehouse)
     steps = plan_of(audit).splitlines()
     assert not [step for step in steps if "Exchange" in step and "customer_key#" in step]
-    assert {("customer", 3, 4, 0, 0, 1, 67, 1, 0), ("shipper", *[0] * 8)} < set(rows_of(audit))
+    assert {("customer", 3, 4, 0, 0, 1, 67, 1, 1), ("shipper", *[0] * 8)} < set(rows_of(audit))
+
+
+def test_usual_orders_are_counted_by_the_run(spark, monkeypatch):
+    monkeypatch.setattr(fan_out, "freeze", frozen := Mock(wraps=checkpoints.freeze))
+    orders = spark.range(-100, 100).toDF("order_id")
+    assert fan_out.unusual_orders(orders, orders.union(orders)).count == 0
+    (counting,) = frozen.call_args_list
+    assert "hashpartitioning(run#" in plan_of(*counting.args)

@@ -93,6 +93,19 @@ def test_only_rows_clustered_by_shard_are_written_in_place(spark):
     assert is_clustered(rows, "id DIV 100") and not is_clustered(rows, "id % 10")
 
 
+def test_a_task_does_not_sort_millions_of_rows_in_place(spark):
+    assert is_clustered(spark.range(2_000_000, numPartitions=4), "id DIV 500000")
+    assert not is_clustered(spark.range(2_000_000, numPartitions=1), "id DIV 500000")
+
+
+def test_ids_that_repeat_on_the_lines_of_an_order_get_no_dictionary(shop):
+    warehouse = loaded_warehouse(shop.source(), loads=())
+    (file,) = map(pq.read_metadata, Path(warehouse.fact.folder.path).rglob("*.parquet"))
+    columns = map(file.row_group(0).column, range(file.num_columns))
+    coded = {column.path_in_schema for column in columns if column.has_dictionary_page}
+    assert "quantity" in coded and not coded & {"order_id", "customer_key", "geography_key"}
+
+
 def test_many_changes_do_not_make_a_reader_shuffle_the_other_orders(shop, monkeypatch):
     warehouse = loaded_warehouse(shop.source(), loads=())
     monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)

@@ -1,16 +1,19 @@
 """Lines travel as compressed columns in a full load, and once in a merge of many changes."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.operators import fan_out, parcels
 from starloom.plans import merge
 from starloom.queries import streams, streams_sql
+from starloom.queries.workspace import loaded_warehouse
 from starloom.storage import checkpoints
 from starloom.warehouse.model import ORDER_SHARD
 from tests.comparison import assert_matches_sql, rows_of
-from tests.plans import NO_AUTOMATIC_BROADCASTS, plan_of, shuffles_above
+from tests.plans import NO_AUTOMATIC_BROADCASTS, plan_of, plans_of_writes, shuffles_above
 from tests.source_folder import change, line
 
 
@@ -31,6 +34,46 @@ def test_lines_meet_their_headers_in_crowded_and_sparse_spans(spark, monkeypatch
     assert ("MapInArrow" in plan_of(fact)) == bool(max_tasks)
 
 
+@pytest.mark.parametrize("max_tasks", [0, 100], ids=["rows", "parcels"])
+def test_scattered_headers_reach_their_shards_in_order(tables, settings, monkeypatch, max_tasks):
+    monkeypatch.setattr(parcels, "MAX_TASKS", max_tasks)
+    monkeypatch.setattr(parcels, "ROWS_PER_TASK", 40)
+    # Every file is read by a task of its own, and holds orders of all three shards.
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    files = [[(shard << 20) + n * 7 % 12 for shard in range(3)] for n in range(24)]
+    for ids in files:
+        tables.add("src_orders", *({"order_id": order, "ship_name": str(order)} for order in ids))
+    with plans_of_writes("order_images") as plans:
+        images = loaded_warehouse(tables.source(), loads=()).images
+    assert [shuffles_above(plan, "order_id") for plan in plans] == [[1]]
+    assert ("MapInArrow" in plans[0]) == bool(max_tasks)
+    shown = ["order_id", "ship_name"]
+    assert rows_of(images.snapshot().log(), *shown) == rows_of(
+        tables.source().table("src_orders"), *shown
+    )
+    stored = [pq.read_table(file) for file in Path(images.folder.path).rglob("*.parquet")]
+    assert len(stored) == 3 and all(rows == rows.sort_by("order_id") for rows in stored)
+
+
+def test_a_parcel_takes_hardly_more_than_the_bytes_in_which_ids_differ(spark):
+    lines = spark.range(100_000, numPartitions=1).selectExpr(
+        "id DIV 5 AS order_id", "xxhash64(id) & 65535 AS product_id", "0 AS task"
+    )
+    (parcel,) = parcels._packed(lines, None).collect()
+    assert len(parcel.rows) < 2.2 * 100_000
+
+
+def test_parcels_keep_values_and_types(spark):
+    rows = spark.sql(
+        """SELECT * FROM VALUES
+        (-9223372036854775807L, -1S, float('-0.0'), 999999999999999.9999, '', DATE'0001-01-01'),
+        (9223372036854775807L, 32767S, float('0.0'), -0.0001, 'Łódź ', DATE'9999-12-31'),
+        (NULL, NULL, float('NaN'), NULL, NULL, NULL)"""
+    ).coalesce(1)
+    sent = parcels.apply_by_task([rows.selectExpr("*", "0 AS task")], 1, lambda t: t, rows.schema)
+    assert sorted(map(repr, sent.collect())) == sorted(map(repr, rows.collect()))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["sieve", "broadcast"])
 def test_a_large_merge_shuffles_stored_lines_once(
     spark, odd_folder, settings, monkeypatch, broadcast_bytes

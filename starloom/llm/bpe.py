@@ -16,8 +16,8 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -47,13 +47,10 @@ _SECOND_BYTE = {
 _BYTES = [bytes([byte]) for byte in range(256)]
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _IDS_PER_STEP = 4096
+_PIECES_PER_STEP = 1 << 14
 _REMEMBERED_PIECES = 1 << 18
 _LONGEST_REMEMBERED = 64
 
-# A walk is the ids that it holds back, and the bytes read of the next token.
-Walks = tuple[tuple[tuple[int, ...], bytes], ...]
-_AT_START: Walks = (((), b""),)
-
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """The ranks of a ``.tiktoken`` file; by default ``DEFAULT_RANKS`` in ``$TOKENIZER_DIR``."""
@@ -106,76 +103,87 @@ def round_trip(
 
 
 class Transducer:
-    """Encodes pieces byte by byte. It starts afresh when it has built ``max_moves`` moves."""
+    """Encodes pieces byte by byte. It starts afresh when it has built ``max_moves`` moves.
+
+    Every Python worker has one, so it stores little. A state is named by the bytes that it holds
+    back, and has only their ids. Its walks follow from that: each has ended its last token after a
+    prefix of these bytes, which is a state too. A move that emits nothing just lengthens the name.
+    Any other is stored as the number of bytes that it settles, followed by their ids.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 1 << 19):
         self._ranks = ranks
         self._tokens = dict(zip(ranks.values(), ranks))
         self._inner_nodes = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_moves = max_moves
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._states: dict[bytes, tuple[int, ...]] = {}
+        self._moves: dict[bytes, tuple[int, ...]] = {}
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece. A piece that is in the vocabulary is always that one token."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, state, moves = [], 0, self._moves
+        ids, state, states, moves = [], b"", self._states, self._moves
         for byte in piece:
-            state, emitted = moves.get(state << 8 | byte) or self._add_move(state, byte)
-            ids += emitted
-        held, _ = self._states[state][-1]
-        return [*ids, *held]
+            state += _BYTES[byte]
+            if state not in states:
+                move = moves.get(state) or self._add_move(state)
+                state = state[move[0] :]
+                ids += move[1:]
+        ids += states[state]
+        return ids
 
     def _forget(self) -> None:
-        self._states, self._numbers, self._compatible = [_AT_START], {_AT_START: 0}, {}
         self._moves.clear()
-
-    def _add_move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        walks, agreed = self._advance(self._states[state], _BYTES[byte])
-        is_full = len(self._moves) >= self._max_moves
-        if is_full:
+        self._states.clear()
+        self._states[b""] = ()
+
+    def _add_move(self, read: bytes) -> tuple[int, ...]:
+        """The move of a state by one byte, both ``read``. It emits what all walks agree on."""
+        walks = {
+            end: self._states[read[:end]]
+            for end in range(len(read))
+            if read[end:] in self._inner_nodes
+        }
+        walks[len(read)] = agreed = self._ended_walk(read)
+        for held in walks.values():
+            while held[: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        settled = sum(len(self._tokens[rank]) for rank in agreed)
+
+        if len(self._states) + len(self._moves) > self._max_moves:
             self._forget()
-        number = self._numbers.setdefault(walks, len(self._states))
-        if number == len(self._states):
-            self._states.append(walks)
-        if not is_full:
-            self._moves[state << 8 | byte] = number, agreed
-        return number, agreed
-
-    def _advance(self, walks: Walks, byte: bytes) -> tuple[Walks, tuple[int, ...]]:
-        """The walks after one more byte, and the ids on which they now agree.
-
-        Exactly one walk can end a token, because an encoding is unique. That one comes last.
-        """
-        alive = []
-        for held, begun in walks:
-            begun += byte
-            if begun in self._inner_nodes:
-                alive.append((held, begun))
-            rank = self._ranks.get(begun)
-            if rank is not None and self._is_encoding((*held[-1:], rank)):
-                ended = (*held, rank)
-        agreed = len(ended)
-        for held, _ in alive:
-            while held[:agreed] != ended[:agreed]:
-                agreed -= 1
-        alive.append((ended, b""))
-        return tuple([(held[agreed:], begun) for held, begun in alive]), ended[:agreed]
+        for end, held in walks.items():
+            self._states.setdefault(read[settled:end], held[len(agreed) :])
+        move = (settled, *agreed)
+        if agreed:
+            self._moves[read] = move
+        return move
+
+    def _ended_walk(self, read: bytes) -> tuple[int, ...]:
+        """The ids of the walk that ends a token. There is just one, as an encoding is unique."""
+        for start in range(len(read)):
+            if (rank := self._ranks.get(read[start:])) is not None:
+                ids = (*self._states[read[:start]], rank)
+                if self._is_encoding(ids[-2:]):
+                    return ids
+        raise ValueError(f"the ranks lack a token for the byte {read[-1]}")
 
     def _is_encoding(self, ids: tuple[int, ...]) -> bool:
         """Whether the merges turn the bytes of one or two tokens into just these tokens."""
-        if ids not in self._compatible:
-            tokens = [self._tokens[rank] for rank in ids]
-            parts = [_BYTES[byte] for byte in b"".join(tokens)]
-            while len(parts) > 1:
-                ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-                if (best := min(ranks)) == math.inf:
-                    break
-                place = ranks.index(best)
-                parts[place : place + 2] = [parts[place] + parts[place + 1]]
-            self._compatible[ids] = parts == tokens
-        return self._compatible[ids]
+        tokens, rank_of = [self._tokens[rank] for rank in ids], self._ranks.get
+        parts = [_BYTES[byte] for byte in b"".join(tokens)]
+        ranks = [rank_of(left + right, math.inf) for left, right in pairwise(parts)]
+        while ranks and (best := min(ranks)) < math.inf:
+            place = ranks.index(best)
+            parts[place] += parts.pop(place + 1)
+            del ranks[place]
+            if place > 0:
+                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], math.inf)
+            if place < len(ranks):
+                ranks[place] = rank_of(parts[place] + parts[place + 1], math.inf)
+        return parts == tokens
 
 
 class StreamDecoder:
@@ -217,10 +225,13 @@ def _unfinished_bytes(data: bytes) -> int:
 
 
 class _Codec(dict):
-    """Codes whole batches. As a dictionary, it has the packed ids of recent short pieces."""
+    """Codes whole batches. As a dictionary, it has the packed ids of recent short pieces.
+
+    Rows are coded one at a time into the buffer that Arrow then takes over, so no batch is copied.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._pieces_of = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._transducer = Transducer(ranks)
         self._decoder = StreamDecoder(dict(zip(ranks.values(), ranks)))
 
@@ -233,19 +244,30 @@ class _Codec(dict):
         return packed
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = (self._pieces_of(text, concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(self.__getitem__, each)) for each in pieces]
-        offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // 4
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+        ids, offsets = array("i"), array("i", [0])
+        for text in texts:
+            for pieces in self._pieces_of(text.as_py()):
+                ids.frombytes(b"".join(map(self.__getitem__, pieces)))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
     def decode(self, lists: pa.ListArray, step: int) -> pa.Array:
-        def text_from(ids: pa.ListScalar) -> str:
+        texts, offsets = bytearray(), array("i", [0])
+        for ids in lists:
             numbers = ids.values.fill_null(-1).to_numpy() if ids.is_valid else ()
-            steps = (numbers[start : start + step] for start in range(0, len(numbers), step))
-            return "".join(map(self._decoder.feed, steps)) + self._decoder.finish()
+            for start in range(0, len(numbers), step):
+                texts += self._decoder.feed(numbers[start : start + step]).encode()
+            texts += self._decoder.finish().encode()
+            offsets.append(len(texts))
+        return pa.StringArray.from_buffers(len(lists), pa.py_buffer(offsets), pa.py_buffer(texts))
 
-        return pa.array([text_from(ids) for ids in lists], pa.string())
+    def _pieces_of(self, text: str) -> Iterable[Sequence[str]]:
+        """All pieces of a text, in steps. As one list they take many times the text's memory."""
+        if len(text) <= _PIECES_PER_STEP:
+            return [self._pattern.findall(text, concurrent=False)]
+        # Like ``findall``, take the pattern's group if it has one, and else the whole match.
+        group, matches = self._pattern.groups, self._pattern.finditer(text, concurrent=False)
+        return batched((match[group] or "" for match in matches), _PIECES_PER_STEP)
 
 
 def _codec_per_worker(
@@ -257,6 +279,8 @@ def _codec_per_worker(
 
     def codec() -> _Codec:
         if "codec" not in shared.value:
+            # In a reused worker, Arrow still holds what earlier jobs freed. Python cannot use that.
+            pa.default_memory_pool().release_unused()
             shared.value["codec"] = _Codec(shared.value["ranks"], pattern)
         return shared.value["codec"]
 

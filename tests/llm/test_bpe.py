@@ -1,10 +1,12 @@
 """The transducer against the tiktoken library, and streaming decoding against Python's codec."""
 
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from random import Random
 from struct import pack
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -24,6 +26,14 @@ def library(ranks, pattern=bpe.SPLIT_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks()
@@ -63,6 +73,33 @@ def test_a_long_piece_needs_no_more_states_than_a_short_one(ranks):
     assert len(transducer._states) == states < 20
 
 
+def test_a_piece_that_keeps_reaching_new_states_takes_little_memory(ranks):
+    piece = "".join(Random(0).choices("etaoinshr", k=60_000))
+    transducer = bpe.Transducer(ranks)
+    ids, peak = with_peak_bytes(lambda: transducer.encode(piece.encode()))
+    assert ids == library(ranks).encode_ordinary(piece)
+    assert peak < 150 * len(piece)
+
+
+@pytest.mark.parametrize("rows, sentences", [(500, 100), (1, 50_000)])
+def test_coding_takes_little_more_memory_than_its_results(ranks, rows, sentences):
+    text = "The café's 12 tables aren't   taken yet.\n" * sentences
+    texts, codec = pa.array([text] * rows), bpe._Codec(ranks, bpe.SPLIT_PATTERN)
+    ids, encoding_peak = with_peak_bytes(lambda: codec.encode(texts))
+    decoded, decoding_peak = with_peak_bytes(lambda: codec.decode(ids, 4096))
+    assert ids.to_pylist() == [library(ranks).encode_ordinary(text)] * rows
+    assert decoded == texts
+    assert encoding_peak < 1.5 * ids.nbytes + 3 * len(text)
+    assert decoding_peak < 1.5 * decoded.nbytes
+
+
+@pytest.mark.parametrize("pattern", [r"\w+", r"(\w+)", r"(\w+)|\s"])
+def test_long_and_short_texts_are_split_alike(pattern):
+    short, long = bpe._Codec(BYTES, pattern).encode(pa.array(["ab c ", "ab c " * 10_000]))
+    assert short.as_py() == list(b"abc")
+    assert long.as_py() == list(b"abc") * 10_000
+
+
 @repeatable
 @given(st.lists(st.lists(st.sampled_from(UTF8_EDGES))))
 def test_streamed_bytes_decode_as_they_would_at_once(chunks):
